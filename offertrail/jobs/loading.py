@@ -1,6 +1,7 @@
 """Filling a store with the four funnel tables."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from offertrail.operators.audits import column_profile
 from offertrail.scale.unions import stacked
 from offertrail.sources import files
+from offertrail.sources.csv_files import read_csv
 from offertrail.sources.csv_lines import loaded_schema, rejected_lines, typed_rows
-from offertrail.sources.schemas import CSV_LINES, FUNNEL_TABLES
+from offertrail.sources.schemas import CSV_LINES, FUNNEL_TABLES, no_rows
 from offertrail.sources.store import Store
 
 REJECTED_LINES = "rejected_lines"
@@ -30,6 +32,18 @@ def profile_tables(store: Store) -> DataFrame:
     return stacked(*(column_profile(name, store.read(name)) for name in FUNNEL_TABLES))
 
 
+def load_csv_files(paths: Mapping[str, str], store: Store) -> None:
+    """Replace tables with well-formed CSV files, such as exports, given a path for each name.
+
+    Fields are taken by position and may span lines. Other tables stay, or start out empty.
+    """
+    spark = store.spark
+    store.replace_all({n: read_csv(spark, path, FUNNEL_TABLES[n]) for n, path in paths.items()})
+    for name, schema in FUNNEL_TABLES.items():
+        store.create(name, no_rows(spark, schema))
+    _confirm_tables(store)
+
+
 def load_csv_lines(lines: DataFrame, store: Store) -> None:
     """Replace the four funnel tables with handed-over CSV lines, and set malformed ones aside."""
     tables = {name: typed_rows(lines, name) for name in FUNNEL_TABLES}

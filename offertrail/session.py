@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4096",
     # Recording a Python call site for every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

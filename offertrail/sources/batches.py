@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from offertrail.scale.joins import lacking_match
 from offertrail.sources import files
-from offertrail.sources.schemas import NUMBER, extended
+from offertrail.sources.schemas import NUMBER, extended, no_rows
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,7 @@ class BatchLog:
         """The rows of these batches, with their number in the column ``batch``."""
         schema = extended(self.schema, batch=NUMBER)
         if not numbers:
-            # The limit tells the optimizer that there are no rows, so joins with them fall away.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*map(self.path, numbers)).select(*schema.names)
 

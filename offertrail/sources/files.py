@@ -18,10 +18,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a single file, or a folder whose write ran to its end."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
-    return system.isFile(location) or system.exists(location.suffix(f"/{_FINISHED_MARKER}"))
+    return system.exists(location)
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:

@@ -4,6 +4,7 @@ No key, NOT NULL rule or value list is enforced upstream, so every column is nul
 ``operators.audits`` counts the violations instead.
 """
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -34,6 +35,11 @@ def extended(schema: StructType, **columns: DataType) -> StructType:
     return StructType(schema.fields + schema_of(**columns).fields)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 CANDIDATES = schema_of(candidate_id=TEXT, full_name=TEXT, email=TEXT, status=TEXT, created_at=TIME)
 OFFERS = schema_of(
     offer_id=TEXT,

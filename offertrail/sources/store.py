@@ -12,6 +12,9 @@ from offertrail.scale.concurrent import run_together
 from offertrail.sources import files
 from offertrail.sources.schemas import SCHEMAS
 
+_WRITING = "writing"
+_WRITTEN = "written"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -53,8 +56,9 @@ class Store:
         return f"{self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        """Whether the table exists and was written to its end."""
-        return files.is_finished(self.spark, self.path(name))
+        """Whether the table exists, and no ``replace`` of it has stopped halfway."""
+        is_torn = files.read_text(self.spark, self._state_path(name)) == _WRITING
+        return files.exists(self.spark, self.path(name)) and not is_torn
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table under the given schema, else its declared one, else that of its files."""
@@ -64,6 +68,8 @@ class Store:
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """Read a table as a stream that picks up each of its files once."""
+        if not files.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(f"There is no table to stream at {self.path(name)}.")
         # The file source refuses a plain path to a single file, but takes a glob for either form.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
@@ -76,7 +82,9 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and read it back. They must not come from that table."""
-        rows.write.options(**files.MARK_FINISHED).parquet(self.path(name), mode="overwrite")
+        files.write_text(self.spark, self._state_path(name), _WRITING)
+        rows.write.parquet(self.path(name), mode="overwrite")
+        files.write_text(self.spark, self._state_path(name), _WRITTEN)
         return self.read(name, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -89,5 +97,9 @@ class Store:
         # Appends share one staging folder by default, and whichever commits next would also
         # publish the files that a killed one left there. An attempt number keeps them apart.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        writer = rows.select(*SCHEMAS[name].names).write.options(**files.MARK_FINISHED, **attempt)
+        writer = rows.select(*SCHEMAS[name].names).write.options(**attempt)
         writer.parquet(self.path(name), mode="append")
+
+    def _state_path(self, name: str) -> str:
+        # Spark's own success marker will not do, since tables from other tools have none.
+        return f"{self.folder}/_{name}.state"
