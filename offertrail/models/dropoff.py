@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offertrail.functions.columns import as_rows, label
@@ -70,7 +70,7 @@ def dropoff_drivers(offers: DataFrame, candidates: DataFrame) -> DataFrame:
     return levels.select(stage, "factor", "level", "offers", "advanced", odds_ratio)
 
 
-def _sums() -> list:
+def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("offers", "advanced")]
 
 
@@ -113,10 +113,11 @@ def _fit_calendar(domains: DataFrame, calendar: np.ndarray) -> np.ndarray:
 
 
 def _calendar_levels(cells: DataFrame, calendar: np.ndarray) -> DataFrame:
+    weekday = F.col("weekday")
     levels = as_rows(
         [
             {"factor": "month", "level": F.col("month"), "slot": F.col("month_slot")},
-            {"factor": "weekday", "level": F.col("weekday").cast("string"), "slot": F.col("weekday")},
+            {"factor": "weekday", "level": weekday.cast("string"), "slot": weekday},
         ]
     )
     position = (F.col("step") * calendar.shape[1] + F.col("slot")).cast("int")

@@ -1,8 +1,10 @@
 """Forecasting acceptances per day, so that interview capacity can be planned."""
 
 from datetime import date, datetime, time, timedelta
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offertrail.functions.times import day_of, moment
@@ -10,55 +12,56 @@ from offertrail.lifecycle import ACCEPTED
 
 _HISTORY_WEEKS = 8
 _RECENT_WEEKS = 4
+# Growth measured over a few noisy weeks is only partly real, so only this much is carried on.
+_GROWTH_DAMPING = 0.5
 
 
 def daily_acceptance_forecast(offers: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """Forecast the acceptances of each day from ``first_day`` on, using only earlier ones.
 
-    A day's forecast is its week's expected total times its weekday's usual share. The level, the
-    growth and the shares are all medians over past weeks, so an outage does not distort them.
-    ``actual`` and ``baseline``, the mean of the last four same weekdays, are there to judge it by.
+    ``actual`` and ``baseline``, the mean of the last four same weekdays, are there to judge the
+    forecast by.
     """
-    week, count = F.col("week"), F.col("actual")
-    is_past, is_recent = week < 0, week.between(-_RECENT_WEEKS, -1)
-    weekday = Window.partitionBy(F.pmod("offset", 7))
+    history = np.zeros((_HISTORY_WEEKS, 7))
+    past = _daily_counts(offers, first_day - timedelta(days=history.size), history.size)
+    for offset, count in past.collect():
+        history.flat[offset] = count
+    baseline = np.resize(history[-_RECENT_WEEKS:].mean(axis=0), days)
 
-    week_total = F.when(is_past, F.sum(count).over(Window.partitionBy("week")))
-    total = F.col("week_total")
-    earlier_total = F.lag(total, _RECENT_WEEKS).over(weekday.orderBy("week"))
-    # A week without acceptances lies before the business began or in an outage: no sign of growth.
-    rise = F.when((total > 0) & (earlier_total > 0), (total - earlier_total) / _RECENT_WEEKS)
-
-    growth = F.col("growth")
-    level = F.median(F.when(is_recent, total - growth * week)).over(weekday)
-    share = F.zeroifnull(F.median(F.try_divide(count, total)).over(weekday))
-    return (
-        _daily_counts(offers, first_day, days)
-        .withColumn("week", F.floor(F.col("offset") / 7))
-        .withColumn("week_total", week_total)
-        .withColumn("rise", rise)
-        .withColumn("growth", F.zeroifnull(F.median("rise").over(weekday)))
-        .select(
-            F.date_add(F.lit(first_day), "offset").alias("day"),
-            "actual",
-            F.avg(F.when(is_recent, count)).over(weekday).alias("baseline"),
-            (F.greatest(level + growth * week, F.lit(0.0)) * share).alias("forecast"),
-        )
-        .where(F.col("day") >= first_day)
+    calendar = offers.sparkSession.range(0, days, numPartitions=1)
+    every_day = calendar.select(F.col("id").cast("int").alias("offset"))
+    # One row per forecast day, which bounds the broadcast.
+    actual = F.broadcast(_daily_counts(offers, first_day, days))
+    return every_day.join(actual, "offset", "left").select(
+        F.date_add(F.lit(first_day), "offset").alias("day"),
+        F.zeroifnull("count").alias("actual"),
+        F.get(F.lit(baseline), "offset").alias("baseline"),
+        F.get(F.lit(_extend(history, days)), "offset").alias("forecast"),
     )
 
 
 def _daily_counts(offers: DataFrame, first_day: date, days: int) -> DataFrame:
-    """The acceptances on every day of the history and the forecast, by ``offset`` in days."""
+    """The acceptances on each of these days that has any, by ``offset`` from the first."""
     start, accepted = datetime.combine(first_day, time()), F.col(ACCEPTED.column)
-    in_span = (accepted >= moment(start - timedelta(weeks=_HISTORY_WEEKS))) & (
-        accepted < moment(start + timedelta(days=days))
-    )
+    in_span = (accepted >= moment(start)) & (accepted < moment(start + timedelta(days=days)))
     offset = F.datediff(day_of(accepted), F.lit(first_day)).alias("offset")
-    counted = offers.where(in_span).groupBy(offset).count()
-    calendar = offers.sparkSession.range(-7 * _HISTORY_WEEKS, days, numPartitions=1)
-    every_day = calendar.select(F.col("id").cast("int").alias("offset"))
-    # One row per day of the span, which bounds the broadcast.
-    return every_day.join(F.broadcast(counted), "offset", "left").select(
-        "offset", F.zeroifnull("count").alias("actual")
-    )
+    return offers.where(in_span).groupBy(offset).count()
+
+
+def _extend(history: np.ndarray, days: int) -> np.ndarray:
+    """Continue a weeks-by-weekdays grid: each week's expected total times each weekday's share.
+
+    The growth (a Theil-Sen slope), the level and the shares all come from the middle of their
+    past values, so that an outage and the rush after it do not distort them.
+    """
+    totals, weeks = history.sum(axis=1), np.arange(-len(history), 0)
+    active = np.flatnonzero(totals)
+    if not len(active):
+        return np.zeros(days)
+    slopes = [(totals[b] - totals[a]) / (b - a) for a, b in combinations(active, 2)]
+    growth = _GROWTH_DAMPING * np.median(slopes or [0])
+    level = np.median((totals - growth * weeks)[-_RECENT_WEEKS:])
+    quartiles = np.quantile(history[active] / totals[active, None], [0.25, 0.5, 0.75], axis=0)
+    shares = quartiles.sum(axis=0) / (quartiles.sum() or 1)
+    ahead = np.arange(days)
+    return np.maximum(level + growth * (ahead // 7), 0) * shares[ahead % 7]

@@ -62,8 +62,9 @@ def _count_profiles(offers: DataFrame) -> DataFrame:
     reached = F.when(is_loose, F.concat(*(F.isnull(name).cast("string") for name in STAGE_COLUMNS)))
     groups = offers.groupBy("candidate_id", reached).agg(*stage_counts())
     units = F.when(is_loose, F.col("total_offers")).otherwise(1)
+    per_unit = [quotient(name, units).alias(name) for name in _COUNTS]
     return (
-        groups.select(*(quotient(name, units).alias(name) for name in _COUNTS), units.alias("units"))
+        groups.select(*per_unit, units.alias("units"))
         .groupBy(*_COUNTS)
         .agg(F.sum("units").alias("units"))
         .withColumn("shard", F.pmod(F.hash(*_COUNTS), _SHARDS))
@@ -80,11 +81,12 @@ def _resample(profiles: DataFrame, resamples: int, seed: int) -> DataFrame:
         sizes[shard] = units
 
     def draw(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        quotas = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        (shard,) = key
+        common, random = np.random.default_rng(seed), np.random.default_rng([seed, 1 + shard])
+        quotas = common.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, shard]
         rows = rows.sort_values(_COUNTS)
-        shares, counts = rows["units"].to_numpy() / sizes[key[0]], rows[_COUNTS].to_numpy()
-        random = np.random.default_rng([seed, 1 + key[0]])
-        parts = np.split(quotas[:, key[0]], range(_DRAWS_AT_ONCE, resamples, _DRAWS_AT_ONCE))
+        shares, counts = rows["units"].to_numpy() / sizes[shard], rows[_COUNTS].to_numpy()
+        parts = np.split(quotas, range(_DRAWS_AT_ONCE, resamples, _DRAWS_AT_ONCE))
         drawn = np.vstack([random.multinomial(part, shares) @ counts for part in parts])
         return pd.DataFrame(drawn, columns=_COUNTS).assign(resample=range(resamples))
 

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.scale.workspace import checkpoint
+
 _STEPS_PER_UNIT = 4
 # Keeps the fit finite when a feature is constant or separates the outcomes perfectly.
-_RIDGE = 1e-4
+_RIDGE = 1e-3
 
 
 def wait_features(name: str, hours: Column) -> dict[str, Column]:
@@ -30,7 +32,9 @@ def fit_log_odds(examples: DataFrame, outcome: str, features: Sequence[str]) ->
         F.array(*rounded).alias("cell"), F.col(outcome).cast("bigint").alias("label")
     ).count()
     prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-        F.lit([0.0] * len(features)).alias("cell"), F.col("id").alias("label"), F.lit(1).alias("count")
+        F.lit([0.0] * len(features)).alias("cell"),
+        F.col("id").alias("label"),
+        F.lit(1).alias("count"),
     )
     # A fixed order makes the solver's sums, and so the model, the same on every run.
     cells = (
@@ -38,15 +42,8 @@ def fit_log_odds(examples: DataFrame, outcome: str, features: Sequence[str]) ->
         .repartition(1)
         .sortWithinPartitions("cell", "label", "count")
         .withColumn("features", array_to_vector("cell"))
-        .cache()
     )
-    try:
-        solver = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-4
-        )
-        model = solver.fit(cells)
-    finally:
-        cells.unpersist()
+    model = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-5).fit(checkpoint(cells))
     terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
     return sum((F.col(name) * weight for name, weight in terms), F.lit(model.intercept))
 

@@ -20,7 +20,9 @@ _MAX_PASSES = 100
 _SETTLED_SHARE = 0.99
 
 
-def offer_pace_segments(offers: DataFrame, segments: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
+def offer_pace_segments(
+    offers: DataFrame, segments: int = 4, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Give a ``segment`` to each offer that was created, sent, viewed and signed in that order.
 
     Offers are grouped by the logarithms of their three waits. Segment 1 is the largest.

@@ -17,15 +17,16 @@ from offertrail.scale.unions import stacked
 from offertrail.scale.workspace import checkpoint
 
 # Short waits point to automation. For all other signals it is a high count that stands out.
+# The more telling signals come first, and are named as the main one when several are as rare.
 _WAIT_SIGNALS = ("seconds_to_view", "seconds_to_sign", "seconds_to_accept")
 _COUNT_SIGNALS = (
-    "irregular_steps",
+    "silent_edits",
+    "mixed_candidates",
     "unlogged_signature",
-    "views",
     "extra_signatures",
-    "mixed_candidates",
+    "irregular_steps",
+    "views",
     "saves",
-    "silent_edits",
 )
 SIGNALS = (*_WAIT_SIGNALS, *_COUNT_SIGNALS)
 _BINS_PER_DOUBLING = 2
