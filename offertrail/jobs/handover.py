@@ -108,7 +108,8 @@ class _Run:
         return {"interviews_created": created, "interview_rows": rows}
 
     def export_report(self) -> Mapping[str, int]:
-        return {"report_rows": exports.export_acceptance_report(self.tables, self.reports).row_count}
+        report = exports.export_acceptance_report(self.tables, self.reports)
+        return {"report_rows": report.row_count}
 
     def export_summary(self) -> Mapping[str, int]:
         headline = overview.headline_metrics(self.tables.offers, self.tables.interviews)

@@ -12,6 +12,8 @@ from offertrail.sources.batches import BatchLog
 from offertrail.sources.schemas import OFFERS, TEXT, extended
 from offertrail.sources.store import Store
 
+BACKFILLED_OFFERS = extended(OFFERS, action=TEXT)
+
 log = logging.getLogger(__name__)
 
 
@@ -22,7 +24,7 @@ def backfill_offers(store: Store, events: DataFrame) -> DataFrame:
     read. If the replacement stops halfway, the next run starts from the journal instead. Returns
     the repaired rows as stored there, each with the ``action`` taken.
     """
-    journal = BatchLog(store.spark, f"{store.folder}/backfill_journal", extended(OFFERS, action=TEXT))
+    journal = BatchLog(store.spark, f"{store.folder}/backfill_journal", BACKFILLED_OFFERS)
     if journal.numbers() and not store.has("offers"):
         log.warning("Restoring the offers of an interrupted backfill in %s", store.folder)
         offers = journal.latest().drop("action")

@@ -16,8 +16,9 @@ from offertrail.lifecycle import (
     STAGES,
     STEPS,
 )
-from offertrail.scale.joins import join_lookup, lacking_match
+from offertrail.scale.joins import join_lookup
 from offertrail.scale.unions import stacked
+from offertrail.scale.workspace import with_known_size
 
 
 class Constraints(NamedTuple):
@@ -84,8 +85,13 @@ def _audit_table(table: str, rows: DataFrame) -> DataFrame:
     counted = rows.agg(F.array(*(count for _, _, count in checks)).alias("counts"))
     return counted.select(
         as_rows(
-            {"table_name": table, "column_name": name, "rule": rule, "violations": F.get("counts", i)}
-            for i, (name, rule, _) in enumerate(checks)
+            {
+                "table_name": table,
+                "column_name": name,
+                "rule": rule,
+                "violations": F.get("counts", index),
+            }
+            for index, (name, rule, _) in enumerate(checks)
         )
     )
 
@@ -132,8 +138,9 @@ def _dangling(
 ) -> DataFrame:
     """Check all children of one parent in a single shuffle of per-key counts."""
     tables = {parent_table: parent, **children}
-    mentions = stacked(*(rows.select(key, F.lit(True).alias(name)) for name, rows in tables.items()))
-    per_key = mentions.dropna(subset=key).groupBy(key).agg(*(F.count(n).alias(n) for n in tables))
+    mentions = [rows.select(key, F.lit(True).alias(name)) for name, rows in tables.items()]
+    counts = [F.count(name).alias(name) for name in tables]
+    per_key = stacked(*mentions).dropna(subset=key).groupBy(key).agg(*counts)
     unknown = per_key.where(F.col(parent_table) == 0)
     counted = unknown.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in children))
     return counted.select(
@@ -194,17 +201,20 @@ def reconcile_offers_with_events(offers: DataFrame, events: DataFrame) -> DataFr
 
 def event_owner_mismatches(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Events that name a real offer and a candidate who is on none of that offer's rows."""
-    named = events.dropna(subset=["offer_id", "candidate_id"])
-    strangers = (
-        lacking_match(named, offers, "offer_id", "candidate_id")
-        .groupBy("offer_id", "candidate_id")
+    pair = ("offer_id", "candidate_id")
+    mentions = stacked(
+        events.select(*pair).dropna(), offers.select(*pair, F.lit(True).alias("is_owner"))
+    )
+    unowned = mentions.groupBy(*pair).agg(F.count("is_owner").alias("rows")).where("rows = 0")
+    owners = offers.groupBy("offer_id").agg(F.min("candidate_id").alias("owner_id"))
+    # Finding the wrong pairs first keeps the ids of all other events out of the shuffles.
+    wrong = with_known_size(join_lookup(unowned.select(*pair), owners, "offer_id", how="inner"))
+    return (
+        join_lookup(events, wrong, *pair, how="inner")
+        .groupBy(*pair, "owner_id")
         .agg(
             F.count_distinct("event_id").alias("events"),
             F.min("event_timestamp").alias("first_time"),
             F.max("event_timestamp").alias("last_time"),
         )
     )
-    owners = offers.groupBy("offer_id").agg(F.min("candidate_id").alias("owner_id"))
-    return join_lookup(strangers, owners, "offer_id", how="inner").select(
-        "offer_id", "candidate_id", "owner_id", "events", "first_time", "last_time"
-    )

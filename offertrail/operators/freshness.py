@@ -78,10 +78,11 @@ def freshness_gaps(events: DataFrame, sla_hours: int = FRESHNESS_SLA_HOURS) -> D
         .agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
     )
     scopes = F.explode(F.array_compact(F.array(F.lit("ALL"), "scope")))
-    earlier = Window.partitionBy("scope").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy("scope").orderBy("first")
+    heard_until = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         periods.select(scopes.alias("scope"), "first", "last")
-        .select("scope", F.max("last").over(earlier).alias("gap_start"), F.col("first").alias("gap_end"))
+        .select("scope", heard_until.alias("gap_start"), F.col("first").alias("gap_end"))
         .where(F.col("gap_end") > F.col("gap_start") + limit)
         .withColumn("gap_hours", hours_between("gap_start", "gap_end"))
     )

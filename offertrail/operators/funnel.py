@@ -78,12 +78,14 @@ def funnel_rollup(
     A group needs review if fewer than ``threshold_pct`` percent of its signed offers are accepted.
     """
     month = F.coalesce(month_label(CREATED.column), F.lit(UNKNOWN)).alias("month")
-    cells = with_email_domain(offers, candidates).groupBy(month, "email_domain").agg(*stage_counts())
     sums = [F.sum(stage.count_column).alias(stage.count_column) for stage in STAGES]
     rate = percent_or_zero("accepted", "signed")
     needs_review = (F.col("signed") > 0) & (rate < threshold_pct)
     return (
-        cells.cube("month", "email_domain")
+        with_email_domain(offers, candidates)
+        .groupBy(month, "email_domain")
+        .agg(*stage_counts())
+        .cube("month", "email_domain")
         .agg(*sums)
         .fillna("ALL", ["month", "email_domain"])
         .withColumns({"acceptance_rate_pct": rate, "needs_review": needs_review})

@@ -8,7 +8,7 @@ from offertrail.scale.components import connected_components
 from offertrail.scale.joins import join_lookup
 from offertrail.scale.similar import close_pairs
 from offertrail.scale.unions import stacked
-from offertrail.scale.workspace import checkpoint
+from offertrail.scale.workspace import with_known_size
 
 
 def candidate_identity_clusters(candidates: DataFrame, offers: DataFrame) -> DataFrame:
@@ -17,38 +17,50 @@ def candidate_identity_clusters(candidates: DataFrame, offers: DataFrame) -> Dat
     Each candidate gets the cluster's smallest id, its number of accounts and its number of
     distinct offers. Addresses compare without case and outer spaces.
     """
-    addresses = candidates.select("candidate_id", normalized("email").alias("address"))
-    addresses = addresses.where(is_address("address"))
-    # Linking every user of an address to its smallest one connects them all without any pairing.
-    shared = (
-        addresses.groupBy("address")
-        .agg(F.min("candidate_id").alias("smallest"), F.max("candidate_id").alias("largest"))
-        .where("smallest <> largest")
-    )
-    links = join_lookup(addresses, shared, "address", how="inner")
-    roots = connected_components(links.select("candidate_id", "smallest"))
-    roots = roots.toDF("candidate_id", "cluster_id")
+    linked = with_known_size(_linked_accounts(candidates))
 
     def with_cluster(rows: DataFrame) -> DataFrame:
-        clustered = join_lookup(rows, roots, "candidate_id")
+        clustered = join_lookup(rows, linked, "candidate_id")
         return clustered.withColumn("cluster_id", F.coalesce("cluster_id", "candidate_id"))
 
-    members = roots.select("cluster_id", F.lit(True).alias("is_member"))
     offered = with_cluster(offers.select("candidate_id", "offer_id").dropna())
     totals = (
-        stacked(members, offered)
+        stacked(linked, offered.drop("candidate_id"))
         .groupBy("cluster_id")
-        .agg(F.count("is_member").alias("others"), F.count_distinct("offer_id").alias("offers"))
+        .agg(F.count("candidate_id").alias("linked"), F.count_distinct("offer_id").alias("offers"))
     )
     accounts = with_cluster(candidates.select("candidate_id").distinct())
     return join_lookup(accounts, totals, "cluster_id").select(
         "candidate_id",
         "cluster_id",
-        (F.zeroifnull("others") + 1).alias("cluster_size"),
+        F.greatest("linked", F.lit(1)).alias("cluster_size"),
         F.zeroifnull("offers").alias("cluster_offers"),
     )
 
 
+def _linked_accounts(candidates: DataFrame) -> DataFrame:
+    """The ``cluster_id`` of every account that shares an address with another.
+
+    The smallest user of an address is its hub, which ties all its users together without pairing
+    them. Only an account with several hubs joins hubs to each other, so the graph that needs
+    iterating is small however common an address is.
+    """
+    addresses = candidates.select("candidate_id", normalized("email").alias("address"))
+    addresses = addresses.where(is_address("address"))
+    hubs = (
+        addresses.groupBy("address")
+        .agg(F.min("candidate_id").alias("hub"), F.max("candidate_id").alias("last_user"))
+        .where("hub <> last_user")
+    )
+    spokes = join_lookup(addresses, hubs, "address", how="inner").select("candidate_id", "hub")
+    spokes = with_known_size(spokes.distinct())
+    homes = spokes.groupBy("candidate_id").agg(F.min("hub").alias("node"))
+    roots = connected_components(join_lookup(spokes, homes, "candidate_id").select("hub", "node"))
+    return join_lookup(homes, roots, "node").select(
+        "candidate_id", F.coalesce("root", "node").alias("cluster_id")
+    )
+
+
 def near_duplicate_candidates(candidates: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs of accounts with the same name whose emails differ by 1 to ``max_edits`` edits.
 
@@ -62,7 +74,8 @@ def near_duplicate_candidates(candidates: DataFrame, max_edits: int = 2) -> Data
         .agg((F.min("text") != F.max("text")).alias("has_several_emails"))
         .where("has_several_emails")
     )
-    namesakes = checkpoint(join_lookup(people, varied_names, "group", how="left_semi").distinct())
+    namesakes = join_lookup(people, varied_names, "group", how="left_semi")
+    namesakes = with_known_size(namesakes.distinct())
 
     emails = close_pairs(namesakes.select("group", "text").distinct(), max_edits).distinct()
     accounts = emails.join(namesakes.toDF("id_a", "group", "text_a"), ["group", "text_a"]).join(

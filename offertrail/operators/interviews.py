@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.columns import as_rows
 from offertrail.functions.rates import percent
-from offertrail.functions.times import hours_between, moment
+from offertrail.functions.times import hours_between, moment, newest_first
 from offertrail.lifecycle import INTERVIEW_STATUSES
 from offertrail.scale.copies import count_copies, restore_copies
 from offertrail.scale.joins import having_match, join_lookup, lacking_match
-from offertrail.scale.running import greatest, look_back, total
+from offertrail.scale.running import least, look_back, total
 from offertrail.scale.unions import stacked
-from offertrail.sources.schemas import INTERVIEWS
 
 
 def _has_status(*statuses: str) -> Column:
@@ -88,16 +87,19 @@ def interview_offer_attribution(interviews: DataFrame, offers: DataFrame) -> Dat
 
     Of offers accepted at the same moment, the smallest id wins.
     """
-    acceptances = (
-        offers.dropna(subset=["candidate_id", "accepted_timestamp"])
-        .groupBy("candidate_id", F.col("accepted_timestamp").alias("time"))
-        .agg(F.min(F.struct("accepted_timestamp", "offer_id")).alias("acceptance"))
+    acceptances = offers.select("candidate_id", "offer_id", "accepted_timestamp").dropna()
+    preference = F.struct(newest_first("accepted_timestamp"), "offer_id", "accepted_timestamp")
+    timeline = stacked(
+        acceptances.distinct().withColumn("time", F.col("accepted_timestamp")),
+        count_copies(interviews).withColumnRenamed("schedule_time", "time"),
     )
-    starts = count_copies(interviews.select(*INTERVIEWS.names))
-    timeline = stacked(acceptances, starts.withColumnRenamed("schedule_time", "time"))
     # Only interviews have copies, and null sorts first: at equal times the acceptance leads.
-    order = ["time", "copies", "interview_id"]
-    matched = look_back(timeline, ["candidate_id"], order, offer=greatest("acceptance"))
+    matched = look_back(
+        timeline,
+        ["candidate_id"],
+        ["time", "copies", "offer_id", "interview_id"],
+        offer=least(F.when(F.isnull("copies"), preference)),
+    ).drop("offer_id", "accepted_timestamp")
     return restore_copies(matched).select(
         "interview_id",
         "candidate_id",

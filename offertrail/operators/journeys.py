@@ -13,10 +13,10 @@ from offertrail.functions.columns import as_rows, label
 from offertrail.functions.stages import event_position, event_time_of, furthest_position, is_event
 from offertrail.functions.times import mean_seconds_between, moment
 from offertrail.lifecycle import ACCEPTED, EVENT_NAMES, LOGGED_STAGES, SIGNED, Stage
-from offertrail.scale.joins import having_match, join_lookup
+from offertrail.scale.joins import join_lookup
 from offertrail.scale.running import least, look_back
 from offertrail.scale.unions import stacked
-from offertrail.scale.workspace import checkpoint
+from offertrail.scale.workspace import with_known_size
 
 ACCEPTANCE_DEADLINE = timedelta(hours=4)
 
@@ -50,15 +50,18 @@ def ordered_event_funnel(events: DataFrame) -> DataFrame:
     times = [F.col(stage.column) for stage in LOGGED_STAGES]
     is_tangled = reduce(operator.or_, (earlier > later for earlier, later in pairwise(times)))
     is_missing = F.array(*map(F.isnull, times), F.lit(True))
-    firsts = first_times(events).withColumn("is_tangled", is_tangled.eqNullSafe(True))
-    unbroken = F.when(~F.col("is_tangled"), F.array_position(is_missing, True) - 1)
-    tangled = having_match(stage_events(events), firsts.where("is_tangled"), "offer_id")
+    firsts = with_known_size(
+        first_times(events).select("offer_id", *times, is_tangled.eqNullSafe(True).alias("tangled"))
+    )
+    unbroken = F.when(~F.col("tangled"), F.array_position(is_missing, True) - 1)
+    tangled = with_known_size(firsts.where("tangled").select("offer_id"))
+    followed = _follow_chains(join_lookup(stage_events(events), tangled, "offer_id", how="inner"))
 
-    progress = stacked(firsts.select(*times, unbroken.alias("depth")), _follow_chains(tangled))
-    positions = range(1, len(LOGGED_STAGES) + 1)
+    progress = stacked(firsts.select(*times, unbroken.alias("depth")), followed)
+    passed = [F.col("depth") > index for index in range(len(LOGGED_STAGES))]
     counted = progress.agg(
         F.array(*map(F.count, times)).alias("logged"),
-        F.array(*(F.count_if(F.col("depth") >= position) for position in positions)).alias("ordered"),
+        F.array(*map(F.count_if, passed)).alias("ordered"),
     )
     return counted.select(
         as_rows(
@@ -75,7 +78,7 @@ def ordered_event_funnel(events: DataFrame) -> DataFrame:
 
 def _follow_chains(events: DataFrame) -> DataFrame:
     """The ``depth`` that each offer reaches by always taking the earliest event that fits."""
-    steps = checkpoint(
+    steps = with_known_size(
         events.select("offer_id", event_position().alias("depth"), "event_timestamp").distinct()
     )
     reached = []

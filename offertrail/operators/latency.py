@@ -47,7 +47,7 @@ def stage_latency_stats(offers: DataFrame) -> DataFrame:
         for rank in PERCENTILES
     }
     every_step = offers.sparkSession.range(1, len(steps) + 1, numPartitions=1).toDF("step")
-    # Both joins have one row per step on their right, which bounds the broadcast.
+    # There is one row of totals per step, which bounds the broadcast.
     found = (
         ranked.join(F.broadcast(totals), "step")
         .groupBy("step")
@@ -74,19 +74,20 @@ def approx_stage_latency_percentiles(offers: DataFrame, accuracy: int = 2_000) -
     Each percentile is a real wait whose rank is off by at most ``1 / accuracy`` of the waits.
     """
     shares = [rank / 100 for rank in PERCENTILES]
+    sketch = F.percentile_approx("seconds", shares, accuracy)
     sketched = (
         offers.dropna(subset=CREATED.column)
         .withColumn("cohort_week", cohort_week())
         .select("cohort_week", _waits(STEPS))
         .where("seconds >= 0")
         .groupBy("cohort_week", "step")
-        .agg(F.count("*").alias("waits"), F.percentile_approx("seconds", shares, accuracy).alias("p"))
+        .agg(F.count("*").alias("waits"), sketch.alias("at"))
     )
     return sketched.select(
         "cohort_week",
         label("step", [later.name for _, later in STEPS]).alias("stage"),
         "waits",
-        *(F.get("p", index).alias(f"p{rank}_seconds") for index, rank in enumerate(PERCENTILES)),
+        *(F.get("at", index).alias(f"p{rank}_seconds") for index, rank in enumerate(PERCENTILES)),
     )
 
 

@@ -34,10 +34,14 @@ def stage_order_violations(offers: DataFrame) -> DataFrame:
 
 def orphan_events(candidates: DataFrame, events: DataFrame) -> DataFrame:
     """One row: the number of events whose candidate is null or unknown."""
-    logged = events.groupBy("candidate_id").count()
-    known = candidates.select("candidate_id").distinct()
-    orphans = logged.join(known, "candidate_id", "left_anti")
-    return orphans.agg(_total("count").alias("orphan_events"))
+    mentions = stacked(
+        candidates.select("candidate_id", F.isnotnull("candidate_id").alias("is_registration")),
+        events.select("candidate_id", F.lit(True).alias("is_event")),
+    )
+    per_candidate = mentions.groupBy("candidate_id").agg(
+        F.count_if("is_registration").alias("registrations"), F.count("is_event").alias("events")
+    )
+    return per_candidate.where("registrations = 0").agg(_total("events").alias("orphan_events"))
 
 
 def event_integrity(candidates: DataFrame, offers: DataFrame, events: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from offertrail.functions.stages import accepted_unsigned, furthest_position, la
 from offertrail.lifecycle import OFFER_STATUSES, SEAL_TAG, STAGE_COLUMNS, STAGE_NAMES, STAGES
 from offertrail.operators.journeys import first_times
 from offertrail.scale.copies import count_copies, restore_copies
-from offertrail.scale.joins import flag_unmatched, join_lookup, lacking_match
+from offertrail.scale.joins import flag_unmatched, join_lookup
 from offertrail.scale.unions import stacked
-from offertrail.scale.workspace import checkpoint
+from offertrail.scale.workspace import with_known_size
 from offertrail.sources.schemas import OFFERS
 
 # Rows that agree on these are one offer that a retry created again, whatever their ids.
@@ -44,17 +44,18 @@ def split_retry_copies(offers: DataFrame, events: DataFrame) -> tuple[DataFrame,
     stage times, then the one with the smallest id.
     """
     offers = offers.select(*OFFERS.names)
-    retried = offers.dropna(subset=RETRY_KEY).groupBy(*RETRY_KEY).count().where("count > 1")
+    sizes = offers.dropna(subset=RETRY_KEY).groupBy(*RETRY_KEY).count()
+    retried = with_known_size(sizes.where("count > 1"))
     involved = count_copies(join_lookup(offers, retried, *RETRY_KEY, how="left_semi"))
-    # Both outputs come from these rows, which are few unless most offers were retried.
-    involved = checkpoint(flag_unmatched(involved, events, "offer_id", "is_unlogged"))
+    involved = with_known_size(flag_unmatched(involved, events, "offer_id", "is_unlogged"))
 
     row = F.struct(*OFFERS.names)
     missing_times = sum(F.isnull(name).cast("int") for name in STAGE_COLUMNS)
     best = F.min(F.struct("is_unlogged", missing_times, row.alias("row")))["row"]
     originals = involved.groupBy(*RETRY_KEY).agg(best.alias("original"))
 
-    kept = lacking_match(offers, involved, *RETRY_KEY).unionByName(originals.select("original.*"))
+    untouched = join_lookup(offers, retried, *RETRY_KEY, how="left_anti")
+    kept = untouched.unionByName(originals.select("original.*"))
     surplus = F.col("copies") - (row == F.col("original")).cast("int")
     removed = join_lookup(involved, originals, *RETRY_KEY).select(
         *OFFERS.names, F.col("original.offer_id").alias("kept_offer_id"), surplus.alias("copies")

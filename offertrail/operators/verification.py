@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from offertrail.functions.seals import seal, verdict
 from offertrail.functions.stages import cohort_week
 from offertrail.lifecycle import DEFAULT_SEED, SEAL_TAG
-from offertrail.scale.copies import count_copies, restore_copies
-from offertrail.scale.joins import join_lookup
+from offertrail.scale.joins import lacking_match
+from offertrail.scale.unions import stacked
+
+_VERDICT = ("offer_id", "status", "stored_hash", "recomputed_hash")
 
 
 def seal_offers(offers: DataFrame, tag: str = SEAL_TAG) -> DataFrame:
@@ -22,24 +24,23 @@ def seal_offers(offers: DataFrame, tag: str = SEAL_TAG) -> DataFrame:
 
 def verify_offers(offers: DataFrame, tag: str = SEAL_TAG) -> DataFrame:
     """The verdict on every offers row, with the stored and the recomputed hash if it has one."""
-    recomputed = F.when(F.isnotnull("offer_hash"), seal(tag))
-    return offers.withColumn("recomputed_hash", recomputed).select(
-        "offer_id",
-        verdict(F.col("recomputed_hash")).alias("status"),
-        F.col("offer_hash").alias("stored_hash"),
-        "recomputed_hash",
-    )
+    return _with_verdict(offers, tag).select(*_VERDICT)
+
+
+def _with_verdict(offers: DataFrame, tag: str) -> DataFrame:
+    checked = offers.withColumn("recomputed_hash", F.when(F.isnotnull("offer_hash"), seal(tag)))
+    status = verdict(F.col("recomputed_hash"))
+    return checked.withColumn("status", status).withColumnRenamed("offer_hash", "stored_hash")
 
 
 def verify_offer_lookup(requests: DataFrame, offers: DataFrame, tag: str = SEAL_TAG) -> DataFrame:
     """Answer each request with the verdict on every row of its offer, or with NOT_FOUND."""
-    # An offer that is both asked for and repeated very often multiplies out. That happens after
-    # the join, where the copies can be spread, and not inside the one task that holds its key.
-    verdicts = count_copies(verify_offers(offers, tag))
-    answers = join_lookup(requests.select("request_id", "offer_id"), verdicts, "offer_id")
-    answers = restore_copies(answers.fillna({"status": "NOT_FOUND", "copies": 1})).drop("copy")
+    asked = requests.select("request_id", "offer_id")
+    # Spark can split a hot key on both sides of an inner join, but only on one of an outer join.
+    found = _with_verdict(asked.join(offers, "offer_id"), tag).select("request_id", *_VERDICT)
+    unknown = lacking_match(asked, offers, "offer_id").withColumn("status", F.lit("NOT_FOUND"))
     reason = F.when(F.col("status") == "UNSIGNED", "Offer was never signed.")
-    return answers.withColumn("reason", reason)
+    return stacked(found, unknown).withColumn("reason", reason)
 
 
 def verify_offer_ids(offers: DataFrame, *offer_ids: str, tag: str = SEAL_TAG) -> DataFrame:

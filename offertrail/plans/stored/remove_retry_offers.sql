@@ -3,7 +3,8 @@ WITH rated AS (
         *,
         EXISTS (FROM offer_events WHERE offer_id = offers.offer_id) AS is_logged,
         list_count([
-            created_timestamp, sent_timestamp, viewed_timestamp, signed_timestamp, accepted_timestamp
+            created_timestamp, sent_timestamp, viewed_timestamp,
+            signed_timestamp, accepted_timestamp
         ]) AS stage_times
     FROM offers
     WHERE candidate_id IS NOT NULL AND created_timestamp IS NOT NULL

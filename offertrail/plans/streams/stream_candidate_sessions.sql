@@ -1,7 +1,7 @@
 WITH actions AS (
     SELECT
         *,
-        coalesce(event_timestamp > lag(event_timestamp) OVER own + INTERVAL 30 MINUTE, true) AS opens
+        event_timestamp > lag(event_timestamp) OVER own + INTERVAL 30 MINUTE AS opens
     FROM (SELECT DISTINCT * FROM offer_events)
     WHERE candidate_id IS NOT NULL AND event_timestamp IS NOT NULL
         AND event_name IN ('Offer Viewed', 'Offer Signed', 'Offer Accepted')

@@ -33,7 +33,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return join_lookup(edges, lowest, "low").select("high", F.coalesce("lowest", "low").alias("low"))
+    handed_on = F.coalesce("lowest", "low").alias("low")
+    return join_lookup(edges, lowest, "low").select("high", handed_on)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -50,5 +51,5 @@ def _are_stars(edges: DataFrame) -> bool:
             [{"node": F.col("high"), "is_leaf": True}, {"node": F.col("low"), "is_leaf": False}]
         )
     )
-    nodes = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
-    return nodes.where("is_leaf AND degree > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("ends"))
+    return nodes.where("is_leaf AND ends > 1").isEmpty()

@@ -16,19 +16,15 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def restore_copies(counted: DataFrame, copies_per_chunk: int = 100_000) -> DataFrame:
     """Repeat each row ``copies`` times, numbered from 1 in the column ``copy``.
 
-    A row with more copies than fit in a chunk is cut into chunks that are dealt out across the
-    cluster before they expand. All other rows expand where they are.
+    The counts are cut into chunks, which are dealt out across the cluster before they expand.
     """
-    copies = F.col("copies")
-    few = counted.where(copies.between(1, copies_per_chunk)).withColumn("_first", F.lit(1))
-    chunk_starts = F.sequence(F.lit(1), copies, F.lit(copies_per_chunk))
+    chunk_starts = F.sequence(F.lit(1), "copies", F.lit(copies_per_chunk))
+    chunks = counted.where("copies > 0").withColumn("_first", F.explode(chunk_starts))
     # A fixed number of partitions, since adaptive execution would merge the small chunk rows.
     partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    many = (
-        counted.where(copies > copies_per_chunk)
-        .withColumn("_first", F.explode(chunk_starts))
-        .repartition(partitions, "_first", *counted.columns)
+    last = F.least("copies", F.col("_first") + (copies_per_chunk - 1))
+    return (
+        chunks.repartition(partitions, *chunks.columns)
+        .withColumn("copy", F.explode(F.sequence("_first", last)))
+        .drop("copies", "_first")
     )
-    last = F.least(copies, F.col("_first") + (copies_per_chunk - 1))
-    numbered = few.unionByName(many).withColumn("copy", F.explode(F.sequence("_first", last)))
-    return numbered.drop("copies", "_first")

@@ -37,6 +37,16 @@ def lacking_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     return join_lookup(rows, other.select(*keys).distinct(), *keys, how="left_anti")
 
 
+def not_yet_in(arrivals: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The arrivals whose key is not in a far larger history. Both hold each key at most once.
+
+    An anti join can broadcast only its right side. Narrowing the history to the arrivals' keys
+    first means that a small batch makes Spark scan the history, but not shuffle it.
+    """
+    repeats = history.select(key).join(arrivals, key, "left_semi")
+    return arrivals.join(repeats, key, "left_anti")
+
+
 def flag_unmatched(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the column ``flag``, true where the row's key does not occur in ``other``."""
     known = other.select(key).distinct().withColumn(flag, F.lit(False))

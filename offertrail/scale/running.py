@@ -63,8 +63,8 @@ def look_back(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     results = {
-        name: measure.combine(measure.aggregate(measure.value).over(earlier), F.col(f"_carry.{name}"))
-        for name, measure in measures.items()
+        name: combine(aggregate(value).over(earlier), F.col(f"_carry.{name}"))
+        for name, (value, aggregate, combine) in measures.items()
     }
     joined = sliced.join(carried, continues, "left")
     return joined.withColumns(results).drop("_slice", "_into_slice", "_group", "_carry")
@@ -78,11 +78,8 @@ def _carry_over(sliced: DataFrame, group: Column, measures: dict[str, Measure])
         .agg(own.alias("_own"))
         .groupBy("_slice")
         .agg(F.max("_group").alias("_group"), F.max_by("_own", "_group").alias("_own"))
+        .withColumn("_into_slice", F.lead("_slice").over(Window.orderBy("_slice")))
     )
     so_far = Window.partitionBy("_group").orderBy("_slice")
     carry = [m.aggregate(f"_own.{name}").over(so_far).alias(name) for name, m in measures.items()]
-    return last_groups.select(
-        F.lead("_slice").over(Window.orderBy("_slice")).alias("_into_slice"),
-        "_group",
-        F.struct(*carry).alias("_carry"),
-    )
+    return last_groups.select("_into_slice", "_group", F.struct(*carry).alias("_carry"))

@@ -35,3 +35,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, so that Spark knows their size.
+
+    This is for the side of a join that is usually small but has no bound. Spark broadcasts it if
+    it proves to be under the limit, which spares the other side its shuffle, and otherwise joins
+    as usual.
+    """
+    path = new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from offertrail.sources.batches import KeyedTable
 
 
 class StreamJob(ABC):
@@ -55,6 +58,23 @@ class StreamJob(ABC):
         return self
 
 
+class UpsertJob(StreamJob):
+    """A stream whose batches update or insert rows of a stored table by ``key``."""
+
+    schema: StructType
+    key: str
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+
+    def publish(self, batch: DataFrame, number: int) -> None:
+        self.table.upsert(number, batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     added = [name for name in settings if spark.conf.get(name, None) is None]

@@ -6,11 +6,11 @@ from offertrail.functions.stages import is_event
 from offertrail.jobs import booking
 from offertrail.lifecycle import ACCEPTED, DEFAULT_SEED
 from offertrail.operators import sessions
-from offertrail.scale.joins import having_match
-from offertrail.sources.batches import BatchLog, KeyedTable
+from offertrail.scale.joins import having_match, not_yet_in
+from offertrail.sources.batches import BatchLog
 from offertrail.sources.schemas import FLAG, NUMBER, TEXT, TIME, schema_of
 from offertrail.sources.store import Store
-from offertrail.streaming.base import StreamJob
+from offertrail.streaming.base import StreamJob, UpsertJob
 
 
 class AutoSchedule(StreamJob):
@@ -37,7 +37,7 @@ class AutoSchedule(StreamJob):
         )
 
 
-class CandidateSessions(StreamJob):
+class CandidateSessions(UpsertJob):
     """Each candidate's sessions, revised whenever a late event extends or joins them.
 
     Spark's session windows close a session for good once a watermark passes, and they gather all
@@ -45,26 +45,24 @@ class CandidateSessions(StreamJob):
     stored sessions of the candidates that it touches.
     """
 
+    key = "candidate_id"
+    schema = schema_of(
+        candidate_id=TEXT,
+        session_start=TIME,
+        session_end=TIME,
+        events=NUMBER,
+        views=NUMBER,
+        signed=FLAG,
+    )
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         action = schema_of(event_id=TEXT, candidate_id=TEXT, event_name=TEXT, event_timestamp=TIME)
-        session = schema_of(
-            candidate_id=TEXT,
-            session_start=TIME,
-            session_end=TIME,
-            events=NUMBER,
-            views=NUMBER,
-            signed=FLAG,
-        )
         self.actions = BatchLog(spark, f"{folder}/actions", action)
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", session, "candidate_id")
 
     def publish(self, batch: DataFrame, number: int) -> None:
         seen = self.actions.read(before=number)
-        unseen = sessions.candidate_actions(batch).join(seen, "event_id", "left_anti")
+        unseen = not_yet_in(sessions.candidate_actions(batch), seen, "event_id")
         arrived = self.actions.write(number, unseen)
-        earlier = having_match(self.sessions.read(before=number), arrived, "candidate_id")
-        self.sessions.upsert(number, sessions.candidate_sessions(arrived, earlier))
-
-    def read(self) -> DataFrame:
-        return self.sessions.read()
+        earlier = having_match(self.table.read(before=number), arrived, "candidate_id")
+        super().publish(sessions.candidate_sessions(arrived, earlier), number)

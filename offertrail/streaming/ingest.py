@@ -7,7 +7,7 @@ from offertrail.functions.stages import is_event
 from offertrail.functions.times import day_of
 from offertrail.lifecycle import LOGGED_STAGES
 from offertrail.scale.concurrent import run_together
-from offertrail.scale.joins import flag_unmatched, having_match
+from offertrail.scale.joins import flag_unmatched, having_match, not_yet_in
 from offertrail.scale.unions import stacked
 from offertrail.sources.batches import BatchLog
 from offertrail.sources.schemas import DAY, FLAG, OFFER_EVENTS, TEXT, extended
@@ -42,7 +42,7 @@ class EventIngest(StreamJob):
 
         def append(table: BatchLog, events: DataFrame) -> None:
             seen = table.read(before=number).where(on_same_day)
-            unseen = events.distinct().join(seen, "event_id", "left_anti")
+            unseen = not_yet_in(events.distinct(), seen, "event_id")
             # Rebalancing gives a quiet day one file and a busy day as many tasks as it needs.
             table.write(number, unseen.hint("rebalance", *table.partition_by))
 
@@ -64,7 +64,10 @@ class OrphanWatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, candidates: DataFrame, offers: DataFrame):
         super().__init__(spark, folder)
-        self.parents = {"no_candidate": (candidates, "candidate_id"), "no_offer": (offers, "offer_id")}
+        self.parents = {
+            "no_candidate": (candidates, "candidate_id"),
+            "no_offer": (offers, "offer_id"),
+        }
         schema = extended(OFFER_EVENTS, no_candidate=FLAG, no_offer=FLAG)
         self.findings = BatchLog(spark, f"{folder}/findings", schema)
 

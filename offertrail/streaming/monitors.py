@@ -1,4 +1,4 @@
-"""Live figures over the event log. Their state is small, so each batch publishes all of it."""
+"""Live figures over the event log."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -11,10 +11,23 @@ from offertrail.lifecycle import FRESHNESS_SLA_HOURS
 from offertrail.operators import activity, freshness
 from offertrail.sources.batches import BatchLog
 from offertrail.sources.schemas import FLAG, FRACTION, NUMBER, TEXT, TIME, schema_of
-from offertrail.streaming.base import StreamJob
+from offertrail.streaming.base import StreamJob, UpsertJob
+
+
+class FunnelCounts(UpsertJob):
+    """The running number of events per event name, redeliveries and odd names included."""
+
+    output_mode = "update"
+    key = "event_name"
+    schema = schema_of(event_name=TEXT, count=NUMBER)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("event_name").count()
 
 
 class _Monitor(StreamJob):
+    """A stream whose result has a small bound, so that each batch publishes all of it."""
+
     output_mode = "complete"
     schema: StructType
 
@@ -29,15 +42,6 @@ class _Monitor(StreamJob):
         return self.versions.latest()
 
 
-class FunnelCounts(_Monitor):
-    """The running number of events per event name, redeliveries and odd names included."""
-
-    schema = schema_of(event_name=TEXT, count=NUMBER)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("event_name").count()
-
-
 class Freshness(_Monitor):
     """The running number of events and their newest time."""
 

@@ -4,48 +4,35 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from offertrail.lifecycle import ACCEPTED, LOGGED_STAGES, SEAL_TAG, SIGNED
 from offertrail.operators import changes, freshness, journeys
-from offertrail.scale.joins import having_match
+from offertrail.scale.joins import having_match, not_yet_in
 from offertrail.scale.unions import stacked
 from offertrail.session import DISK_STATE_SETTINGS
-from offertrail.sources.batches import BatchLog, KeyedTable
+from offertrail.sources.batches import BatchLog
 from offertrail.sources.schemas import NUMBER, TEXT, TIME, schema_of
-from offertrail.streaming.base import StreamJob
+from offertrail.streaming.base import UpsertJob
 
 
-class _PerOffer(StreamJob):
-    schema: StructType
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, "offer_id")
-
-    def publish(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(number, batch)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
-class LastEventPerOffer(_PerOffer):
+class LastEventPerOffer(UpsertJob):
     """The newest event time of each offer id. A late event never lowers it."""
 
     output_mode = "update"
     default_settings = DISK_STATE_SETTINGS
+    key = "offer_id"
     schema = schema_of(offer_id=TEXT, last_event_time=TIME)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return freshness.last_event_per_offer(rows)
 
 
-class OfferState(_PerOffer):
+class OfferState(UpsertJob):
     """Each offer's earliest time at every stage. A late event with an earlier time corrects it."""
 
     output_mode = "update"
     default_settings = DISK_STATE_SETTINGS
+    key = "offer_id"
     schema = schema_of(
         offer_id=TEXT,
         candidate_id=TEXT,
@@ -57,7 +44,7 @@ class OfferState(_PerOffer):
         return journeys.offer_lifecycles(rows)
 
 
-class SignToAccept(_PerOffer):
+class SignToAccept(UpsertJob):
     """Whether each signed offer was accepted within four hours.
 
     A late signature can make any earlier acceptance the one that counts, so all of them must be
@@ -65,6 +52,7 @@ class SignToAccept(_PerOffer):
     Outcomes are judged at ``as_of``, or by the clock, both when stored and again when read.
     """
 
+    key = "offer_id"
     schema = schema_of(offer_id=TEXT, signed_time=TIME, accepted_time=TIME, outcome=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None):
@@ -88,13 +76,14 @@ class SignToAccept(_PerOffer):
         return journeys.judge_signatures(pairs, self.as_of or datetime.now())
 
 
-class ChangeVerifier(_PerOffer):
+class ChangeVerifier(UpsertJob):
     """The verdict on each offer's latest change, and a memory of any tampering before it.
 
     The table ``tampered`` lists each tampered change once, which is how a redelivery is told from
     a new one. No other change needs remembering.
     """
 
+    key = "offer_id"
     schema = schema_of(
         offer_id=TEXT,
         changed_at=TIME,
@@ -115,14 +104,15 @@ class ChangeVerifier(_PerOffer):
 
     def publish(self, batch: DataFrame, number: int) -> None:
         known = self.tampered.read(before=number)
-        unseen = batch.where("status = 'TAMPERED'").distinct().join(known, "change_id", "left_anti")
+        unseen = not_yet_in(batch.where("status = 'TAMPERED'").distinct(), known, "change_id")
         caught = self.tampered.write(number, unseen).select(
             "offer_id",
             F.lit(1).alias("tampered_changes"),
             F.col("changed_at").alias("first_tampered_at"),
         )
         stored = having_match(self.table.read(before=number), batch, "offer_id")
-        merged = stacked(stored, batch, caught).groupBy("offer_id").agg(
+        by_offer = stacked(stored, batch, caught).groupBy("offer_id")
+        merged = by_offer.agg(
             F.max(F.struct(*changes.VERSION, "status")).alias("latest"),
             F.zeroifnull(F.sum("tampered_changes")).alias("tampered_changes"),
             F.min("first_tampered_at").alias("first_tampered_at"),
