@@ -3,7 +3,9 @@
 import hashlib
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -88,3 +90,25 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return type(got) is type(wanted) and got == wanted
+
+
+def assert_valid_slot(booking: Record) -> None:
+    """A booking lies two to five days and at most eight hours of whole seconds after acceptance."""
+    delay = booking["schedule_time"] - booking["accepted_timestamp"]
+    assert delay.days in (2, 3, 4, 5) and delay.seconds <= 28_800 and not delay.microseconds
+    assert booking["interview_status"] == "Scheduled"
+
+
+def edit_distance(first: str, second: str) -> int:
+    row = list(range(len(second) + 1))
+    for index, letter in enumerate(first, start=1):
+        above, row = row, [index]
+        for place, other in enumerate(second):
+            row.append(min(above[place] + (letter != other), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
