@@ -1,6 +1,6 @@
 """Offers listed with the people they were made to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offertrail.functions.columns import label
@@ -9,7 +9,7 @@ from offertrail.functions.seals import is_tampered
 from offertrail.functions.stages import furthest_position
 from offertrail.functions.times import newest_first
 from offertrail.lifecycle import CREATED, SEAL_TAG, STAGE_COLUMNS, STAGE_NAMES
-from offertrail.scale.joins import having_match, join_lookup
+from offertrail.scale.joins import first_matching, join_lookup
 
 UNKNOWN = "UNKNOWN"
 _OFFER_COLUMNS = ("offer_status", *STAGE_COLUMNS)
@@ -33,7 +33,8 @@ def candidate_funnel(candidates: DataFrame, offers: DataFrame) -> DataFrame:
 
 def acceptance_report(candidates: DataFrame, offers: DataFrame) -> DataFrame:
     """Every offer with its candidate and all stage times, the newest offer first."""
-    return _newest_offers_first(offers.join(candidates, "candidate_id")).select(*_REPORT_COLUMNS)
+    order = [*_newest_offer_first(), "full_name", "email", *_OFFER_COLUMNS]
+    return offers.join(candidates, "candidate_id").orderBy(*order).select(*_REPORT_COLUMNS)
 
 
 def recent_candidate_funnel(
@@ -42,14 +43,13 @@ def recent_candidate_funnel(
     """The first ``limit`` rows of the ``acceptance_report``."""
     # Those rows can only come from the first `limit` offers that have a candidate. Choosing these
     # before the join keeps an id that is repeated in both tables from multiplying out.
-    known = having_match(offers, candidates, "candidate_id")
-    newest = _newest_offers_first(known).limit(limit)
+    order = [*_newest_offer_first(), *_OFFER_COLUMNS]
+    newest = first_matching(offers.drop("offer_hash"), candidates, "candidate_id", order, limit)
     return acceptance_report(candidates, newest).limit(limit)
 
 
-def _newest_offers_first(rows: DataFrame) -> DataFrame:
-    ties = [name for name in _REPORT_COLUMNS if name in rows.columns and name != CREATED.column]
-    return rows.orderBy(F.desc(CREATED.column), "offer_id", *ties)
+def _newest_offer_first() -> list[Column]:
+    return [F.desc(CREATED.column), F.asc("offer_id"), F.asc("candidate_id")]
 
 
 def candidate_furthest_stage(candidates: DataFrame, offers: DataFrame) -> DataFrame:

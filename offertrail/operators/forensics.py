@@ -7,9 +7,10 @@ from offertrail.functions.columns import as_rows
 from offertrail.functions.seals import is_tampered, seal
 from offertrail.functions.stages import event_time_of, is_event
 from offertrail.lifecycle import SEAL_TAG, SIGNED, STAGE_COLUMNS, VIEWED
-from offertrail.scale.joins import having_match, join_lookup, lacking_match
+from offertrail.scale.joins import having_match, join_in_shards, join_lookup, lacking_match
 from offertrail.scale.running import greatest, least, look_back, total
 from offertrail.scale.unions import stacked
+from offertrail.scale.workspace import with_known_size
 
 # What must not change once an offer is signed.
 WATCHED_TEXTS = ("candidate_id", "offer_hash")
@@ -28,14 +29,17 @@ def tampered_offer_triage(offers: DataFrame, events: DataFrame, tag: str = SEAL_
     tampered = offers.where(is_tampered(tag)).withColumn(
         "claim", F.struct("offer_id", "created_timestamp", "offer_hash")
     )
-    claims = tampered.where(is_digest).select("claim", "claim.*").distinct()
+    claims = with_known_size(tampered.where(is_digest).select("claim", "claim.*").distinct())
 
     seals = offers.select(seal(tag).alias("offer_hash"), F.col("offer_id").alias("copied_from"))
-    copied = claims.join(seals.distinct(), "offer_hash").where("copied_from <> offer_id")
+    sources = having_match(seals, claims, "offer_hash").distinct()
+    copied = join_lookup(claims, sources, "offer_hash").where("copied_from <> offer_id")
+
+    # A hash cannot be inverted, so each candidate logged for the offer has to be tried.
     named = events.select("offer_id", F.col("candidate_id").alias("taken_from")).dropna()
-    reassigned = claims.join(named.distinct(), "offer_id").where(
-        F.col("offer_hash") == seal(tag, candidate_id="taken_from")
-    )
+    trials = join_in_shards(claims, having_match(named.distinct(), claims, "offer_id"), "offer_id")
+    reassigned = trials.where(F.col("offer_hash") == seal(tag, candidate_id="taken_from"))
+
     origins = (
         stacked(copied, reassigned)
         .groupBy("claim")

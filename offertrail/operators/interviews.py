@@ -10,7 +10,7 @@ from offertrail.functions.rates import percent
 from offertrail.functions.times import hours_between, moment, newest_first
 from offertrail.lifecycle import INTERVIEW_STATUSES
 from offertrail.scale.copies import count_copies, restore_copies
-from offertrail.scale.joins import having_match, join_lookup, lacking_match
+from offertrail.scale.joins import first_matching, join_lookup, lacking_match
 from offertrail.scale.running import least, look_back, total
 from offertrail.scale.unions import stacked
 
@@ -68,7 +68,7 @@ def upcoming_interviews(
     # Finding the last slot on the list first keeps an id that is repeated in both tables from
     # multiplying out in the join.
     slot = F.struct("schedule_time", "interview_id")
-    earliest = having_match(scheduled, candidates, "candidate_id").orderBy(slot).limit(limit)
+    earliest = first_matching(scheduled, candidates, "candidate_id", [slot], limit)
     shortlist = count_copies(scheduled.where(slot <= earliest.agg(F.max(slot)).scalar()))
 
     order = ("schedule_time", "interview_id", "full_name", "email")

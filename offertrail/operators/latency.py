@@ -11,6 +11,7 @@ from offertrail.functions.stages import cohort_week
 from offertrail.functions.times import moment, whole_seconds_between
 from offertrail.lifecycle import ACCEPTED, CREATED, STEPS, Stage
 from offertrail.scale.running import look_back, total
+from offertrail.scale.unions import stacked
 
 PERCENTILES = (50, 90, 99)
 
@@ -30,40 +31,32 @@ def stage_latency_stats(offers: DataFrame) -> DataFrame:
     Negative waits are counted but left out of the statistics.
     """
     steps = (*STEPS, (CREATED, ACCEPTED))
-    waits = offers.select(_waits(steps))
-    valid = F.when(F.col("seconds") >= 0, F.col("seconds"))
-    totals = waits.groupBy("step").agg(
-        F.count(valid).alias("waits"),
-        F.count_if(F.col("seconds") < 0).alias("negative_waits"),
-        F.avg(valid).alias("mean_seconds"),
-        F.max(valid).alias("max_seconds"),
-    )
-    histogram = waits.where("seconds >= 0").groupBy("step", "seconds").count()
-    ranked = look_back(histogram, ["step"], ["seconds"], shorter=total("count"))
+    wait = F.when(F.col("seconds") >= 0, F.col("seconds")).alias("wait")
+    histogram = offers.select(_waits(steps)).dropna().groupBy("step", wait).count()
+    valid = F.when(F.isnotnull("wait"), F.col("count"))
+    ranked = look_back(histogram, ["step"], ["wait"], shorter=total(valid))
+    # There is one size per step, which bounds the broadcast.
+    sizes = F.broadcast(ranked.groupBy("step").agg(F.sum(valid).alias("size")))
 
     covered = (F.col("shorter") + F.col("count")) * 100
-    percentiles = {
-        f"p{rank}_seconds": F.min(F.when(covered >= F.col("waits") * rank, F.col("seconds")))
+    percentiles = [
+        F.min(F.when(covered >= F.col("size") * rank, F.col("wait"))).alias(f"p{rank}_seconds")
         for rank in PERCENTILES
-    }
+    ]
+    waited = F.sum(F.col("wait").cast("decimal(19,0)") * F.col("count")).cast("double")
     every_step = offers.sparkSession.range(1, len(steps) + 1, numPartitions=1).toDF("step")
-    # There is one row of totals per step, which bounds the broadcast.
-    found = (
-        ranked.join(F.broadcast(totals), "step")
-        .groupBy("step")
-        .agg(*(value.alias(name) for name, value in percentiles.items()))
-    )
     return (
-        every_step.join(totals, "step", "left")
-        .join(found, "step", "left")
-        .select(
+        stacked(ranked.join(sizes, "step"), every_step)
+        .groupBy(
             label("step", [earlier.name for earlier, _ in steps]).alias("from_stage"),
             label("step", [later.name for _, later in steps]).alias("to_stage"),
-            F.zeroifnull("waits").alias("waits"),
-            F.zeroifnull("negative_waits").alias("negative_waits"),
-            "mean_seconds",
+        )
+        .agg(
+            F.zeroifnull(F.sum(valid)).alias("waits"),
+            F.zeroifnull(F.sum(F.when(F.isnull("wait"), F.col("count")))).alias("negative_waits"),
+            (waited / F.sum(valid)).alias("mean_seconds"),
             *percentiles,
-            "max_seconds",
+            F.max("wait").alias("max_seconds"),
         )
     )
 

@@ -11,7 +11,7 @@ from offertrail.operators.journeys import first_times
 from offertrail.scale.copies import count_copies, restore_copies
 from offertrail.scale.joins import flag_unmatched, join_lookup
 from offertrail.scale.unions import stacked
-from offertrail.scale.workspace import with_known_size
+from offertrail.scale.workspace import checkpoint, with_known_size
 from offertrail.sources.schemas import OFFERS
 
 # Rows that agree on these are one offer that a retry created again, whatever their ids.
@@ -23,7 +23,7 @@ def backfill_offers(offers: DataFrame, events: DataFrame) -> DataFrame:
 
     A stored value is never replaced. ``action`` says whether a row was KEPT, FILLED or INSERTED.
     """
-    times = first_times(events, STAGES).withColumn(
+    times = checkpoint(first_times(events, STAGES)).withColumn(
         "offer_status", label(furthest_position(), STAGE_NAMES)
     )
     logged = times.select("offer_id", F.struct(*STAGE_COLUMNS).alias("logged"))

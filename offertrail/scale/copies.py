@@ -7,6 +7,8 @@ task. Operators therefore work on the distinct rows and restore the copies at th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.scale.partitions import spread
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of ``copies``."""
@@ -20,11 +22,9 @@ def restore_copies(counted: DataFrame, copies_per_chunk: int = 100_000) -> DataF
     """
     chunk_starts = F.sequence(F.lit(1), "copies", F.lit(copies_per_chunk))
     chunks = counted.where("copies > 0").withColumn("_first", F.explode(chunk_starts))
-    # A fixed number of partitions, since adaptive execution would merge the small chunk rows.
-    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.least("copies", F.col("_first") + (copies_per_chunk - 1))
     return (
-        chunks.repartition(partitions, *chunks.columns)
+        spread(chunks, *chunks.columns)
         .withColumn("copy", F.explode(F.sequence("_first", last)))
         .drop("copies", "_first")
     )

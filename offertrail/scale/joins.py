@@ -1,4 +1,4 @@
-"""Joins against one row per key, shaped so that Spark can split a hot key between tasks.
+"""Joins shaped so that Spark can split a hot key between tasks.
 
 Adaptive execution splits an oversized join partition only if both inputs come straight from a
 shuffle. A side that was just grouped by the join key is partitioned already, so Spark skips its
@@ -9,10 +9,17 @@ broadcast: Spark chooses one only where the grouped side is below its size limit
 In all of these joins a null key matches nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import ColumnOrName
+from offertrail.scale.partitions import full_width, spread
+from offertrail.scale.workspace import checkpoint
+
 _KEY_HASH = "_key_hash"
+_SHORTLIST_FACTOR = 4
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -51,3 +58,40 @@ def flag_unmatched(rows: DataFrame, other: DataFrame, key: str, flag: str) -> Da
     """Add the column ``flag``, true where the row's key does not occur in ``other``."""
     known = other.select(key).distinct().withColumn(flag, F.lit(False))
     return join_lookup(rows, known, key).fillna({flag: True})
+
+
+def join_in_shards(
+    left: DataFrame, right: DataFrame, key: str, rows_per_shard: int = 100
+) -> DataFrame:
+    """An inner join of distinct rows for when a key may have many of them on both sides.
+
+    Adaptive execution goes by bytes, so it would leave a small key with a huge product in one task.
+    Here a key's left rows are dealt into shards, and its right rows are sent to each of them.
+    """
+    sizes = left.groupBy(key).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
+    dealt = join_lookup(left, sizes, key, how="inner").withColumn(
+        "_shard", F.pmod(F.xxhash64(*left.columns), "_shards")
+    )
+    repeated = join_lookup(right, sizes, key, how="inner").withColumn(
+        "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    )
+    on = [key, "_shard"]
+    return spread(dealt, *on).join(spread(repeated, *on), on).drop("_shard", "_shards")
+
+
+def first_matching(
+    rows: DataFrame, other: DataFrame, key: str, order: Sequence[ColumnOrName], limit: int
+) -> DataFrame:
+    """The first ``limit`` rows in ``order`` among those whose key occurs in ``other``.
+
+    Nearly all rows usually match, so a shortlist is tried first, which shuffles neither table. The
+    whole tables are joined only if too few rows of it match.
+    """
+    keyed = rows.dropna(subset=key)
+    # Each task sends its best rows to a single one, so there should not be a task for every file.
+    few_tasks = keyed.coalesce(full_width(rows.sparkSession))
+    shortlist = few_tasks.orderBy(*order).limit(_SHORTLIST_FACTOR * limit)
+    matched = checkpoint(having_match(shortlist, other.join(shortlist, key, "left_semi"), key))
+    if matched.count() < limit:
+        matched = having_match(keyed, other, key)
+    return matched.orderBy(*order).limit(limit)

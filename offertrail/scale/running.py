@@ -66,7 +66,9 @@ def look_back(
         name: combine(aggregate(value).over(earlier), F.col(f"_carry.{name}"))
         for name, (value, aggregate, combine) in measures.items()
     }
-    joined = sliced.join(carried, continues, "left")
+    # Spark no longer knows that a partition is a slice. This tells it, by a one-to-one shuffle.
+    by_slice = sliced.repartitionById(sliced.rdd.getNumPartitions() or 1, "_slice")
+    joined = by_slice.join(carried, continues, "left")
     return joined.withColumns(results).drop("_slice", "_into_slice", "_group", "_carry")
 
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offertrail.sources import files
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -44,6 +46,8 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     it proves to be under the limit, which spares the other side its shuffle, and otherwise joins
     as usual.
     """
-    path = new_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    scratch = new_folder(spark)
+    rows.write.parquet(scratch, mode="errorifexists")
+    files.discard_at_exit(spark, scratch)
+    return spark.read.schema(rows.schema).parquet(scratch)

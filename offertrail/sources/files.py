@@ -30,6 +30,12 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in system.globStatus(markers) or []]
 
 
+def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run made removed when the application ends."""
+    system, location = _locate(spark, own_folder)
+    system.deleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if it does not exist."""
     system, location = _locate(spark, path)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from offertrail import Store
 from offertrail.plans.catalog import QUERIES, sql_definition
 from tests.support import assert_same_records, records, sql_rows
 
@@ -9,8 +10,10 @@ DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def store(request):
-    return request.getfixturevalue(request.param)
+def store(request, cluster):
+    """The awkward tables run with the plans of a large cluster: many slices and no broadcasts."""
+    store = request.getfixturevalue(request.param)
+    return Store(cluster, store.folder) if request.param == "awkward" else store
 
 
 @pytest.fixture(scope="module")

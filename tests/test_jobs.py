@@ -40,10 +40,8 @@ def test_a_store_cannot_be_loaded_from_itself(awkward):
         loading.replace_tables(awkward, Store(awkward.spark, f"file://{awkward.folder}/"))
 
 
-def test_report_files_in_name_order_hold_the_newest_offer_first(awkward, output):
-    session = awkward.spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    report = exports.export_acceptance_report(Store(session, awkward.folder), output.folder)
+def test_report_files_in_name_order_hold_the_newest_offer_first(awkward, cluster, output):
+    report = exports.export_acceptance_report(Store(cluster, awkward.folder), output.folder)
     lines = csv_records(report.path)
     times = [line["created_timestamp"] for line in lines]
     assert len(list(Path(report.path).glob("*.csv"))) > 1

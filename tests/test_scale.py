@@ -17,19 +17,6 @@ from offertrail.scale.similar import close_pairs
 from tests.support import edit_distance, executed_plan, values
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that treats a few kilobytes as it would treat gigabytes."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    return session
-
-
 @pytest.fixture(scope="module")
 def skewed(cluster):
     """6,000 rows. Half have the key 0, a tenth have none, and the others share small keys."""
@@ -80,6 +67,21 @@ def test_matching_keeps_repeats_and_never_matches_null(spark):
     assert sorted(values(flagged, "n", "lost")) == [(1, False), (1, False), (2, True), (3, True)]
 
 
+def test_a_large_product_is_complete_and_spread(spark):
+    left = spark.range(300).selectExpr("greatest(id, 295) AS key", "id AS a")
+    right = spark.range(40).selectExpr("295 + id % 2 AS key", "id AS b")
+    pairs = joins.join_in_shards(left, right, "key", rows_per_shard=3)
+    assert sorted(values(pairs)) == sorted(values(left.join(right, "key")))
+    assert largest_share(pairs) < 0.3
+
+
+@pytest.mark.parametrize("first_known", [0, 19, 500], ids=["shortlist", "too few", "none of it"])
+def test_first_matching_looks_past_its_shortlist(spark, first_known):
+    known = spark.range(first_known, 1_000)
+    found = joins.first_matching(spark.range(1_000), known.union(known), "id", ["id"], limit=5)
+    assert values(found) == [(first_known + n,) for n in range(5)]
+
+
 def test_a_side_that_proves_small_is_broadcast(spark):
     large = spark.range(10**7)
     few = large.groupBy((F.col("id") % 3).alias("id")).count()

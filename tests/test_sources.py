@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,14 @@ def test_csv_text_survives_for_spark_and_for_other_readers(table, tmp_path):
     assert sorted(lines) == sorted([t, "", t, "", "2026-01-05T09:30:00"] for t in HARD_TEXTS)
 
 
+def test_every_short_run_of_special_characters_survives_csv(table, tmp_path):
+    texts = ["".join(run) for size in range(1, 6) for run in product('",\\\n\r a', repeat=size)]
+    rows = ({"interview_id": t, "candidate_id": t[::-1], "interview_status": t} for t in texts)
+    written = table("interviews", *rows)
+    read_back = write_csv(written, str(tmp_path), "runs").rows
+    assert Counter(values(read_back)) == Counter(values(written))
+
+
 def test_create_leaves_a_table_from_another_tool_alone(spark, table, tmp_path):
     write_table(tmp_path, "interviews", [{"interview_id": "theirs"}])
     store = Store(spark, str(tmp_path))
