@@ -1,6 +1,8 @@
 """General helpers for building columns."""
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def present(*names: ColumnOrName) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(operator.and_, map(F.isnotnull, names))
+
+
 def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division that stays exact where a division of doubles would not."""
     return F.call_function("div", column(dividend), F.lit(divisor))

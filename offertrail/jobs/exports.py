@@ -29,7 +29,11 @@ def export_acceptance_report(store: Store, folder: str, limit: int | None = None
     Read in name order, the files hold the newest offer first.
     """
     if limit is None:
-        report = candidates.acceptance_report(store.candidates, store.offers)
+        report = candidates.acceptance_report(
+            store.read_with_origin("candidates", "candidate_origin"),
+            store.read_with_origin("offers", "offer_origin"),
+            tie_breaks=["candidate_origin", "offer_origin"],
+        )
     else:
         report = candidates.recent_candidate_funnel(store.candidates, store.offers, limit)
     return _export(report, folder, "acceptance_report")

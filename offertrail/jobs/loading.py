@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.operators.audits import column_profile
 from offertrail.scale.unions import stacked
 from offertrail.sources import files
@@ -55,7 +56,7 @@ def line_outcomes(store: Store) -> DataFrame:
     """What the last ``load_csv_lines`` made of each line: its typed row, or REJECTED."""
     loaded = [
         store.read(name, loaded_schema(name))
-        .dropna(subset="line_id")
+        .where(present("line_id"))
         .withColumns({"table_name": F.lit(name), "outcome": F.lit("LOADED")})
         for name in FUNNEL_TABLES
     ]

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.lifecycle import SEAL_TAG
 from offertrail.operators import repairs
 from offertrail.scale.workspace import checkpoint
@@ -47,6 +48,6 @@ def quarantine_offers(store: Store, output: Store, tag: str = SEAL_TAG) -> dict[
     return output.replace_all(
         {
             "trusted_offers": screened.where(F.isnull("reasons")).drop("reasons"),
-            "quarantined_offers": screened.where(F.isnotnull("reasons")),
+            "quarantined_offers": screened.where(present("reasons")),
         }
     )

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.operators.changes import newer_changes
 from offertrail.operators.trends import daily_conversion, revise_daily_conversion
 from offertrail.scale.joins import having_match
@@ -37,7 +38,7 @@ class CurrentOffers:
     def apply(self, delivery: DataFrame) -> None:
         """Merge a delivery of changes. It takes effect either whole or not at all."""
         number = self.table.updates.next_number()
-        applied = self.table.read().where(F.isnotnull("change_id"))
+        applied = self.table.read().where(present("change_id"))
         self.table.upsert(number, newer_changes(delivery, applied))
         log.info("Merged delivery %d into %s", number, self.table.updates.folder)
 

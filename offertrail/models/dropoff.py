@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import as_rows, label
+from offertrail.functions.columns import as_rows, label, present
 from offertrail.functions.times import month_label
 from offertrail.lifecycle import CREATED, STEPS
 from offertrail.operators.candidates import with_email_domain
@@ -82,7 +82,7 @@ def _count_cells(offers: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     calendar = {"month": month_label(CREATED.column), "weekday": F.weekday(CREATED.column) + 1}
     return (
-        with_email_domain(offers.dropna(subset=CREATED.column), candidates)
+        with_email_domain(offers.where(present(CREATED.column)), candidates)
         .withColumns(calendar)
         .select("email_domain", *calendar, outcomes)
         .where("entered")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.functions.times import hours_between, moment
 from offertrail.lifecycle import ACCEPTED, CREATED, SENT, VIEWED
 from offertrail.models.logistic import fit_log_odds, probability, wait_features
@@ -61,7 +62,7 @@ def no_show_risk(interviews: DataFrame, offers: DataFrame, split: datetime) -> D
         **wait_features("lead", F.col("wait_hours")),
         "on_weekend": (F.weekday("schedule_time") >= 5).cast("double"),
     }
-    attributed = interview_offer_attribution(interviews.dropna(subset="schedule_time"), offers)
+    attributed = interview_offer_attribution(interviews.where(present("schedule_time")), offers)
     examples = attributed.withColumns({**features, "no_show": no_show})
     is_past = F.col("schedule_time") < moment(split)
 

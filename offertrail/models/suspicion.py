@@ -8,7 +8,7 @@ score can be traced back to its signals (Li et al., "ECOD", 2022).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import as_rows, label
+from offertrail.functions.columns import as_rows, label, present
 from offertrail.functions.stages import is_event
 from offertrail.functions.times import whole_seconds_between
 from offertrail.lifecycle import ACCEPTED, SEAL_TAG, SENT, SIGNED, STEPS, VIEWED, Stage
@@ -118,7 +118,7 @@ def offer_signals(
         (~F.equal_null(F.min("person"), F.max("person"))).cast("int").alias("mixed_candidates"),
         F.count("change_id").alias("saves"),
         F.count_if("still_verifies").alias("silent_edits"),
-    ).dropna(subset="irregular_steps")
+    ).where(present("irregular_steps"))
 
 
 def _wait(earlier: Stage, later: Stage) -> Column:

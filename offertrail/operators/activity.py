@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import as_rows
+from offertrail.functions.columns import as_rows, present
 from offertrail.functions.rates import percent_or_zero
 from offertrail.functions.stages import is_event
 from offertrail.functions.times import day_of
@@ -25,7 +25,7 @@ def approx_active_candidates(events: DataFrame, sketch_bits: int = 14) -> DataFr
     # A sketch ignores empty text, so it is given the id's hash.
     sketch = F.hll_sketch_agg(F.xxhash64("candidate_id"), sketch_bits)
     daily = (
-        events.dropna(subset=["candidate_id", "event_timestamp"])
+        events.where(present("candidate_id", "event_timestamp"))
         .groupBy(day_of("event_timestamp").alias("day"))
         .agg(F.count("*").alias("events"), sketch.alias("sketch"))
     )

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import as_rows
+from offertrail.functions.columns import as_rows, present
 from offertrail.functions.stages import event_time_of, is_event
 from offertrail.lifecycle import (
     CANDIDATE_STATUSES,
@@ -140,7 +140,7 @@ def _dangling(
     tables = {parent_table: parent, **children}
     mentions = [rows.select(key, F.lit(True).alias(name)) for name, rows in tables.items()]
     counts = [F.count(name).alias(name) for name in tables]
-    per_key = stacked(*mentions).dropna(subset=key).groupBy(key).agg(*counts)
+    per_key = stacked(*mentions).where(present(key)).groupBy(key).agg(*counts)
     unknown = per_key.where(F.col(parent_table) == 0)
     counted = unknown.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in children))
     return counted.select(
@@ -162,7 +162,7 @@ def stage_sequence_audit(offers: DataFrame) -> DataFrame:
         {"stage": later.name, "violation": _violation(F.col(earlier.column), F.col(later.column))}
         for earlier, later in STEPS
     )
-    return offers.select("offer_id", checks).dropna(subset="violation")
+    return offers.select("offer_id", checks).where(present("violation"))
 
 
 def _violation(earlier: Column, later: Column) -> Column:
@@ -178,7 +178,7 @@ def reconcile_offers_with_events(offers: DataFrame, events: DataFrame) -> DataFr
         events.where(is_event(*STAGES)).withColumns(logged).select("offer_id", *logged),
     )
     earliest = (
-        both.dropna(subset="offer_id")
+        both.where(present("offer_id"))
         .groupBy("offer_id")
         .agg(*(F.min(name).alias(name) for name in ("in_table", *STAGE_COLUMNS, *logged)))
     )
@@ -203,7 +203,8 @@ def event_owner_mismatches(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Events that name a real offer and a candidate who is on none of that offer's rows."""
     pair = ("offer_id", "candidate_id")
     mentions = stacked(
-        events.select(*pair).dropna(), offers.select(*pair, F.lit(True).alias("is_owner"))
+        events.where(present(*pair)).select(*pair),
+        offers.select(*pair, F.lit(True).alias("is_owner")),
     )
     unowned = mentions.groupBy(*pair).agg(F.count("is_owner").alias("rows")).where("rows = 0")
     owners = offers.groupBy("offer_id").agg(F.min("candidate_id").alias("owner_id"))

@@ -1,5 +1,7 @@
 """Offers listed with the people they were made to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,15 @@ def candidate_funnel(candidates: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def acceptance_report(candidates: DataFrame, offers: DataFrame) -> DataFrame:
-    """Every offer with its candidate and all stage times, the newest offer first."""
-    order = [*_newest_offer_first(), "full_name", "email", *_OFFER_COLUMNS]
+def acceptance_report(
+    candidates: DataFrame, offers: DataFrame, tie_breaks: Sequence[str] = ()
+) -> DataFrame:
+    """Every offer with its candidate and all stage times, the newest offer first.
+
+    A sort keeps equal rows in one task. ``tie_breaks`` are input columns that differ even between
+    copies of a row, so that a large group of them can be split.
+    """
+    order = [*_newest_offer_first(), "full_name", "email", *_OFFER_COLUMNS, *tie_breaks]
     return offers.join(candidates, "candidate_id").orderBy(*order).select(*_REPORT_COLUMNS)
 
 

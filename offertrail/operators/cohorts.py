@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import as_rows, quotient
+from offertrail.functions.columns import as_rows, present, quotient
 from offertrail.functions.rates import percent
 from offertrail.functions.stages import cohort_week, stage_counts
 from offertrail.functions.times import moment, whole_seconds_between
@@ -76,7 +76,7 @@ def weekly_acceptance_shift(offers: DataFrame, critical_z: float = 1.96) -> Data
     difference = accepted / size - accepted_before / size_before
     pooled = (accepted + accepted_before) / (size + size_before)
     standard_error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / size_before))
-    tested = _weekly_counts(offers.dropna(subset=CREATED.column)).select(
+    tested = _weekly_counts(offers.where(present(CREATED.column))).select(
         "cohort_week",
         "total_offers",
         "accepted",
@@ -106,7 +106,7 @@ def cohort_acceptance_curves(
     days_to_accept = quotient(seconds_begun + (_SECONDS_PER_DAY - 1), _SECONDS_PER_DAY)
     # Counting offers that are alike first keeps the fan-out to all ages away from the raw rows.
     alike = (
-        offers.dropna(subset=CREATED.column)
+        offers.where(present(CREATED.column))
         .groupBy(cohort_week(), days_observed.alias("observed"), days_to_accept.alias("taken"))
         .count()
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import as_rows
+from offertrail.functions.columns import as_rows, present
 from offertrail.functions.seals import is_tampered, seal
 from offertrail.functions.stages import event_time_of, is_event
 from offertrail.lifecycle import SEAL_TAG, SIGNED, STAGE_COLUMNS, VIEWED
@@ -36,8 +36,9 @@ def tampered_offer_triage(offers: DataFrame, events: DataFrame, tag: str = SEAL_
     copied = join_lookup(claims, sources, "offer_hash").where("copied_from <> offer_id")
 
     # A hash cannot be inverted, so each candidate logged for the offer has to be tried.
-    named = events.select("offer_id", F.col("candidate_id").alias("taken_from")).dropna()
-    trials = join_in_shards(claims, having_match(named.distinct(), claims, "offer_id"), "offer_id")
+    named = events.select("offer_id", F.col("candidate_id").alias("taken_from"))
+    suspects = having_match(named.where(present("taken_from")).distinct(), claims, "offer_id")
+    trials = join_in_shards(claims, suspects, "offer_id")
     reassigned = trials.where(F.col("offer_hash") == seal(tag, candidate_id="taken_from"))
 
     origins = (
@@ -66,7 +67,7 @@ def sealed_offer_edits(offers: DataFrame, changes: DataFrame, tag: str = SEAL_TA
     Wiping a settled field is an edit; filling an empty one is not. ``still_verifies`` marks the
     dangerous edits, which the hash cannot reveal.
     """
-    signed = offers.where(F.isnotnull("signed_timestamp"))
+    signed = offers.where(present("signed_timestamp"))
     is_settled = [(F.count(field) > 0).alias(field) for field in WATCHED_FIELDS]
     settled_fields = signed.groupBy("offer_id").agg(F.struct(*is_settled).alias("settled"))
     saves = join_lookup(changes.distinct(), settled_fields, "offer_id", how="inner").withColumn(
@@ -104,10 +105,10 @@ def dispute_evidence(requests: DataFrame, offers: DataFrame, events: DataFrame)
     Redelivered events count once. A signature is confirmed if a logged one agrees with an offers
     row on the offer, the candidate and the time.
     """
-    relevant = having_match(events.dropna(subset="event_timestamp"), requests, "offer_id")
-    on_file = offers.select(
+    relevant = having_match(events.where(present("event_timestamp")), requests, "offer_id")
+    on_file = offers.where(present(SIGNED.column)).select(
         "offer_id", "candidate_id", F.col(SIGNED.column).alias("signed_at")
-    ).dropna()
+    )
     logged = join_lookup(
         relevant.withColumn("signed_at", event_time_of(SIGNED)).distinct(),
         on_file.distinct().withColumn("is_confirmed", F.lit(True)),

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.functions.rates import two_decimals
 from offertrail.functions.stages import is_event
 from offertrail.functions.times import hours_between, moment, period_number
@@ -73,7 +74,7 @@ def freshness_gaps(events: DataFrame, sla_hours: int = FRESHNESS_SLA_HOURS) -> D
     limit = timedelta(hours=sla_hours)
     own_scope = F.when(is_event(*LOGGED_STAGES), F.col("event_name"))
     periods = (
-        events.dropna(subset="event_timestamp")
+        events.where(present("event_timestamp"))
         .groupBy(own_scope.alias("scope"), period_number("event_timestamp", limit))
         .agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.functions.emails import is_address, normalized
 from offertrail.scale.components import connected_components
 from offertrail.scale.joins import join_lookup
@@ -23,7 +24,7 @@ def candidate_identity_clusters(candidates: DataFrame, offers: DataFrame) -> Dat
         clustered = join_lookup(rows, linked, "candidate_id")
         return clustered.withColumn("cluster_id", F.coalesce("cluster_id", "candidate_id"))
 
-    offered = with_cluster(offers.select("candidate_id", "offer_id").dropna())
+    offered = with_cluster(offers.where(present("candidate_id")).select("candidate_id", "offer_id"))
     totals = (
         stacked(linked, offered.drop("candidate_id"))
         .groupBy("cluster_id")

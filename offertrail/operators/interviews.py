@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import as_rows
+from offertrail.functions.columns import as_rows, present
 from offertrail.functions.rates import percent
 from offertrail.functions.times import hours_between, moment, newest_first
 from offertrail.lifecycle import INTERVIEW_STATUSES
@@ -19,6 +19,11 @@ def _has_status(*statuses: str) -> Column:
     return F.col("interview_status").isin(*statuses)
 
 
+def _acceptances(offers: DataFrame) -> DataFrame:
+    accepted = offers.where(present("accepted_timestamp"))
+    return accepted.select("candidate_id", "offer_id", "accepted_timestamp")
+
+
 def interview_status_breakdown(interviews: DataFrame) -> DataFrame:
     """The number of interviews for every status that occurs, misspelt and null ones included."""
     return interviews.groupBy("interview_status").count()
@@ -51,8 +56,7 @@ def interview_completion_rate(interviews: DataFrame) -> DataFrame:
 
 def unscheduled_accepted(offers: DataFrame, interviews: DataFrame) -> DataFrame:
     """Accepted offers whose candidate has no interview, not even a cancelled or missed one."""
-    accepted = offers.select("candidate_id", "offer_id", "accepted_timestamp")
-    return lacking_match(accepted.dropna(subset="accepted_timestamp"), interviews, "candidate_id")
+    return lacking_match(_acceptances(offers), interviews, "candidate_id")
 
 
 def upcoming_interviews(
@@ -87,7 +91,7 @@ def interview_offer_attribution(interviews: DataFrame, offers: DataFrame) -> Dat
 
     Of offers accepted at the same moment, the smallest id wins.
     """
-    acceptances = offers.select("candidate_id", "offer_id", "accepted_timestamp").dropna()
+    acceptances = _acceptances(offers).where(present("candidate_id"))
     preference = F.struct(newest_first("accepted_timestamp"), "offer_id", "accepted_timestamp")
     timeline = stacked(
         acceptances.distinct().withColumn("time", F.col("accepted_timestamp")),
@@ -131,7 +135,7 @@ def interview_follow_up_queue(
     )
     stranded = histories.where("cancelled + no_shows > 0 AND served = 0").drop("served")
     accepted = (
-        offers.dropna(subset="accepted_timestamp")
+        _acceptances(offers)
         .groupBy("candidate_id")
         .agg(F.max("accepted_timestamp").alias("last_accepted_time"))
     )
@@ -146,12 +150,8 @@ def interview_double_bookings(
     No pairs are formed. The bookings near a start are those before the end of its clash interval
     less those up to the interval's beginning, which takes two readings of a running count.
     """
-    bookings = (
-        interviews.where(_has_status("Scheduled"))
-        .select("interview_id", "candidate_id", "schedule_time")
-        .dropna()
-        .distinct()
-    )
+    key = ("interview_id", "candidate_id", "schedule_time")
+    bookings = interviews.where(_has_status("Scheduled") & present(*key)).select(*key).distinct()
     start = F.col("schedule_time")
     marks = as_rows(
         [

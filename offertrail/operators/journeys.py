@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import as_rows, label
+from offertrail.functions.columns import as_rows, label, present
 from offertrail.functions.stages import event_position, event_time_of, furthest_position, is_event
 from offertrail.functions.times import mean_seconds_between, moment
 from offertrail.lifecycle import ACCEPTED, EVENT_NAMES, LOGGED_STAGES, SIGNED, Stage
@@ -23,8 +23,7 @@ ACCEPTANCE_DEADLINE = timedelta(hours=4)
 
 def stage_events(events: DataFrame, stages: Sequence[Stage] = LOGGED_STAGES) -> DataFrame:
     """The events of these stages that name an offer and have a time."""
-    has_keys = F.isnotnull("offer_id") & F.isnotnull("event_timestamp")
-    return events.where(has_keys & is_event(*stages))
+    return events.where(is_event(*stages) & present("offer_id", "event_timestamp"))
 
 
 def first_times(events: DataFrame, stages: Sequence[Stage] = LOGGED_STAGES) -> DataFrame:

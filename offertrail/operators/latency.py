@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import as_rows, label, quotient
+from offertrail.functions.columns import as_rows, label, present, quotient
 from offertrail.functions.stages import cohort_week
 from offertrail.functions.times import moment, whole_seconds_between
 from offertrail.lifecycle import ACCEPTED, CREATED, STEPS, Stage
@@ -69,7 +69,7 @@ def approx_stage_latency_percentiles(offers: DataFrame, accuracy: int = 2_000) -
     shares = [rank / 100 for rank in PERCENTILES]
     sketch = F.percentile_approx("seconds", shares, accuracy)
     sketched = (
-        offers.dropna(subset=CREATED.column)
+        offers.where(present(CREATED.column))
         .withColumn("cohort_week", cohort_week())
         .select("cohort_week", _waits(STEPS))
         .where("seconds >= 0")

@@ -7,7 +7,7 @@ they cannot do so unnoticed, because the root would change.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import quotient
+from offertrail.functions.columns import present, quotient
 from offertrail.functions.times import day_of
 from offertrail.scale.running import look_back, total
 
@@ -22,7 +22,7 @@ def seal_ledger_roots(offers: DataFrame, levels_per_pass: int = 12) -> DataFrame
     such blocks in parallel and no task ever holds a whole day.
     """
     leaves = (
-        offers.dropna(subset=["offer_hash", "signed_timestamp"])
+        offers.where(present("offer_hash", "signed_timestamp"))
         .select(
             day_of("signed_timestamp").alias("signing_day"),
             F.sha2(F.concat_ws("|", "offer_id", "offer_hash"), 256).alias("digest"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import label
+from offertrail.functions.columns import label, present
 from offertrail.functions.seals import is_tampered
 from offertrail.functions.stages import accepted_unsigned, furthest_position, lacks_hash
 from offertrail.lifecycle import OFFER_STATUSES, SEAL_TAG, STAGE_COLUMNS, STAGE_NAMES, STAGES
@@ -44,7 +44,7 @@ def split_retry_copies(offers: DataFrame, events: DataFrame) -> tuple[DataFrame,
     stage times, then the one with the smallest id.
     """
     offers = offers.select(*OFFERS.names)
-    sizes = offers.dropna(subset=RETRY_KEY).groupBy(*RETRY_KEY).count()
+    sizes = offers.where(present(*RETRY_KEY)).groupBy(*RETRY_KEY).count()
     retried = with_known_size(sizes.where("count > 1"))
     involved = count_copies(join_lookup(offers, retried, *RETRY_KEY, how="left_semi"))
     involved = with_known_size(flag_unmatched(involved, events, "offer_id", "is_unlogged"))

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import quotient
+from offertrail.functions.columns import present, quotient
 from offertrail.functions.times import add_business_days, business_day, business_day_number
 from offertrail.lifecycle import DEFAULT_SEED
 from offertrail.operators.interviews import unscheduled_accepted
@@ -68,7 +68,7 @@ def _draw_slots(
     if one_per_candidate:
         pending = _first_waiting(offers, interviews).withColumn("copy", F.lit(1))
     else:
-        waiting = unscheduled_accepted(offers.dropna(subset="candidate_id"), interviews)
+        waiting = unscheduled_accepted(offers.where(present("candidate_id")), interviews)
         pending = restore_copies(count_copies(waiting))
 
     fields = [F.col(name).cast("string") for name in pending.columns]
@@ -96,7 +96,7 @@ def _as_uuid(digest: Column) -> Column:
 def _first_waiting(offers: DataFrame, interviews: DataFrame) -> DataFrame:
     """The earliest acceptance of each candidate who has no interview."""
     first = (
-        offers.dropna(subset=["candidate_id", "accepted_timestamp"])
+        offers.where(present("candidate_id", "accepted_timestamp"))
         .groupBy("candidate_id")
         .agg(F.min(F.struct("accepted_timestamp", "offer_id")).alias("first"))
         .select("candidate_id", "first.offer_id", "first.accepted_timestamp")

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.functions.stages import is_event
 from offertrail.functions.times import period_number
 from offertrail.lifecycle import ACCEPTED, SIGNED, VIEWED
@@ -13,16 +14,15 @@ LONGEST_PAUSE = timedelta(minutes=30)
 
 
 def candidate_actions(events: DataFrame) -> DataFrame:
-    """The views, signatures and acceptances that have a candidate and a time, each once."""
-    actions = events.where(is_event(VIEWED, SIGNED, ACCEPTED))
-    columns = ("event_id", "candidate_id", "event_name", "event_timestamp")
-    return actions.select(*columns).dropna().distinct()
+    """The views, signatures and acceptances that have a candidate and a time."""
+    is_action = is_event(VIEWED, SIGNED, ACCEPTED) & present("candidate_id", "event_timestamp")
+    return events.where(is_action).drop("offer_id")
 
 
 def candidate_sessions(
     actions: DataFrame, earlier: DataFrame | None = None, longest_pause: timedelta = LONGEST_PAUSE
 ) -> DataFrame:
-    """Group ``candidate_actions`` into sessions, extending or joining any ``earlier`` sessions.
+    """Group distinct ``candidate_actions`` into sessions, extending or joining ``earlier`` ones.
 
     Actions within one period of ``longest_pause`` always share a session and are summed up first.
     That leaves a candidate at most one piece per period, so the calendar bounds the window.

@@ -6,6 +6,7 @@ Every window here runs over rows that are already one per day, so the calendar b
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.functions.rates import percent
 from offertrail.functions.times import day_of
 from offertrail.lifecycle import ACCEPTED, CREATED, STAGES
@@ -45,7 +46,7 @@ def acceptance_drop_alerts(
     ``baseline_days`` days before it, taken together.
     """
     before = Window.orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
-    days = daily_counts(offers.dropna(subset=CREATED.column)).withColumns(
+    days = daily_counts(offers.where(present(CREATED.column))).withColumns(
         {
             "created_before": F.sum("offers_created").over(before),
             "accepted_before": F.sum("offers_accepted").over(before),

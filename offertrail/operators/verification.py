@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.functions.seals import seal, verdict
 from offertrail.functions.stages import cohort_week
 from offertrail.lifecycle import DEFAULT_SEED, SEAL_TAG
@@ -52,14 +53,14 @@ def verify_offer_ids(offers: DataFrame, *offer_ids: str, tag: str = SEAL_TAG) ->
 
 def sample_sealed_offer(offers: DataFrame) -> DataFrame:
     """The smallest id of an offer with a hash, as a stable default for a spot check."""
-    return offers.where(F.isnotnull("offer_hash")).select("offer_id").orderBy("offer_id").limit(1)
+    return offers.where(present("offer_hash")).select("offer_id").orderBy("offer_id").limit(1)
 
 
 def audit_sample_by_week(
     offers: DataFrame, per_week: int = 20, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A repeatable random sample of the distinct sealed offers of every weekly cohort."""
-    sealed = offers.where(F.isnotnull("offer_hash")).select(cohort_week(), "offer_id").distinct()
+    sealed = offers.where(present("offer_hash")).select(cohort_week(), "offer_id").distinct()
     lot = F.xxhash64(F.lit(str(seed)), "cohort_week", "offer_id")
     by_lot = Window.partitionBy("cohort_week").orderBy(lot, "offer_id")
     # Spark turns this filter into a limit per cohort in every task, before anything is shuffled.

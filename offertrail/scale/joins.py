@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import ColumnOrName
+from offertrail.functions.columns import ColumnOrName, present
 from offertrail.scale.partitions import full_width, spread
 from offertrail.scale.workspace import checkpoint
 
@@ -87,7 +87,7 @@ def first_matching(
     Nearly all rows usually match, so a shortlist is tried first, which shuffles neither table. The
     whole tables are joined only if too few rows of it match.
     """
-    keyed = rows.dropna(subset=key)
+    keyed = rows.where(present(key))
     # Each task sends its best rows to a single one, so there should not be a task for every file.
     few_tasks = keyed.coalesce(full_width(rows.sparkSession))
     shortlist = few_tasks.orderBy(*order).limit(_SHORTLIST_FACTOR * limit)

@@ -11,7 +11,7 @@ for anchors that are up to ``k`` characters shorter than itself.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offertrail.functions.columns import as_rows, quotient
@@ -36,7 +36,7 @@ def close_pairs(texts: DataFrame, max_edits: int, comparisons_per_row: int = 32)
         crowded = sized.where(is_crowded)
         if crowded.isEmpty():
             return _compare(reduce(DataFrame.unionByName, settled), max_edits)
-        entries = _split(crowded, max_edits)
+        entries = _split(_trim_common_ends(crowded), max_edits)
 
 
 def _first_blocks(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -55,6 +55,28 @@ def _with_partners(entries: DataFrame) -> DataFrame:
     return join_lookup(entries, blocks.where("partners > 0"), "block", how="inner")
 
 
+def _trim_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the beginning and the end that a whole block shares, which changes no distance.
+
+    A segment that everyone shares would carry the block on undivided, and double the work.
+    """
+    shared = entries.groupBy("block").agg(
+        _common_prefix_length(F.col("rest")).alias("head"),
+        _common_prefix_length(F.reverse("rest")).alias("tail"),
+    )
+    cut = F.least(F.col("head") + F.col("tail"), "width")
+    rest = F.substr("rest", F.col("head") + 1, F.length("rest") - cut)
+    trimmed = {"rest": rest, "width": F.col("width") - cut}
+    return join_lookup(entries, shared, "block", how="inner").withColumns(trimmed)
+
+
+def _common_prefix_length(text: Column) -> Column:
+    """Aggregate: all texts share as much of a beginning as the smallest and the largest do."""
+    smallest, largest = F.min(text), F.max(text)
+    lengths = F.sequence(F.lit(0), F.length(smallest))
+    return F.array_max(F.filter(lengths, lambda n: F.startswith(largest, F.left(smallest, n))))
+
+
 def _split(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry to one block per segment that it might share, and cut that segment out."""
     segment, width = F.col("segment"), F.col("width")
@@ -81,9 +103,13 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
-    anchors = entries.where("is_anchor").select("block", "group", F.col("text").alias("text_a"))
-    probes = entries.where("NOT is_anchor").select("block", "group", F.col("text").alias("text_b"))
+    def side(is_anchor: bool, suffix: str) -> DataFrame:
+        rows = entries.where(F.col("is_anchor") == is_anchor)
+        return rows.selectExpr("block", "group", f"text AS text_{suffix}", f"rest AS rest_{suffix}")
+
     # With a threshold, Spark gives up early and returns -1 for texts that are further apart.
-    distance = F.levenshtein("text_a", "text_b", max_edits)
-    pairs = anchors.join(probes, ["block", "group"]).withColumn("distance", distance)
-    return pairs.where("distance > 0").drop("block")
+    is_promising = F.levenshtein("rest_a", "rest_b", max_edits) >= 0
+    distance = F.when(is_promising, F.levenshtein("text_a", "text_b", max_edits))
+    pairs = side(True, "a").join(side(False, "b"), ["block", "group"])
+    found = pairs.select("group", "text_a", "text_b", distance.alias("distance"))
+    return found.where("distance > 0")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offertrail.scale.concurrent import run_together
@@ -66,6 +67,14 @@ class Store:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
+    def read_with_origin(self, name: str, column: str) -> DataFrame:
+        """Read a table with a hash of each row's file and position, which tells copies apart.
+
+        Unlike a random number, it is the same when a task has to be run again.
+        """
+        origin = F.hash("_metadata.file_name", "_metadata.row_index")
+        return self.read(name).withColumn(column, origin)
+
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """Read a table as a stream that picks up each of its files once."""
         if not files.exists(self.spark, self.path(name)):

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offertrail.functions.stages import is_event
+from offertrail.functions.times import day_of
 from offertrail.jobs import booking
 from offertrail.lifecycle import ACCEPTED, DEFAULT_SEED
 from offertrail.operators import sessions
-from offertrail.scale.joins import having_match, not_yet_in
+from offertrail.scale.joins import having_match
 from offertrail.sources.batches import BatchLog
-from offertrail.sources.schemas import FLAG, NUMBER, TEXT, TIME, schema_of
+from offertrail.sources.schemas import DAY, FLAG, NUMBER, TEXT, TIME, schema_of
 from offertrail.sources.store import Store
 from offertrail.streaming.base import StreamJob, UpsertJob
+from offertrail.streaming.redelivery import first_deliveries
 
 
 class AutoSchedule(StreamJob):
@@ -57,12 +59,15 @@ class CandidateSessions(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        action = schema_of(event_id=TEXT, candidate_id=TEXT, event_name=TEXT, event_timestamp=TIME)
+        action = schema_of(
+            event_id=TEXT, candidate_id=TEXT, event_name=TEXT, event_timestamp=TIME, event_day=DAY
+        )
         self.actions = BatchLog(spark, f"{folder}/actions", action)
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return sessions.candidate_actions(rows).withColumn("event_day", day_of("event_timestamp"))
+
     def publish(self, batch: DataFrame, number: int) -> None:
-        seen = self.actions.read(before=number)
-        unseen = not_yet_in(sessions.candidate_actions(batch), seen, "event_id")
-        arrived = self.actions.write(number, unseen)
+        arrived = self.actions.write(number, first_deliveries(batch, self.actions, number))
         earlier = having_match(self.table.read(before=number), arrived, "candidate_id")
         super().publish(sessions.candidate_sessions(arrived, earlier), number)

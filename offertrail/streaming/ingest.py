@@ -7,20 +7,16 @@ from offertrail.functions.stages import is_event
 from offertrail.functions.times import day_of
 from offertrail.lifecycle import LOGGED_STAGES
 from offertrail.scale.concurrent import run_together
-from offertrail.scale.joins import flag_unmatched, having_match, not_yet_in
+from offertrail.scale.joins import flag_unmatched, having_match
 from offertrail.scale.unions import stacked
 from offertrail.sources.batches import BatchLog
 from offertrail.sources.schemas import DAY, FLAG, OFFER_EVENTS, TEXT, extended
 from offertrail.streaming.base import StreamJob
+from offertrail.streaming.redelivery import first_deliveries
 
 
 class EventIngest(StreamJob):
-    """A clean log divided by day that holds each event once, and a quarantine for the rest.
-
-    The stored events are themselves the memory of what has been seen, so there is no state that
-    grows with the log. A redelivery has the same time as its original, which means that a batch
-    needs to be compared only with the days that it touches.
-    """
+    """A clean log divided by day that holds each event once, and a quarantine for the rest."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -37,12 +33,8 @@ class EventIngest(StreamJob):
         return rows.withColumns({"event_day": day_of("event_timestamp"), "outcome": outcome})
 
     def publish(self, batch: DataFrame, number: int) -> None:
-        days = batch.agg(F.collect_set("event_day")).first()[0]
-        on_same_day = F.col("event_day").isin(days) | F.isnull("event_day")
-
         def append(table: BatchLog, events: DataFrame) -> None:
-            seen = table.read(before=number).where(on_same_day)
-            unseen = not_yet_in(events.distinct(), seen, "event_id")
+            unseen = first_deliveries(events, table, number)
             # Rebalancing gives a quiet day one file and a busy day as many tasks as it needs.
             table.write(number, unseen.hint("rebalance", *table.partition_by))
 

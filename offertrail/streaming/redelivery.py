@@ -1,0 +1,21 @@
+"""Telling new events from redelivered ones, however late the redelivery comes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offertrail.scale.joins import not_yet_in
+from offertrail.sources.batches import BatchLog
+
+
+def first_deliveries(events: DataFrame, stored: BatchLog, number: int) -> DataFrame:
+    """The events of batch ``number``, each once, that no earlier batch has stored.
+
+    The stored events are the memory, so there is no streaming state that grows with the log. A
+    redelivery has the ``event_day`` of its original, which lets Spark skip all other days' data.
+    """
+    if not stored.numbers(before=number):
+        return events.distinct()
+    # The calendar bounds this list.
+    days = events.agg(F.collect_set("event_day")).first()[0]
+    seen = stored.read(before=number).where(F.col("event_day").isin(days) | F.isnull("event_day"))
+    return not_yet_in(events.distinct(), seen, "event_id")

@@ -51,6 +51,14 @@ def test_report_files_in_name_order_hold_the_newest_offer_first(awkward, cluster
     assert (shorter.path, csv_records(shorter.path)) == (report.path, lines[:3])
 
 
+def test_copies_of_one_offer_are_exported_by_several_tasks(cluster, tmp_path, output):
+    offer = {"offer_id": "o1", "candidate_id": "c1"}
+    store = Store(cluster, write_tables(tmp_path, {"candidates": [offer], "offers": [offer] * 900}))
+    report = exports.export_acceptance_report(store, output.folder)
+    sizes = [len(part.read_text().splitlines()) - 1 for part in Path(report.path).glob("*.csv")]
+    assert sum(sizes) == 900 and max(sizes) < 300
+
+
 def test_the_summary_is_one_file_with_one_row(awkward, output):
     summary = exports.export_dashboard_summary(awkward, output.folder, at(9.5))
     (line,) = csv_records(summary.path)

@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from offertrail.scale import joins, workspace
+from offertrail.scale import joins, similar, workspace
 from offertrail.scale.components import connected_components
 from offertrail.scale.copies import restore_copies
 from offertrail.scale.running import greatest, least, look_back, total
-from offertrail.scale.similar import close_pairs
 from tests.support import edit_distance, executed_plan, values
 
 
@@ -119,10 +118,28 @@ def test_close_pairs_finds_what_comparing_all_pairs_finds(spark):
         if group == other_group and (distance := edit_distance(first, second)) <= 2
     }
     rows = spark.createDataFrame(sorted(texts), "group string, text string")
-    found = values(close_pairs(rows, max_edits=2, comparisons_per_row=2))
+    found = values(similar.close_pairs(rows, max_edits=2, comparisons_per_row=2))
     assert {(group, *sorted(pair)): distance for group, *pair, distance in found} == expected
 
 
+def test_a_long_shared_frame_does_not_multiply_the_work(spark, monkeypatch):
+    sizes = []
+
+    def counting_checkpoint(rows):
+        saved = workspace.checkpoint(rows)
+        sizes.append(saved.count())
+        assert sum(sizes) < 40 * len(numbers)
+        return saved
+
+    monkeypatch.setattr(similar, "checkpoint", counting_checkpoint)
+    numbers = [str(number) for number in random.Random(0).sample(range(10**5), 300)]
+    frame = "forwarded.via." * 14 + "{}@example.test"
+    rows = spark.createDataFrame([("g", frame.format(n)) for n in numbers], ["group", "text"])
+    found = values(similar.close_pairs(rows, max_edits=2), "text_a", "text_b")
+    close = [pair for pair in combinations(numbers, 2) if edit_distance(*pair) <= 2]
+    assert set(map(frozenset, found)) == {frozenset(map(frame.format, pair)) for pair in close}
+
+
 def test_the_shared_folder_is_the_one_that_the_session_names(spark):
     assert workspace.new_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
