@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offertrail.lifecycle import DEFAULT_SEED
 from offertrail.operators.scheduling import plan_interviews
-from offertrail.scale.joins import having_match, lacking_match
+from offertrail.scale.joins import having_match, not_yet_in
 from offertrail.sources.batches import BatchLog
 from offertrail.sources.schemas import TEXT, TIME, schema_of
 from offertrail.sources.store import Store
@@ -76,7 +76,7 @@ def _complete_last_append(journal: BatchLog, store: Store) -> None:
     if not journal.numbers():
         return
     planned = journal.latest()
-    missing = lacking_match(planned, store.interviews, "interview_id")
+    missing = not_yet_in(planned, store.interviews, "interview_id")
     if 0 < missing.count() < planned.count():
         log.warning("Completing the bookings of an interrupted run in %s", store.folder)
         store.append("interviews", missing)

@@ -30,7 +30,7 @@ def replace_tables(source: Store, store: Store) -> None:
 
 def profile_tables(store: Store) -> DataFrame:
     """The rows, nulls and distinct values of every column of the four funnel tables."""
-    return stacked(*(column_profile(name, store.read(name)) for name in FUNNEL_TABLES))
+    return column_profile({name: store.read(name) for name in FUNNEL_TABLES})
 
 
 def load_csv_files(paths: Mapping[str, str], store: Store) -> None:

@@ -52,6 +52,9 @@ CANDIDATE_STATUSES = ("Active", "Inactive")
 OFFER_STATUSES = ("Created", "Sent", "Viewed", "Signed", "Accepted", "Declined", "Expired")
 INTERVIEW_STATUSES = ("Scheduled", "Completed", "Cancelled", "No-Show")
 
+# The stage at which an offer of each status stands.
+STAGE_OF_STATUS = {stage.name: stage for stage in STAGES} | {"Declined": SIGNED, "Expired": VIEWED}
+
 # Offer statuses that still await an outcome, and those that must carry a hash.
 OPEN_STATUSES = ("Created", "Sent", "Viewed", "Signed")
 SEALED_STATUSES = ("Signed", "Accepted")

@@ -1,18 +1,24 @@
 """Audits of the rules that the tables declare but nothing enforces, and of their agreement."""
 
+import operator
+from collections.abc import Mapping
+from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import as_rows, present
-from offertrail.functions.stages import event_time_of, is_event
+from offertrail.functions.columns import as_rows, label, present
+from offertrail.functions.stages import event_time_of, furthest_position, is_event
 from offertrail.lifecycle import (
     CANDIDATE_STATUSES,
     EVENT_NAMES,
     INTERVIEW_STATUSES,
     OFFER_STATUSES,
     STAGE_COLUMNS,
+    STAGE_NAMES,
+    STAGE_OF_STATUS,
     STAGES,
     STEPS,
 )
@@ -101,23 +107,39 @@ def _surplus_rows(*key: str) -> Column:
     return F.call_function("count", *map(F.col, key)) - F.count_distinct(*key)
 
 
-def column_profile(table: str, rows: DataFrame) -> DataFrame:
-    """One row per column: the table's rows, the column's nulls and its distinct values."""
-    counted = rows.agg(
-        F.count("*").alias("rows"),
-        F.array(*map(F.count, rows.columns)).alias("filled"),
-        F.array(*map(F.count_distinct, rows.columns)).alias("different"),
-    )
-    return counted.select(
-        as_rows(
-            {
-                "table_name": table,
-                "column_name": name,
-                "row_count": F.col("rows"),
-                "null_count": F.col("rows") - F.get("filled", index),
-                "distinct_count": F.get("different", index),
-            }
-            for index, name in enumerate(rows.columns)
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: the table's rows, and the column's nulls and distinct values.
+
+    All cells go through one narrow aggregation, which is much cheaper than a distinct count for
+    each column of a wide row.
+    """
+    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    positions = {column: position for position, column in enumerate(columns, start=1)}
+    kinds = sorted({kind for rows in tables.values() for _, kind in rows.dtypes})
+    blank = {kind: F.lit(None).cast(kind) for kind in kinds}
+
+    def cells_of(table: str, rows: DataFrame) -> DataFrame:
+        cells = (blank | {k: F.col(name), "at": positions[table, name]} for name, k in rows.dtypes)
+        return rows.select(as_rows(cells))
+
+    values = stacked(*starmap(cells_of, tables.items())).groupBy("at", *kinds).count()
+    # A column of an empty table has no cells, but still gets its row.
+    every_column = values.sparkSession.range(1, len(columns) + 1, numPartitions=1)
+    is_null = reduce(operator.and_, map(F.isnull, kinds))
+    return (
+        stacked(values, every_column.select(F.col("id").alias("at"), F.lit(0).alias("count")))
+        .groupBy("at")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+        )
+        .select(
+            label("at", [table for table, _ in columns]).alias("table_name"),
+            label("at", [name for _, name in columns]).alias("column_name"),
+            "row_count",
+            "null_count",
+            "distinct_count",
         )
     )
 
@@ -170,6 +192,30 @@ def _violation(earlier: Column, later: Column) -> Column:
     return F.when(is_skipped, "MISSING_PREDECESSOR").when(earlier > later, "OUT_OF_ORDER")
 
 
+def offer_status_mismatches(offers: DataFrame) -> DataFrame:
+    """The offers rows whose status is unknown, or behind or ahead of their furthest timestamp.
+
+    The funnel goes by timestamps, but the hash and stall checks go by status, so these are the rows
+    on which they disagree.
+    """
+    claims = [
+        F.when(F.col("offer_status") == status, STAGES.index(stage) + 1)
+        for status, stage in STAGE_OF_STATUS.items()
+    ]
+    claimed, reached = F.coalesce(*claims), furthest_position()
+    finding = (
+        F.when(claimed < reached, "STATUS_BEHIND")
+        .when(claimed > reached, "STATUS_AHEAD")
+        .otherwise("UNKNOWN_STATUS")
+    )
+    return offers.where(~claimed.eqNullSafe(reached)).select(
+        "offer_id",
+        "offer_status",
+        label(reached, STAGE_NAMES).alias("furthest_stage"),
+        finding.alias("finding"),
+    )
+
+
 def reconcile_offers_with_events(offers: DataFrame, events: DataFrame) -> DataFrame:
     """Each offer and stage whose earliest time differs between the offers table and the log."""
     logged = {f"logged_{stage.column}": event_time_of(stage) for stage in STAGES}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.seals import seal, verdict
 from offertrail.lifecycle import SEAL_TAG
+from offertrail.scale.joins import lacking_match
 from offertrail.scale.running import greatest, look_back, total
 from offertrail.scale.unions import stacked
 
@@ -22,6 +23,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select("offer_id", "change.*").select(*changes.columns)
 
 
+def apply_changes(offers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The offers as they are after the changes: an offer's latest one replaces all its rows."""
+    untouched = lacking_match(offers, changes, "offer_id")
+    return untouched.unionByName(latest_changes(changes).drop(*VERSION))
+
+
 def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """The latest change of each offer, unless ``applied`` holds that change or a later one.
 

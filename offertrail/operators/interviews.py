@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offertrail.functions.columns import as_rows, present
 from offertrail.functions.rates import percent
 from offertrail.functions.times import hours_between, moment, newest_first
-from offertrail.lifecycle import INTERVIEW_STATUSES
+from offertrail.lifecycle import FRESHNESS_SLA_HOURS, INTERVIEW_STATUSES
 from offertrail.scale.copies import count_copies, restore_copies
 from offertrail.scale.joins import first_matching, join_lookup, lacking_match
 from offertrail.scale.running import least, look_back, total
@@ -142,6 +142,27 @@ def interview_follow_up_queue(
     return stranded.join(accepted, "candidate_id")
 
 
+def overdue_interviews(
+    interviews: DataFrame, as_of: datetime, sla_hours: int = FRESHNESS_SLA_HOURS
+) -> DataFrame:
+    """Interviews that began over ``sla_hours`` ago and have no outcome on any of their rows.
+
+    They lower the completion rate and fill the upcoming list. An interview that is Scheduled on
+    several rows counts at its latest time.
+    """
+    now = moment(as_of)
+    booking = F.when(_has_status("Scheduled"), F.struct("schedule_time", "candidate_id"))
+    outcomes = F.count_if(_has_status("Completed", "Cancelled", "No-Show"))
+    return (
+        interviews.groupBy("interview_id")
+        .agg(F.max(booking).alias("latest"), outcomes.alias("outcomes"))
+        .where("outcomes = 0")
+        .select("interview_id", "latest.candidate_id", "latest.schedule_time")
+        .where(F.col("schedule_time") < now - timedelta(hours=sla_hours))
+        .withColumn("hours_since_start", hours_between("schedule_time", now))
+    )
+
+
 def interview_double_bookings(
     interviews: DataFrame, length: timedelta = timedelta(minutes=60)
 ) -> DataFrame:

@@ -40,6 +40,20 @@ def seal_ledger_roots(offers: DataFrame, levels_per_pass: int = 12) -> DataFrame
     )
 
 
+def ledger_breaks(published: DataFrame, offers: DataFrame) -> DataFrame:
+    """The days of a ``published`` ledger whose root the offers no longer give.
+
+    A day that has lost all its leaves has a null ``root``. Days not yet published are no break.
+    """
+    promised = published.select(
+        "signing_day",
+        F.col("leaves").alias("published_leaves"),
+        F.col("root").alias("published_root"),
+    )
+    compared = promised.join(seal_ledger_roots(offers).drop("rounds"), "signing_day", "left")
+    return compared.where(~F.equal_null("published_root", "root")).fillna({"leaves": 0})
+
+
 def _fold_blocks(nodes: DataFrame, levels: int) -> DataFrame:
     blocks = nodes.groupBy("signing_day", quotient("position", 2**levels).alias("block")).agg(
         F.sum("leaves").alias("leaves"),

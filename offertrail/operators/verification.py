@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offertrail.functions.columns import present
+from offertrail.functions.emails import normalized
 from offertrail.functions.seals import seal, verdict
 from offertrail.functions.stages import cohort_week
 from offertrail.lifecycle import DEFAULT_SEED, SEAL_TAG
-from offertrail.scale.joins import lacking_match
+from offertrail.scale.joins import join_lookup, lacking_match
 from offertrail.scale.unions import stacked
 
+_UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 _VERDICT = ("offer_id", "status", "stored_hash", "recomputed_hash")
 
 
@@ -51,6 +53,22 @@ def verify_offer_ids(offers: DataFrame, *offer_ids: str, tag: str = SEAL_TAG) ->
     return verify_offer_lookup(requests, offers.where(F.col("offer_id").isin(*offer_ids)), tag)
 
 
+def mistyped_request_matches(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each request that finds no offer, the offers that it probably meant.
+
+    The ``slip`` is CASE_OR_PADDING if the text is an offer's id but for those, and PASTED_TEXT if
+    the id, a UUID, stands somewhere inside it. A request that fits no offer has no row.
+    """
+    text = normalized("offer_id")
+    readings = F.array_union(F.array(text), F.regexp_extract_all(text, F.lit(_UUID), 0))
+    guesses = lacking_match(requests, offers, "offer_id").withColumn("reading", F.explode(readings))
+    known = offers.select(text.alias("reading"), F.col("offer_id").alias("meant_offer_id"))
+    slip = F.when(F.col("reading") == text, "CASE_OR_PADDING").otherwise("PASTED_TEXT")
+    return join_lookup(guesses, known.distinct(), "reading", how="inner").select(
+        "request_id", "offer_id", "meant_offer_id", slip.alias("slip")
+    )
+
+
 def sample_sealed_offer(offers: DataFrame) -> DataFrame:
     """The smallest id of an offer with a hash, as a stable default for a spot check."""
     return offers.where(present("offer_hash")).select("offer_id").orderBy("offer_id").limit(1)

@@ -55,6 +55,11 @@ def interview_follow_up_queue(
     return interviews.interview_follow_up_queue(store.offers, store.interviews, as_of)
 
 
+def overdue_interviews(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Interviews more than a day past their start for which nobody has recorded an outcome."""
+    return interviews.overdue_interviews(Store(spark, data_dir).interviews, as_of)
+
+
 def interview_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled interviews less than an hour from another of the same candidate."""
     return interviews.interview_double_bookings(Store(spark, data_dir).interviews)

@@ -83,6 +83,11 @@ def stage_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stage_sequence_audit(Store(spark, data_dir).offers)
 
 
+def offer_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers whose status does not fit the furthest stage that they have a time for."""
+    return audits.offer_status_mismatches(Store(spark, data_dir).offers)
+
+
 def reconcile_offers_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the offers table and the event log disagree about a stage."""
     store = Store(spark, data_dir)

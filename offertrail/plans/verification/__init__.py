@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offertrail.operators import forensics, ledger, verification
+from offertrail.operators import changes, forensics, ledger, verification
 from offertrail.sources.store import Store
 
 
@@ -22,6 +22,12 @@ def verify_offer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.verify_offer_lookup(store.requests, store.offers)
 
 
+def mistyped_request_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that unanswered requests probably meant, despite case, padding or pasted text."""
+    store = Store(spark, data_dir)
+    return verification.mistyped_request_matches(store.requests, store.offers)
+
+
 def sample_sealed_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One offer with a hash, the same on every run, for a spot check."""
     return verification.sample_sealed_offer(Store(spark, data_dir).offers)
@@ -53,3 +59,10 @@ def dispute_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def seal_ledger_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One publishable digest over the stored hashes of each signing day."""
     return ledger.seal_ledger_roots(Store(spark, data_dir).offers)
+
+
+def seal_ledger_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signing days whose digest no longer holds once the change feed is applied."""
+    store = Store(spark, data_dir)
+    published = ledger.seal_ledger_roots(store.offers)
+    return ledger.ledger_breaks(published, changes.apply_changes(store.offers, store.changes))

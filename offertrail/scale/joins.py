@@ -45,7 +45,7 @@ def lacking_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
 
 
 def not_yet_in(arrivals: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The arrivals whose key is not in a far larger history. Both hold each key at most once.
+    """The arrivals, one per key, whose key is not in a far larger history.
 
     An anti join can broadcast only its right side. Narrowing the history to the arrivals' keys
     first means that a small batch makes Spark scan the history, but not shuffle it.
