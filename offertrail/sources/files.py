@@ -8,7 +8,7 @@ MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the folders matching a glob whose write ran to its end."""
     system, markers = _locate(spark, f"{pattern}/{_FINISHED_MARKER}")

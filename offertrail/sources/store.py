@@ -58,11 +58,12 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether the table exists, and no ``replace`` of it has stopped halfway."""
-        is_torn = files.read_text(self.spark, self._state_path(name)) == _WRITING
-        return files.exists(self.spark, self.path(name)) and not is_torn
+        return files.exists(self.spark, self.path(name)) and not self._is_half_written(name)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table under the given schema, else its declared one, else that of its files."""
+        if self._is_half_written(name):
+            raise RuntimeError(f"{self.path(name)} is only half written. Let its job finish first.")
         schema = schema or SCHEMAS.get(name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
@@ -81,7 +82,8 @@ class Store:
             raise FileNotFoundError(f"There is no table to stream at {self.path(name)}.")
         # The file source refuses a plain path to a single file, but takes a glob for either form.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default, a file that lands with a date over a week before the newest would be skipped.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
     def create(self, name: str, rows: DataFrame) -> None:
@@ -103,12 +105,17 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, in its declared columns."""
+        if files.is_file(self.spark, self.path(name)):
+            raise NotADirectoryError(f"{self.path(name)} is one file. Load it into a store first.")
         # Appends share one staging folder by default, and whichever commits next would also
         # publish the files that a killed one left there. An attempt number keeps them apart.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         writer = rows.select(*SCHEMAS[name].names).write.options(**attempt)
         writer.parquet(self.path(name), mode="append")
 
+    def _is_half_written(self, name: str) -> bool:
+        return files.read_text(self.spark, self._state_path(name)) == _WRITING
+
     def _state_path(self, name: str) -> str:
         # Spark's own success marker will not do, since tables from other tools have none.
         return f"{self.folder}/_{name}.state"

@@ -7,6 +7,7 @@ that lie exactly on the limits that the operators test.
 
 import random
 from datetime import datetime, timedelta
+from itertools import zip_longest
 
 from offertrail.lifecycle import (
     CANDIDATE_STATUSES,
@@ -16,6 +17,8 @@ from offertrail.lifecycle import (
     STAGE_COLUMNS,
     STAGES,
 )
+from offertrail.plans.defaults import AS_OF
+from offertrail.sources.schemas import SCHEMAS
 from tests.support import seal_of
 
 ANCHORS = [
@@ -41,15 +44,75 @@ GAPS = [
     timedelta(hours=24),
 ]
 NAMES = [
-    None, "", " ", "NULL", "#", "Ada Quill", " ada quill ", "ADA QUILL", "Quill, Ada",
-    'Ada "A" Quill', "back\\slash\\", "two\nlines", "car\r\nriage", "Zoë Ørn", "🌱", "ｚ",
+    None,
+    "",
+    " ",
+    "NULL",
+    "#",
+    "Ada Quill",
+    " ada quill ",
+    "ADA QUILL",
+    "Quill, Ada",
+    'Ada "A" Quill',
+    "back\\slash\\",
+    "two\nlines",
+    "car\r\nriage",
+    "Zoë Ørn",
+    "🌱",
+    "ｚ",
 ]
 EMAILS = [
-    None, "", "none", "@x.example", "ada@", "a@@x.example", "ada@x.example", " ADA@X.example ",
-    "adb@x.example", "zoë@y.example", "zoe@y.example", "z🌱e@y.example", "q@ Y.example",
+    None,
+    "",
+    "none",
+    "@x.example",
+    "ada@",
+    "a@@x.example",
+    "ada@x.example",
+    " ADA@X.example ",
+    "adb@x.example",
+    "zoë@y.example",
+    "zoe@y.example",
+    "z🌱e@y.example",
+    "q@ Y.example",
 ]
 
 
+def rows_on_the_limits() -> dict[str, list[tuple]]:
+    """Rows that chance is unlikely to produce, in column order. Columns left off are null."""
+    day_before, signing = AS_OF - timedelta(hours=24), AS_OF - timedelta(hours=4)
+    uuid = "0a1b2c3d-0000-4000-8000-00000000abcd"
+    return {
+        "candidates": [
+            ("twin-1", "Twin", "twin@t.example"),
+            ("twin-2", "Twin", "twin1@t.example"),
+            ("twin-2", "Twin", "twin12@t.example"),
+        ],
+        "offers": [
+            ("idle-for-a-day", "idler", "Created", None, day_before),
+            ("taken-at-once", "rebooked", "Accepted", None, AS_OF, None, None, None, AS_OF),
+            (uuid, "stranded", "Accepted", None, day_before, None, None, signing, AS_OF),
+            (uuid, "stranded", "Accepted", None, day_before, None, None, signing, AS_OF),
+        ],
+        "interviews": [
+            ("lost", "rebooked", day_before, "Cancelled"),
+            ("right-now", "rebooked", AS_OF, "Scheduled"),
+            ("moved", "stranded", day_before, "Cancelled"),
+            ("moved", "stranded", signing, "Cancelled"),
+            ("a-day-old", "idler", day_before, "Scheduled"),
+        ],
+        "offer_events": [
+            ("due-now", "stranded", uuid, "Offer Signed", signing),
+            ("same-moment", "idler", uuid, "Offer Signed", signing),
+        ],
+        "verify_requests": [
+            (-1, uuid, signing),
+            (-2, f" {uuid.upper()}", AS_OF),
+            (-3, f"see {uuid}, I mean {uuid}", AS_OF),
+        ],
+    }
+
+
 def awkward_tables(seed: int, size: int = 120) -> dict[str, list[dict]]:
     """The six typed tables, with about ``size`` offers."""
     draw = random.Random(seed)
@@ -144,7 +207,7 @@ def awkward_tables(seed: int, size: int = 120) -> dict[str, list[dict]]:
         }
         for n in range(size)
     ]
-    return {
+    tables = {
         "candidates": with_repeats(candidates),
         "offers": with_repeats(offers),
         "interviews": with_repeats(interviews),
@@ -152,3 +215,6 @@ def awkward_tables(seed: int, size: int = 120) -> dict[str, list[dict]]:
         "offer_changes": with_repeats(changes),
         "verify_requests": requests,
     }
+    for name, rows in rows_on_the_limits().items():
+        tables[name] += [dict(zip_longest(SCHEMAS[name].names, row)) for row in rows]
+    return tables

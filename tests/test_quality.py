@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from offertrail.operators import freshness, quality
+from offertrail.operators import activity, freshness, quality
 from tests.support import at, values
 
 OFFER = {"offer_id": "o1", "candidate_id": "c1", "offer_status": "Sent"}
@@ -61,6 +61,12 @@ def test_declined_offers_need_a_hash_only_on_request(table):
     assert quality.missing_hash_offers(offers, statuses=["Declined"]).count() == 1
 
 
+def test_a_key_exactly_on_the_threshold_is_noisy(table):
+    keys = ["a", "a", "b", None, None, None]
+    events = table("offer_events", *({"offer_id": key} for key in keys))
+    assert values(activity.noisy_keys(events, one_in=3)) == [("offer_id", "a", 2, 6)]
+
+
 def test_duplicates_come_with_the_most_offers_first(awkward):
     counts = [row.offer_count for row in quality.duplicate_offers(awkward.offers).collect()]
     assert counts == sorted(counts, reverse=True) and len(set(counts)) > 2

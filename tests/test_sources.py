@@ -70,10 +70,18 @@ def test_create_redoes_a_write_that_failed(table, output):
     with pytest.raises(Exception, match="disk full"):
         output.create("interviews", rows.repartition(1).where(F.raise_error("disk full").isNull()))
     assert not output.has("interviews")
+    with pytest.raises(RuntimeError, match="half written"):
+        output.read("interviews")
     output.create("interviews", rows)
     assert output.has("interviews") and values(output.interviews) == values(rows)
 
 
+def test_a_single_file_cannot_be_appended_to(spark, table, tmp_path):
+    (tmp_path / "interviews.parquet").touch()
+    with pytest.raises(NotADirectoryError):
+        Store(spark, str(tmp_path)).append("interviews", table("interviews"))
+
+
 def test_streaming_a_missing_table_is_an_error(output):
     with pytest.raises(FileNotFoundError):
         output.stream("offer_events")

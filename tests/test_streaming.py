@@ -1,5 +1,6 @@
 """Streams must give the batch answer across several batches, a crash and a restart."""
 
+import os
 from collections import defaultdict
 from pathlib import Path
 
@@ -60,6 +61,8 @@ def run_roughly(spark, name: str, tables: dict, folder: Path) -> tuple[list[dict
         job.catch_up(source.stream(feed, files_per_batch=1))
 
     write_table(folder / "in", feed, tables[feed][2::3], part="2")
+    # The last delivery was held up for years and still bears its old date.
+    os.utime(Path(source.path(feed), "part-2.parquet"), (10**9, 10**9))
     return records(QUERIES[name](spark, source.folder, output.folder)), output
 
 
