@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from offertrail.functions.columns import present
 from offertrail.lifecycle import SEAL_TAG
 from offertrail.operators import repairs
-from offertrail.scale.workspace import checkpoint
 from offertrail.sources.batches import BatchLog
 from offertrail.sources.schemas import OFFERS, TEXT, extended
 from offertrail.sources.store import Store
@@ -44,7 +43,7 @@ def remove_retry_offers(store: Store, output: Store) -> dict[str, DataFrame]:
 
 def quarantine_offers(store: Store, output: Store, tag: str = SEAL_TAG) -> dict[str, DataFrame]:
     """Store the ``trusted_offers``, and all others as ``quarantined_offers`` with their reasons."""
-    screened = checkpoint(repairs.screen_offers(store.offers, store.candidates, tag))
+    screened = repairs.screen_offers(store.offers, store.candidates, tag)
     return output.replace_all(
         {
             "trusted_offers": screened.where(F.isnull("reasons")).drop("reasons"),

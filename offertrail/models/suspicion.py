@@ -81,6 +81,7 @@ def offer_signals(
 ) -> DataFrame:
     """The ``SIGNALS`` of each offer in ``offers``. Redelivered events and changes count once.
 
+    ``mixed_candidates`` says that its rows, views and signatures name more than one candidate.
     ``irregular_steps`` are stages reached without, or before, the one they follow.
     ``silent_edits`` are fields rewritten after signing by a change whose hash still verifies.
     """
@@ -97,13 +98,11 @@ def offer_signals(
         F.isnotnull(SIGNED.column).alias("is_signed"),
         _person(),
     )
-    logged = events.select(
-        "event_id",
-        "offer_id",
-        is_event(VIEWED).alias("is_view"),
-        is_event(SIGNED).alias("is_signature"),
-        _person(),
-    ).distinct()
+    logged = (
+        events.where(is_event(VIEWED, SIGNED))
+        .select("event_id", "offer_id", is_event(SIGNED).alias("is_signature"), _person())
+        .distinct()
+    )
     saves = changes.select("offer_id", "change_id").distinct()
     edits = sealed_offer_edits(offers, changes, tag).select("offer_id", "still_verifies")
 
@@ -113,7 +112,7 @@ def offer_signals(
         *(F.min(signal).alias(signal) for signal in _WAIT_SIGNALS),
         F.max("irregular_steps").alias("irregular_steps"),
         (F.bool_or("is_signed") & (signatures == 0)).cast("int").alias("unlogged_signature"),
-        F.count_if("is_view").alias("views"),
+        F.count_if(~F.col("is_signature")).alias("views"),
         F.greatest(signatures - 1, F.lit(0)).alias("extra_signatures"),
         (~F.equal_null(F.min("person"), F.max("person"))).cast("int").alias("mixed_candidates"),
         F.count("change_id").alias("saves"),

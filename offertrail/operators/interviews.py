@@ -13,6 +13,7 @@ from offertrail.scale.copies import count_copies, restore_copies
 from offertrail.scale.joins import first_matching, join_lookup, lacking_match
 from offertrail.scale.running import least, look_back, total
 from offertrail.scale.unions import stacked
+from offertrail.scale.workspace import with_known_size
 
 
 def _has_status(*statuses: str) -> Column:
@@ -73,7 +74,8 @@ def upcoming_interviews(
     # multiplying out in the join.
     slot = F.struct("schedule_time", "interview_id")
     earliest = first_matching(scheduled, candidates, "candidate_id", [slot], limit)
-    shortlist = count_copies(scheduled.where(slot <= earliest.agg(F.max(slot)).scalar()))
+    last_slot = earliest.agg(F.max(slot)).scalar()
+    shortlist = with_known_size(count_copies(scheduled.where(slot <= last_slot)))
 
     order = ("schedule_time", "interview_id", "full_name", "email")
     listed = shortlist.join(candidates, "candidate_id").orderBy(*order).limit(limit)

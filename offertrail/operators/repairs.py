@@ -47,7 +47,7 @@ def split_retry_copies(offers: DataFrame, events: DataFrame) -> tuple[DataFrame,
     sizes = offers.where(present(*RETRY_KEY)).groupBy(*RETRY_KEY).count()
     retried = with_known_size(sizes.where("count > 1"))
     involved = count_copies(join_lookup(offers, retried, *RETRY_KEY, how="left_semi"))
-    involved = with_known_size(flag_unmatched(involved, events, "offer_id", "is_unlogged"))
+    involved = flag_unmatched(with_known_size(involved), events, "offer_id", "is_unlogged")
 
     row = F.struct(*OFFERS.names)
     missing_times = sum(F.isnull(name).cast("int") for name in STAGE_COLUMNS)
@@ -73,10 +73,9 @@ def summarize_retries(removed: DataFrame) -> DataFrame:
 
 def screen_offers(offers: DataFrame, candidates: DataFrame, tag: str = SEAL_TAG) -> DataFrame:
     """Add ``reasons``: the checks that a row fails, joined by commas, or null if it passes all."""
-    repeated = offers.groupBy("offer_id").count().where("count > 1")
-    checked = flag_unmatched(
-        join_lookup(offers, repeated, "offer_id"), candidates, "candidate_id", "no_candidate"
-    )
+    repeated = with_known_size(offers.groupBy("offer_id").count().where("count > 1"))
+    flagged = flag_unmatched(offers, candidates, "candidate_id", "no_candidate")
+    checked = join_lookup(flagged, repeated, "offer_id")
     checks = {
         "REPEATED_ID": F.isnotnull("count"),
         "NO_CANDIDATE": F.col("no_candidate"),

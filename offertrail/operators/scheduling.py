@@ -14,6 +14,7 @@ from offertrail.functions.times import add_business_days, business_day, business
 from offertrail.lifecycle import DEFAULT_SEED
 from offertrail.operators.interviews import unscheduled_accepted
 from offertrail.scale.copies import count_copies, restore_copies
+from offertrail.scale.joins import minus_keys
 from offertrail.scale.running import look_back, total
 
 # An interview lies two to five days, plus up to eight hours, after the acceptance.
@@ -101,7 +102,7 @@ def _first_waiting(offers: DataFrame, interviews: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("accepted_timestamp", "offer_id")).alias("first"))
         .select("candidate_id", "first.offer_id", "first.accepted_timestamp")
     )
-    return first.join(interviews.select("candidate_id").distinct(), "candidate_id", "left_anti")
+    return minus_keys(first, interviews.select("candidate_id").distinct(), "candidate_id")
 
 
 def level_interview_load(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.columns import ColumnOrName, present
 from offertrail.scale.partitions import full_width, spread
-from offertrail.scale.workspace import checkpoint
+from offertrail.scale.workspace import checkpoint, with_known_size
 
 _KEY_HASH = "_key_hash"
 _SHORTLIST_FACTOR = 4
@@ -44,20 +44,33 @@ def lacking_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     return join_lookup(rows, other.select(*keys).distinct(), *keys, how="left_anti")
 
 
+def minus_keys(summary: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows of ``summary`` whose key is not in ``other``, both having been grouped by ``key``.
+
+    This is no anti join, because Spark may move one ahead of the grouping, to the skewed rows.
+    """
+    marked = summary.join(other.select(key, F.lit(True).alias("_matched")), key, "left")
+    return marked.where(F.isnull("_matched")).select(*summary.columns)
+
+
 def not_yet_in(arrivals: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The arrivals, one per key, whose key is not in a far larger history.
 
-    An anti join can broadcast only its right side. Narrowing the history to the arrivals' keys
-    first means that a small batch makes Spark scan the history, but not shuffle it.
+    The history is narrowed to the arrivals' keys first. For a small batch, Spark then scans the
+    history but does not shuffle it.
     """
     repeats = history.select(key).join(arrivals, key, "left_semi")
-    return arrivals.join(repeats, key, "left_anti")
+    return minus_keys(arrivals, repeats, key)
 
 
 def flag_unmatched(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the column ``flag``, true where the row's key does not occur in ``other``."""
-    known = other.select(key).distinct().withColumn(flag, F.lit(False))
-    return join_lookup(rows, known, key).fillna({flag: True})
+    """Add the column ``flag``, true where the row's key does not occur in ``other``.
+
+    Only the keys are compared. Few of them usually fail, and then the rows need not move at all.
+    """
+    keys, known = (side.where(present(key)).select(key).distinct() for side in (rows, other))
+    unknown = with_known_size(not_yet_in(keys, known, key)).withColumn(flag, F.lit(True))
+    return join_lookup(rows, unknown, key).withColumn(flag, F.isnotnull(flag) | F.isnull(key))
 
 
 def join_in_shards(
@@ -90,8 +103,9 @@ def first_matching(
     keyed = rows.where(present(key))
     # Each task sends its best rows to a single one, so there should not be a task for every file.
     few_tasks = keyed.coalesce(full_width(rows.sparkSession))
-    shortlist = few_tasks.orderBy(*order).limit(_SHORTLIST_FACTOR * limit)
-    matched = checkpoint(having_match(shortlist, other.join(shortlist, key, "left_semi"), key))
+    shortlist = checkpoint(few_tasks.orderBy(*order).limit(_SHORTLIST_FACTOR * limit))
+    found = join_lookup(other.select(key), shortlist, key, how="left_semi")
+    matched = checkpoint(having_match(shortlist, found, key))
     if matched.count() < limit:
         matched = having_match(keyed, other, key)
     return matched.orderBy(*order).limit(limit)

@@ -7,7 +7,7 @@ from offertrail.functions.stages import is_event
 from offertrail.functions.times import day_of
 from offertrail.lifecycle import LOGGED_STAGES
 from offertrail.scale.concurrent import run_together
-from offertrail.scale.joins import flag_unmatched, having_match
+from offertrail.scale.joins import flag_unmatched
 from offertrail.scale.unions import stacked
 from offertrail.sources.batches import BatchLog
 from offertrail.sources.schemas import DAY, FLAG, OFFER_EVENTS, TEXT, extended
@@ -66,8 +66,7 @@ class OrphanWatch(StreamJob):
     def publish(self, batch: DataFrame, number: int) -> None:
         checked = batch
         for flag, (parent, key) in self.parents.items():
-            # Narrowing the parent to the batch's keys spares a small batch a shuffle of the parent.
-            checked = flag_unmatched(checked, having_match(parent, batch, key), key, flag)
+            checked = flag_unmatched(checked, parent, key, flag)
         self.findings.write(number, checked.where("no_candidate OR no_offer"))
 
     def read(self) -> DataFrame:

@@ -66,6 +66,14 @@ def test_matching_keeps_repeats_and_never_matches_null(spark):
     assert sorted(values(flagged, "n", "lost")) == [(1, False), (1, False), (2, True), (3, True)]
 
 
+def test_keys_are_subtracted_after_the_grouping(spark):
+    summary = spark.range(100).selectExpr("least(id, 3) AS id").groupBy("id").count()
+    remaining = joins.minus_keys(summary, spark.range(2), "id")
+    plan = executed_plan(remaining)
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert sorted(values(remaining)) == [(2, 1), (3, 97)]
+
+
 def test_a_large_product_is_complete_and_spread(spark):
     left = spark.range(300).selectExpr("greatest(id, 295) AS key", "id AS a")
     right = spark.range(40).selectExpr("295 + id % 2 AS key", "id AS b")
