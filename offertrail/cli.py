@@ -99,6 +99,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query and print its first rows. The command "list" shows the names."""
     query = QUERIES[options.name]
     offered = {"output_dir": options.output, "as_of": options.as_of, "moments": [options.as_of]}
+    if options.start:
+        offered |= {"split": options.start, "first_day": options.start.date()}
     accepted = inspect.signature(query).parameters
     result = query(spark, options.data, **{k: v for k, v in offered.items() if k in accepted})
     if options.output and "output_dir" not in accepted:
@@ -168,6 +170,9 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, data, as_of, rows)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="folder in which to store the whole result")
+    query.add_argument(
+        "--start", type=datetime.fromisoformat, help="the day from which a model predicts"
+    )
     return parser
 
 

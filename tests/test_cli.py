@@ -30,6 +30,11 @@ def test_list_names_every_query(run):
     assert [line.split()[0] for line in run("list").splitlines()] == list(QUERIES)
 
 
+def test_the_manual_describes_every_query():
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [n for n, query in QUERIES.items() if f"`{n}` | {query.__doc__}" not in manual] == []
+
+
 def test_load_schedule_and_report(run, offers_csv, output):
     run("load", "--csv", f"offers={offers_csv}", "--output", output.folder)
     run("schedule", "--data", output.folder)
@@ -55,6 +60,11 @@ def test_a_named_query_can_be_stored(run, sample, output):
     assert "Accepted" in printed and output.read("funnel_dropoff").count() == 5
 
 
+def test_a_forecast_starts_on_the_given_day(run, sample):
+    arguments = ("daily_acceptance_forecast", "--data", sample.folder, "--start", "2026-02-20")
+    assert "2026-02-20" in run("query", *arguments)
+
+
 def test_an_unknown_table_is_refused(run, capsys):
     with pytest.raises(SystemExit):
         run("load", "--csv", "people=people.csv", "--output", "unused")
