@@ -1,5 +1,8 @@
 """Operators: functions from DataFrames to a DataFrame that write no output.
 
+Most are lazy. Those that need an intermediate result compute it into the shared folder as soon as
+they are called (see ``scale.workspace``).
+
 Unless an operator says otherwise, repeated rows count, text compares exactly, a null id matches
 nothing, and a stage counts as reached by its timestamp alone, whatever the offer's status says.
 """

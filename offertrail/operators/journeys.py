@@ -120,10 +120,11 @@ def offer_journey_variants(events: DataFrame) -> DataFrame:
     )
 
 
-def event_transitions(events: DataFrame) -> DataFrame:
+def event_transitions(events: DataFrame, busy_above: int = 1_000) -> DataFrame:
     """How often each event is followed by each other one of the same offer, or by ``END``.
 
-    Redelivered events count once, and events at the same moment are taken in funnel order.
+    Redelivered events count once, and events at the same moment are taken in funnel order. An offer
+    with more than ``busy_above`` events is split between tasks, which affects only speed.
     """
     steps = stage_events(events).select(
         "event_id",
@@ -131,10 +132,7 @@ def event_transitions(events: DataFrame) -> DataFrame:
         F.col("event_timestamp").alias("time"),
         event_position().alias("position"),
     )
-    # The id only has to tell simultaneous events apart from here on, so a short hash will do.
-    steps = steps.distinct().withColumn("event_id", F.hash("event_id"))
-    latest_first = [F.desc("time"), F.desc("position"), "event_id"]
-    linked = look_back(steps, ["offer_id"], latest_first, next=least(F.struct("time", "position")))
+    linked = _with_next_step(steps, busy_above)
     counted = linked.groupBy("position", F.col("next.position").alias("next_position")).agg(
         F.count("*").alias("transitions"),
         F.count_distinct("offer_id").alias("offers"),
@@ -149,6 +147,23 @@ def event_transitions(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_next_step(steps: DataFrame, busy_above: int) -> DataFrame:
+    """The distinct steps, each with the time and position of its offer's ``next`` one."""
+    busy = with_known_size(steps.groupBy("offer_id").count().where(F.col("count") > busy_above))
+    step = F.struct("time", "position")
+
+    # For an ordinary offer, one shuffle serves both to drop redeliveries and to order the rest.
+    ordinary = join_lookup(steps, busy, "offer_id", how="left_anti").repartition("offer_id")
+    following = F.lead(step).over(Window.partitionBy("offer_id").orderBy("time", "position"))
+
+    crowded = join_lookup(steps, busy, "offer_id", how="left_semi")
+    latest_first = [F.desc("time"), F.desc("position"), "event_id"]
+    return stacked(
+        ordinary.distinct().withColumn("next", following),
+        look_back(crowded.distinct(), ["offer_id"], latest_first, next=least(step)),
+    )
+
+
 def pair_signatures(events: DataFrame) -> DataFrame:
     """One row per signed offer: its first signature, and its first acceptance from then on."""
     signatures = stage_events(events, [SIGNED]).groupBy("offer_id")
