@@ -95,6 +95,7 @@ def test_late_and_repeated_deliveries_give_the_same_tables(awkward, output):
     first, second = merging.split_backlog(awkward.changes, 2)
     for delivery in (second, first, second):
         daily = merging.DailyConversion(awkward.spark, output.folder)
+        daily.offers.table.batches_per_snapshot = 2
         daily.start_from(awkward.offers)
         daily.apply(delivery)
     assert_same_records(records(daily.offers.read()), defined(awkward, "upsert_offer_changes"))

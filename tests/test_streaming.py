@@ -11,6 +11,7 @@ from offertrail import Store
 from offertrail.plans.catalog import QUERIES, sql_definition
 from offertrail.plans.defaults import AS_OF
 from offertrail.streaming import candidates, ingest, monitors, offers
+from offertrail.streaming.base import UpsertJob
 from tests.support import (
     assert_same_records,
     assert_valid_slot,
@@ -49,6 +50,9 @@ def run_roughly(spark, name: str, tables: dict, folder: Path) -> tuple[list[dict
         write_table(folder / "in", feed, tables[feed][part::3], part=str(part))
 
     job = JOBS[name](source, output)
+    if isinstance(job, UpsertJob):
+        # The batch that crashes then also writes a snapshot.
+        job.table.batches_per_snapshot = 2
     whole_publish = job.publish
 
     def crash_after_second_batch(batch, number):
