@@ -15,6 +15,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def bundled(names: Iterable[str]) -> Column:
+    """The named columns as one struct, in which they cannot clash with any working column."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in names))
+
+
 def present(*names: ColumnOrName) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
     return reduce(operator.and_, map(F.isnotnull, names))

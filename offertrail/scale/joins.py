@@ -79,17 +79,31 @@ def join_in_shards(
     """An inner join of distinct rows for when a key may have many of them on both sides.
 
     Adaptive execution goes by bytes, so it would leave a small key with a huge product in one task.
-    Here a key's left rows are dealt into shards, and its right rows are sent to each of them.
+    Here both sides of a key are dealt into shards, and each pair of shards is a cell of a grid that
+    any task may take. A cell yields about ``rows_per_shard`` squared rows at most.
     """
-    sizes = left.groupBy(key).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-    dealt = join_lookup(left, sizes, key, how="inner").withColumn(
-        "_shard", F.pmod(F.xxhash64(*left.columns), "_shards")
+    grids = (
+        left.select(key, F.lit(True).alias("_left"))
+        .union(right.select(key, F.lit(False)))
+        .groupBy(key)
+        .agg(
+            F.ceil(F.count_if("_left") / rows_per_shard).alias("_rows"),
+            F.ceil(F.count_if(~F.col("_left")) / rows_per_shard).alias("_columns"),
+        )
+        .where("_rows > 0 AND _columns > 0")
     )
-    repeated = join_lookup(right, sizes, key, how="inner").withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    )
-    on = [key, "_shard"]
-    return spread(dealt, *on).join(spread(repeated, *on), on).drop("_shard", "_shards")
+    cell = [key, "_row", "_column"]
+
+    def in_cells(side: DataFrame, dealt: str, repeated: str) -> DataFrame:
+        placed = join_lookup(side, grids, key, how="inner").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), f"{dealt}s").alias(dealt),
+            F.explode(F.sequence(F.lit(0), F.col(f"{repeated}s") - 1)).alias(repeated),
+        )
+        return spread(placed, *cell)
+
+    joined = in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), cell)
+    return joined.drop("_row", "_column")
 
 
 def first_matching(

@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offertrail.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offertrail-"))
+    temporary = tempfile.mkdtemp(prefix="offertrail-")
+    files.discard_at_exit(spark, temporary)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -39,15 +47,58 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, instead of at exit.
+
+    No DataFrame that reads them may be used afterwards: write or ``checkpoint`` it first.
+    """
+    made: list[str] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for folder in made:
+            files.discard(spark, folder)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until its ``scratch_scope`` or the application ends."""
+    folder = new_folder(spark)
+    files.make_folder(spark, folder)
+    made = _scratch_in_scope.get()
+    if made is None:
+        files.discard_at_exit(spark, folder)
+    else:
+        made.append(folder)
+    return folder
+
+
 def with_known_size(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so that Spark knows their size.
+    """Write ``rows`` to a scratch folder and read them back, so that Spark knows their size.
 
     This is for the side of a join that is usually small but has no bound. Spark broadcasts it if
     it proves to be under the limit, which spares the other side its shuffle, and otherwise joins
     as usual.
     """
     spark = rows.sparkSession
-    scratch = new_folder(spark)
-    rows.write.parquet(scratch, mode="errorifexists")
-    files.discard_at_exit(spark, scratch)
-    return spark.read.schema(rows.schema).parquet(scratch)
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """End a heavy step: keep ``rows`` as a scratch table and free the shuffles that made them.
+
+    Spark would otherwise hold those files until its next garbage collection, on top of those of
+    the next step. Unlike a checkpoint, the table is compressed and can be read by column.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_FREE_SHUFFLES) == "true":
+        return with_known_size(rows)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return with_known_size(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, "false")

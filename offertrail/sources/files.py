@@ -36,6 +36,18 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in system.globStatus(markers) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this run made."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run made removed when the application ends."""
     system, location = _locate(spark, own_folder)
