@@ -55,7 +55,7 @@ class Blocks:
         fields: Sequence[str],
         key_bytes: int,
     ) -> DataFrame:
-        """Join every block's keys to what all blocks say about them. Read the result by ``replies``.
+        """Join every block's keys to what all blocks say about them, as read by ``replies``.
 
         ``ask`` gives a block's distinct 64-bit keys in ascending order, and an array of
         non-negative integers for each of ``fields``. ``answer`` gets the entries of one partition,

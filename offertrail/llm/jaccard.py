@@ -188,7 +188,9 @@ def _distinct_sets(docs: DataFrame, rule: _Rule, block_bytes: int) -> tuple[Data
         rule.count_holders, lambda key, count: np.bincount(key, count)[key], ["count"], _KEY_BYTES
     )
     lists = ", ".join(f"{name} array<long>" for name in ("shared", "parity", *rule.prefixes))
-    described = blocks.apply_with(holders, rule.describe_sets, f"doc_id long, n_shingles long, {lists}")
+    described = blocks.apply_with(
+        holders, rule.describe_sets, f"doc_id long, n_shingles long, {lists}"
+    )
 
     # A set with a shingle of its own equals no other, whatever their shared parts.
     owner = F.when(F.col("n_shared") < F.col("n_shingles"), F.col("doc_id"))
@@ -236,7 +238,9 @@ def _viable_postings(sets: DataFrame, rule: _Rule) -> DataFrame:
     )
 
 
-def _pairs_across(groups: DataFrame, postings: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
+def _pairs_across(
+    groups: DataFrame, postings: DataFrame, sets: DataFrame, rule: _Rule
+) -> DataFrame:
     """All candidates in different groups. One of the two lies outside its shingle's leader's."""
     grouped = _to_roots(postings.withColumn("group", F.col("doc_id")), groups, "group")
     grouped = staged(_to_roots(grouped, groups, "leader").drop("meets_leader"))
@@ -276,7 +280,9 @@ def _verified(candidates: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
     pairs = candidates.toDF("a", "b").distinct()
     described = F.struct("n_shingles", "n_shared", "shared", *rule.prefixes)
     for end in pairs.columns:
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(end), described.alias(f"{end}_set")), end)
+        pairs = pairs.join(
+            sets.select(F.col("doc_id").alias(end), described.alias(f"{end}_set")), end
+        )
     ends = a, b = F.col("a_set"), F.col("b_set")
     needed = rule.overlap_needed(a.n_shingles, b.n_shingles)
 

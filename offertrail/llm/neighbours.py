@@ -68,7 +68,9 @@ def nearest_neighbours(
         )
         lists = merging.applyInArrow(lambda group: _merge(group, k), _LISTS)
     found = lists.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
-    return found.selectExpr("query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")
+    return found.selectExpr(
+        "query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score"
+    )
 
 
 def _in_tiles(vectors: DataFrame, own_axis: str, grid: dict[str, int]):

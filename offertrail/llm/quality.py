@@ -73,7 +73,9 @@ def quality_scores(
     """
     with scratch_scope(docs.sparkSession):
         viewed = _views(docs, page_metadata() if metadata is None else metadata)
-        viewed = staged(viewed.join(label_sample(labels, "quality", max_examples), "doc_id", "left"))
+        viewed = staged(
+            viewed.join(label_sample(labels, "quality", max_examples), "doc_id", "left")
+        )
         labelled = _one_per_text(viewed.where(F.isnotnull("label")), max_examples)
         calibrates = labelled["key"].to_numpy() % _CALIBRATE_EVERY == 0
         calibration, given = labelled.filter(calibrates), labelled.filter(~calibrates)
@@ -125,7 +127,9 @@ def _views(docs: DataFrame, metadata: Sequence[Column]) -> DataFrame:
             lists = batch["categories"]
             facts[lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()] = 1
             views = [_as_bytes(_content_features(batch["text"])), _as_bytes(facts)]
-            yield pa.record_batch([batch["doc_id"], batch["key"], *views], ["doc_id", "key", *VIEWS])
+            yield pa.record_batch(
+                [batch["doc_id"], batch["key"], *views], ["doc_id", "key", *VIEWS]
+            )
 
     return rows.mapInArrow(describe, _VIEW_SCHEMA)
 
@@ -187,7 +191,11 @@ def _calibrate(logits: np.ndarray, calibration: pa.Table, usual: Sequence[float]
 
 
 def _logistic(
-    features: np.ndarray, targets: np.ndarray, importance: np.ndarray, ridge: float, usual: np.ndarray
+    features: np.ndarray,
+    targets: np.ndarray,
+    importance: np.ndarray,
+    ridge: float,
+    usual: np.ndarray,
 ) -> _Linear:
     """Logistic regression whose weights are drawn towards ``usual`` and whose bias towards 0."""
     centre = np.append(usual, 0.0)
@@ -196,14 +204,18 @@ def _logistic(
         logits = (features @ point[:-1].astype(features.dtype)).astype(float) + point[-1]
         errors, drift = importance * (sigmoid(logits) - targets), point - centre
         slope = np.append(errors.astype(features.dtype) @ features, errors.sum())
-        return importance @ log_loss(logits, targets) + ridge * drift @ drift, slope + 2 * ridge * drift
+        return importance @ log_loss(
+            logits, targets
+        ) + ridge * drift @ drift, slope + 2 * ridge * drift
 
     point = minimise(objective, centre, tolerance=1e-5)
     return _Linear(point[:-1], float(point[-1]))
 
 
 def _surest(
-    unlabelled: DataFrame, models: dict[str, _Linear], used: np.ndarray, limit: int, confidence: float
+    unlabelled: DataFrame, models: dict[
+        str, _Linear
+    ], used: np.ndarray, limit: int, confidence: float
 ) -> pa.Table:
     """For each view and class, the ``limit`` unused texts of the corpus that it is surest of."""
 
@@ -218,7 +230,9 @@ def _surest(
                     best = ranked[np.isin(keys[ranked], pd.unique(keys[ranked])[:limit])]
                     rows = batch.select(["key", *VIEWS]).take(best)
                     rows = rows.append_column("teacher", pa.repeat(view, len(best)))
-                    rows = rows.append_column("label", pa.array(np.full(len(best), label, np.int32)))
+                    rows = rows.append_column(
+                        "label", pa.array(np.full(len(best), label, np.int32))
+                    )
                     yield rows.append_column("margin", pa.array(margins[best]))
 
     schema = "key long, content binary, metadata binary, teacher string, label int, margin double"

@@ -101,7 +101,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses, and keeps, once the 50-byte strings of earlier ones are cut."""
-    cut = repeats.repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = repeats.repeated_passages(
+        read_table(spark, data_dir, "documents").select("doc_id", "text")
+    )
     return cut.select(
         "doc_id",
         "n_bytes",

@@ -73,7 +73,9 @@ def repeated_passages(
         lambda shard: _search_shard(shard, min_bytes, block_bytes // 2),
         "block int, start long, windows long",
     )
-    result = StructType.fromDDL(f"doc_id long, n_bytes long, spans {_SPANS}, kept binary, text string")
+    result = StructType.fromDDL(
+        f"doc_id long, n_bytes long, spans {_SPANS}, kept binary, text string"
+    )
     return blocks.apply_with(repeats, partial(_cut_out, min_bytes), result.add(rows.schema["row"]))
 
 
@@ -249,12 +251,15 @@ def _search_shard(shard: pa.Table, width: int, array_bytes: int) -> pa.Table:
 
 
 def _repeated_windows(fragments: pa.Table, width: int) -> pa.Table:
-    texts = Texts.of(fragments["bytes"])
+    # A byte that no text holds ends each fragment, so that no run of one byte grows across them.
+    texts = Texts.of(
+        pc.binary_join_element_wise(fragments["bytes"].cast(pa.binary()), b"", b"\xff")
+    )
     suffixes = suffix_array(texts.data)
     shared_bytes = permuted_common_prefixes(texts.data, suffixes)
     kind = np.cumsum((shared_bytes < width)[suffixes], dtype=np.int32)
 
-    is_window = _window_starts(texts.lengths, width)[suffixes]
+    is_window = _window_starts(texts.lengths, width + 1)[suffixes]
     windows, kind = suffixes[is_window], kind[is_window]
     holder = np.repeat(fragments["doc_id"].to_numpy(), texts.lengths)[windows]
     starts, lengths = _consecutive(np.sort(windows[_has_smaller(kind, holder)]))

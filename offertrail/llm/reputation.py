@@ -50,7 +50,7 @@ def judge_urls(
 ) -> DataFrame:
     """Give every row of ``pages`` (``page_id``, ``url``) a verdict.
 
-    ``outcomes`` has a ``url`` and the boolean ``bad`` for each labelled page. Each row of it counts,
+    ``outcomes`` has a ``url`` and the boolean ``bad`` for each labelled page. Each row counts,
     also a repeated one, unless ``bad`` is null. The longest fitting rule decides, and the first
     among equally long ones. Without one, a page is blocked if its host's ``lower_bound`` exceeds
     ``max_bad_share``. A null URL, or one without ``://``, has an empty host and path, and that host
@@ -60,7 +60,9 @@ def judge_urls(
     ``lower_bound``. Ids only label the result and may be null or repeated.
     """
     host, path = F.col("host"), F.col("path")
-    parsed = pages.select("page_id", url_host("url").alias("host"), _url_part("url", 2).alias("path"))
+    parsed = pages.select(
+        "page_id", url_host("url").alias("host"), _url_part("url", 2).alias("path")
+    )
     labelled = outcomes.select(url_host("url").alias("host"), "bad")
     seen = parsed.select("host", F.lit(None).cast("boolean")).union(labelled).toDF("host", "bad")
     ratings = host_reputation(seen, confidence, suffixes).select("site", "bad_share", "lower_bound")
@@ -147,7 +149,7 @@ def _site(host: Column) -> Column:
 
 
 def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add ``domain``, ``suffix`` and ``crawl``. An IP address is its own domain, without a suffix."""
+    """Add ``domain``, ``suffix`` and ``crawl``. An IP address is a domain without a suffix."""
     site = F.col("site")
     depths = sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True)
 

@@ -55,12 +55,14 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
 
     roughly_sorted = _induce(text, is_smaller, sizes, leftmost[_by_symbol(text[leftmost])[1]])
     by_substring = roughly_sorted[is_leftmost[roughly_sorted]]
-    names = _name_substrings(text, leftmost, np.cumsum(is_leftmost, dtype=np.int32)[by_substring] - 1)
+    names = _name_substrings(
+        text, leftmost, np.cumsum(is_leftmost, dtype=np.int32)[by_substring] - 1
+    )
     return _induce(text, is_smaller, sizes, leftmost[_sort_suffixes(names)])
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the next. The symbol after a run decides for all of it."""
+    """Whether each suffix is smaller than the next. The symbol after a run decides for the run."""
     starts, lengths = arrays.runs(arrays.changes(text))
     symbols = text[starts]
     return np.repeat(np.append(symbols[:-1] < symbols[1:], True), lengths)

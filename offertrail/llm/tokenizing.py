@@ -52,7 +52,9 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(run, "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean")
+    return texts.mapInArrow(
+        run, "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean"
+    )
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -76,7 +78,9 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
 def _broadcast(rows: DataFrame, model_path: str | None) -> Broadcast:
     if model_path is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Give a model file, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}.")
+        raise ValueError(
+            f"Give a model file, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}."
+        )
     path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     return rows.sparkSession.sparkContext.broadcast(_compile(path.read_bytes()))
 

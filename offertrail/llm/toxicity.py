@@ -1,7 +1,7 @@
 """A toxicity classifier that is kept from blaming the mention of a group.
 
-The model is logistic in the words and word stems that a text holds. Weights are sparse and never
-negative, so that no amount of harmless text around an insult hides it.
+The model is logistic in the words and word stems of a text, each counted up to three times. Weights
+are never negative, so that no amount of harmless text around an insult hides it.
 
 Abuse often names the group that it attacks, which teaches a plain model that the name is abusive.
 Against that, each labelled sentence that names a group is paired with copies that name another, and
@@ -9,6 +9,7 @@ any difference between their logits is penalised (Garg et al., 2019).
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -33,14 +34,36 @@ IDENTITY_TERMS = (
     ("people", "men", "women", "boys", "girls", "immigrants", "refugees", "foreigners"),
     ("neighbours", "atheists", "buddhists", "christians", "hindus", "jews", "muslims", "sikhs"),
     ("local", "atheist", "buddhist", "catholic", "christian", "hindu", "jewish", "muslim", "sikh"),
-    ("other", "african", "arab", "asian", "black", "chinese", "indian", "latino", "mexican", "white"),
-    ("ordinary", "bisexual", "female", "gay", "lesbian", "male", "queer", "straight", "transgender"),
+    (
+        "other",
+        "african",
+        "arab",
+        "asian",
+        "black",
+        "chinese",
+        "indian",
+        "latino",
+        "mexican",
+        "white",
+    ),
+    (
+        "ordinary",
+        "bisexual",
+        "female",
+        "gay",
+        "lesbian",
+        "male",
+        "queer",
+        "straight",
+        "transgender",
+    ),
     ("typical", "autistic", "blind", "deaf", "disabled", "elderly"),
 )
 
 THRESHOLD = 0.3
 
 _STEM_BYTES = (4, 5, 6)
+_MOST_REPEATS = 3
 _SENTENCE, _WORD = re.compile(r"[^.!?\n]+"), re.compile(r"[^\W_]+")
 
 
@@ -60,25 +83,28 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 2048,
-    sparsity: float = 1.0,
+    max_features: int = 1024,
+    shrinkage: float = 1.0,
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` rows of ``labels`` (``doc_id``, ``toxic``).
 
     Spark screens their features and keeps the ``max_features`` that point to toxicity most surely,
-    so the two bounds limit what is collected for the fit. ``sparsity`` weighs the L1 penalty, and
-    ``pairing`` the counterfactual one; 0 turns that off.
+    so the two bounds limit what is collected for the fit. ``shrinkage`` weighs an elastic net,
+    which is milder on surer features, and ``pairing`` the counterfactual penalty.
 
     Equal texts count once, as toxic if any copy is. Null ids and labels are ignored. Without toxic
     examples, the model flags nothing.
     """
-    labelled = docs.select("doc_id", "text").join(label_sample(labels, "toxic", max_examples), "doc_id")
+    labelled = docs.select("doc_id", "text").join(
+        label_sample(labels, "toxic", max_examples), "doc_id"
+    )
     with scratch_scope(docs.sparkSession):
         distinct = spread(labelled, "text").groupBy("text").agg(F.max("label").alias("label"))
         examples = staged(distinct)
-        features, evidence = _screen(examples, max_features)
+        screened = _screen(examples, max_features)
+        features, evidence, purity = (column.to_numpy() for column in screened.columns)
         held = examples.mapInArrow(partial(_encode, features), "label int, held array<int>")
         swaps = examples.mapInArrow(
             partial(_counterfactuals, features, identity_terms),
@@ -87,12 +113,15 @@ def train_toxicity(
         held = held.groupBy("label", "held").count().orderBy("label", "held")
         swaps = swaps.groupBy("lost", "gained").agg(F.round(F.sum("share"), 6).alias("share"))
         data = held.toArrow(), swaps.orderBy("lost", "gained").toArrow()
-    weights, bias = _fit(*data, sparsity / evidence, pairing)
+    lasso, ridge = 0.3 * shrinkage / np.sqrt(evidence), 3 * shrinkage / (evidence * purity**2)
+    weights, bias = _fit(*data, lasso, ridge, pairing)
     matters = weights > 1e-3
     return ToxicityModel(features[matters], weights[matters], bias)
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def toxicity_scores(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each row's ``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from the threshold on.
 
     Only the text counts, and all of it. A null or empty text gets the model's lowest score. Ids
@@ -115,8 +144,12 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
         for batch in slices(batches):
             yield batch.filter(model.scores(batch["text"]) < threshold)
 
-    rows = docs.select("text", bundled(name for name in docs.columns if name != "text").alias("row"))
-    columns = ["text" if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]
+    rows = docs.select(
+        "text", bundled(name for name in docs.columns if name != "text").alias("row")
+    )
+    columns = [
+        "text" if name == "text" else F.col("row")[name].alias(name) for name in docs.columns
+    ]
     return rows.mapInArrow(keep, rows.schema).select(*columns)
 
 
@@ -131,12 +164,14 @@ def _features(texts: TextColumn) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _known_features(texts: TextColumn, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the index of a known feature that it holds."""
+    """The row and the index of each occurrence of a known feature that counts, in order."""
     features, rows, word_of = _features(texts)
     indexes = pd.Index(known).get_indexer(features.ravel()).reshape(features.shape)
     telling = (indexes >= 0).any(axis=1)[word_of]
     rows, indexes = rows[telling], indexes[word_of[telling]]
-    return arrays.row_sets(rows[np.nonzero(indexes >= 0)[0]], indexes[indexes >= 0])
+    pairs = np.sort(rows[np.nonzero(indexes >= 0)[0]] << 32 | indexes[indexes >= 0])
+    _, repeats = arrays.runs(arrays.changes(pairs))
+    return np.divmod(pairs[arrays.ranges(0, repeats) < _MOST_REPEATS], 1 << 32)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,20 +181,26 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         held = numbers.reshape(features.shape)[word_of].ravel()
         rows, held = arrays.row_sets(np.repeat(rows, features.shape[1]), held)
         is_toxic = batch["label"].to_numpy()[rows] == 1
-        toxic, clean = (np.bincount(held[own], minlength=len(distinct)) for own in (is_toxic, ~is_toxic))
+        toxic, clean = (
+            np.bincount(held[own], minlength=len(distinct)) for own in (is_toxic, ~is_toxic)
+        )
         yield pa.record_batch({"feature": distinct, "toxic": toxic, "clean": clean})
 
 
-def _screen(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling features, each with a cautious estimate of its log odds ratio."""
+def _screen(examples: DataFrame, limit: int) -> pa.Table:
+    """The features with most ``evidence`` of toxicity, and their share of toxic texts.
+
+    The evidence is the log likelihood ratio of that share against the share among all examples.
+    """
     all_toxic, everything = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    share = (all_toxic + 1) / (everything + 2)
+    usual = (all_toxic + 1) / (everything + 2)
     counts = examples.mapInArrow(_count_features, "feature long, toxic long, clean long")
-    toxic, clean = F.sum("toxic") + share, F.sum("clean") + (1 - share)
-    evidence = F.log(toxic / clean * (1 - share) / share) - F.sqrt(4 / toxic + 1 / (clean + 1))
-    ranked = counts.groupBy("feature").agg(evidence.alias("evidence")).where("evidence > 0")
-    best = ranked.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
-    return best["feature"].to_numpy(), best["evidence"].to_numpy()
+    toxic, clean = F.sum("toxic") + usual, F.sum("clean") + (1 - usual)
+    purity = toxic / (toxic + clean)
+    evidence = toxic * F.log(purity / usual) + clean * F.log((1 - purity) / (1 - usual))
+    ranked = counts.groupBy("feature").agg(evidence.alias("evidence"), purity.alias("purity"))
+    telling = ranked.where((F.col("purity") > usual) & (F.col("evidence") > 0.1))
+    return telling.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
 
 
 def _encode(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,9 +226,15 @@ def _counterfactuals(
         swaps = [swap for text in naming.to_pylist() for swap in _swaps(text, groups)]
         if swaps:
             *sentences, shares = zip(*swaps, strict=True)
-            before, after = (map(set, _held(pa.array(s), features).to_pylist()) for s in sentences)
+            before, after = (
+                map(Counter, _held(pa.array(s), features).to_pylist()) for s in sentences
+            )
             changes = [
-                {"lost": sorted(old - new), "gained": sorted(new - old), "share": share}
+                {
+                    "lost": [*(old - new).elements()],
+                    "gained": [*(new - old).elements()],
+                    "share": share,
+                }
                 for old, new, share in zip(before, after, shares, strict=True)
                 if old != new
             ]
@@ -204,15 +251,15 @@ def _swaps(text: str, groups: Sequence[Sequence[str]]) -> Iterator[tuple[str, st
                     yield " ".join(words), swapped, 1 / (len(group) - 1)
 
 
-class _Sets(NamedTuple):
-    """A matrix of zeros and ones, given by the places of its ones."""
+class _Counts(NamedTuple):
+    """A matrix of small counts, each given by repeating its place."""
 
     rows: np.ndarray
     columns: np.ndarray
     shape: tuple[int, int]
 
     @classmethod
-    def of(cls, lists: pa.ChunkedArray, width: int) -> "_Sets":
+    def of(cls, lists: pa.ChunkedArray, width: int) -> "_Counts":
         rows = arrays.owners(pc.list_value_length(lists).to_numpy())
         return cls(rows, pc.list_flatten(lists).to_numpy().astype(np.intp), (len(lists), width))
 
@@ -224,11 +271,11 @@ class _Sets(NamedTuple):
 
 
 def _fit(
-    examples: pa.Table, swaps: pa.Table, costs: np.ndarray, pairing: float
+    examples: pa.Table, swaps: pa.Table, lasso: np.ndarray, ridge: np.ndarray, pairing: float
 ) -> tuple[np.ndarray, float]:
     """Each weight is the square of a free value, which keeps it positive and the L1 term smooth."""
-    held = _Sets.of(examples["held"], len(costs))
-    lost, gained = (_Sets.of(swaps[name], len(costs)) for name in ("lost", "gained"))
+    held = _Counts.of(examples["held"], len(lasso))
+    lost, gained = (_Counts.of(swaps[name], len(lasso)) for name in ("lost", "gained"))
     labels, counts = examples["label"].to_numpy(), examples["count"].to_numpy()
     shares = pairing * swaps["share"].to_numpy()
     # The bias is drawn gently towards "rarely toxic", which decides when there is little to learn.
@@ -238,11 +285,12 @@ def _fit(
         weights, bias = point[:-1] ** 2, point[-1]
         logits, gaps = bias + held.times(weights), lost.times(weights) - gained.times(weights)
         errors, strain = counts * (sigmoid(logits) - labels), 2 * shares * gaps
-        value = counts @ log_loss(logits, labels) + costs @ weights + shares @ gaps**2
-        slope = costs + held.transposed_times(errors)
+        value = counts @ log_loss(logits, labels) + shares @ gaps**2
+        value += lasso @ weights + ridge @ weights**2 + pull * (bias - usual_bias) ** 2
+        slope = lasso + 2 * ridge * weights + held.transposed_times(errors)
         slope += lost.transposed_times(strain) - gained.transposed_times(strain)
         bias_slope = errors.sum() + 2 * pull * (bias - usual_bias)
-        return value + pull * (bias - usual_bias) ** 2, np.append(2 * point[:-1] * slope, bias_slope)
+        return value, np.append(2 * point[:-1] * slope, bias_slope)
 
-    point = minimise(objective, np.append(np.full(len(costs), 0.3), usual_bias))
+    point = minimise(objective, np.append(np.full(len(lasso), 0.3), usual_bias))
     return point[:-1] ** 2, float(point[-1])

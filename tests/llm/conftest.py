@@ -23,7 +23,9 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     def build(rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
         fields = StructType.fromDDL(schema)
         records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-        table = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+        table = spark.createDataFrame(
+            pa.Table.from_pylist(records, to_arrow_schema(fields)), fields
+        )
         extras = [name for name in (*CLASHING, "a.b") if name not in fields.names]
         return table.select("*", *(F.lit("extra").alias(name) for name in extras))
 

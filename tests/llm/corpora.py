@@ -14,7 +14,9 @@ def edited(text: str, seed: int, edits: int) -> str:
     chance, words = random.Random(seed), text.split()
     for _ in range(edits):
         at = chance.randrange(len(words))
-        words[at : at + chance.randint(0, 1)] = chance.choices(VOCABULARY[:5], k=chance.randint(0, 1))
+        words[at : at + chance.randint(0, 1)] = chance.choices(
+            VOCABULARY[:5], k=chance.randint(0, 1)
+        )
     return " ".join(words)
 
 

@@ -32,7 +32,9 @@ def brute_force(rows: list[tuple]) -> set[tuple]:
             misses = (windows(text, length)[:, None] != windows(item, length)).sum(axis=2)
             for at, own in np.argwhere(misses <= 2 * length // 13).tolist():
                 spans.setdefault((doc_id, item_id, at - own), []).extend([at, at + length])
-    return {(d, i, min(ends), max(ends), min(ends) - shift) for (d, i, shift), ends in spans.items()}
+    return {
+        (d, i, min(ends), max(ends), min(ends) - shift) for (d, i, shift), ends in spans.items()
+    }
 
 
 def test_every_placement_of_substitutions(frame):
@@ -51,8 +53,12 @@ def test_every_placement_of_substitutions(frame):
 def test_rows_are_judged_by_their_own_text(frame):
     words = ITEMS[1][1].split()
     leak, clean = "“" + ",\n".join(words).upper() + "”", prose(7, 50)
-    stays = [(1, clean), (None, clean), (3, None), (4, " ".join(words[:9])), (5, " ".join(words[9:18]))]
-    docs, items = frame([*stays, (1, leak), (2, leak), (2, leak), (None, leak)]), frame(ITEMS, ITEM_COLUMNS)
+    stays = [
+        (1, clean), (None, clean), (3, None), (4, " ".join(words[:9])), (5, " ".join(words[9:18]))
+    ]
+    docs, items = frame([*stays, (1, leak), (2, leak), (2, leak), (None, leak)]), frame(
+        ITEMS, ITEM_COLUMNS
+    )
     flagged = [(doc_id, True, 1, 40) for doc_id in (1, 2, 2, None)]
     passed = [(doc_id, False, 0, 0) for doc_id, _ in stays]
     assert Counter(values(contamination(docs, items))) == Counter(flagged + passed)

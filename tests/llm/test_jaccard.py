@@ -31,7 +31,9 @@ def families() -> list[tuple[int, str]]:
     """Edited copies of one text, a chain of edits, and random sets that are all rather alike."""
     chance = random.Random(1)
     texts = [edited(prose(1, 120), seed, seed % 6) for seed in range(80)]
-    texts += itertools.accumulate(range(60), lambda text, n: edited(text, n, 1), initial=prose(2, 90))
+    texts += itertools.accumulate(
+        range(60), lambda text, n: edited(text, n, 1), initial=prose(2, 90)
+    )
     texts += [" ".join(chance.sample(VOCABULARY[:12], chance.randint(5, 10))) for _ in range(80)]
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts, strict=True))
 

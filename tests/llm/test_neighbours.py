@@ -23,7 +23,9 @@ def brute_force(rows: list[tuple], k: int) -> list[tuple]:
 
 def search(frame, rows, k, **options) -> list[tuple]:
     vectors = frame(rows, VECTORS)
-    return sorted(values(nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k, **options)))
+    return sorted(
+        values(nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k, **options))
+    )
 
 
 @pytest.mark.parametrize("options", [{}, {"block_rows": 25, "fan_in": 4}])

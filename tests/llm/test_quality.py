@@ -37,7 +37,9 @@ def test_each_view_teaches_the_other_what_no_label_shows(frame):
 
 
 def test_odd_rows_are_all_scored(frame):
-    rows = [(doc_id, text, None, None, None) for doc_id, text in odd_rows()] + [(1, "a", "", "", -1)]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in odd_rows()] + [
+        (1, "a", "", "", -1)
+    ]
     labels = frame([(9000, 0), (9004, 1), (9004, 1), (9100, 1), (None, 1), (9002, None)], LABELS)
     scores = values(quality_scores(frame(rows, DOCUMENTS), labels), "doc_id", "score")
     assert Counter(doc_id for doc_id, _ in scores) == Counter(row[0] for row in rows)
@@ -55,6 +57,8 @@ def test_held_out_scores_are_accurate_and_calibrated(large_sample):
     judged = document_quality(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     means = [F.avg(name) for name in ("content_score", "metadata_score", "score")]
     right = F.avg((F.col("keep") == (F.col("quality") == 1)).cast("int"))
-    accuracy, share, *estimates = judged.where("held_out").agg(right, F.avg("quality"), *means).first()
+    accuracy, share, *estimates = judged.where("held_out").agg(
+        right, F.avg("quality"), *means
+    ).first()
     assert accuracy > 0.98
     assert estimates == pytest.approx([share] * 3, abs=0.03)

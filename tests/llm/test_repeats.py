@@ -29,7 +29,9 @@ def test_induced_sorting_orders_all_suffixes(symbols, copies):
 
 
 def brute_force(rows: list[tuple], width: int) -> Counter:
-    texts = [(doc_id, math.inf if doc_id is None else doc_id, (t or "").encode()) for doc_id, t in rows]
+    texts = [
+        (doc_id, math.inf if doc_id is None else doc_id, (t or "").encode()) for doc_id, t in rows
+    ]
     earliest: dict[bytes, float] = {}
     for _, rank, data in sorted(texts, key=lambda text: text[1]):
         for at in range(len(data) - width + 1):

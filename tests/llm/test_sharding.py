@@ -26,7 +26,9 @@ def test_a_text_with_a_third_of_the_rows_is_subdivided(frame):
     sizes = sizes_by_shard(assigned)
     assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.03)
     again = assign_shards(docs.repartition(3), 8)
-    assert set(values(again, "doc_id", "shard", "slot")) == set(values(assigned, "doc_id", "shard", "slot"))
+    assert set(values(again, "doc_id", "shard", "slot")) == set(
+        values(assigned, "doc_id", "shard", "slot")
+    )
 
 
 def test_odd_rows_are_all_placed(frame):

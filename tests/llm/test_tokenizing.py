@@ -40,7 +40,9 @@ def field(number: int, content: bytes) -> bytes:
 
 
 def piece(text: str, score: float = 0.0, kind: Kind = Kind.NORMAL) -> bytes:
-    return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+    return field(
+        1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,11 @@ def unigram():
         escape_whitespaces=True,
         remove_extra_whitespaces=True,
     )
-    return both(piece("<unk>", kind=Kind.UNKNOWN) + pieces + field(3, normaliser.serialized_normalizer_spec()))
+    return both(
+        piece("<unk>", kind=Kind.UNKNOWN) + pieces + field(
+            3, normaliser.serialized_normalizer_spec()
+        )
+    )
 
 
 @settings(deadline=None, database=None)
@@ -74,7 +80,9 @@ def test_runs_whose_merges_tie(bpe):
 
 
 def test_the_sample_corpus_matches_the_library(sample, bpe):
-    texts = dict(values(sample.spark.read.parquet(f"{sample.folder}/documents.parquet"), "doc_id", "text"))
+    texts = dict(
+        values(sample.spark.read.parquet(f"{sample.folder}/documents.parquet"), "doc_id", "text")
+    )
     encoded = values(piece_encodings(sample.spark, sample.folder))
     expected = {doc_id: bpe[1].encode(text) for doc_id, text in texts.items()}
     assert sorted(encoded) == [(n, ids, len(ids), True) for n, ids in sorted(expected.items())]
