@@ -60,6 +60,31 @@ def runs(is_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(is_start))
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order and where each came from, equal ones staying in order.
+
+    Sorting values is several times faster than sorting indexes, so each index rides in the low
+    bits of its hash. That misplaces so few that a merge sort mends them in about one pass.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the index of each given one among them."""
+    ordered, order = sort_hashes(hashes)
+    is_new, indexes = changes(ordered), np.empty(len(hashes), np.int32)
+    indexes[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], indexes
+
+
 def row_sets(rows: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of 32-bit indexes, in ascending order."""
     pairs = np.sort(rows.astype(np.int64) << 32 | members)

@@ -145,7 +145,7 @@ class _Rule(NamedTuple):
         for length, ending in enumerate(words.ngrams(self.words), start=1):
             np.copyto(hashes, ending, where=width == length)
         complete = places >= width - 1
-        keys, key_of = np.unique(hashes[complete], return_inverse=True)
+        keys, key_of = arrays.distinct_hashes(hashes[complete])
         return keys, *arrays.row_sets(rows[complete], key_of)
 
     def count_holders(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +176,8 @@ class _Rule(NamedTuple):
         leading = arrays.ranges(arrays.offsets_of(shared)[:-1], lengths)
         for order, name in enumerate(self.prefixes):
             rarity = np.frexp(holders)[1] // (2 * order) if order else holders
-            ranked = np.lexsort((arrays.chain(hashes, order), rarity, rows))
+            _, by_hash = arrays.sort_hashes(arrays.chain(hashes, order))
+            ranked = by_hash[np.argsort((rows << 40 | rarity)[by_hash], kind="stable")]
             columns[name] = arrays.list_array(hashes[ranked[leading]].view(np.int64), lengths)
         return pa.table(columns)
 

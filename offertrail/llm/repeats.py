@@ -212,7 +212,7 @@ def _anchored_runs(texts: Texts, width: int) -> _Runs:
         real = anchors[starts] > 0
         found.append((begin + starts[real], windows[real], anchors[starts[real]]))
     starts, windows, anchors = map(np.concatenate, zip(*found, strict=True))
-    keys, anchor = np.unique(arrays.mix(anchors), return_inverse=True)
+    keys, anchor = arrays.distinct_hashes(arrays.mix(anchors))
     return _Runs(starts, windows, anchor, keys)
 
 

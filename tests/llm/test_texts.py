@@ -2,10 +2,12 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from offertrail.llm.arrays import sort_hashes
 from offertrail.llm.texts import plain_words, slices, spaced_words
 
 TEXTS = st.lists(st.none() | st.text("abAB9éÉ日 \t\n\x0b,—«。", max_size=40), max_size=6)
@@ -38,6 +40,13 @@ def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     assert_hashes_name(spaced_words(pa.array([" ".join(words)])), [words])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_hashes_sort_stably_even_if_only_their_low_bits_differ(numbers):
+    ordered, order = sort_hashes(np.array(numbers, np.uint64))
+    assert list(zip(ordered.tolist(), order.tolist())) == sorted(zip(numbers, range(len(numbers))))
+
+
 def test_slices_keep_every_row_and_isolate_long_texts():
     batch = pa.record_batch({"text": ["a" * 10, "b" * 5000, None, "c" * 10]})
     assert [len(part) for part in slices([batch, batch.slice(0, 0)], 1000)] == [2, 2]
