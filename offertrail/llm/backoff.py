@@ -13,11 +13,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.llm import arrays
 from offertrail.llm.blocks import BLOCK_BYTES, Blocks, replies
 from offertrail.llm.texts import plain_words
 
@@ -58,15 +58,15 @@ def backoff_scores(
 
 
 class _Ngrams(NamedTuple):
-    """A block exploded into n-grams.
+    """A block exploded into n-grams, sorted by their ``keys`` and then by their ``rows``.
 
-    ``exists`` has a row per length and a column per word at which an n-gram may end. ``key_of``
-    and ``row_of`` have an entry for each that does, and ``key_of`` points into ``keys``.
+    ``exists`` has a row per length and a column per word at which an n-gram may end, and
+    ``origins`` number the n-grams in the order of its true cells.
     """
 
     keys: np.ndarray
-    key_of: np.ndarray
-    row_of: np.ndarray
+    rows: np.ndarray
+    origins: np.ndarray
     exists: np.ndarray
     n_words: np.ndarray
 
@@ -75,16 +75,17 @@ def _explode(order: int, block: pa.Table) -> _Ngrams:
     words = plain_words(block["text"])
     exists = words.places() >= np.arange(order)[:, None]
     hashes = [ending[real] for ending, real in zip(words.ngrams(order), exists, strict=True)]
-    keys, key_of = np.unique(np.concatenate([_EMPTY_NGRAM, *hashes]), return_inverse=True)
-    row_of = np.broadcast_to(words.rows().astype(np.int32), exists.shape)[exists]
-    return _Ngrams(keys, key_of[1:], row_of, exists, words.counts)
+    keys, origins = arrays.sort_hashes(np.concatenate(hashes) | np.uint64(1))
+    rows = np.broadcast_to(words.rows().astype(np.int32), exists.shape)[exists]
+    return _Ngrams(keys, rows[origins], origins, exists, words.counts)
 
 
 def _block_counts(order: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ngrams, counted = _explode(order, block), block["counted"].to_numpy()
-    counts = np.bincount(ngrams.key_of[counted[ngrams.row_of]], minlength=len(ngrams.keys))
-    counts[0] = ngrams.n_words[counted].sum()
-    return ngrams.keys, counts
+    starts = np.flatnonzero(arrays.changes(ngrams.keys))
+    counts = np.diff(arrays.offsets_of(counted[ngrams.rows])[np.append(starts, len(ngrams.keys))])
+    all_words = ngrams.n_words[counted].sum()
+    return np.append(_EMPTY_NGRAM, ngrams.keys[starts]), np.append(all_words, counts)
 
 
 def _join_counts(ngram: np.ndarray, block_counts: np.ndarray) -> np.ndarray:
@@ -94,12 +95,15 @@ def _join_counts(ngram: np.ndarray, block_counts: np.ndarray) -> np.ndarray:
 
 def _score(order: int, penalty: float, block: pa.Table, messages: pa.Table) -> pa.Table:
     ngrams, counted, totals = _explode(order, block), block["counted"].to_numpy(), replies(messages)
-    in_document, _ = pd.factorize(ngrams.key_of * len(block) + ngrams.row_of)
-    own = np.bincount(in_document)[in_document] * counted[ngrams.row_of]
+    is_new = arrays.changes(ngrams.keys)
+    _, repeats = arrays.runs(is_new | arrays.changes(ngrams.rows))
+    own = np.repeat(repeats, repeats) * counted[ngrams.rows]
+    elsewhere = np.empty(len(own), np.int64)
+    elsewhere[ngrams.origins] = totals[np.cumsum(is_new)] - own
     counts = np.zeros(ngrams.exists.shape, np.int64)
-    counts[ngrams.exists] = totals[ngrams.key_of] - own
+    counts[ngrams.exists] = elsewhere
 
-    rows = ngrams.row_of[: counts.shape[1]]
+    rows = arrays.owners(ngrams.n_words)
     other_words = totals[0] - ngrams.n_words * counted
     scores = (counts[0] + 1) / (other_words[rows] + 1)
     backed_off = np.zeros(len(rows), bool)

@@ -10,12 +10,14 @@ Blocks depend only on the rows' content and are sorted before use, so Spark may
 again after losing an executor.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,13 +72,17 @@ class Blocks:
             starts, sizes = arrays.runs(arrays.changes(parts))
             rest = keys << np.uint64(bits) >> np.uint64(64 - 8 * key_bytes)
             address = [pa.repeat(block["block"][0], len(starts)), parts[starts], sizes]
-            packed = [_pack(column, sizes) for column in (rest, *values)]
+            gaps = rest - np.roll(rest, 1)
+            gaps[starts] = rest[starts]
+            packed = [_pack(column, sizes) for column in (gaps, *values)]
             return pa.table(address + packed, ["block", "part", "entries", "keys", *fields])
 
         def reply(part: pa.Table) -> pa.Table:
-            numbered, _ = pd.factorize(_unpack(part, "keys"))
+            gaps, sizes = _unpack(part, "keys"), part["entries"].to_numpy()
+            keys, starts = np.cumsum(gaps), arrays.offsets_of(sizes)[:-1]
+            numbered, _ = pd.factorize(keys - np.repeat(keys[starts] - gaps[starts], sizes))
             answers = answer(numbered, *(_unpack(part, name) for name in fields))
-            packed = _pack(answers, part["entries"].to_numpy())
+            packed = _pack(answers, sizes)
             return part.select(["block", "part", "entries"]).append_column("answers", packed)
 
         header = "block int, part int, entries long"
@@ -101,18 +107,24 @@ def _in_order(block: pa.Table) -> pa.Table:
 
 
 def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
-    """Store each row's integers byte plane by byte plane, which the shuffle compresses well."""
+    """Compress each row's integers byte plane by byte plane, each plane with a code of its own."""
     width = (int(values.max(initial=0)).bit_length() + 7) // 8
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
-    offsets = arrays.offsets_of(sizes).tolist()
-    rows = (planes[:, start:end].tobytes() for start, end in zip(offsets, offsets[1:]))
+    compressor, rows = zstandard.ZstdCompressor(level=1), []
+    for start, end in itertools.pairwise(arrays.offsets_of(sizes).tolist()):
+        frame = compressor.compressobj(width * (end - start))
+        coded = [
+            frame.compress(plane[start:end]) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            for plane in planes
+        ]
+        rows.append(b"".join([*coded, frame.flush()]))
     return pa.array(rows, pa.binary())
 
 
 def _unpack(messages: pa.Table, column: str) -> np.ndarray:
     offsets = arrays.offsets_of(messages["entries"].to_numpy()).tolist()
-    planes = np.zeros((8, offsets[-1]), np.uint8)
+    planes, decompressor = np.zeros((8, offsets[-1]), np.uint8), zstandard.ZstdDecompressor()
     for row, start, end in zip(messages[column].to_pylist(), offsets, offsets[1:]):
-        stored = np.frombuffer(row, np.uint8).reshape(-1, end - start)
+        stored = np.frombuffer(decompressor.decompress(row), np.uint8).reshape(-1, end - start)
         planes[: len(stored), start:end] = stored
     return planes.T.copy().view("<i8").ravel()
