@@ -1,7 +1,6 @@
 """Forecasting acceptances per day, so that interview capacity can be planned."""
 
 from datetime import date, datetime, time, timedelta
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,58 +9,71 @@ from pyspark.sql import functions as F
 from offertrail.functions.times import day_of, moment
 from offertrail.lifecycle import ACCEPTED
 
-_HISTORY_WEEKS = 8
 _RECENT_WEEKS = 4
+# Every earlier week counts, but only half as much as one that is this many weeks younger.
+_HALF_LIFE_WEEKS = 8
 # Growth measured over a few noisy weeks is only partly real, so only this much is carried on.
 _GROWTH_DAMPING = 0.5
 
 
 def daily_acceptance_forecast(offers: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """Forecast the acceptances of each day from ``first_day`` on, using only earlier ones.
+    """Forecast the acceptances of each day from ``first_day`` on, from all earlier ones.
 
     ``actual`` and ``baseline``, the mean of the last four same weekdays, are there to judge the
     forecast by.
     """
-    history = np.zeros((_HISTORY_WEEKS, 7))
-    past = _daily_counts(offers, first_day - timedelta(days=history.size), history.size)
-    for offset, count in past.collect():
+    # One row per day, so the calendar bounds this list.
+    counts = _daily_counts(offers, first_day, days).collect()
+    past = [(offset, count) for offset, count in counts if offset < 0]
+    history = np.zeros((max(-(min(past, default=[0])[0] // 7), _RECENT_WEEKS), 7))
+    for offset, count in past:
         history.flat[offset] = count
     baseline = np.resize(history[-_RECENT_WEEKS:].mean(axis=0), days)
 
-    calendar = offers.sparkSession.range(0, days, numPartitions=1)
-    every_day = calendar.select(F.col("id").cast("int").alias("offset"))
-    # One row per forecast day, which bounds the broadcast.
-    actual = F.broadcast(_daily_counts(offers, first_day, days))
-    return every_day.join(actual, "offset", "left").select(
-        F.date_add(F.lit(first_day), "offset").alias("day"),
-        F.zeroifnull("count").alias("actual"),
-        F.get(F.lit(baseline), "offset").alias("baseline"),
-        F.get(F.lit(_extend(history, days)), "offset").alias("forecast"),
+    actual = np.array([dict(counts).get(offset, 0) for offset in range(days)], np.int64)
+    offset = F.col("id").cast("int")
+    return offers.sparkSession.range(0, days, numPartitions=1).select(
+        F.date_add(F.lit(first_day), offset).alias("day"),
+        F.get(F.lit(actual), offset).alias("actual"),
+        F.get(F.lit(baseline), offset).alias("baseline"),
+        F.get(F.lit(_extend(history, days)), offset).alias("forecast"),
     )
 
 
 def _daily_counts(offers: DataFrame, first_day: date, days: int) -> DataFrame:
-    """The acceptances on each of these days that has any, by ``offset`` from the first."""
-    start, accepted = datetime.combine(first_day, time()), F.col(ACCEPTED.column)
-    in_span = (accepted >= moment(start)) & (accepted < moment(start + timedelta(days=days)))
+    """The acceptances on each day up to the last forecast one, by ``offset`` from the first."""
+    accepted, end = F.col(ACCEPTED.column), first_day + timedelta(days=days)
     offset = F.datediff(day_of(accepted), F.lit(first_day)).alias("offset")
-    return offers.where(in_span).groupBy(offset).count()
+    return offers.where(accepted < moment(datetime.combine(end, time()))).groupBy(offset).count()
 
 
 def _extend(history: np.ndarray, days: int) -> np.ndarray:
     """Continue a weeks-by-weekdays grid: each week's expected total times each weekday's share.
 
-    The growth (a Theil-Sen slope), the level and the shares all come from the middle of their
-    past values, so that an outage and the rush after it do not distort them.
+    The growth (a Theil-Sen slope) and the shares come from the weighted middle of all their past
+    values, and the level from that of the last weeks, so that an outage and the rush after it do
+    not distort them.
     """
     totals, weeks = history.sum(axis=1), np.arange(-len(history), 0)
     active = np.flatnonzero(totals)
     if not len(active):
         return np.zeros(days)
-    slopes = [(totals[b] - totals[a]) / (b - a) for a, b in combinations(active, 2)]
-    growth = _GROWTH_DAMPING * np.median(slopes or [0])
+    weights = 0.5 ** ((active[-1] - active) / _HALF_LIFE_WEEKS)
+    growth = 0.0
+    if len(active) > 1:
+        a, b = np.triu_indices(len(active), 1)
+        slopes = (totals[active[b]] - totals[active[a]]) / (active[b] - active[a])
+        growth = _GROWTH_DAMPING * _weighted_quantile(slopes, weights[a] * weights[b], 0.5)
     level = np.median((totals - growth * weeks)[-_RECENT_WEEKS:])
-    quartiles = np.quantile(history[active] / totals[active, None], [0.25, 0.5, 0.75], axis=0)
-    shares = quartiles.sum(axis=0) / (quartiles.sum() or 1)
+    by_weekday = (history[active] / totals[active, None]).T
+    middles = np.array(
+        [_weighted_quantile(s, weights, [0.25, 0.5, 0.75]).sum() for s in by_weekday]
+    )
     ahead = np.arange(days)
-    return np.maximum(level + growth * (ahead // 7), 0) * shares[ahead % 7]
+    return np.maximum(level + growth * (ahead // 7), 0) * middles[ahead % 7] / (middles.sum() or 1)
+
+
+def _weighted_quantile(values: np.ndarray, weights: np.ndarray, share: float | list[float]):
+    order = np.argsort(values, kind="stable")
+    places = (np.cumsum(weights[order]) - weights[order] / 2) / weights.sum()
+    return np.interp(share, places, values[order])

@@ -139,6 +139,31 @@ def test_the_forecast_also_wins_from_other_starting_days(large_sample, weeks_ear
     assert (days.forecast - days.actual).abs().sum() < (days.baseline - days.actual).abs().sum()
 
 
+def acceptances(table, counts: np.ndarray):
+    """Offers with these daily counts, the last 14 of which start on the first forecast day."""
+    start = datetime.combine(FIRST_DAY, datetime.min.time()) + timedelta(days=14 - len(counts))
+    days = np.repeat(np.arange(len(counts)), counts).tolist()
+    return table("offers", *({"accepted_timestamp": start + timedelta(days=day)} for day in days))
+
+
+def test_weeks_long_past_affect_the_forecast(table):
+    def first_day(old_week: list[int]) -> float:
+        offers = acceptances(table, np.array(old_week * 30 + [10] * 7 * 12))
+        return forecast.daily_acceptance_forecast(offers, FIRST_DAY).first().forecast
+
+    assert first_day([10] * 7) == pytest.approx(10)
+    assert first_day([40] + [5] * 6) > 12
+
+
+def test_the_forecast_wins_on_a_series_that_it_was_not_tuned_on(table):
+    days = np.arange(7 * 32)
+    expected = (40 + 0.8 * days) * np.resize([0.3, 1.6, 1.2, 1.1, 1.0, 1.4, 0.4], len(days))
+    expected[-32:-27] = 0
+    offers = acceptances(table, np.random.default_rng(5).poisson(expected))
+    found = forecast.daily_acceptance_forecast(offers, FIRST_DAY).toPandas()
+    assert (found.forecast - found.actual).abs().sum() < (found.baseline - found.actual).abs().sum()
+
+
 def test_pace_segments_are_close_to_the_best_of_many_restarts(sample):
     def gaps(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
