@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.times import whole_seconds_between
 from offertrail.lifecycle import DEFAULT_SEED, STEPS
+from offertrail.scale.workspace import checkpoint
 
 _WAITS = dict(zip(("send_seconds", "view_seconds", "sign_seconds"), STEPS))
 _AXES = [f"log_{name}" for name in _WAITS]
@@ -30,7 +31,8 @@ def offer_pace_segments(
     for earlier, later in _WAITS.values():
         offers = offers.where(F.col(earlier.column) < F.col(later.column))
     waits = {name: whole_seconds_between(a.column, b.column) for name, (a, b) in _WAITS.items()}
-    points = offers.withColumns(waits).withColumns(dict(zip(_AXES, map(F.log1p, waits))))
+    timed = checkpoint(offers.withColumns(waits).select("offer_id", *waits))
+    points = timed.withColumns(dict(zip(_AXES, map(F.log1p, waits))))
 
     cells, weights = _summarize(points)
     if len(cells) == 0:
@@ -98,21 +100,24 @@ def _refine(points: DataFrame, centres: np.ndarray, segments: int) -> tuple[np.n
     Returns the centres and the number of points of each. While fewer than ``segments`` are in use,
     the point farthest from its centre becomes a new one.
     """
+    # The pass that assigns points to the new means also counts those that this leaves in place.
+    last, stays = None, F.lit(False)
     for _ in range(_MAX_PASSES):
         assigned = points.withColumn("nearest", _nearest(centres))
         groups = assigned.groupBy("nearest.index").agg(
             F.count("*").alias("size"),
             _mean_point().alias("mean"),
             F.greatest(*(F.max(axis) > F.min(axis) for axis in _AXES)).alias("is_mixed"),
+            F.count_if(stays).alias("settled"),
         )
-        used, sizes, means, is_mixed = map(np.array, zip(*sorted(groups.collect())))
+        used, sizes, means, is_mixed, settled = map(np.array, zip(*sorted(groups.collect())))
+        if settled.sum() >= _SETTLED_SHARE * sizes.sum():
+            return last
         if len(used) < segments and is_mixed.any():
             mixed = assigned.where(F.col("nearest.index").isin(used[is_mixed].tolist()))
             farthest = mixed.orderBy(F.desc("nearest.gap"), *_AXES).select(*_AXES).first()
-            centres = np.vstack([means, farthest])
+            centres, stays = np.vstack([means, farthest]), F.lit(False)
             continue
-        stays = F.get(F.lit(used.tolist()), _nearest(means)["index"]) == F.col("nearest.index")
-        if assigned.where(stays).count() >= _SETTLED_SHARE * sizes.sum():
-            return centres[used], sizes
-        centres = means
+        last = centres[used], sizes
+        centres, stays = means, _nearest(centres[used])["index"] == F.col("nearest.index")
     raise ArithmeticError(f"The pace segments did not settle in {_MAX_PASSES} passes.")

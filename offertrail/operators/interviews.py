@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offertrail.functions.columns import as_rows, present
@@ -10,10 +10,13 @@ from offertrail.functions.rates import percent
 from offertrail.functions.times import hours_between, moment, newest_first
 from offertrail.lifecycle import FRESHNESS_SLA_HOURS, INTERVIEW_STATUSES
 from offertrail.scale.copies import count_copies, restore_copies
-from offertrail.scale.joins import first_matching, join_lookup, lacking_match
+from offertrail.scale.joins import first_matching, first_rows, join_lookup, lacking_match
 from offertrail.scale.running import least, look_back, total
 from offertrail.scale.unions import stacked
-from offertrail.scale.workspace import with_known_size
+from offertrail.scale.workspace import checkpoint, with_known_size
+
+_SLOT = ("schedule_time", "interview_id")
+_LIST_ORDER = (*_SLOT, "full_name", "email")
 
 
 def _has_status(*statuses: str) -> Column:
@@ -70,19 +73,32 @@ def upcoming_interviews(
     scheduled = interviews.where(_has_status("Scheduled"))
     if after is not None:
         scheduled = scheduled.where(F.col("schedule_time") >= moment(after))
+    slot = F.struct(*_SLOT)
+
+    # Nearly every interview has a candidate, so a shortlist usually settles it in one pass. The
+    # shortlist's last slot is left out, since the cut may have split the rows that share it.
+    shortlist = first_rows(scheduled.where(present("candidate_id")), _SLOT, 2 * limit + 1)
+    whole = Window.partitionBy()
+    is_cut = F.count("*").over(whole) > 2 * limit
+    marked = shortlist.withColumn("is_split", is_cut & (slot == F.max(slot).over(whole)))
+    sure = F.broadcast(count_copies(marked.where("NOT is_split")))
+    listed = checkpoint(_with_contacts(sure, candidates, limit))
+    if listed.count() == limit:
+        return listed.orderBy(*_LIST_ORDER).limit(limit)
+
     # Finding the last slot on the list first keeps an id that is repeated in both tables from
     # multiplying out in the join.
-    slot = F.struct("schedule_time", "interview_id")
     earliest = first_matching(scheduled, candidates, "candidate_id", [slot], limit)
-    last_slot = earliest.agg(F.max(slot)).scalar()
-    shortlist = with_known_size(count_copies(scheduled.where(slot <= last_slot)))
+    up_to_last = scheduled.where(slot <= earliest.agg(F.max(slot)).scalar())
+    return _with_contacts(with_known_size(count_copies(up_to_last)), candidates, limit)
+
 
-    order = ("schedule_time", "interview_id", "full_name", "email")
-    listed = shortlist.join(candidates, "candidate_id").orderBy(*order).limit(limit)
+def _with_contacts(counted: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
+    listed = counted.join(candidates, "candidate_id").orderBy(*_LIST_ORDER).limit(limit)
     repeats = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(limit))))
     return (
         listed.withColumn("copy", repeats)
-        .orderBy(*order)
+        .orderBy(*_LIST_ORDER)
         .limit(limit)
         .select("interview_id", "full_name", "email", "schedule_time", "interview_status")
     )

@@ -106,6 +106,12 @@ def join_in_shards(
     return joined.drop("_row", "_column")
 
 
+def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
+    """The first ``limit`` rows in ``order``."""
+    # Each task sends its best rows to a single one, so there should not be a task for every file.
+    return rows.coalesce(full_width(rows.sparkSession)).orderBy(*order).limit(limit)
+
+
 def first_matching(
     rows: DataFrame, other: DataFrame, key: str, order: Sequence[ColumnOrName], limit: int
 ) -> DataFrame:
@@ -115,9 +121,7 @@ def first_matching(
     whole tables are joined only if too few rows of it match.
     """
     keyed = rows.where(present(key))
-    # Each task sends its best rows to a single one, so there should not be a task for every file.
-    few_tasks = keyed.coalesce(full_width(rows.sparkSession))
-    shortlist = checkpoint(few_tasks.orderBy(*order).limit(_SHORTLIST_FACTOR * limit))
+    shortlist = checkpoint(first_rows(keyed, order, _SHORTLIST_FACTOR * limit))
     found = join_lookup(other.select(key), shortlist, key, how="left_semi")
     matched = checkpoint(having_match(shortlist, found, key))
     if matched.count() < limit:
