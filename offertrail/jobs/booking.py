@@ -14,6 +14,7 @@ from offertrail.lifecycle import DEFAULT_SEED
 from offertrail.operators.scheduling import plan_interviews
 from offertrail.scale.joins import having_match, not_yet_in
 from offertrail.sources.batches import BatchLog
+from offertrail.sources.notes import Note
 from offertrail.sources.schemas import TEXT, TIME, schema_of
 from offertrail.sources.store import Store
 
@@ -42,21 +43,31 @@ def book_interviews(
 ) -> BookingRun:
     """Append an interview to the store for every accepted offer whose candidate has none.
 
-    Existing interviews stay as they are, and a second run adds nothing.
+    Existing interviews stay as they are, and a second run adds nothing. ``created`` includes the
+    bookings that this run completed for an interrupted one.
     """
-    journal = booking_journal(store)
-    _complete_last_append(journal, store)
+    completed = complete_last_append(store)
     plan = plan_interviews(offers, store.interviews, seed, one_per_candidate)
-    bookings = journal.write(journal.next_number(), plan)
-    created = bookings.count()
-    if created:
-        store.append("interviews", bookings)
-
+    bookings, planned = append_bookings(plan, store)
+    created = completed + planned
     unbookable = offers.where(F.isnotnull("accepted_timestamp") & F.isnull("candidate_id")).count()
     log.info("Booked %d interviews; %d accepted offers name no candidate", created, unbookable)
     return BookingRun(bookings, created, unbookable)
 
 
+def append_bookings(plan: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """Journal planned interviews and append them. Call ``complete_last_append`` before planning."""
+    journal, progress = booking_journal(store), _progress(store)
+    number = progress.read().get("next") or journal.next_number()
+    bookings = journal.write(number, plan)
+    count = bookings.count()
+    if count:
+        progress.write({"next": number + 1, "appending": number})
+        store.append("interviews", bookings)
+    progress.write({"next": number + 1})
+    return bookings, count
+
+
 def booking_journal(store: Store) -> BatchLog:
     """The bookings that each run planned, with the offer that each of them answers."""
     return BatchLog(store.spark, f"{store.folder}/booking_journal", BOOKINGS)
@@ -67,16 +78,25 @@ def stored_bookings(store: Store) -> DataFrame:
     return having_match(booking_journal(store).read(), store.interviews, "interview_id").distinct()
 
 
-def _complete_last_append(journal: BatchLog, store: Store) -> None:
-    """Append the rest of the last plan if only a part of it is in the table.
+def complete_last_append(store: Store) -> int:
+    """Append the rest of an interrupted plan if a part of it is in the table, and count that rest.
 
     If none of it is there, the run stopped earlier or the table has been reloaded since. In both
     cases planning afresh is right.
     """
-    if not journal.numbers():
-        return
-    planned = journal.latest()
+    progress = _progress(store)
+    number = progress.read().get("appending")
+    if number is None:
+        return 0
+    planned = booking_journal(store).batch(number)
     missing = not_yet_in(planned, store.interviews, "interview_id")
-    if 0 < missing.count() < planned.count():
+    remaining = missing.count() % planned.count()
+    if remaining:
         log.warning("Completing the bookings of an interrupted run in %s", store.folder)
         store.append("interviews", missing)
+    progress.write({"next": number + 1})
+    return remaining
+
+
+def _progress(store: Store) -> Note:
+    return Note(store.spark, f"{booking_journal(store).folder}/_progress")

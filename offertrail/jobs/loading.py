@@ -1,7 +1,7 @@
 """Filling a store with the four funnel tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from offertrail.functions.columns import present
 from offertrail.operators.audits import column_profile
 from offertrail.scale.unions import stacked
+from offertrail.scale.workspace import divided, scratch_scope
 from offertrail.sources import files
-from offertrail.sources.csv_files import read_csv
-from offertrail.sources.csv_lines import loaded_schema, rejected_lines, typed_rows
-from offertrail.sources.schemas import CSV_LINES, FUNNEL_TABLES, no_rows
+from offertrail.sources.csv_lines import (
+    classified,
+    loaded_schema,
+    read_lines,
+    rejected_lines,
+    typed_rows,
+)
+from offertrail.sources.schemas import CSV_LINES, FUNNEL_TABLES
 from offertrail.sources.store import Store
 
 REJECTED_LINES = "rejected_lines"
@@ -34,21 +40,24 @@ def profile_tables(store: Store) -> DataFrame:
 
 
 def load_csv_files(paths: Mapping[str, str], store: Store) -> None:
-    """Replace tables with well-formed CSV files, such as exports, given a path for each name.
+    """Replace tables with CSV files, such as exports, given a file or folder for each name.
 
-    Fields are taken by position and may span lines. Other tables stay, or start out empty.
+    Fields are taken by position and may span lines. An unreadable time becomes null, and a
+    malformed record is set aside. Other tables stay, or start out empty.
     """
-    spark = store.spark
-    store.replace_all({n: read_csv(spark, path, FUNNEL_TABLES[n]) for n, path in paths.items()})
-    for name, schema in FUNNEL_TABLES.items():
-        store.create(name, no_rows(spark, schema))
-    _confirm_tables(store)
+    tables = [name for name in FUNNEL_TABLES if name in paths or not store.has(name)]
+    load_csv_lines(read_lines(store.spark, paths), store, tables)
+
 
+def load_csv_lines(lines: DataFrame, store: Store, tables: Iterable[str] = FUNNEL_TABLES) -> None:
+    """Replace the funnel tables with handed-over CSV lines, and set malformed ones aside.
 
-def load_csv_lines(lines: DataFrame, store: Store) -> None:
-    """Replace the four funnel tables with handed-over CSV lines, and set malformed ones aside."""
-    tables = {name: typed_rows(lines, name) for name in FUNNEL_TABLES}
-    store.replace_all({**tables, REJECTED_LINES: rejected_lines(lines)})
+    The lines are read once. If any table fails to load, all of them stay as they were.
+    """
+    with scratch_scope(store.spark):
+        sorted_out = divided(classified(lines), "kind")
+        typed = {name: typed_rows(sorted_out, name) for name in tables}
+        store.replace_all({**typed, REJECTED_LINES: rejected_lines(sorted_out)})
     _confirm_tables(store)
 
 

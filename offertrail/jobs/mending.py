@@ -1,52 +1,37 @@
 """Storing mended and screened versions of the offers table."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offertrail.functions.columns import present
 from offertrail.lifecycle import SEAL_TAG
 from offertrail.operators import repairs
-from offertrail.sources.batches import BatchLog
-from offertrail.sources.schemas import OFFERS, TEXT, extended
+from offertrail.scale.workspace import divided, scratch_scope
 from offertrail.sources.store import Store
 
-BACKFILLED_OFFERS = extended(OFFERS, action=TEXT)
-
-log = logging.getLogger(__name__)
-
 
 def backfill_offers(store: Store, events: DataFrame) -> DataFrame:
     """Repair the store's offers table from the event log, in place.
 
-    The repaired table goes to a journal first, because a table cannot be replaced while it is being
-    read. If the replacement stops halfway, the next run starts from the journal instead. Returns
-    the repaired rows as stored there, each with the ``action`` taken.
+    Returns the stored rows, each with the ``action`` that this run took.
     """
-    journal = BatchLog(store.spark, f"{store.folder}/backfill_journal", BACKFILLED_OFFERS)
-    if journal.numbers() and not store.has("offers"):
-        log.warning("Restoring the offers of an interrupted backfill in %s", store.folder)
-        offers = journal.latest().drop("action")
-    else:
-        offers = store.offers
-    repaired = journal.write(journal.next_number(), repairs.backfill_offers(offers, events))
-    store.replace("offers", repaired.drop("action"))
-    return repaired
+    return store.replace("offers", repairs.backfill_offers(store.offers, events))
 
 
 def remove_retry_offers(store: Store, output: Store) -> dict[str, DataFrame]:
     """Store the ``original_offers`` and the ``retry_copies``, which together hold every row."""
-    kept, removed = repairs.split_retry_copies(store.offers, store.events)
-    return output.replace_all({"original_offers": kept, "retry_copies": removed})
+    with scratch_scope(store.spark):
+        kept, removed = repairs.split_retry_copies(store.offers, store.events)
+        return output.replace_all({"original_offers": kept, "retry_copies": removed})
 
 
 def quarantine_offers(store: Store, output: Store, tag: str = SEAL_TAG) -> dict[str, DataFrame]:
     """Store the ``trusted_offers``, and all others as ``quarantined_offers`` with their reasons."""
-    screened = repairs.screen_offers(store.offers, store.candidates, tag)
-    return output.replace_all(
-        {
-            "trusted_offers": screened.where(F.isnull("reasons")).drop("reasons"),
-            "quarantined_offers": screened.where(present("reasons")),
-        }
-    )
+    with scratch_scope(store.spark):
+        screened = repairs.screen_offers(store.offers, store.candidates, tag)
+        parts = divided(screened.withColumn("trusted", F.isnull("reasons")), "trusted")
+        return output.replace_all(
+            {
+                "trusted_offers": parts.where("trusted").drop("trusted", "reasons"),
+                "quarantined_offers": parts.where("NOT trusted").drop("trusted"),
+            }
+        )

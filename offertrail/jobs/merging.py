@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from offertrail.functions.columns import present
 from offertrail.operators.changes import newer_changes
 from offertrail.operators.trends import daily_conversion, revise_daily_conversion
-from offertrail.scale.joins import having_match
-from offertrail.sources.batches import BatchLog, KeyedTable
+from offertrail.sources.batches import BatchLog
+from offertrail.sources.keyed import KeyedTable
 from offertrail.sources.schemas import DAY, FRACTION, NUMBER, OFFER_CHANGES, OFFERS, schema_of
 
 DAILY_CONVERSION = schema_of(
@@ -28,19 +28,21 @@ class CurrentOffers:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/current_offers", OFFER_CHANGES, "offer_id")
+        self.table = KeyedTable(
+            spark, f"{folder}/current_offers", OFFER_CHANGES, "offer_id", searchable=True
+        )
 
     def start_from(self, offers: DataFrame) -> None:
         """Store the first copy, unless there is one already."""
-        if not self.table.snapshots.numbers():
-            self.table.snapshots.write(0, offers.to(OFFER_CHANGES))
+        if not self.table.layers():
+            self.table.upsert(0, offers)
 
     def apply(self, delivery: DataFrame) -> None:
         """Merge a delivery of changes. It takes effect either whole or not at all."""
-        number = self.table.updates.next_number()
-        applied = self.table.read().where(present("change_id"))
+        number = self.table.next_number()
+        applied = self.table.matching(delivery).where(present("change_id"))
         self.table.upsert(number, newer_changes(delivery, applied))
-        log.info("Merged delivery %d into %s", number, self.table.updates.folder)
+        log.info("Merged delivery %d into %s", number, self.table.folder)
 
     def read(self) -> DataFrame:
         """The offers as they are now."""
@@ -61,18 +63,26 @@ class DailyConversion:
     def start_from(self, offers: DataFrame) -> None:
         """Store the offers and their daily table, unless they are there already."""
         self.offers.start_from(offers)
-        if not self.versions.numbers():
-            merges = self.offers.table.updates.next_number() - 1
-            self.versions.write(merges, daily_conversion(self.offers.read()))
+        self._catch_up()
 
     def apply(self, delivery: DataFrame) -> None:
         """Merge a delivery, then correct the days that its offers leave and join."""
+        self._catch_up()
         self.offers.apply(delivery)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
         table = self.offers.table
-        for number in range(self.versions.next_number(), table.updates.next_number()):
-            added = table.updates.batch(number)
-            removed = having_match(table.read(before=number), added, "offer_id")
-            self.versions.write(number, revise_daily_conversion(self.read(), removed, added))
+        merge = table.next_number() - 1
+        if merge < 0 or self.versions.has(merge):
+            return
+        if self.versions.has(merge - 1):
+            added = table.last_batch()
+            removed = table.matching(added, before=merge)
+            revised = revise_daily_conversion(self.versions.batch(merge - 1), removed, added)
+        else:
+            revised = daily_conversion(self.offers.read())
+        self.versions.write(merge, revised)
 
     def read(self) -> DataFrame:
         """The daily table as it is now."""

@@ -30,14 +30,16 @@ def plan_interviews(
     interviews: DataFrame,
     seed: int = DEFAULT_SEED,
     one_per_candidate: bool = False,
+    id_digest: Column | None = None,
 ) -> DataFrame:
     """Propose an interview two to five calendar days after each acceptance that awaits one.
 
     Every such offers row that names a candidate gets its own interview, unless
-    ``one_per_candidate`` limits each candidate to their earliest acceptance.
+    ``one_per_candidate`` limits each candidate to their earliest acceptance. A caller that passes
+    only the relevant ``interviews`` gives the ``id_sum`` of all of them as ``id_digest``.
     """
     delay = F.make_dt_interval(days="days", secs="offset_seconds")
-    return _draw_slots(offers, interviews, seed, one_per_candidate).select(
+    return _draw_slots(offers, interviews, seed, one_per_candidate, id_digest).select(
         *_BOOKING_COLUMNS,
         (F.col("accepted_timestamp") + delay).alias("schedule_time"),
         F.lit("Scheduled").alias("interview_status"),
@@ -62,8 +64,17 @@ def plan_interviews_business_days(
     )
 
 
+def id_sum() -> Column:
+    """Aggregate: a digest of interview ids, to which that of further ids can be added."""
+    return F.sum(F.xxhash64("interview_id").cast("decimal(38,0)"))
+
+
 def _draw_slots(
-    offers: DataFrame, interviews: DataFrame, seed: int, one_per_candidate: bool
+    offers: DataFrame,
+    interviews: DataFrame,
+    seed: int,
+    one_per_candidate: bool,
+    id_digest: Column | None = None,
 ) -> DataFrame:
     """The acceptances to book, each with an ``interview_id``, ``days`` and ``offset_seconds``."""
     if one_per_candidate:
@@ -75,7 +86,7 @@ def _draw_slots(
     fields = [F.col(name).cast("string") for name in pending.columns]
     # New ids depend on all existing ones. So an offer that is booked a second time, say after its
     # first interview was moved to another account, does not get that interview's id again.
-    existing = interviews.agg(F.sum(F.xxhash64("interview_id").cast("decimal(38,0)"))).scalar()
+    existing = interviews.agg(id_sum()).scalar() if id_digest is None else id_digest
     drawn = pending.withColumn("ticket", F.to_json(F.array(F.lit(str(seed)), *fields)))
     return drawn.withColumns(
         {

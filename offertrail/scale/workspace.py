@@ -88,6 +88,14 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def divided(rows: DataFrame, column: str) -> DataFrame:
+    """Compute ``rows`` once, such that a filter on ``column`` then reads only its own rows."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.partitionBy(column).parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """End a heavy step: keep ``rows`` as a scratch table and free the shuffles that made them.
 

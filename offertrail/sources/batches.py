@@ -7,33 +7,33 @@ again replaces that batch, so a job that repeats its last batch after a stop dou
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from offertrail.scale.joins import lacking_match
 from offertrail.sources import files
 from offertrail.sources.schemas import NUMBER, extended, no_rows
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Batches kept as ``<folder>/batch=<number>``, optionally divided further by columns."""
+    """Batches kept as ``<folder>/batch=<number>``."""
 
     spark: SparkSession
     folder: str
     schema: StructType
-    partition_by: tuple[str, ...] = ()
 
     def path(self, number: int) -> str:
         """Where a batch lies."""
         return f"{self.folder}/batch={number}"
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The finished batches in ascending order, optionally only those below ``before``."""
+    def numbers(self) -> list[int]:
+        """The finished batches in ascending order."""
         names = files.finished_folders(self.spark, f"{self.folder}/batch=*")
-        found = sorted(int(name.removeprefix("batch=")) for name in names)
-        return [number for number in found if before is None or number < before]
+        return sorted(int(name.removeprefix("batch=")) for name in names)
+
+    def has(self, number: int) -> bool:
+        """Whether this batch is finished."""
+        return files.is_finished(self.spark, self.path(number))
 
     def next_number(self) -> int:
         """The number after the last finished batch."""
@@ -41,8 +41,7 @@ class BatchLog:
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store one batch and read it back."""
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-        writer.options(**files.MARK_FINISHED, partitionOverwriteMode="static")
+        writer = rows.select(*self.schema.names).write.options(**files.MARK_FINISHED)
         writer.parquet(self.path(number), mode="overwrite")
         return self.batch(number)
 
@@ -50,13 +49,13 @@ class BatchLog:
         """The rows of one batch."""
         return self.numbered([number]).drop("batch")
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The rows of all finished batches, for a table that is only added to."""
-        return self.numbered(self.numbers(before)).drop("batch")
+        return self.numbered(self.numbers()).drop("batch")
 
-    def latest(self, before: int | None = None) -> DataFrame:
+    def latest(self) -> DataFrame:
         """The rows of the last finished batch, for a table that each batch replaces."""
-        return self.numbered(self.numbers(before)[-1:]).drop("batch")
+        return self.numbered(self.numbers()[-1:]).drop("batch")
 
     def numbered(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of these batches, with their number in the column ``batch``."""
@@ -65,60 +64,3 @@ class BatchLog:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*map(self.path, numbers)).select(*schema.names)
-
-
-class KeyedTable:
-    """A table in which each batch replaces all rows of the keys that it holds.
-
-    A batch costs only its own rows. Readers lay the batches over the last snapshot, and a new
-    snapshot is written whenever ``batches_per_snapshot`` of them have piled up. Null is a key
-    like any other. Superseded folders stay until a retention job takes them away.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        key: str,
-        batches_per_snapshot: int = 32,
-    ):
-        self.key = key
-        self.batches_per_snapshot = batches_per_snapshot
-        self.snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
-        self.updates = BatchLog(spark, f"{folder}/updates", schema)
-
-    def upsert(self, number: int, rows: DataFrame) -> None:
-        """Update or insert the keys in ``rows`` as the batch with this number."""
-        self.updates.write(number, rows)
-        _, pending = self._layers(number + 1)
-        if len(pending) >= self.batches_per_snapshot:
-            self.snapshots.write(number, self.read(before=number + 1))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood just before a batch."""
-        snapshot, pending = self._layers(before)
-        settled = self.snapshots.numbered(snapshot)
-        updated = self.updates.numbered(pending)
-        if len(pending) > 1:
-            newest = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
-            updated = updated.withColumn("_age", newest).where("_age = 1").drop("_age")
-        if snapshot and pending:
-            # Structs compare equal where their fields are null, which plain keys do not.
-            boxed = {"_key": F.struct(self.key)}
-            replaced = self.updates.numbered(pending).withColumns(boxed)
-            settled = lacking_match(settled.withColumns(boxed), replaced, "_key").drop("_key")
-        return settled.unionByName(updated).drop("batch")
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that neither a reader nor a repeat of the last batch needs any more."""
-        kept = self.snapshots.numbers()[-2:]
-        if len(kept) < 2:
-            return []
-        logs = (self.snapshots, self.updates)
-        return [log.path(number) for log in logs for number in log.numbers(before=kept[0])]
-
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.numbers(before)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [number for number in self.updates.numbers(before) if number > covered]

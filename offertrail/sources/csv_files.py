@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offertrail.sources import staging
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -31,16 +33,27 @@ class CsvExport(NamedTuple):
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder by column position, and fail on a malformed record."""
+    """Read an export back, and fail if it is damaged. ``csv_lines`` reads files from others."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(path)
 
 
+def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and unparsed ``text`` of every record after each file's header.
+
+    Under a schema of one column nearly every record is corrupt, so Spark hands over its text.
+    """
+    reader = spark.read.schema("field string, record string").options(**_DIALECT, multiLine=True)
+    records = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="record").csv(path)
+    return records.select("_metadata.file_name", F.coalesce("record", "field").alias("text"))
+
+
 def write_csv(rows: DataFrame, folder: str, name: str) -> CsvExport:
     """Write ``rows`` as the CSV folder ``<folder>/<name>``, in place of an earlier export."""
     path = f"{folder}/{name}"
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    with staging.replacing(rows.sparkSession, folder, [name]) as staged:
+        writer.csv(f"{staged}/{name}")
     return CsvExport(path, written.get["rows"], read_csv(rows.sparkSession, path, rows.schema))

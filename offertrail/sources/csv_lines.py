@@ -1,4 +1,4 @@
-"""Turning handed-over CSV lines into typed rows, one line at a time.
+"""Turning handed-over CSV lines into typed rows, one record at a time.
 
 Spark's CSV reader repairs stray and unclosed quotes without a word. A hand-over must set such
 lines aside instead, so each line is held against the RFC 4180 grammar before it is split.
@@ -12,27 +12,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from offertrail.functions.times import parse_time
+from offertrail.sources.csv_files import read_raw_records
 from offertrail.sources.schemas import FUNNEL_TABLES, NUMBER, TIME, extended
 
 # One RFC 4180 field. The quantifiers are possessive, so a long field needs no backtracking.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+# A well-formed record, which may span lines, or else a single line.
+_RECORD = rf"((?:{_FIELD})(?:,(?:{_FIELD}))*+|[^\n]*?)(?:\r?\n|\r?\z)"
+
+_HEADER, _MALFORMED, _UNKNOWN_TABLE = "HEADER", "MALFORMED_RECORD", "UNKNOWN_TABLE"
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Read CSV files as ``csv_lines`` rows, given a file, folder or glob for each table name.
 
-    Text files carry no line numbers, so ``line_id`` is a hash of the file name and the text.
+    Each file's header is skipped, whatever it says, and so are blank lines. A line break inside
+    quotes does not end a row. An unclosed quote spoils only its own line: what Spark's reader took
+    along with it is split again.
     """
+    records = F.regexp_extract_all("text", F.lit(_RECORD))
+    lines = F.when(F.col("text").contains("\n"), records).otherwise(F.array("text"))
     tables = [
-        spark.read.text(path).select(
-            F.xxhash64("_metadata.file_name", "value").alias("line_id"),
-            F.lit(table).alias("table_name"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("value").alias("line_text"),
+        read_raw_records(spark, path).select(
+            F.lit(table).alias("table_name"), "file_name", F.explode(lines).alias("line_text")
         )
         for table, path in paths.items()
     ]
-    return reduce(DataFrame.unionByName, tables)
+    filled = reduce(DataFrame.unionByName, tables).where(F.col("line_text") != "")
+    return filled.select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
+def classified(lines: DataFrame) -> DataFrame:
+    """Add each line's ``kind``: its table's name if it is a record, and else why it is none."""
+    kinds = [
+        F.when(
+            F.col("table_name") == table,
+            F.when(
+                _is_header(schema), _HEADER
+            ).when(_is_record(schema), table).otherwise(_MALFORMED),
+        )
+        for table, schema in FUNNEL_TABLES.items()
+    ]
+    return lines.withColumn("kind", F.coalesce(*kinds, F.lit(_UNKNOWN_TABLE)))
 
 
 def loaded_schema(table: str) -> StructType:
@@ -41,15 +62,14 @@ def loaded_schema(table: str) -> StructType:
 
 
 def typed_rows(lines: DataFrame, table: str) -> DataFrame:
-    """The well-formed lines of one table, under its declared schema.
+    """One table's records among ``classified`` lines, under its declared schema.
 
     Empty fields become null and all other text is kept exactly. A time that cannot be read
     becomes null too, and ``bad_times`` counts those on each line.
     """
     schema = FUNNEL_TABLES[table]
-    records = lines.where(
-        (F.col("table_name") == table) & ~_is_header(schema) & _is_record(schema)
-    ).select("line_id", _split(F.col("line_text")).alias("fields"))
+    own = lines.where(F.col("kind") == table)
+    records = own.select("line_id", _split(F.col("line_text")).alias("fields"))
     texts = records.select(
         *(_unquote(F.get("fields", index)).alias(name) for index, name in enumerate(schema.names)),
         "line_id",
@@ -60,17 +80,9 @@ def typed_rows(lines: DataFrame, table: str) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither a header nor a record of their table, each with the reason."""
-    is_sound = F.coalesce(
-        *(
-            F.when(F.col("table_name") == table, _is_record(schema))
-            for table, schema in FUNNEL_TABLES.items()
-        ),
-        F.lit(False),
-    )
-    is_known = F.col("table_name").isin(*FUNNEL_TABLES)
-    reason = F.when(is_known, "MALFORMED_RECORD").otherwise("UNKNOWN_TABLE")
-    return lines.where(~is_sound).withColumn("reason", reason)
+    """The ``classified`` lines that are neither a header nor a record, each with the reason."""
+    rejected = lines.where(F.col("kind").isin(_MALFORMED, _UNKNOWN_TABLE))
+    return rejected.withColumnRenamed("kind", "reason")
 
 
 def _is_header(schema: StructType) -> Column:

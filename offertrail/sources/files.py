@@ -1,5 +1,9 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
+from functools import lru_cache
+
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Spark writes this file into a folder last, once all the data is in place.
@@ -7,9 +11,15 @@ _FINISHED_MARKER = "_SUCCESS"
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    new_path, settings = _hadoop(spark.sparkContext)
+    location = new_path(path)
+    return location.getFileSystem(settings), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -36,6 +46,32 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in system.globStatus(markers) or []]
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of a folder ran to its end."""
+    return exists(spark, f"{folder}/{_FINISHED_MARKER}")
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    try:
+        listed = system.listStatus(location) if system.exists(location) else []
+    except Py4JJavaError:
+        if system.exists(location):
+            raise
+        return []
+    return [found.getPath().getName() for found in listed]
+
+
+def move(spark: SparkSession, path: str, free_path: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, free_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"Cannot move {path} to {free_path}.")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offertrail.scale.concurrent import run_together
-from offertrail.sources import files
+from offertrail.sources import files, staging
 from offertrail.sources.schemas import SCHEMAS
 
-_WRITING = "writing"
-_WRITTEN = "written"
-
 
 @dataclass(frozen=True)
 class Store:
@@ -54,16 +51,14 @@ class Store:
 
     def path(self, name: str) -> str:
         """Where the table lies."""
-        return f"{self.folder}/{name}.parquet"
+        return staging.current_path(self.spark, self.folder, f"{name}.parquet")
 
     def has(self, name: str) -> bool:
-        """Whether the table exists, and no ``replace`` of it has stopped halfway."""
-        return files.exists(self.spark, self.path(name)) and not self._is_half_written(name)
+        """Whether the table exists."""
+        return files.exists(self.spark, self.path(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table under the given schema, else its declared one, else that of its files."""
-        if self._is_half_written(name):
-            raise RuntimeError(f"{self.path(name)} is only half written. Let its job finish first.")
         schema = schema or SCHEMAS.get(name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
@@ -92,16 +87,19 @@ class Store:
             self.replace(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and read it back. They must not come from that table."""
-        files.write_text(self.spark, self._state_path(name), _WRITING)
-        rows.write.parquet(self.path(name), mode="overwrite")
-        files.write_text(self.spark, self._state_path(name), _WRITTEN)
-        return self.read(name, rows.schema)
+        """Make ``rows``, which may come from the table itself, the whole table and read it back."""
+        return self.replace_all({name: rows})[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables at the same time, and read them back."""
-        writes = {name: partial(self.replace, name, rows) for name, rows in tables.items()}
-        return run_together(self.spark, writes)
+        """Replace several tables and read them back. If any write fails, none is replaced."""
+        entries = [f"{name}.parquet" for name in tables]
+        with staging.replacing(self.spark, self.folder, entries) as folder:
+            writes = {
+                name: partial(rows.write.parquet, f"{folder}/{name}.parquet")
+                for name, rows in tables.items()
+            }
+            run_together(self.spark, writes)
+        return {name: self.read(name, rows.schema) for name, rows in tables.items()}
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, in its declared columns."""
@@ -112,10 +110,3 @@ class Store:
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         writer = rows.select(*SCHEMAS[name].names).write.options(**attempt)
         writer.parquet(self.path(name), mode="append")
-
-    def _is_half_written(self, name: str) -> bool:
-        return files.read_text(self.spark, self._state_path(name)) == _WRITING
-
-    def _state_path(self, name: str) -> str:
-        # Spark's own success marker will not do, since tables from other tools have none.
-        return f"{self.folder}/_{name}.state"

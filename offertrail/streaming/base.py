@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from offertrail.sources.batches import KeyedTable
+from offertrail.scale.workspace import scratch_scope
+from offertrail.sources.keyed import KeyedTable
 
 
 class StreamJob(ABC):
@@ -46,7 +47,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.publish)
+            .foreachBatch(self._run_batch)
         )
         # A query takes a copy of the session's settings when it starts.
         with _unless_set(self.spark, self.default_settings):
@@ -57,16 +58,23 @@ class StreamJob(ABC):
         self.start(source, every=None).awaitTermination()
         return self
 
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.publish(batch, number)
+
 
 class UpsertJob(StreamJob):
-    """A stream whose batches update or insert rows of a stored table by ``key``."""
+    """A stream whose batches update or insert rows of a stored table by ``keys``."""
 
     schema: StructType
-    key: str
+    keys: tuple[str, ...]
+    searchable = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+        self.table = KeyedTable(
+            spark, f"{folder}/table", self.schema, *self.keys, searchable=self.searchable
+        )
 
     def publish(self, batch: DataFrame, number: int) -> None:
         self.table.upsert(number, batch)

@@ -1,53 +1,92 @@
 """Streams that act on what a candidate does."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.functions.stages import is_event
-from offertrail.functions.times import day_of
+from offertrail.functions.times import moment
 from offertrail.jobs import booking
 from offertrail.lifecycle import ACCEPTED, DEFAULT_SEED
-from offertrail.operators import sessions
-from offertrail.scale.joins import having_match
-from offertrail.sources.batches import BatchLog
-from offertrail.sources.schemas import DAY, FLAG, NUMBER, TEXT, TIME, schema_of
+from offertrail.operators import scheduling, sessions
+from offertrail.scale.workspace import with_known_size
+from offertrail.session import DISK_STATE_SETTINGS
+from offertrail.sources.keyed import KeyedTable
+from offertrail.sources.notes import Note
+from offertrail.sources.schemas import FLAG, NUMBER, TEXT, TIME, schema_of
 from offertrail.sources.store import Store
 from offertrail.streaming.base import StreamJob, UpsertJob
-from offertrail.streaming.redelivery import first_deliveries
 
 
 class AutoSchedule(StreamJob):
     """Books an interview into the store when a candidate's first acceptance arrives.
 
-    The interviews table is the only state: any row in it, from an earlier batch or from anywhere
-    else, keeps its candidate from being booked again.
+    Any row of the interviews table, from an earlier batch or from anywhere else, keeps its
+    candidate from being booked again. A batch reads only the table's newest files, adds their
+    candidates to a searchable table, and looks its own up there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, store: Store, seed: int = DEFAULT_SEED):
         super().__init__(spark, folder)
         self.store = store
         self.seed = seed
+        schema = schema_of(candidate_id=TEXT)
+        self.booked = KeyedTable(spark, f"{folder}/booked", schema, "candidate_id", searchable=True)
+        self._followed = Note(spark, f"{folder}/booked/_followed")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_event(ACCEPTED)).withColumnRenamed("event_timestamp", ACCEPTED.column)
 
     def publish(self, batch: DataFrame, number: int) -> None:
-        booking.book_interviews(batch, self.store, self.seed, one_per_candidate=True)
+        booking.complete_last_append(self.store)
+        digest = self._follow_interviews()
+        booked = self.booked.matching(batch)
+        plan = scheduling.plan_interviews(batch, booked, self.seed, True, id_digest=F.lit(digest))
+        booking.append_bookings(plan, self.store)
+        self._follow_interviews()
 
     def read(self) -> DataFrame:
         return booking.stored_bookings(self.store).select(
             "candidate_id", "interview_id", ACCEPTED.column, "schedule_time", "interview_status"
         )
 
+    def _follow_interviews(self) -> str:
+        """Take in the files written since last time. Returns a digest of all ids seen so far."""
+        seen = {"until": 0, "files": [], "digest": "0"} | self._followed.read()
+        written, name = F.unix_millis("_metadata.file_modification_time"), F.col(
+            "_metadata.file_name"
+        )
+        # Spark drops the other files by their dates, without opening them.
+        fresh = self.store.interviews.where((written >= seen["until"]) & ~name.isin(seen["files"]))
+        by_time = fresh.groupBy(written.alias("time")).agg(
+            F.collect_set(name).alias("files"), scheduling.id_sum().alias("digest")
+        )
+        until, files, digest = by_time.selectExpr(
+            "max(time)", "max_by(files, time)", "sum(digest)"
+        ).first()
+        if until is not None:
+            people = fresh.where(present("candidate_id")).select("candidate_id").distinct()
+            self.booked.upsert(self.booked.next_number(), people)
+            files += seen["files"] if until == seen["until"] else []
+            seen = {
+                "until": until, "files": files, "digest": str(int(seen["digest"]) + int(digest))
+            }
+            self._followed.write(seen)
+        return seen["digest"]
+
 
 class CandidateSessions(UpsertJob):
     """Each candidate's sessions, revised whenever a late event extends or joins them.
 
     Spark's session windows close a session for good once a watermark passes, and they gather all
     events of a candidate in one task. This job instead merges each batch's new actions into the
-    stored sessions of the candidates that it touches.
+    stored sessions around them, and writes only the sessions that changed. One that was absorbed
+    by another is overwritten by a row without events. The state holds the id of every action.
     """
 
-    key = "candidate_id"
+    default_settings = DISK_STATE_SETTINGS
+    keys = ("candidate_id", "session_start")
+    searchable = True
     schema = schema_of(
         candidate_id=TEXT,
         session_start=TIME,
@@ -57,17 +96,22 @@ class CandidateSessions(UpsertJob):
         signed=FLAG,
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        action = schema_of(
-            event_id=TEXT, candidate_id=TEXT, event_name=TEXT, event_timestamp=TIME, event_day=DAY
-        )
-        self.actions = BatchLog(spark, f"{folder}/actions", action)
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        return sessions.candidate_actions(rows).withColumn("event_day", day_of("event_timestamp"))
+        return sessions.candidate_actions(rows).dropDuplicates(["event_id"])
 
     def publish(self, batch: DataFrame, number: int) -> None:
-        arrived = self.actions.write(number, first_deliveries(batch, self.actions, number))
-        earlier = having_match(self.table.read(before=number), arrived, "candidate_id")
-        super().publish(sessions.candidate_sessions(arrived, earlier), number)
+        arrived = with_known_size(batch)
+        first, last = arrived.agg(F.min("event_timestamp"), F.max("event_timestamp")).first()
+        if first is None:
+            return
+        nearby = self.table.matching(arrived, before=number).where(
+            (F.col("session_end") >= moment(first) - sessions.LONGEST_PAUSE)
+            & (F.col("session_start") <= moment(last) + sessions.LONGEST_PAUSE)
+        )
+        earlier = with_known_size(nearby)
+        before = earlier.select(*self.keys, F.col("events").alias("events_before"))
+        revised = sessions.candidate_sessions(arrived, earlier).join(before, [*self.keys], "full")
+        super().publish(revised.where(~F.equal_null("events", "events_before")), number)
+
+    def read(self) -> DataFrame:
+        return super().read().where(present("events"))

@@ -3,56 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
 from offertrail.functions.stages import is_event
 from offertrail.functions.times import day_of
 from offertrail.lifecycle import LOGGED_STAGES
-from offertrail.scale.concurrent import run_together
 from offertrail.scale.joins import flag_unmatched
 from offertrail.scale.unions import stacked
+from offertrail.scale.workspace import divided
+from offertrail.session import DISK_STATE_SETTINGS
 from offertrail.sources.batches import BatchLog
-from offertrail.sources.schemas import DAY, FLAG, OFFER_EVENTS, TEXT, extended
+from offertrail.sources.day_log import DATED_EVENTS, DayLog
+from offertrail.sources.keyed import KeyedTable
+from offertrail.sources.schemas import FLAG, OFFER_EVENTS, TEXT, extended, schema_of
 from offertrail.streaming.base import StreamJob
-from offertrail.streaming.redelivery import first_deliveries
+
+_STORED = "STORED"
 
 
 class EventIngest(StreamJob):
-    """A clean log divided by day that holds each event once, and a quarantine for the rest."""
+    """A clean log divided by day that holds each event once, and a quarantine for the rest.
+
+    The state holds the id of every event, so a batch never reads the log. While the job is
+    stopped, ``log.compact`` can join the small files that its batches left.
+    """
+
+    default_settings = DISK_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = extended(OFFER_EVENTS, event_day=DAY, outcome=TEXT)
-        self.log = BatchLog(spark, f"{folder}/log", schema, partition_by=("event_day",))
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", schema)
+        self.log = DayLog(spark, f"{folder}/log")
+        self.quarantine = BatchLog(
+            spark, f"{folder}/quarantine", extended(DATED_EVENTS, outcome=TEXT)
+        )
 
     def transform(self, rows: DataFrame) -> DataFrame:
         outcome = (
             F.when(F.isnull("event_timestamp"), "NO_TIME")
-            .when(is_event(*LOGGED_STAGES), "STORED")
+            .when(is_event(*LOGGED_STAGES), _STORED)
             .otherwise("BAD_NAME")
         )
-        return rows.withColumns({"event_day": day_of("event_timestamp"), "outcome": outcome})
+        once = rows.dropDuplicates(["event_id"])
+        return once.withColumns({"event_day": day_of("event_timestamp"), "outcome": outcome})
 
     def publish(self, batch: DataFrame, number: int) -> None:
-        def append(table: BatchLog, events: DataFrame) -> None:
-            unseen = first_deliveries(events, table, number)
-            # Rebalancing gives a quiet day one file and a busy day as many tasks as it needs.
-            table.write(number, unseen.hint("rebalance", *table.partition_by))
-
-        is_clean = F.col("outcome") == "STORED"
-        run_together(
-            self.spark,
-            {
-                "log": lambda: append(self.log, batch.where(is_clean)),
-                "quarantine": lambda: append(self.quarantine, batch.where(~is_clean)),
-            },
-        )
+        events, is_clean = divided(batch, "outcome"), F.col("outcome") == _STORED
+        self.quarantine.write(number, events.where(~is_clean))
+        self.log.append(number, events.where(is_clean))
 
     def read(self) -> DataFrame:
-        return stacked(self.log.read(), self.quarantine.read())
+        return stacked(
+            self.log.read().withColumn("outcome", F.lit(_STORED)), self.quarantine.read()
+        )
 
 
 class OrphanWatch(StreamJob):
-    """Every delivery of an event whose candidate or offer is null or unknown."""
+    """Every delivery of an event whose candidate or offer is null or unknown.
+
+    The parents are taken as fixed. Their keys are stored in order once, and searched from then on.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, candidates: DataFrame, offers: DataFrame):
         super().__init__(spark, folder)
@@ -66,8 +74,15 @@ class OrphanWatch(StreamJob):
     def publish(self, batch: DataFrame, number: int) -> None:
         checked = batch
         for flag, (parent, key) in self.parents.items():
-            checked = flag_unmatched(checked, parent, key, flag)
+            checked = flag_unmatched(checked, self._known(parent, key).matching(batch), key, flag)
         self.findings.write(number, checked.where("no_candidate OR no_offer"))
 
     def read(self) -> DataFrame:
         return self.findings.read()
+
+    def _known(self, parent: DataFrame, key: str) -> KeyedTable:
+        schema = schema_of(**{key: TEXT})
+        known = KeyedTable(self.spark, f"{self.folder}/{key}s", schema, key, searchable=True)
+        if not known.layers():
+            known.upsert(0, parent.where(present(key)).select(key).distinct())
+        return known

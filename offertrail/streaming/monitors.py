@@ -18,7 +18,7 @@ class FunnelCounts(UpsertJob):
     """The running number of events per event name, redeliveries and odd names included."""
 
     output_mode = "update"
-    key = "event_name"
+    keys = ("event_name",)
     schema = schema_of(event_name=TEXT, count=NUMBER)
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offertrail.functions.columns import present
+from offertrail.functions.stages import event_time_of
 from offertrail.lifecycle import ACCEPTED, LOGGED_STAGES, SEAL_TAG, SIGNED
 from offertrail.operators import changes, freshness, journeys
-from offertrail.scale.joins import having_match, not_yet_in
-from offertrail.scale.unions import stacked
+from offertrail.scale.workspace import with_known_size
 from offertrail.session import DISK_STATE_SETTINGS
-from offertrail.sources.batches import BatchLog
+from offertrail.sources.keyed import KeyedTable
 from offertrail.sources.schemas import NUMBER, TEXT, TIME, schema_of
 from offertrail.streaming.base import UpsertJob
 
@@ -20,7 +21,7 @@ class LastEventPerOffer(UpsertJob):
 
     output_mode = "update"
     default_settings = DISK_STATE_SETTINGS
-    key = "offer_id"
+    keys = ("offer_id",)
     schema = schema_of(offer_id=TEXT, last_event_time=TIME)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ class OfferState(UpsertJob):
 
     output_mode = "update"
     default_settings = DISK_STATE_SETTINGS
-    key = "offer_id"
+    keys = ("offer_id",)
     schema = schema_of(
         offer_id=TEXT,
         candidate_id=TEXT,
@@ -47,27 +48,52 @@ class OfferState(UpsertJob):
 class SignToAccept(UpsertJob):
     """Whether each signed offer was accepted within four hours.
 
-    A late signature can make any earlier acceptance the one that counts, so all of them must be
-    kept. They lie in a table and not in one state value per offer, which a hot offer would swell.
+    The state holds each offer's earliest signature and its earliest and latest acceptance, which
+    nearly always settle it. Only if acceptances lie on both sides of the signature is the table of
+    all acceptances searched. They are kept there, since a hot offer would swell one state value.
     Outcomes are judged at ``as_of``, or by the clock, both when stored and again when read.
     """
 
-    key = "offer_id"
+    output_mode = "update"
+    default_settings = DISK_STATE_SETTINGS
+    keys = ("offer_id",)
     schema = schema_of(offer_id=TEXT, signed_time=TIME, accepted_time=TIME, outcome=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None):
         super().__init__(spark, folder)
         self.as_of = as_of
-        answer = schema_of(offer_id=TEXT, event_name=TEXT, event_timestamp=TIME)
-        self.answers = BatchLog(spark, f"{folder}/answers", answer)
+        columns = schema_of(offer_id=TEXT, acceptance=TIME)
+        self.acceptances = KeyedTable(
+            spark, f"{folder}/acceptances", columns, *columns.names, searchable=True
+        )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return journeys.stage_events(rows, [SIGNED, ACCEPTED]).select(*self.answers.schema.names)
+        """A summary of each touched offer, where ``acceptance`` is null, and each acceptance."""
+        accepted = event_time_of(ACCEPTED)
+        groups = F.explode(F.array_distinct(F.array(F.lit(None), accepted)))
+        answers = journeys.stage_events(rows, [SIGNED, ACCEPTED]).withColumn("acceptance", groups)
+        return answers.groupBy("offer_id", "acceptance").agg(
+            F.min(event_time_of(SIGNED)).alias("signed_time"),
+            F.min(accepted).alias("earliest"),
+            F.max(accepted).alias("latest"),
+        )
 
     def publish(self, batch: DataFrame, number: int) -> None:
-        arrived = self.answers.write(number, batch.distinct())
-        earlier = having_match(self.answers.read(before=number), arrived, "offer_id")
-        super().publish(self._judge(journeys.pair_signatures(stacked(earlier, arrived))), number)
+        batch = with_known_size(batch)
+        self.acceptances.upsert(number, batch.where(present("acceptance")))
+        signed = batch.where(present("signed_time"))
+        options = signed.select("offer_id", "signed_time", F.col("earliest").alias("acceptance"))
+        unclear = signed.where("earliest < signed_time AND signed_time <= latest")
+        if not unclear.isEmpty():
+            found = self.acceptances.matching(unclear)
+            options = options.union(
+                unclear.select("offer_id", "signed_time").join(found, "offer_id")
+            )
+        counting = F.when(F.col("acceptance") >= F.col("signed_time"), F.col("acceptance"))
+        pairs = options.groupBy("offer_id", "signed_time").agg(
+            F.min(counting).alias("accepted_time")
+        )
+        super().publish(self._judge(pairs), number)
 
     def read(self) -> DataFrame:
         return self._judge(super().read())
@@ -79,11 +105,13 @@ class SignToAccept(UpsertJob):
 class ChangeVerifier(UpsertJob):
     """The verdict on each offer's latest change, and a memory of any tampering before it.
 
-    The table ``tampered`` lists each tampered change once, which is how a redelivery is told from
-    a new one. No other change needs remembering.
+    The state holds a summary per offer and the id of each tampered change, which is how its
+    redelivery is told from a new one. No other change needs remembering.
     """
 
-    key = "offer_id"
+    output_mode = "update"
+    default_settings = DISK_STATE_SETTINGS
+    keys = ("offer_id",)
     schema = schema_of(
         offer_id=TEXT,
         changed_at=TIME,
@@ -96,28 +124,18 @@ class ChangeVerifier(UpsertJob):
     def __init__(self, spark: SparkSession, folder: str, tag: str = SEAL_TAG):
         super().__init__(spark, folder)
         self.tag = tag
-        change = schema_of(offer_id=TEXT, changed_at=TIME, change_id=NUMBER)
-        self.tampered = BatchLog(spark, f"{folder}/tampered", change)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return changes.change_verdicts(rows, self.tag)
-
-    def publish(self, batch: DataFrame, number: int) -> None:
-        known = self.tampered.read(before=number)
-        unseen = not_yet_in(batch.where("status = 'TAMPERED'").distinct(), known, "change_id")
-        caught = self.tampered.write(number, unseen).select(
-            "offer_id",
-            F.lit(1).alias("tampered_changes"),
-            F.col("changed_at").alias("first_tampered_at"),
-        )
-        stored = having_match(self.table.read(before=number), batch, "offer_id")
-        by_offer = stacked(stored, batch, caught).groupBy("offer_id")
-        merged = by_offer.agg(
+        verdicts, is_tampered = changes.change_verdicts(
+            rows, self.tag
+        ), F.col("status") == "TAMPERED"
+        once = verdicts.where(is_tampered).dropDuplicates(["change_id"])
+        by_offer = once.union(verdicts.where(~is_tampered)).groupBy("offer_id")
+        return by_offer.agg(
             F.max(F.struct(*changes.VERSION, "status")).alias("latest"),
-            F.zeroifnull(F.sum("tampered_changes")).alias("tampered_changes"),
-            F.min("first_tampered_at").alias("first_tampered_at"),
-        )
-        super().publish(merged.select("*", "latest.*"), number)
+            F.count_if(is_tampered).alias("tampered_changes"),
+            F.min(F.when(is_tampered, F.col("changed_at"))).alias("first_tampered_at"),
+        ).select("*", "latest.*")
 
     def read(self) -> DataFrame:
         return super().read().drop("changed_at").withColumnRenamed("change_id", "last_change_id")

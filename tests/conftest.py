@@ -1,5 +1,6 @@
 """The Spark session and the data folders that all tests share."""
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -17,7 +18,13 @@ from tests.support import Record, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def event_log(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory, event_log: Path) -> Iterator[SparkSession]:
+    plan_events = ("ExecutionStart", "AdaptiveExecutionUpdate")
     session = local_session(
         cores=8,
         settings={
@@ -32,12 +39,42 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             ),
             "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.log.level": "ERROR",
+            # Only the tasks' metrics are wanted from the event log.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_log),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": ",".join(
+                f"SparkListenerSQL{e}" for e in plan_events
+            ),
         },
     )
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def rows_read(spark: SparkSession, event_log: Path) -> Callable[[Callable], int]:
+    """Count the rows that Spark reads from storage during an action, with nothing else running."""
+
+    def measure(action: Callable) -> int:
+        flush, (log,) = spark._jsc.sc().listenerBus().waitUntilEmpty, event_log.glob("local*")
+        flush()
+        with log.open() as lines:
+            lines.seek(0, os.SEEK_END)
+            action()
+            flush()
+            tasks = [json.loads(line) for line in lines if '"SparkListenerTaskEnd"' in line]
+        return sum(
+            task["Task Metrics"]["Input Metrics"]["Records Read"]
+            for task in tasks
+            if "Task Metrics" in task
+        )
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def cluster(spark: SparkSession) -> SparkSession:
     """A session that treats a few kilobytes as it would treat gigabytes."""
@@ -53,6 +90,8 @@ def cluster(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,8 +8,9 @@ from datetime import datetime
 import pytest
 
 from offertrail import Store
-from offertrail.jobs import booking, handover, loading
+from offertrail.jobs import booking, exports, handover, loading
 from offertrail.plans import stored
+from offertrail.sources.csv_lines import read_lines
 from offertrail.sources.schemas import FUNNEL_TABLES, TIME
 from tests.support import at, records, values
 
@@ -103,6 +104,41 @@ def test_lines_are_loaded_or_rejected_in_place_of_an_earlier_load(sample, table,
     assert values(quarantine, "table_name", "line_text") == LINES[6:]
 
 
+def test_files_load_despite_odd_headers_times_and_quotes(output, tmp_path):
+    # A made-up file, damaged on purpose.
+    (tmp_path / "events.csv").write_text(
+        "event_id,candidate_id,offer_id,event_name,timestamp\n"
+        "e1,,,twice,2026-01-05 09:30:00\n"
+        "e1,,,twice,2026-01-05 09:30:00\n"
+        "\n"
+        'e2,,,"two\nlines",n/a\n'
+        'e3,,,"one\ntoo many",,extra\n'
+        'e4,,,"unclosed\n'
+        "e5,,, after ,\n"
+    )
+    loading.load_csv_files({"offer_events": str(tmp_path / "events.csv")}, output)
+    outcomes = loading.line_outcomes(output)
+    loaded = outcomes.where("outcome = 'LOADED'")
+    assert sorted(values(loaded, "event_id", "event_name", "event_timestamp", "bad_times")) == [
+        ("e1", "twice", at(9.5), 0),
+        ("e1", "twice", at(9.5), 0),
+        ("e2", "two\nlines", None, 1),
+        ("e5", " after ", None, 0),
+    ]
+    assert len(set(values(outcomes, "line_id"))) == 6
+    assert sorted(values(output.read(loading.REJECTED_LINES), "file_name", "line_text")) == [
+        ("events.csv", 'e3,,,"one\ntoo many",,extra'),
+        ("events.csv", 'e4,,,"unclosed'),
+    ]
+
+
+def test_exported_tables_go_through_a_handover_without_loss(sample, output, tmp_path):
+    exported = exports.export_tables(sample, str(tmp_path / "csv"))
+    lines = read_lines(sample.spark, {name: export.path for name, export in exported.items()})
+    counts = handover.run_handover(lines, output.folder, at()).first()
+    assert counts[:4] == (*(export.row_count for export in exported.values()), 0)
+
+
 def test_a_handover_resumes_after_a_stop_and_doubles_nothing(sample, output, monkeypatch):
     outcomes = expected_outcomes(records(sample.read("csv_lines"))).values()
     people, offers, interviews, events = (

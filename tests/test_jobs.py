@@ -95,12 +95,12 @@ def test_late_and_repeated_deliveries_give_the_same_tables(awkward, output):
     first, second = merging.split_backlog(awkward.changes, 2)
     for delivery in (second, first, second):
         daily = merging.DailyConversion(awkward.spark, output.folder)
-        daily.offers.table.batches_per_snapshot = 2
+        daily.offers.table.layers_per_merge = 2
         daily.start_from(awkward.offers)
         daily.apply(delivery)
     assert_same_records(records(daily.offers.read()), defined(awkward, "upsert_offer_changes"))
     assert_same_records(records(daily.read()), defined(awkward, "incremental_daily_conversion"))
-    assert daily.offers.table.updates.latest().isEmpty()
+    assert daily.offers.table.last_batch().isEmpty()
 
 
 def test_the_daily_table_catches_up_after_a_stop_and_drops_an_emptied_day(table, output):
@@ -131,6 +131,11 @@ def test_a_backfill_that_stopped_while_replacing_loses_no_offer(spark, tmp_path,
         patch.setattr(Store, "replace", fail_while_writing)
         mending.backfill_offers(store, store.events)
 
+    assert sorted(values(store.offers, "offer_id", "sent_timestamp")) == [
+        ("gap", None), ("whole", at(2))
+    ]
+    actions = values(mending.backfill_offers(store, store.events), "action")
+    assert sorted(actions) == [("FILLED",), ("INSERTED",), ("KEPT",)]
     assert set(values(mending.backfill_offers(store, store.events), "action")) == {("KEPT",)}
     assert sorted(values(store.offers, "offer_id", "offer_status", "sent_timestamp")) == [
         ("gap", None, at(1)),

@@ -13,6 +13,7 @@ from offertrail.scale import joins, similar, workspace
 from offertrail.scale.components import connected_components
 from offertrail.scale.copies import restore_copies
 from offertrail.scale.running import greatest, least, look_back, total
+from offertrail.sources import files
 from tests.support import edit_distance, executed_plan, values
 
 
@@ -82,6 +83,20 @@ def test_a_large_product_is_complete_and_spread(spark):
     assert largest_share(pairs) < 0.3
 
 
+def test_a_key_that_is_hot_on_the_right_is_spread_too(spark):
+    left = spark.range(1).selectExpr("0 AS key", "id AS a")
+    right = spark.range(100_000).selectExpr("0 AS key", "id AS b")
+    pairs = joins.join_in_shards(left, right, "key")
+    assert pairs.distinct().count() == pairs.count() == 100_000 and largest_share(pairs) < 0.3
+
+
+def test_scratch_tables_go_when_their_scope_ends(spark):
+    with workspace.scratch_scope(spark):
+        (stored,) = workspace.with_known_size(spark.range(0, 3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, stored)
+    assert not files.exists(spark, stored)
+
+
 @pytest.mark.parametrize("first_known", [0, 19, 500], ids=["shortlist", "too few", "none of it"])
 def test_first_matching_looks_past_its_shortlist(spark, first_known):
     known = spark.range(first_known, 1_000)

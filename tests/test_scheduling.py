@@ -127,7 +127,7 @@ def test_an_append_that_stopped_halfway_is_completed(spark, tmp_path, monkeypatc
         patch.setattr(Store, "append", stop_after_one_row)
         booking.book_interviews(store.offers, store)
 
-    booking.book_interviews(store.offers, store)
+    assert booking.book_interviews(store.offers, store).created == 2
     ids = values(store.interviews, "interview_id")
     assert len(ids) == len(set(ids)) == 3
 

@@ -9,8 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from offertrail import Store
-from offertrail.sources.batches import KeyedTable
+from offertrail.jobs.loading import load_csv_files
+from offertrail.sources import files
+from offertrail.sources.batches import BatchLog
 from offertrail.sources.csv_files import write_csv
+from offertrail.sources.keyed import KeyedTable
+from offertrail.sources.notes import Note
 from offertrail.sources.schemas import INTERVIEWS
 from tests.support import at, values, write_table
 
@@ -33,12 +37,14 @@ HARD_TEXTS = [
 ]
 
 
-def test_csv_text_survives_for_spark_and_for_other_readers(table, tmp_path):
+def test_csv_text_survives_for_spark_and_for_other_readers(table, tmp_path, output):
     rows = [{"candidate_id": text, "email": text, "created_at": at(9.5)} for text in HARD_TEXTS]
     people = table("candidates", *rows)
     export = write_csv(people, str(tmp_path), "people")
     assert export.row_count == len(rows)
     assert Counter(values(export.rows)) == Counter(values(people))
+    load_csv_files({"candidates": export.path}, output)
+    assert Counter(values(output.candidates)) == Counter(values(people))
 
     csv.field_size_limit(10**6)
     lines = []
@@ -50,12 +56,14 @@ def test_csv_text_survives_for_spark_and_for_other_readers(table, tmp_path):
     assert sorted(lines) == sorted([t, "", t, "", "2026-01-05T09:30:00"] for t in HARD_TEXTS)
 
 
-def test_every_short_run_of_special_characters_survives_csv(table, tmp_path):
+def test_every_short_run_of_special_characters_survives_csv(table, tmp_path, output):
     texts = ["".join(run) for size in range(1, 6) for run in product('",\\\n\r a', repeat=size)]
     rows = ({"interview_id": t, "candidate_id": t[::-1], "interview_status": t} for t in texts)
     written = table("interviews", *rows)
     read_back = write_csv(written, str(tmp_path), "runs").rows
     assert Counter(values(read_back)) == Counter(values(written))
+    load_csv_files({"interviews": str(tmp_path / "runs")}, output)
+    assert Counter(values(output.interviews)) == Counter(values(written))
 
 
 def test_create_leaves_a_table_from_another_tool_alone(spark, table, tmp_path):
@@ -70,8 +78,6 @@ def test_create_redoes_a_write_that_failed(table, output):
     with pytest.raises(Exception, match="disk full"):
         output.create("interviews", rows.repartition(1).where(F.raise_error("disk full").isNull()))
     assert not output.has("interviews")
-    with pytest.raises(RuntimeError, match="half written"):
-        output.read("interviews")
     output.create("interviews", rows)
     assert output.has("interviews") and values(output.interviews) == values(rows)
 
@@ -87,32 +93,97 @@ def test_streaming_a_missing_table_is_an_error(output):
         output.stream("offer_events")
 
 
-def test_a_keyed_table_replaces_whole_keys_across_snapshots(spark, table, tmp_path):
+def failing(rows):
+    return rows.repartition(1).where(F.raise_error("disk full").isNull())
+
+
+def test_tables_are_replaced_all_or_not_at_all(spark, output, monkeypatch):
+    def sizes() -> list[int]:
+        return [output.read(name).count() for name in "ab"]
+
+    output.replace_all({"a": spark.range(1), "b": spark.range(1)})
+    with pytest.raises(Exception, match="disk full"):
+        output.replace_all({"a": spark.range(9), "b": failing(spark.range(9))})
+    assert sizes() == [1, 1] and not files.names(spark, f"{output.folder}/_staging")
+
+    whole_move = files.move
+    for allowed in range(4):
+        moves = iter([whole_move] * allowed + [None])
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(files, "move", lambda *paths: next(moves)(*paths))
+            output.replace_all(dict.fromkeys("ab", spark.range(allowed + 2)))
+        assert sizes() == [allowed + 2] * 2
+        output.replace_all({name: output.read(name).limit(1) for name in "ab"})
+        assert sizes() == [1, 1]
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    earlier = write_csv(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="disk full"):
+        write_csv(failing(spark.range(9)), str(tmp_path), "numbers")
+    assert sorted(values(earlier.rows)) == [(0,), (1,), (2,)]
+
+
+def test_a_note_that_was_cut_short_gives_the_version_before(spark, tmp_path):
+    note = Note(spark, str(tmp_path / "note"))
+    note.write({"step": 1})
+    files.write_text(spark, f"{note.path}.0", '[2, {"ste')
+    assert note.read() == {"step": 1}
+    note.write({"step": 2})
+    assert note.read() == {"step": 2}
+
+
+def test_a_keyed_table_replaces_whole_keys_across_merges(spark, table, tmp_path):
     def rows(*pairs: tuple):
         return table("interviews", *({"candidate_id": k, "interview_id": v} for k, v in pairs))
 
     def content(before: int | None = None) -> list:
         return sorted(row.interview_id for row in keyed.read(before).collect())
 
-    keyed = KeyedTable(spark, str(tmp_path), INTERVIEWS, "candidate_id", batches_per_snapshot=2)
+    keyed = KeyedTable(spark, str(tmp_path), INTERVIEWS, "candidate_id")
+    keyed.layers_per_merge = 2
     keyed.upsert(0, rows(("a", "a0"), ("a", "a0"), ("b", "b0"), (None, "null0")))
     keyed.upsert(1, rows(("b", "b1"), ("b", "b1 too")))
     keyed.upsert(2, rows(("c", "lost in a repeat")))
-    keyed.upsert(2, rows((None, "null2")))
-    assert content() == ["a0", "a0", "b1", "b1 too", "null2"]
-
-    keyed.upsert(3, rows(("a", "a3")))
-    assert keyed.snapshots.numbers() == [1, 3]
-    assert content() == ["a3", "b1", "b1 too", "null2"]
+    keyed.upsert(2, rows((None, "null2"), ("d", "d2")))
+    assert content() == ["a0", "a0", "b1", "b1 too", "d2", "null2"]
     assert content(before=2) == ["a0", "a0", "b1", "b1 too", "null0"]
-    assert keyed.superseded_folders() == [keyed.updates.path(0)]
 
+    with pytest.raises(Exception, match="disk full"):
+        keyed.upsert(3, failing(rows(("b", "never stored"))))
+    keyed.upsert(keyed.next_number(), rows(("a", "a3")))
+    assert keyed.layers() == [(0, 2, 6), (3, 3, 1)]
+    assert content() == ["a3", "b1", "b1 too", "d2", "null2"]
+    assert keyed.superseded_folders() == [f"{tmp_path}/batches-{n}-{n}" for n in range(3)]
+
+
+def test_small_batches_merge_with_each_other_and_leave_the_bulk_alone(spark, tmp_path):
+    def rows(first: int, end: int):
+        return spark.range(first, end, numPartitions=1).selectExpr("string(id) AS interview_id")
 
-def test_an_unfinished_batch_is_not_read(spark, table, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), INTERVIEWS, "interview_id")
-    keyed.upsert(1, table("interviews", {"interview_id": "i1"}))
-    torn = Path(keyed.updates.path(2))
+    keyed.upsert(0, rows(0, 1000))
+    for number in range(1, 36):
+        keyed.upsert(number, rows(980 + number, 981 + number))
+        assert len(keyed.layers()) <= 9
+    assert keyed.layers()[0] == (0, 0, 1000) and keyed.read().count() == 1016
+
+
+def test_a_search_takes_any_text_as_a_key(spark, table, tmp_path):
+    odd = table(
+        "interviews", *({"interview_id": text} for text in [*HARD_TEXTS[:-1], "'", "", None])
+    )
+    filler = spark.range(2000).selectExpr("string(id) AS interview_id").to(INTERVIEWS)
+    keyed = KeyedTable(spark, str(tmp_path), INTERVIEWS, "interview_id", searchable=True)
+    keyed.upsert(0, odd.union(filler))
+    assert Counter(values(keyed.matching(odd))) == Counter(values(odd.dropna(how="all")))
+
+
+def test_an_unfinished_batch_is_not_read(spark, table, tmp_path):
+    batches = BatchLog(spark, str(tmp_path), INTERVIEWS)
+    batches.write(1, table("interviews", {"interview_id": "i1"}))
+    torn = Path(batches.path(2))
     torn.mkdir()
     (torn / "part-0.parquet").write_text("cut short on purpose")
-    assert keyed.updates.next_number() == 2
-    assert values(keyed.read(), "interview_id") == [("i1",)]
+    assert batches.next_number() == 2
+    assert values(batches.read(), "interview_id") == [("i1",)]

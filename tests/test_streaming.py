@@ -11,7 +11,6 @@ from offertrail import Store
 from offertrail.plans.catalog import QUERIES, sql_definition
 from offertrail.plans.defaults import AS_OF
 from offertrail.streaming import candidates, ingest, monitors, offers
-from offertrail.streaming.base import UpsertJob
 from tests.support import (
     assert_same_records,
     assert_valid_slot,
@@ -50,9 +49,6 @@ def run_roughly(spark, name: str, tables: dict, folder: Path) -> tuple[list[dict
         write_table(folder / "in", feed, tables[feed][part::3], part=str(part))
 
     job = JOBS[name](source, output)
-    if isinstance(job, UpsertJob):
-        # The batch that crashes then also writes a snapshot.
-        job.table.batches_per_snapshot = 2
     whole_publish = job.publish
 
     def crash_after_second_batch(batch, number):
@@ -64,6 +60,9 @@ def run_roughly(spark, name: str, tables: dict, folder: Path) -> tuple[list[dict
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         job.catch_up(source.stream(feed, files_per_batch=1))
 
+    if isinstance(job, ingest.EventIngest):
+        assert job.log.compact(AS_OF.date())
+
     write_table(folder / "in", feed, tables[feed][2::3], part="2")
     # The last delivery was held up for years and still bears its old date.
     os.utime(Path(source.path(feed), "part-2.parquet"), (10**9, 10**9))
@@ -105,7 +104,7 @@ def test_each_accepted_candidate_is_booked_exactly_once(runs, awkward_rows, name
 def test_the_clean_log_is_divided_by_day(runs, name):
     events, output = runs[name].result()
     days = {f"event_day={row['event_day']}" for row in events if row["outcome"] == "STORED"}
-    assert {path.name for path in Path(output.folder, "log").glob("*/event_day=*")} == days
+    assert {path.name for path in Path(output.folder, "log").glob("event_day=*")} == days
 
 
 def test_a_running_monitor_turns_stale_while_no_batch_arrives(spark, tmp_path):
