@@ -8,18 +8,39 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offertrail.jobs import booking, exports, handover, loading, mending, pages
+from offertrail.jobs import (
+    booking,
+    enforcing,
+    exports,
+    handover,
+    loading,
+    mending,
+    pages,
+    reminders,
+    sealing,
+)
 from offertrail.lifecycle import DEFAULT_SEED, FRESHNESS_SLA_HOURS, SEAL_TAG
 from offertrail.operators import overview, verification
 from offertrail.plans.catalog import QUERIES
 from offertrail.session import cluster_session, local_session
 from offertrail.sources.csv_lines import read_lines
+from offertrail.sources.day_log import DayLog
 from offertrail.sources.schemas import FUNNEL_TABLES
 from offertrail.sources.store import Store
 
+# The options of the command "query" that go to a query's parameter of the same name.
+_QUERY_SETTINGS = {
+    "tag": (str, "the tag that the offers were sealed with"),
+    "new_tag": (str, "the tag to reseal them with"),
+    "limit": (int, "the length of a list"),
+    "after": (datetime.fromisoformat, "leave out interviews before this time"),
+    "sla_hours": (int, "freshness limit"),
+    "seed": (int, "the seed of random choices"),
+}
+
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Replace tables of a store from a folder of Parquet tables or from well-formed CSV files."""
+    """Replace tables of a store from a folder of Parquet tables or from CSV files."""
     store = Store(spark, options.output)
     if options.csv:
         loading.load_csv_files(dict(options.csv), store)
@@ -71,6 +92,41 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     mending.backfill_offers(store, store.events).groupBy("action").count().show()
 
 
+def _publish_ledger(spark: SparkSession, options: Namespace) -> None:
+    """Seal the store's signed offers that lack a hash, and add the closed days to the ledger."""
+    book = sealing.Ledger(spark, options.ledger)
+    sealing.publish_ledger(Store(spark, options.data), book, options.as_of.date(), options.tag)
+
+
+def _audit_ledger(spark: SparkSession, options: Namespace) -> None:
+    """Store and print the offers that no longer agree with the published ledger."""
+    book, offers = sealing.Ledger(spark, options.ledger), Store(spark, options.data).offers
+    audit = sealing.audit_ledger(book, offers, Store(spark, options.output))
+    audit.findings.show(options.rows, truncate=False)
+
+
+def _rotate_tag(spark: SparkSession, options: Namespace) -> None:
+    """Reseal the store's authentic offers under a new tag."""
+    rotated = sealing.rotate_tag(Store(spark, options.data), options.tag, options.new_tag)
+    rotated.groupBy("resealed").count().show()
+
+
+def _remind(spark: SparkSession, options: Namespace) -> None:
+    """Queue a reminder for every coming interview that has none yet."""
+    store, outbox = Store(spark, options.data), reminders.Outbox(spark, options.output)
+    outbox.queue(store.interviews, store.candidates, options.as_of, options.hours)
+
+
+def _enforce(spark: SparkSession, options: Namespace) -> None:
+    """Store the four tables with their declared keys enforced, and set all other rows aside."""
+    enforcing.enforce_constraints(Store(spark, options.data), Store(spark, options.output))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Join the small files of the closed days of an event log that no stream is writing to."""
+    DayLog(spark, options.log).compact(options.as_of.date())
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Store the tables behind the overview, funnel and scheduling pages."""
     store, output = Store(spark, options.data), Store(spark, options.output)
@@ -102,6 +158,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     if options.start:
         offered |= {"split": options.start, "first_day": options.start.date()}
     accepted = inspect.signature(query).parameters
+    given = {name: value for name in _QUERY_SETTINGS if (value := vars(options)[name]) is not None}
+    if unknown := sorted(given.keys() - accepted.keys()):
+        raise SystemExit(f"{options.name} takes no {' and no '.join(unknown)}.")
+    offered |= given
     result = query(spark, options.data, **{k: v for k, v in offered.items() if k in accepted})
     if options.output and "output_dir" not in accepted:
         result = Store(spark, options.output).replace(options.name, result)
@@ -136,6 +196,8 @@ def _parser() -> ArgumentParser:
     )
     sla = option("--sla-hours", type=int, default=FRESHNESS_SLA_HOURS, help="freshness limit")
     rows = option("--rows", type=int, default=50, help="the most rows to print")
+    tag = option("--tag", default=SEAL_TAG, help="the tag that the offers are sealed with")
+    ledger = option("--ledger", required=True, help="folder of the seal ledger")
     source = ArgumentParser(add_help=False)
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--data", help="folder of the input tables")
@@ -155,13 +217,19 @@ def _parser() -> ArgumentParser:
     command("handover", _handover, source, output, as_of)
     command("metrics", _metrics, data)
     command("check", _check, data, output, as_of, sla)
-    verify = command("verify", _verify, data, rows)
+    verify = command("verify", _verify, data, rows, tag)
     verify.add_argument("offer_ids", nargs="*", metavar="OFFER_ID")
-    verify.add_argument("--tag", default=SEAL_TAG, help="the tag that the offers were sealed with")
     schedule = command("schedule", _schedule, data)
     schedule.add_argument("--seed", type=int, default=DEFAULT_SEED)
     schedule.add_argument("--one-per-candidate", action="store_true")
     command("backfill", _backfill, data)
+    command("publish-ledger", _publish_ledger, data, ledger, as_of, tag)
+    command("audit-ledger", _audit_ledger, data, ledger, output, rows)
+    command("rotate-tag", _rotate_tag, data, tag).add_argument("--new-tag", required=True)
+    remind = command("remind", _remind, data, output, as_of)
+    remind.add_argument("--hours", type=int, default=reminders.HOURS_AHEAD, help="how far to look")
+    command("enforce", _enforce, data, output)
+    command("compact", _compact, as_of).add_argument("--log", required=True, help="its folder")
     command("refresh", _refresh, data, output, as_of, sla)
     command("export-tables", _export_tables, data, output)
     report = command("export-report", _export_report, data, output)
@@ -173,6 +241,8 @@ def _parser() -> ArgumentParser:
     query.add_argument(
         "--start", type=datetime.fromisoformat, help="the day from which a model predicts"
     )
+    for name, (kind, about) in _QUERY_SETTINGS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", type=kind, help=about)
     return parser
 
 

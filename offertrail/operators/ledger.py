@@ -10,9 +10,24 @@ from pyspark.sql import functions as F
 from offertrail.functions.columns import present, quotient
 from offertrail.functions.times import day_of
 from offertrail.scale.running import look_back, total
+from offertrail.scale.unions import stacked
+from offertrail.scale.workspace import checkpoint
+
+_ENTRY = ("signing_day", "offer_id", "offer_hash")
+_PROOF = r"\A(?:[LR][0-9a-f]{64}(?:,[LR][0-9a-f]{64})*+)?\z"
+
+
+def ledger_entries(offers: DataFrame) -> DataFrame:
+    """The distinct signing days, ids and hashes of the offers that have all three."""
+    return _entries(offers).distinct()
 
 
 def seal_ledger_roots(offers: DataFrame, levels_per_pass: int = 12) -> DataFrame:
+    """The ``entry_roots`` of the offers' stored hashes."""
+    return entry_roots(_entries(offers), levels_per_pass)
+
+
+def entry_roots(entries: DataFrame, levels_per_pass: int = 12) -> DataFrame:
     """The Merkle root of each signing day, with its number of leaves and of tree levels.
 
     The leaves are the distinct SHA-256 digests of ``offer_id|offer_hash`` in ascending order. A
@@ -21,50 +36,164 @@ def seal_ledger_roots(offers: DataFrame, levels_per_pass: int = 12) -> DataFrame
     An aligned block of ``2 ** levels_per_pass`` nodes is a subtree of its own, so each pass folds
     such blocks in parallel and no task ever holds a whole day.
     """
-    leaves = (
-        offers.where(present("offer_hash", "signed_timestamp"))
-        .select(
-            day_of("signed_timestamp").alias("signing_day"),
-            F.sha2(F.concat_ws("|", "offer_id", "offer_hash"), 256).alias("digest"),
-        )
-        .distinct()
-        .withColumn("leaves", F.lit(1).cast("bigint"))
-    )
-    nodes = look_back(leaves, ["signing_day"], ["digest"], position=total("leaves"))
-    busiest_day = nodes.groupBy("signing_day").count().agg(F.max("count")).first()[0] or 1
-    for _ in range(0, (busiest_day - 1).bit_length(), levels_per_pass):
-        nodes = _fold_blocks(nodes, levels_per_pass)
+    nodes, levels = _leaves(entries)
+    for _ in range(0, levels, levels_per_pass):
+        nodes = _tops(_subtrees(nodes, levels_per_pass))
     height = F.when(F.col("leaves") > 1, F.length(F.bin(F.col("leaves") - 1))).otherwise(0)
     return nodes.select(
         "signing_day", "leaves", height.alias("rounds"), F.col("digest").alias("root")
     )
 
 
-def ledger_breaks(published: DataFrame, offers: DataFrame) -> DataFrame:
-    """The days of a ``published`` ledger whose root the offers no longer give.
+def seal_receipts(offers: DataFrame, levels_per_pass: int = 6) -> DataFrame:
+    """Each ledger entry with its ``leaf``, its day's ``root`` and the ``proof`` that links them.
 
-    A day that has lost all its leaves has a null ``root``. Days not yet published are no break.
+    The proof lists the partner at every level that has one, after an L or an R for its side. Each
+    pass of ``entry_roots`` gives the part of it that lies within a block.
     """
+    entries = ledger_entries(offers)
+    nodes, levels = _leaves(entries)
+    passes = []
+    for _ in range(0, max(levels, 1), levels_per_pass):
+        passes.append(checkpoint(_subtrees(nodes, levels_per_pass)))
+        nodes = _tops(passes[-1])
+
+    paths = nodes.select(
+        "*", F.col("digest").alias("root"), F.array().cast("array<string>").alias("path")
+    )
+    for subtrees in reversed(passes):
+        above = paths.select("signing_day", F.col("position").alias("block"), "root", "path")
+        members = F.transform(
+            F.col("levels")[0],
+            lambda digest, place: F.struct(
+                digest.alias("digest"), _partners(place).alias("within")
+            ),
+        )
+        paths = (
+            subtrees.join(above, ["signing_day", "block"])
+            .select(*above.columns, F.posexplode(members).alias("place", "member"))
+            .select(
+                "signing_day",
+                (F.col("block") * 2**levels_per_pass + F.col("place")).alias("position"),
+                "member.digest",
+                "root",
+                F.concat("member.within", "path").alias("path"),
+            )
+        )
+    proofs = paths.select(
+        "signing_day",
+        F.col("digest").alias("leaf"),
+        F.array_join("path", ",").alias("proof"),
+        "root",
+    )
+    receipts = entries.withColumn("leaf", _leaf()).join(proofs, ["signing_day", "leaf"])
+    return receipts.select(*_ENTRY, "leaf", "proof", "root")
+
+
+def check_receipts(receipts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``is_valid``: whether a receipt's id, hash and proof lead to its day's published root."""
+
+    def climb(digest: Column, step: Column) -> Column:
+        partner = F.substring(step, 2, 64)
+        pair = F.when(step.startswith("L"), F.concat(partner, digest))
+        return F.sha2(pair.otherwise(F.concat(digest, partner)), 256)
+
+    reached = F.aggregate(F.array_remove(F.split("proof", ","), ""), _leaf(), climb)
+    published = roots.select("signing_day", "root", F.lit(True).alias("is_published")).distinct()
+    is_sound = F.col("proof").rlike(_PROOF) & (F.col("leaf") == _leaf()) & (
+        F.col("root") == reached
+    )
+    # One root per day, so the calendar bounds the broadcast.
+    checked = receipts.join(F.broadcast(published), ["signing_day", "root"], "left")
+    is_valid = F.coalesce(F.col("is_published") & is_sound, F.lit(False))
+    return checked.select(*receipts.columns, is_valid.alias("is_valid"))
+
+
+def compare_roots(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Whether each published day's root still ``holds``. A day without leaves has a null root."""
     promised = published.select(
         "signing_day",
         F.col("leaves").alias("published_leaves"),
         F.col("root").alias("published_root"),
     )
-    compared = promised.join(seal_ledger_roots(offers).drop("rounds"), "signing_day", "left")
-    return compared.where(~F.equal_null("published_root", "root")).fillna({"leaves": 0})
+    compared = promised.join(current.select("signing_day", "leaves", "root"), "signing_day", "left")
+    return compared.fillna({"leaves": 0}).withColumn(
+        "holds", F.equal_null("published_root", "root")
+    )
 
 
-def _fold_blocks(nodes: DataFrame, levels: int) -> DataFrame:
-    blocks = nodes.groupBy("signing_day", quotient("position", 2**levels).alias("block")).agg(
+def ledger_breaks(published: DataFrame, offers: DataFrame) -> DataFrame:
+    """The ``published`` roots that the offers no longer give. Unpublished days are no break."""
+    return compare_roots(published, seal_ledger_roots(offers)).where("NOT holds").drop("holds")
+
+
+def ledger_findings(published: DataFrame, current: DataFrame) -> DataFrame:
+    """The offers whose hashes on a day differ between two sets of entries.
+
+    The ``finding`` is ADDED, REMOVED or CHANGED. The two hashes are the smallest that only that
+    side has.
+    """
+    sides = [
+        rows.select(*_ENTRY, F.lit(True).alias(name))
+        for name, rows in (("was", published), ("now", current))
+    ]
+    entries = stacked(*sides).groupBy(*_ENTRY).agg(
+        F.count("was").alias("was"), F.count("now").alias("now")
+    )
+    finding = F.when(F.max("was") == 0, "ADDED").when(F.max("now") == 0, "REMOVED")
+    offers = entries.groupBy("signing_day", "offer_id").agg(
+        finding.otherwise("CHANGED").alias("finding"),
+        F.min(F.when(F.col("now") == 0, F.col("offer_hash"))).alias("published_hash"),
+        F.min(F.when(F.col("was") == 0, F.col("offer_hash"))).alias("current_hash"),
+    )
+    return offers.where(present(F.coalesce("published_hash", "current_hash")))
+
+
+def _entries(offers: DataFrame) -> DataFrame:
+    sealed = offers.where(present("offer_id", "offer_hash", "signed_timestamp"))
+    return sealed.withColumn("signing_day", day_of("signed_timestamp")).select(*_ENTRY)
+
+
+def _leaf() -> Column:
+    return F.sha2(F.concat("offer_id", F.lit("|"), "offer_hash"), 256)
+
+
+def _leaves(entries: DataFrame) -> tuple[DataFrame, int]:
+    """Each day's leaves with their positions, and the height of the tallest tree."""
+    leaves = entries.select("signing_day", _leaf().alias("digest")).distinct()
+    counted = leaves.withColumn("leaves", F.lit(1).cast("bigint"))
+    nodes = look_back(counted, ["signing_day"], ["digest"], position=total("leaves"))
+    busiest_day = nodes.groupBy("signing_day").count().agg(F.max("count")).first()[0] or 1
+    return nodes, (busiest_day - 1).bit_length()
+
+
+def _subtrees(nodes: DataFrame, height: int) -> DataFrame:
+    """The ``levels`` of each aligned block of nodes, from the nodes themselves up to its top."""
+    blocks = nodes.groupBy("signing_day", quotient("position", 2**height).alias("block")).agg(
         F.sum("leaves").alias("leaves"),
         F.sort_array(F.collect_list(F.struct("position", "digest"))).alias("members"),
     )
-    top = F.aggregate(
-        F.array_repeat(F.lit(0), levels), F.col("members.digest"), lambda row, _: _parents(row)
-    )
-    return blocks.select(
-        "signing_day", F.col("block").alias("position"), "leaves", F.get(top, 0).alias("digest")
+    levels = F.aggregate(
+        F.array_repeat(F.lit(0), height),
+        F.array("members.digest"),
+        lambda lower, _: F.array_append(lower, _parents(F.element_at(lower, -1))),
     )
+    return blocks.select("signing_day", "block", "leaves", levels.alias("levels"))
+
+
+def _tops(subtrees: DataFrame) -> DataFrame:
+    top = F.element_at("levels", -1)[0].alias("digest")
+    return subtrees.select("signing_day", F.col("block").alias("position"), "leaves", top)
+
+
+def _partners(place: Column) -> Column:
+    """The steps of a proof from one node of a block to the block's top."""
+
+    def partner(level: Column, height: Column) -> Column:
+        own = F.call_function("shiftright", place, height)
+        return F.concat(F.when(own % 2 == 1, "L").otherwise("R"), F.get(level, own.bitwiseXOR(1)))
+
+    return F.filter(F.transform("levels", partner), lambda step: step.isNotNull())
 
 
 def _parents(digests: Column) -> Column:

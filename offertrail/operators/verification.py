@@ -25,6 +25,17 @@ def seal_offers(offers: DataFrame, tag: str = SEAL_TAG) -> DataFrame:
     return offers.withColumns({"offer_hash": offer_hash, "newly_sealed": needs_seal})
 
 
+def rotate_seals(offers: DataFrame, old_tag: str, new_tag: str) -> DataFrame:
+    """Reseal under ``new_tag`` the rows that verify under ``old_tag``, and mark them ``resealed``.
+
+    Every other hash stays, so a tampered offer cannot become authentic. ``old_hash`` is as before.
+    """
+    is_authentic = F.equal_null("offer_hash", seal(old_tag))
+    judged = offers.withColumns({"old_hash": F.col("offer_hash"), "resealed": is_authentic})
+    new_hash = F.when(F.col("resealed"), seal(new_tag)).otherwise(F.col("old_hash"))
+    return judged.withColumn("offer_hash", new_hash)
+
+
 def verify_offers(offers: DataFrame, tag: str = SEAL_TAG) -> DataFrame:
     """The verdict on every offers row, with the stored and the recomputed hash if it has one."""
     return _with_verdict(offers, tag).select(*_VERDICT)

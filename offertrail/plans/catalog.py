@@ -15,12 +15,15 @@ from offertrail.plans import (
     stored,
     streams,
     trends,
+    upkeep,
     verification,
 )
 
 Query = Callable[..., DataFrame]
 
-AREAS = (funnel, trends, interviews, quality, verification, events, estimates, stored, streams)
+AREAS = (
+    funnel, trends, interviews, quality, verification, events, estimates, stored, upkeep, streams
+)
 
 QUERIES: dict[str, Query] = {
     name: member

@@ -14,6 +14,11 @@ from offertrail.sources.store import Store
 AS_OF = datetime(2026, 4, 1)
 FRESHNESS_MOMENTS = (AS_OF, datetime(2026, 5, 1))
 
+# The runs of the monthly ledger and of the daily reminders, and the tag that follows the first.
+LEDGER_RUNS = (datetime(2026, 3, 1), AS_OF)
+REMINDER_RUNS = (AS_OF, datetime(2026, 4, 2), datetime(2026, 4, 3))
+NEXT_SEAL_TAG = "OFFER_V2"
+
 # Models learn from what came before these dates and are tried on what follows.
 TRAINING_END = datetime(2026, 3, 1)
 FORECAST_START = date(2026, 3, 18)

@@ -4,14 +4,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offertrail.lifecycle import DEFAULT_SEED, SEAL_TAG
 from offertrail.models import dropoff, forecast, intervals, outcomes, pace, suspicion
 from offertrail.plans.defaults import FORECAST_START, TRAINING_END
 from offertrail.sources.store import Store
 
 
-def conversion_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_rate_intervals(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The five conversion rates with 95 percent ranges."""
-    return intervals.conversion_rate_intervals(Store(spark, data_dir).offers)
+    return intervals.conversion_rate_intervals(Store(spark, data_dir).offers, seed=seed)
 
 
 def acceptance_propensity(
@@ -41,12 +44,12 @@ def daily_acceptance_forecast(
     return forecast.daily_acceptance_forecast(Store(spark, data_dir).offers, first_day)
 
 
-def offer_pace_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_pace_segments(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Signed offers in four groups, by how fast they were sent, viewed and signed."""
-    return pace.offer_pace_segments(Store(spark, data_dir).offers)
+    return pace.offer_pace_segments(Store(spark, data_dir).offers, seed=seed)
 
 
-def suspicious_offer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_offer_scores(spark: SparkSession, data_dir: str, tag: str = SEAL_TAG) -> DataFrame:
     """Offers ranked by how unusual their timing, events and edits are."""
     store = Store(spark, data_dir)
-    return suspicion.suspicious_offer_scores(store.offers, store.events, store.changes)
+    return suspicion.suspicious_offer_scores(store.offers, store.events, store.changes, tag=tag)

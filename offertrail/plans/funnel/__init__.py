@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offertrail.lifecycle import FRESHNESS_SLA_HOURS
 from offertrail.operators import candidates, funnel, overview
 from offertrail.plans.defaults import AS_OF
 from offertrail.sources.store import Store
@@ -62,11 +63,16 @@ def metric_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.metric_dictionary(store.offers, store.interviews)
 
 
-def dashboard_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def dashboard_summary(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    sla_hours: int = FRESHNESS_SLA_HOURS,
+) -> DataFrame:
     """The board's one-row summary of the funnel and of the health of its data."""
     store = Store(spark, data_dir)
     return overview.dashboard_summary(
-        store.candidates, store.offers, store.interviews, store.events, as_of
+        store.candidates, store.offers, store.interviews, store.events, as_of, sla_hours=sla_hours
     )
 
 
@@ -76,10 +82,10 @@ def candidate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.candidate_funnel(store.candidates, store.offers)
 
 
-def recent_candidate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_candidate_funnel(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
     """The 200 newest offers with their candidates and all stage times."""
     store = Store(spark, data_dir)
-    return candidates.recent_candidate_funnel(store.candidates, store.offers)
+    return candidates.recent_candidate_funnel(store.candidates, store.offers, limit=limit)
 
 
 def candidate_furthest_stage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offertrail.lifecycle import DEFAULT_SEED, FRESHNESS_SLA_HOURS
 from offertrail.operators import interviews, scheduling
 from offertrail.plans.defaults import AS_OF
 from offertrail.sources.store import Store
@@ -35,10 +36,14 @@ def unscheduled_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return interviews.unscheduled_accepted(store.offers, store.interviews)
 
 
-def upcoming_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcoming_interviews(
+    spark: SparkSession, data_dir: str, limit: int = 100, after: datetime | None = None
+) -> DataFrame:
     """The 100 earliest interviews still marked Scheduled, with contact details."""
     store = Store(spark, data_dir)
-    return interviews.upcoming_interviews(store.interviews, store.candidates)
+    return interviews.upcoming_interviews(
+        store.interviews, store.candidates, limit=limit, after=after
+    )
 
 
 def interview_offer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +60,16 @@ def interview_follow_up_queue(
     return interviews.interview_follow_up_queue(store.offers, store.interviews, as_of)
 
 
-def overdue_interviews(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def overdue_interviews(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    sla_hours: int = FRESHNESS_SLA_HOURS,
+) -> DataFrame:
     """Interviews more than a day past their start for which nobody has recorded an outcome."""
-    return interviews.overdue_interviews(Store(spark, data_dir).interviews, as_of)
+    return interviews.overdue_interviews(
+        Store(spark, data_dir).interviews, as_of, sla_hours=sla_hours
+    )
 
 
 def interview_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +77,18 @@ def interview_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return interviews.interview_double_bookings(Store(spark, data_dir).interviews)
 
 
-def plan_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_interviews(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A proposed slot, two to five days out, for every accepted offer that awaits one."""
     store = Store(spark, data_dir)
-    return scheduling.plan_interviews(store.offers, store.interviews)
+    return scheduling.plan_interviews(store.offers, store.interviews, seed=seed)
 
 
-def plan_interviews_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_interviews_business_days(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A proposed slot, two to five business days out, for every accepted offer that awaits one."""
     store = Store(spark, data_dir)
-    return scheduling.plan_interviews_business_days(store.offers, store.interviews)
+    return scheduling.plan_interviews_business_days(store.offers, store.interviews, seed=seed)
 
 
 def level_interview_load(spark: SparkSession, data_dir: str) -> DataFrame:

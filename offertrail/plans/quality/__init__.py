@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offertrail.lifecycle import FRESHNESS_SLA_HOURS
 from offertrail.operators import audits, freshness, identity, quality
 from offertrail.plans.defaults import AS_OF, FRESHNESS_MOMENTS
 from offertrail.sources.store import Store
@@ -44,15 +45,20 @@ def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freshness_check(
-    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = FRESHNESS_MOMENTS
+    spark: SparkSession,
+    data_dir: str,
+    moments: Sequence[datetime] = FRESHNESS_MOMENTS,
+    sla_hours: int = FRESHNESS_SLA_HOURS,
 ) -> DataFrame:
     """Whether the newest event is at most 24 hours old, at each of the given moments."""
-    return freshness.freshness_check(Store(spark, data_dir).events, moments)
+    return freshness.freshness_check(Store(spark, data_dir).events, moments, sla_hours=sla_hours)
 
 
-def freshness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def freshness_gaps(
+    spark: SparkSession, data_dir: str, sla_hours: int = FRESHNESS_SLA_HOURS
+) -> DataFrame:
     """Every past silence of more than 24 hours, in the log or in one kind of event."""
-    return freshness.freshness_gaps(Store(spark, data_dir).events)
+    return freshness.freshness_gaps(Store(spark, data_dir).events, sla_hours=sla_hours)
 
 
 def last_event_per_offer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +66,15 @@ def last_event_per_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.last_event_per_offer(Store(spark, data_dir).events)
 
 
-def stalled_offers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stalled_offers(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    sla_hours: int = FRESHNESS_SLA_HOURS,
+) -> DataFrame:
     """Open offers on which nothing has happened for more than 24 hours."""
     store = Store(spark, data_dir)
-    return freshness.stalled_offers(store.offers, store.events, as_of)
+    return freshness.stalled_offers(store.offers, store.events, as_of, sla_hours=sla_hours)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail.jobs import booking, exports, handover, loading, mending, merging, pages
+from offertrail.lifecycle import DEFAULT_SEED, FRESHNESS_SLA_HOURS, SEAL_TAG
 from offertrail.operators import changes, repairs
 from offertrail.plans.defaults import AS_OF, output_store
 from offertrail.scale.unions import stacked
@@ -59,43 +60,61 @@ def export_tables_csv(
 
 
 def export_acceptance_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """Export every offer with its candidate and stage times as CSV."""
     folder = output_store(spark, output_dir).folder
-    return exports.export_acceptance_report(Store(spark, data_dir), folder).rows
+    return exports.export_acceptance_report(Store(spark, data_dir), folder, limit=limit).rows
 
 
 def acceptance_report_verified(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tag: str = SEAL_TAG
 ) -> DataFrame:
     """Export one CSV line per candidate, with furthest stage, verification and interviews."""
     folder = output_store(spark, output_dir).folder
-    return exports.export_verified_report(Store(spark, data_dir), folder).rows
+    return exports.export_verified_report(Store(spark, data_dir), folder, tag=tag).rows
 
 
 def export_dashboard_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    sla_hours: int = FRESHNESS_SLA_HOURS,
 ) -> DataFrame:
     """Export the board's one-row summary as CSV."""
     folder = output_store(spark, output_dir).folder
-    return exports.export_dashboard_summary(Store(spark, data_dir), folder, as_of).rows
+    return exports.export_dashboard_summary(
+        Store(spark, data_dir), folder, as_of, sla_hours=sla_hours
+    ).rows
 
 
 def quality_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    sla_hours: int = FRESHNESS_SLA_HOURS,
 ) -> DataFrame:
     """Run all health checks, store the monitoring page, and return its summary."""
     output = output_store(spark, output_dir)
-    return pages.refresh_monitoring(Store(spark, data_dir), output, as_of)["quality_summary"]
+    return pages.refresh_monitoring(Store(spark, data_dir), output, as_of, sla_hours=sla_hours)[
+        "quality_summary"
+    ]
 
 
 def executive_overview_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    sla_hours: int = FRESHNESS_SLA_HOURS,
 ) -> DataFrame:
     """Store the executive overview, and return its metric dictionary."""
     output = output_store(spark, output_dir)
-    return pages.refresh_overview(Store(spark, data_dir), output, as_of)["metric_dictionary"]
+    return pages.refresh_overview(Store(spark, data_dir), output, as_of, sla_hours=sla_hours)[
+        "metric_dictionary"
+    ]
 
 
 def funnel_analytics_refresh(
@@ -115,13 +134,13 @@ def interview_scheduling_refresh(
 
 
 def auto_schedule_interviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Book the waiting acceptances into a copy of the interviews, and return the bookings."""
     store = Store(spark, data_dir)
     output = output_store(spark, output_dir)
     output.create("interviews", store.interviews)
-    booking.book_interviews(store.offers, output)
+    booking.book_interviews(store.offers, output, seed=seed)
     return booking.stored_bookings(output)
 
 
@@ -176,10 +195,12 @@ def remove_retry_offers(
 
 
 def quarantine_bad_offers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tag: str = SEAL_TAG
 ) -> DataFrame:
     """Store trusted and quarantined offers apart, and say where each row went and why."""
-    tables = mending.quarantine_offers(Store(spark, data_dir), output_store(spark, output_dir))
+    tables = mending.quarantine_offers(
+        Store(spark, data_dir), output_store(spark, output_dir), tag=tag
+    )
     return stacked(
         tables["trusted_offers"].withColumn("destination", F.lit("TRUSTED")),
         tables["quarantined_offers"].withColumn("destination", F.lit("QUARANTINE")),

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offertrail.lifecycle import DEFAULT_SEED, FRESHNESS_SLA_HOURS, SEAL_TAG
 from offertrail.plans.defaults import AS_OF, FRESHNESS_MOMENTS, output_store
 from offertrail.sources.store import Store
 from offertrail.streaming import candidates, ingest, monitors, offers
@@ -26,11 +27,12 @@ def stream_freshness(
     data_dir: str,
     output_dir: str | None = None,
     moments: Sequence[datetime] = FRESHNESS_MOMENTS,
+    sla_hours: int = FRESHNESS_SLA_HOURS,
 ) -> DataFrame:
     """The live age of the newest event, judged at each of the given moments."""
     job = monitors.Freshness(spark, output_store(spark, output_dir).folder)
     job.catch_up(Store(spark, data_dir).stream("offer_events"))
-    return job.verdicts(moments).drop("sla_hours", "reason")
+    return job.verdicts(moments, sla_hours=sla_hours).drop("sla_hours", "reason")
 
 
 def stream_rolling_acceptance(
@@ -66,10 +68,10 @@ def stream_sign_to_accept(
 
 
 def stream_verify_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tag: str = SEAL_TAG
 ) -> DataFrame:
     """The verdict on each offer's latest change, and any tampering before it."""
-    job = offers.ChangeVerifier(spark, output_store(spark, output_dir).folder)
+    job = offers.ChangeVerifier(spark, output_store(spark, output_dir).folder, tag=tag)
     return job.catch_up(Store(spark, data_dir).stream("offer_changes")).read()
 
 
@@ -92,13 +94,13 @@ def stream_orphan_events(
 
 
 def stream_auto_schedule(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """One booking per newly accepted candidate, appended to a copy of the interviews."""
     store = Store(spark, data_dir)
     output = output_store(spark, output_dir)
     output.create("interviews", store.interviews)
-    job = candidates.AutoSchedule(spark, output.folder, output)
+    job = candidates.AutoSchedule(spark, output.folder, output, seed=seed)
     return job.catch_up(store.stream("offer_events")).read()
 
 

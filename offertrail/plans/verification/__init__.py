@@ -2,24 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offertrail.lifecycle import DEFAULT_SEED, SEAL_TAG
 from offertrail.operators import changes, forensics, ledger, verification
 from offertrail.sources.store import Store
 
 
-def seal_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def seal_offers(spark: SparkSession, data_dir: str, tag: str = SEAL_TAG) -> DataFrame:
     """The offers, with a seal on every signed one that lacked a hash."""
-    return verification.seal_offers(Store(spark, data_dir).offers)
+    return verification.seal_offers(Store(spark, data_dir).offers, tag=tag)
 
 
-def verify_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_offers(spark: SparkSession, data_dir: str, tag: str = SEAL_TAG) -> DataFrame:
     """Whether each offer is verified, tampered or unsigned."""
-    return verification.verify_offers(Store(spark, data_dir).offers)
+    return verification.verify_offers(Store(spark, data_dir).offers, tag=tag)
 
 
-def verify_offer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_offer_lookup(spark: SparkSession, data_dir: str, tag: str = SEAL_TAG) -> DataFrame:
     """The answer to every request to check an offer."""
     store = Store(spark, data_dir)
-    return verification.verify_offer_lookup(store.requests, store.offers)
+    return verification.verify_offer_lookup(store.requests, store.offers, tag=tag)
 
 
 def mistyped_request_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,21 +34,21 @@ def sample_sealed_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.sample_sealed_offer(Store(spark, data_dir).offers)
 
 
-def audit_sample_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample_by_week(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Twenty sealed offers drawn at random from every weekly cohort."""
-    return verification.audit_sample_by_week(Store(spark, data_dir).offers)
+    return verification.audit_sample_by_week(Store(spark, data_dir).offers, seed=seed)
 
 
-def tampered_offer_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tampered_offer_triage(spark: SparkSession, data_dir: str, tag: str = SEAL_TAG) -> DataFrame:
     """The likely cause of every failed verification."""
     store = Store(spark, data_dir)
-    return forensics.tampered_offer_triage(store.offers, store.events)
+    return forensics.tampered_offer_triage(store.offers, store.events, tag=tag)
 
 
-def sealed_offer_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def sealed_offer_edits(spark: SparkSession, data_dir: str, tag: str = SEAL_TAG) -> DataFrame:
     """Changes that rewrite an offer after it was signed."""
     store = Store(spark, data_dir)
-    return forensics.sealed_offer_edits(store.offers, store.changes)
+    return forensics.sealed_offer_edits(store.offers, store.changes, tag=tag)
 
 
 def dispute_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

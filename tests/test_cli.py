@@ -7,7 +7,7 @@ import pytest
 from offertrail.cli import main
 from offertrail.plans.catalog import QUERIES
 from offertrail.sources.schemas import OFFERS
-from tests.support import values
+from tests.support import at, values
 
 
 @pytest.fixture
@@ -65,6 +65,27 @@ def test_a_forecast_starts_on_the_given_day(run, sample):
     assert "2026-02-20" in run("query", *arguments)
 
 
+def test_offers_are_sealed_published_and_verified_under_other_tags(run, table, output):
+    output.create("offers", table("offers", {"offer_id": "o1", "signed_timestamp": at()}))
+    data, ledger = ("--data", output.folder), ("--ledger", f"{output.folder}/ledger")
+    run("publish-ledger", *data, *ledger, "--tag", "FIRST")
+    assert "VERIFIED" in run("query", "verify_offers", *data, "--tag", "FIRST")
+    assert "TAMPERED" in run("query", "verify_offers", *data)
+    assert "o1" not in run("audit-ledger", *data, *ledger, "--output", output.folder)
+    run("rotate-tag", *data, "--tag", "FIRST", "--new-tag", "SECOND")
+    assert "VERIFIED" in run("query", "verify_offers", *data, "--tag", "SECOND")
+    assert "CHANGED" in run("audit-ledger", *data, *ledger, "--output", output.folder)
+
+
+def test_a_query_takes_its_own_settings_and_no_others(run, sample, output):
+    query = ("query", "upcoming_interviews", "--data", sample.folder, "--output", output.folder)
+    run(*query, "--limit", 3, "--after", "2026-04-02")
+    times = values(output.read("upcoming_interviews"), "schedule_time")
+    assert [str(time.date()) for (time,) in times] == ["2026-04-02"] * 3
+    with pytest.raises(SystemExit, match="takes no seed"):
+        run(*query, "--seed", 1)
+
+
 def test_an_unknown_table_is_refused(run, capsys):
     with pytest.raises(SystemExit):
         run("load", "--csv", "people=people.csv", "--output", "unused")
