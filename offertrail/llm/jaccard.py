@@ -62,8 +62,7 @@ def similarity_groups(
     """
     rule = _Rule.of(shingle_words, threshold, orders)
     with scratch_scope(docs.sparkSession):
-        members, sets = _distinct_sets(docs, rule, block_bytes)
-        postings = staged(_viable_postings(sets, rule))
+        members, sets, postings = _index(docs, rule, block_bytes)
 
         with_leaders = postings.where((F.col("doc_id") != F.col("leader")) & F.col("meets_leader"))
         first_links = _verified(with_leaders.select("doc_id", "leader"), sets, rule)
@@ -93,8 +92,8 @@ def similarity_join(
     ``similarity``. There can be as many as the square of a group of near copies.
     """
     rule = _Rule.of(shingle_words, threshold, orders)
-    members, sets = _distinct_sets(docs, rule, block_bytes)
-    postings = _with_parity(staged(_viable_postings(sets, rule)), sets)
+    members, sets, postings = _index(docs, rule, block_bytes)
+    postings = _with_parity(postings, sets)
     candidates = _meetings(postings, postings, rule).where("a.doc_id < b.doc_id")
     return Join(_verified(candidates.select("a.doc_id", "b.doc_id"), sets, rule), members)
 
@@ -182,8 +181,8 @@ class _Rule(NamedTuple):
         return pa.table(columns)
 
 
-def _distinct_sets(docs: DataFrame, rule: _Rule, block_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Every row with its representative, and one description of each set that might link."""
+def _index(docs: DataFrame, rule: _Rule, block_bytes: int) -> tuple[DataFrame, ...]:
+    """All rows with their representatives, the sets that might link, and postings for each once."""
     blocks = Blocks(docs.select(F.col("doc_id").cast("long"), "text"), block_bytes)
     holders = blocks.consult(
         rule.count_holders, lambda key, count: np.bincount(key, count)[key], ["count"], _KEY_BYTES
@@ -199,12 +198,14 @@ def _distinct_sets(docs: DataFrame, rule: _Rule, block_bytes: int) -> tuple[Data
     digest = F.when(F.col("n_shared") > 0, F.concat_ws(":", *map(F.hex, halves)))
     described = staged(described.withColumn("n_shared", F.size("shared")).withColumn("set", digest))
 
-    contending = described.where(F.isnotnull("set"))
-    firsts = staged(contending.groupBy("set").agg(F.min("doc_id").alias("doc_id")))
-    members = join_lookup(
-        described.select("doc_id", "n_shingles", "set"), firsts.toDF("set", "first"), "set"
-    ).select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative"))
-    return members, staged(contending.join(firsts, ["doc_id", "set"], "left_semi").drop("set"))
+    sets, loners = described.where(F.isnotnull("set")), described.where(F.isnull("set"))
+    firsts = staged(sets.groupBy("set").agg(F.min("doc_id").alias("representative")))
+    represented = sets.join(firsts, "set")
+    members = represented.select("doc_id", "n_shingles", "representative").union(
+        loners.select("doc_id", "n_shingles", "doc_id")
+    )
+    distinct = represented.where("doc_id = representative")
+    return members, sets, staged(_viable_postings(distinct, rule))
 
 
 def _viable_postings(sets: DataFrame, rule: _Rule) -> DataFrame:
@@ -278,8 +279,12 @@ def _meetings(left: DataFrame, right: DataFrame, rule: _Rule) -> DataFrame:
 
 def _verified(candidates: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
     """The candidate pairs whose prefixes meet under every order and whose sets then link."""
-    pairs = candidates.toDF("a", "b").distinct()
-    described = F.struct("n_shingles", "n_shared", "shared", *rule.prefixes)
+    fields = ["n_shingles", "n_shared", "shared", *rule.prefixes]
+    pairs = staged(candidates.toDF("a", "b").distinct())
+    # The sets are wide and most are in no pair, so they are narrowed down before they move.
+    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = staged(sets.select("doc_id", *fields).join(wanted, "doc_id", "left_semi"))
+    described = F.struct(*fields)
     for end in pairs.columns:
         pairs = pairs.join(
             sets.select(F.col("doc_id").alias(end), described.alias(f"{end}_set")), end
