@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offertrail.llm import arrays
-from offertrail.llm.blocks import BLOCK_BYTES, Blocks, replies
+from offertrail.llm.blocks import Blocks, Layout, replies
 from offertrail.llm.texts import plain_words
 
 # With a million n-grams in a partition, about one in 300 million is mistaken for another.
@@ -32,7 +32,7 @@ def backoff_scores(
     order: int = 3,
     penalty: float = 0.4,
     trusted: Column | None = None,
-    block_bytes: int = BLOCK_BYTES,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Score every document under the n-gram counts of all the others.
 
@@ -47,8 +47,8 @@ def backoff_scores(
     if order < 1 or not 0 < penalty <= 1:
         raise ValueError("The order must be at least 1 and the penalty above 0 and at most 1.")
     counted = F.lit(True) if trusted is None else F.coalesce(trusted, F.lit(False))
-    blocks = Blocks(docs.select("doc_id", "text", counted.alias("counted")), block_bytes)
-    counts = blocks.consult(partial(_block_counts, order), _join_counts, ["counts"], _KEY_BYTES)
+    blocks = Blocks(docs.select("doc_id", "text", counted.alias("counted")), layout)
+    counts = blocks.consult(partial(_block_counts, order), {"counts": np.add}, _KEY_BYTES)
     scores = blocks.apply_with(
         counts,
         partial(_score, order, penalty),
@@ -88,11 +88,6 @@ def _block_counts(order: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.append(_EMPTY_NGRAM, ngrams.keys[starts]), np.append(all_words, counts)
 
 
-def _join_counts(ngram: np.ndarray, block_counts: np.ndarray) -> np.ndarray:
-    count_table = np.bincount(ngram, block_counts).astype(np.int64)
-    return count_table[ngram]
-
-
 def _score(order: int, penalty: float, block: pa.Table, messages: pa.Table) -> pa.Table:
     ngrams, counted, totals = _explode(order, block), block["counted"].to_numpy(), replies(messages)
     is_new = arrays.changes(ngrams.keys)

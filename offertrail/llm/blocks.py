@@ -3,8 +3,13 @@
 Several operators need a fact about each n-gram of a document that only the whole corpus can give,
 such as its count. As Spark rows, the n-grams would take many times the space of the text. Here a
 block sends each of its distinct keys once, as columns packed into one row per hash partition. The
-partition groups equal keys and answers in the order that it was asked, so no key travels back. A
-key that a third of all documents hold thus costs one entry per block.
+partition aggregates them into its part of the table, joins that to what it was sent, and answers in
+the order that it was asked, so no key travels back.
+
+A sender never addresses more than ``fan_out`` partitions, or its rows would hold too few keys to be
+worth packing. A larger corpus is partitioned in several hops, each by further bits of the hash, and
+each aggregating what it passes on. So every task handles about one block's worth of keys, even if
+one key is in every document.
 
 Blocks depend only on the rows' content and are sorted before use, so Spark may compute any of them
 again after losing an executor.
@@ -12,13 +17,14 @@ again after losing an executor.
 
 import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,19 +32,31 @@ from offertrail.llm import arrays
 from offertrail.llm.texts import ROW_BYTES
 from offertrail.scale.partitions import full_width
 
-# A task needs about 50 times this much memory. Raise it with the corpus, so that a packed row
-# still holds many keys: 64 MiB suits some terabytes.
-BLOCK_BYTES = 4 << 20
+_MOST_TASKS_PER_SHUFFLE_PARTITION = 8
+# A message comes from, or returns to, the ``block`` or partition of the hop before its ``part``.
+_ADDRESS = "block int, part int, entries long"
+
+
+class Layout(NamedTuple):
+    """How the work is divided, which changes no result.
+
+    A task needs about 50 times ``block_bytes`` of memory. By default, one hop serves up to 16 GiB
+    of text and two serve up to 64 TiB.
+    """
+
+    block_bytes: int = 4 << 20
+    fan_out: int = 4096
 
 
 class Blocks:
-    """Rows with a ``doc_id`` and a ``text``, dealt by hash into blocks of about ``block_bytes``."""
+    """Rows with a ``doc_id`` and a ``text``, dealt into blocks by hash."""
 
-    def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, rows: DataFrame, layout: Layout):
         size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
-        self.count = max(math.ceil(size / block_bytes), full_width(rows.sparkSession))
+        self.count = max(math.ceil(size / layout.block_bytes), full_width(rows.sparkSession))
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
         self._blocks = by_number(rows.withColumn("block", block), "block", self.count)
+        self._fan_out = layout.fan_out
 
     def apply_with(
         self,
@@ -53,43 +71,38 @@ class Blocks:
     def consult(
         self,
         ask: Callable[[pa.Table], Sequence[np.ndarray]],
-        answer: Callable[..., np.ndarray],
-        fields: Sequence[str],
+        aggregates: Mapping[str, np.ufunc],
         key_bytes: int,
+        answer: Callable[..., np.ndarray] = np.asarray,
     ) -> DataFrame:
-        """Join every block's keys to what all blocks say about them, as read by ``replies``.
+        """Join every block's keys to their aggregates over all blocks, as read by ``replies``.
 
-        ``ask`` gives a block's distinct 64-bit keys in ascending order, and an array of
-        non-negative integers for each of ``fields``. ``answer`` gets the entries of one partition,
-        with the keys numbered from 0, and gives a non-negative integer for each entry. Within a
-        partition, keys are told apart by ``key_bytes`` bytes.
+        ``ask`` gives a block's distinct 64-bit keys in ascending order, and non-negative integers
+        for each of the ``aggregates``. ``answer`` turns a key's totals into one such integer.
+        Within a partition, keys are told apart by ``key_bytes`` bytes.
         """
         bits = max((self.count - 1).bit_length(), 1)
-
-        def send(block: pa.Table) -> pa.Table:
-            keys, *values = ask(_in_order(block))
-            parts = (keys >> np.uint64(64 - bits)).astype(np.int32)
-            starts, sizes = arrays.runs(arrays.changes(parts))
-            rest = keys << np.uint64(bits) >> np.uint64(64 - 8 * key_bytes)
-            address = [pa.repeat(block["block"][0], len(starts)), parts[starts], sizes]
-            gaps = rest - np.roll(rest, 1)
-            gaps[starts] = rest[starts]
-            packed = [_pack(column, sizes) for column in (gaps, *values)]
-            return pa.table(address + packed, ["block", "part", "entries", "keys", *fields])
-
-        def reply(part: pa.Table) -> pa.Table:
-            gaps, sizes = _unpack(part, "keys"), part["entries"].to_numpy()
-            keys, starts = np.cumsum(gaps), arrays.offsets_of(sizes)[:-1]
-            numbered, _ = pd.factorize(keys - np.repeat(keys[starts] - gaps[starts], sizes))
-            answers = answer(numbered, *(_unpack(part, name) for name in fields))
-            packed = _pack(answers, sizes)
-            return part.select(["block", "part", "entries"]).append_column("answers", packed)
-
-        header = "block int, part int, entries long"
-        columns = ", ".join(f"{name} binary" for name in ("keys", *fields))
-        questions = self._blocks.applyInArrow(send, f"{header}, {columns}")
-        parts = by_number(questions, "part", 1 << bits)
-        return parts.applyInArrow(reply, f"{header}, answers binary")
+        hop_count = math.ceil(bits / (self._fan_out.bit_length() - 1))
+        cuts = [bits * hop // hop_count for hop in range(hop_count + 1)]
+        precision = min(bits + 8 * key_bytes, 64)
+        hops = [
+            _Hop(aggregates, end - start, bits - end, precision - end)
+            for start, end in itertools.pairwise(cuts)
+        ]
+        packed = ", ".join(f"{name} binary" for name in ("gaps", *aggregates))
+        question, reply = f"{_ADDRESS}, first_key long, {packed}", f"{_ADDRESS}, answers binary"
+
+        steps = [partial(_ask, ask, hops[0])]
+        steps += [partial(_pass_on, *pair) for pair in itertools.pairwise(hops)]
+        levels = [self._blocks]
+        for step in steps:
+            sent = levels[-1].applyInArrow(_of_one_table(step), question)
+            levels.append(by_number(sent, "part", 1 << bits))
+        answers = levels[-1].applyInArrow(_of_one_table(partial(_answer, answer, hops[-1])), reply)
+        for hop, level in reversed(list(zip(hops[:-1], levels[1:]))):
+            returning = level.cogroup(by_number(answers, "block", 1 << bits))
+            answers = returning.applyInArrow(_pass_back(hop), reply)
+        return answers
 
 
 def replies(messages: pa.Table) -> np.ndarray:
@@ -97,9 +110,82 @@ def replies(messages: pa.Table) -> np.ndarray:
     return _unpack(messages.sort_by("part"), "answers")
 
 
-def by_number(rows: DataFrame, column: str, count: int):
-    """Group rows by a number below ``count``, each group in a task of its own."""
-    return rows.repartitionById(count, column).groupBy(column)
+def by_number(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group rows by a number below ``count``, with equally many groups in every task."""
+    tasks = min(count, _MOST_TASKS_PER_SHUFFLE_PARTITION * full_width(rows.sparkSession))
+    return rows.repartitionById(tasks, column).groupBy(column)
+
+
+class _Hop(NamedTuple):
+    """One shuffle, by the leading ``bits`` of the keys, after which they have ``bits_left``.
+
+    A key goes to the sender's own number with those bits put in ``shift`` places from its end.
+    """
+
+    aggregates: Mapping[str, np.ufunc]
+    bits: int
+    shift: int
+    bits_left: int
+
+    def send(self, sender: pa.Scalar, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
+        digits = (keys >> np.uint64(64 - self.bits)).astype(np.int32)
+        starts, sizes = arrays.runs(arrays.changes(digits))
+        rest = (keys << np.uint64(self.bits) >> np.uint64(64 - self.bits_left)).view(np.int64)
+        gaps = rest - np.roll(rest, 1)
+        gaps[starts] = 0
+        kept = sender.as_py() & ~((1 << self.bits) - 1 << self.shift)
+        columns = zip(("gaps", *self.aggregates), (gaps, *values), strict=True)
+        return pa.table(
+            {
+                "block": pa.repeat(sender, len(starts)),
+                "part": kept | digits[starts] << self.shift,
+                "entries": sizes,
+                "first_key": rest[starts],
+                **{name: _pack(column, sizes) for name, column in columns},
+            }
+        )
+
+    def aggregate(self, part: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The row that each entry joins to in the partition's table, and its keys and totals."""
+        sizes, distances = part["entries"].to_numpy(), np.cumsum(_unpack(part, "gaps"))
+        origins = part["first_key"].to_numpy() - distances[arrays.offsets_of(sizes)[:-1]]
+        keys = (distances + np.repeat(origins, sizes)).view(np.uint64)
+        keys, order = arrays.sort_hashes(keys << np.uint64(64 - self.bits_left))
+        starts, entries = arrays.runs(arrays.changes(keys))
+        row_of = np.empty(len(keys), np.int32)
+        row_of[order] = arrays.owners(entries)
+        totals = [
+            combine.reduceat(_unpack(part, name)[order], starts)
+            for name, combine in self.aggregates.items()
+        ]
+        return row_of, [keys[starts], *totals]
+
+
+def _ask(ask: Callable, hop: _Hop, block: pa.Table) -> pa.Table:
+    return hop.send(block["block"][0], *ask(_in_order(block)))
+
+
+def _pass_on(hop: _Hop, next_hop: _Hop, part: pa.Table) -> pa.Table:
+    return next_hop.send(part["part"][0], *hop.aggregate(part)[1])
+
+
+def _answer(answer: Callable, hop: _Hop, part: pa.Table) -> pa.Table:
+    row_of, (_, *totals) = hop.aggregate(part)
+    return _reply(part, answer(*totals)[row_of])
+
+
+def _pass_back(hop: _Hop) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    return lambda part, messages: _reply(part, replies(messages)[hop.aggregate(part)[0]])
+
+
+def _reply(part: pa.Table, answers: np.ndarray) -> pa.Table:
+    packed = _pack(answers, part["entries"].to_numpy())
+    return part.select(["block", "part", "entries"]).append_column("answers", packed)
+
+
+def _of_one_table(step: Callable) -> Callable[[pa.Table], pa.Table]:
+    """Spark tells what to pass a function from its signature, so that must be a plain one."""
+    return lambda table: step(table)
 
 
 def _in_order(block: pa.Table) -> pa.Table:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.columns import bundled
 from offertrail.llm import arrays
-from offertrail.llm.blocks import BLOCK_BYTES, Blocks, replies
+from offertrail.llm.blocks import Blocks, Layout, replies
 from offertrail.llm.texts import spaced_words
 from offertrail.scale.components import connected_components
 from offertrail.scale.joins import having_match, join_in_shards, join_lookup
@@ -44,7 +44,7 @@ def similarity_groups(
     shingle_words: int = 5,
     threshold: float = 0.8,
     orders: int = 3,
-    block_bytes: int = BLOCK_BYTES,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Group the documents that are linked, directly or not, by a similarity of ``threshold``.
 
@@ -62,7 +62,7 @@ def similarity_groups(
     """
     rule = _Rule.of(shingle_words, threshold, orders)
     with scratch_scope(docs.sparkSession):
-        members, sets, postings = _index(docs, rule, block_bytes)
+        members, sets, postings = _index(docs, rule, layout)
 
         with_leaders = postings.where((F.col("doc_id") != F.col("leader")) & F.col("meets_leader"))
         first_links = _verified(with_leaders.select("doc_id", "leader"), sets, rule)
@@ -83,7 +83,7 @@ def similarity_join(
     shingle_words: int = 5,
     threshold: float = 0.8,
     orders: int = 3,
-    block_bytes: int = BLOCK_BYTES,
+    layout: Layout = Layout(),
 ) -> Join:
     """Every link of ``similarity_groups``, for when the links themselves are wanted.
 
@@ -92,7 +92,7 @@ def similarity_join(
     ``similarity``. There can be as many as the square of a group of near copies.
     """
     rule = _Rule.of(shingle_words, threshold, orders)
-    members, sets, postings = _index(docs, rule, block_bytes)
+    members, sets, postings = _index(docs, rule, layout)
     postings = _with_parity(postings, sets)
     candidates = _meetings(postings, postings, rule).where("a.doc_id < b.doc_id")
     return Join(_verified(candidates.select("a.doc_id", "b.doc_id"), sets, rule), members)
@@ -181,12 +181,10 @@ class _Rule(NamedTuple):
         return pa.table(columns)
 
 
-def _index(docs: DataFrame, rule: _Rule, block_bytes: int) -> tuple[DataFrame, ...]:
+def _index(docs: DataFrame, rule: _Rule, layout: Layout) -> tuple[DataFrame, ...]:
     """All rows with their representatives, the sets that might link, and postings for each once."""
-    blocks = Blocks(docs.select(F.col("doc_id").cast("long"), "text"), block_bytes)
-    holders = blocks.consult(
-        rule.count_holders, lambda key, count: np.bincount(key, count)[key], ["count"], _KEY_BYTES
-    )
+    blocks = Blocks(docs.select(F.col("doc_id").cast("long"), "text"), layout)
+    holders = blocks.consult(rule.count_holders, {"holders": np.add}, _KEY_BYTES)
     lists = ", ".join(f"{name} array<long>" for name in ("shared", "parity", *rule.prefixes))
     described = blocks.apply_with(
         holders, rule.describe_sets, f"doc_id long, n_shingles long, {lists}"

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from offertrail.functions.columns import bundled
 from offertrail.llm import arrays
-from offertrail.llm.blocks import BLOCK_BYTES, Blocks, by_number, replies
+from offertrail.llm.blocks import Blocks, Layout, by_number, replies
 from offertrail.llm.suffixes import permuted_common_prefixes, suffix_array
 from offertrail.llm.texts import Texts, is_continuation
 
@@ -47,7 +47,7 @@ _SPANS = "array<struct<start: long, end: long>>"
 
 
 def repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_bytes: int = 50, layout: Layout = Layout()
 ) -> DataFrame:
     """Find each byte covered by ``min_bytes`` bytes that a document with a smaller id also holds.
 
@@ -63,14 +63,14 @@ def repeated_passages(
         raise ValueError("A passage must have at least two bytes.")
     others = bundled(name for name in docs.columns if name != "text")
     rows = docs.select(F.col("doc_id").cast("long"), "text", others.alias("row"))
-    blocks = Blocks(rows, block_bytes)
-    routing = _Routing(min_bytes, blocks.count, block_bytes)
+    blocks = Blocks(rows, layout)
+    routing = _Routing(min_bytes, blocks.count, layout.block_bytes)
 
-    fields = ["holders", "load", "place"]
-    routes = blocks.consult(routing.describe_anchors, routing.choose_routes, fields, _KEY_BYTES)
+    totals = {"holders": np.add, "load": np.add, "first": np.minimum}
+    routes = blocks.consult(routing.describe_anchors, totals, _KEY_BYTES, routing.choose_routes)
     fragments = blocks.apply_with(routes, routing.cut_fragments, _FRAGMENT)
     repeats = by_number(fragments, "shard", blocks.count).applyInArrow(
-        lambda shard: _search_shard(shard, min_bytes, block_bytes // 2),
+        lambda shard: _search_shard(shard, min_bytes, layout.block_bytes // 2),
         "block int, start long, windows long",
     )
     result = StructType.fromDDL(
@@ -121,19 +121,14 @@ class _Routing(NamedTuple):
         load = np.bincount(runs.anchor, runs.windows + self.width - 1)
         return [runs.keys, holders, load, block["block"][0].as_py() << 32 | first]
 
-    def choose_routes(
-        self, anchor: np.ndarray, holders: np.ndarray, load: np.ndarray, place: np.ndarray
-    ) -> np.ndarray:
+    def choose_routes(self, holders: np.ndarray, load: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Give one route to the anchors that first occur in the same stretch of text."""
-        holders, load = np.bincount(anchor, holders), np.bincount(anchor, load)
-        first = np.full(len(load), _LAST_ID)
-        np.minimum.at(first, anchor, place)
         # A stretch has 8 KiB for up to about 16 copies, and an eighth for 16 times as many.
         tier = np.ceil(np.log2(load / self.width) / 4).astype(np.int64).clip(1, 5)
         routes = self._route(arrays.chain(arrays.mix(first >> (16 - 3 * tier)), tier))
         routes[load > self.shard_bytes] = _CROWDED
         routes[holders < 2] = _UNSHARED
-        return routes[anchor]
+        return routes
 
     def cut_fragments(self, block: pa.Table, messages: pa.Table) -> pa.Table:
         """The parts of a block that some shard needs."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offertrail.llm.backoff import backoff_scores
+from offertrail.llm.blocks import Layout
 from tests.llm.corpora import edited, odd_rows, prose
 from tests.support import assert_same_records, records, values
 
@@ -43,9 +44,9 @@ def brute_force(rows: list[tuple], order: int, is_trusted) -> list[dict]:
 ROWS = [(n, edited(prose(n % 7, 60), n, 10)) for n in range(50)] + odd_rows()
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_document_is_scored_by_all_others(frame, order):
-    scores = backoff_scores(frame(ROWS), order, block_bytes=20_000)
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 4096), (3, 2), (5, 4)])
+def test_each_document_is_scored_by_all_others(frame, order, fan_out):
+    scores = backoff_scores(frame(ROWS), order, layout=Layout(20_000, fan_out))
     assert_same_records(records(scores), brute_force(ROWS, order, lambda _: True))
 
 

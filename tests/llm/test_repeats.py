@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from offertrail.llm.blocks import Layout
 from offertrail.llm.repeats import repeated_passages, without_repeated_passages
 from offertrail.llm.suffixes import permuted_common_prefixes, suffix_array
 from tests.llm.corpora import edited, odd_rows, prose
@@ -59,14 +60,14 @@ def test_copies_passages_and_odd_rows(frame, block_bytes):
     rows += [(-n, f"{prose(n, 5)} {passage} {prose(2 * n, 5)}") for n in range(100, 400)]
     rows += [(500, "x" * 49), (501, "x" * 50), (502, "x" * 70_000), (503, prose(-1, 20_000))]
     rows += odd_rows()
-    assert found(frame(rows), block_bytes=block_bytes) == brute_force(rows, 50)
+    assert found(frame(rows), layout=Layout(block_bytes, fan_out=8)) == brute_force(rows, 50)
 
 
 @pytest.mark.parametrize("width", [2, 13, 17])
 def test_other_lengths_on_a_tiny_alphabet(frame, width):
     chance = random.Random(width)
     rows = [(n, "".join(chance.choices("aaé", k=chance.randrange(120)))) for n in range(80)]
-    assert found(frame(rows), min_bytes=width, block_bytes=2000) == brute_force(rows, width)
+    assert found(frame(rows), min_bytes=width, layout=Layout(2000)) == brute_force(rows, width)
 
 
 def test_cutting_keeps_whole_characters_and_all_other_columns(frame):
