@@ -64,6 +64,8 @@ THRESHOLD = 0.3
 
 _STEM_BYTES = (4, 5, 6)
 _MOST_REPEATS = 3
+# Below this log likelihood ratio a feature is noise, which would add up over a long text.
+_LEAST_EVIDENCE = 3.0
 _SENTENCE, _WORD = re.compile(r"[^.!?\n]+"), re.compile(r"[^\W_]+")
 
 
@@ -169,7 +171,11 @@ def _known_features(texts: TextColumn, known: np.ndarray) -> tuple[np.ndarray, n
     indexes = pd.Index(known).get_indexer(features.ravel()).reshape(features.shape)
     telling = (indexes >= 0).any(axis=1)[word_of]
     rows, indexes = rows[telling], indexes[word_of[telling]]
-    pairs = np.sort(rows[np.nonzero(indexes >= 0)[0]] << 32 | indexes[indexes >= 0])
+    return _counted(rows[np.nonzero(indexes >= 0)[0]], indexes[indexes >= 0])
+
+
+def _counted(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(rows << 32 | features)
     _, repeats = arrays.runs(arrays.changes(pairs))
     return np.divmod(pairs[arrays.ranges(0, repeats) < _MOST_REPEATS], 1 << 32)
 
@@ -179,7 +185,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         features, rows, word_of = _features(batch["text"])
         numbers, distinct = pd.factorize(features.ravel())
         held = numbers.reshape(features.shape)[word_of].ravel()
-        rows, held = arrays.row_sets(np.repeat(rows, features.shape[1]), held)
+        rows, held = _counted(np.repeat(rows, features.shape[1]), held)
         is_toxic = batch["label"].to_numpy()[rows] == 1
         toxic, clean = (
             np.bincount(held[own], minlength=len(distinct)) for own in (is_toxic, ~is_toxic)
@@ -188,18 +194,20 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _screen(examples: DataFrame, limit: int) -> pa.Table:
-    """The features with most ``evidence`` of toxicity, and their share of toxic texts.
+    """The features with most ``evidence`` of toxicity, and the toxic share of their counts.
 
-    The evidence is the log likelihood ratio of that share against the share among all examples.
+    The evidence is the log likelihood ratio of that share against the toxic share of all examples,
+    or of all their bytes if that is higher: longer texts hold more of every word.
     """
-    all_toxic, everything = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    usual = (all_toxic + 1) / (everything + 2)
+    size, label = F.zeroifnull(F.octet_length("text")) + 1, F.col("label")
+    shares = (F.sum(label) + 1) / (F.count("*") + 2), F.sum(size * label) / (F.sum(size) + 1)
+    usual = examples.agg(F.greatest(*shares)).first()[0] or 0.5
     counts = examples.mapInArrow(_count_features, "feature long, toxic long, clean long")
     toxic, clean = F.sum("toxic") + usual, F.sum("clean") + (1 - usual)
     purity = toxic / (toxic + clean)
     evidence = toxic * F.log(purity / usual) + clean * F.log((1 - purity) / (1 - usual))
     ranked = counts.groupBy("feature").agg(evidence.alias("evidence"), purity.alias("purity"))
-    telling = ranked.where((F.col("purity") > usual) & (F.col("evidence") > 0.1))
+    telling = ranked.where((F.col("purity") > usual) & (F.col("evidence") > _LEAST_EVIDENCE))
     return telling.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
 
 

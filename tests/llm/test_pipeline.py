@@ -40,7 +40,9 @@ def test_planted_cases_go_and_clean_documents_stay(run):
     ]
     labels = [(n, 1) for n in range(20)] + [(n, 0) for n in range(100, 180)]
     stays = [*clean, planted[2], planted[3], (304, f"{prose(5003, 90)}[]")]
-    stays += [(doc_id, text or "") for doc_id, text in dict.fromkeys(odd_rows())]
+    # "one" is a copy of "One", and of the rows with one id the smallest stays.
+    stays += [(n, text or "") for n, text in odd_rows() if text != "one" and n != 9100]
+    stays += [min(row for row in odd_rows() if row[0] == 9100)]
     assert run(clean + toxic + planted + odd_rows(), labels, [(1, item)]) == Counter(stays)
 
 
