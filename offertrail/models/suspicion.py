@@ -5,14 +5,29 @@ offers: the negative logarithm of that share. The method needs no labels and no
 score can be traced back to its signals (Li et al., "ECOD", 2022).
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offertrail.functions.columns import as_rows, label, present
+from offertrail.functions.emails import normalized
+from offertrail.functions.rates import percent
 from offertrail.functions.stages import is_event
-from offertrail.functions.times import whole_seconds_between
-from offertrail.lifecycle import ACCEPTED, SEAL_TAG, SENT, SIGNED, STEPS, VIEWED, Stage
+from offertrail.functions.times import hours_between, period_number, whole_seconds_between
+from offertrail.lifecycle import (
+    ACCEPTED,
+    SEAL_TAG,
+    SENT,
+    SIGNED,
+    STAGE_COLUMNS,
+    STAGES,
+    STEPS,
+    VIEWED,
+    Stage,
+)
 from offertrail.operators.forensics import sealed_offer_edits
+from offertrail.operators.journeys import first_times
 from offertrail.scale.unions import stacked
 from offertrail.scale.workspace import checkpoint
 
@@ -22,6 +37,8 @@ _WAIT_SIGNALS = ("seconds_to_view", "seconds_to_sign", "seconds_to_accept")
 _COUNT_SIGNALS = (
     "silent_edits",
     "mixed_candidates",
+    "backdated_hours",
+    "clockwork",
     "unlogged_signature",
     "extra_signatures",
     "irregular_steps",
@@ -30,6 +47,8 @@ _COUNT_SIGNALS = (
 )
 SIGNALS = (*_WAIT_SIGNALS, *_COUNT_SIGNALS)
 _BINS_PER_DOUBLING = 2
+# A scheduled script acts within a few seconds after a multiple of five minutes.
+_TICK_SECONDS, _TICK_DELAY_SECONDS = 300, 5
 
 
 def suspicious_offer_scores(
@@ -84,6 +103,8 @@ def offer_signals(
     ``mixed_candidates`` says that its rows, views and signatures name more than one candidate.
     ``irregular_steps`` are stages reached without, or before, the one they follow.
     ``silent_edits`` are fields rewritten after signing by a change whose hash still verifies.
+    ``backdated_hours`` is the most by which a stage's time precedes its first mention in the log.
+    ``clockwork`` says that it was both viewed and signed on the tick of a scheduler.
     """
     irregular = [
         (F.isnotnull(later.column) & _wait(earlier, later).isNull()).cast("int")
@@ -96,8 +117,14 @@ def offer_signals(
         _wait(SIGNED, ACCEPTED).alias("seconds_to_accept"),
         sum(irregular).alias("irregular_steps"),
         F.isnotnull(SIGNED.column).alias("is_signed"),
+        (_is_on_tick(VIEWED) & _is_on_tick(SIGNED)).cast("int").alias("clockwork"),
+        F.struct(*STAGE_COLUMNS).alias("claimed"),
         _person(),
     )
+    first_logged = first_times(events, STAGES).select("offer_id", *STAGE_COLUMNS)
+    leads = [
+        F.floor(hours_between(F.min(f"claimed.{name}"), F.min(name))) for name in STAGE_COLUMNS
+    ]
     logged = (
         events.where(is_event(VIEWED, SIGNED))
         .select("event_id", "offer_id", is_event(SIGNED).alias("is_signature"), _person())
@@ -107,7 +134,7 @@ def offer_signals(
     edits = sealed_offer_edits(offers, changes, tag).select("offer_id", "still_verifies")
 
     signatures = F.count_if("is_signature")
-    per_offer = stacked(timing, logged, saves, edits).groupBy("offer_id")
+    per_offer = stacked(timing, first_logged, logged, saves, edits).groupBy("offer_id")
     return per_offer.agg(
         *(F.min(signal).alias(signal) for signal in _WAIT_SIGNALS),
         F.max("irregular_steps").alias("irregular_steps"),
@@ -115,11 +142,42 @@ def offer_signals(
         F.count_if(~F.col("is_signature")).alias("views"),
         F.greatest(signatures - 1, F.lit(0)).alias("extra_signatures"),
         (~F.equal_null(F.min("person"), F.max("person"))).cast("int").alias("mixed_candidates"),
+        F.greatest(*leads, F.lit(0)).alias("backdated_hours"),
+        F.max("clockwork").alias("clockwork"),
         F.count("change_id").alias("saves"),
         F.count_if("still_verifies").alias("silent_edits"),
     ).where(present("irregular_steps"))
 
 
+def review_agreement(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How well each whole-number ``min_score`` would pick the offers that reviewers accused.
+
+    An offer is accused if any review found it automated or tampered, and reviewed if it is accused
+    or was cleared. Reviewers err too, so neither rate can be expected to reach 100.
+    """
+    finding = normalized("finding")
+    decided = reviews.where(finding.isin("cleared", "automated", "tampered"))
+    opinions = decided.groupBy("offer_id").agg(F.bool_or(finding != "cleared").alias("is_accused"))
+    bands = scores.join(opinions, "offer_id", "left").groupBy(F.floor("score").alias("min_score"))
+    counts = bands.agg(
+        F.count("*").alias("flagged"),
+        F.count("is_accused").alias("reviewed"),
+        F.count_if("is_accused").alias("accused"),
+    )
+    # Scores are sums of a few logarithms, so there are few bands.
+    from_top = Window.orderBy(F.desc("min_score"))
+    totals = counts.withColumns({name: F.sum(name).over(from_top) for name in counts.columns[1:]})
+    return totals.select(
+        "*",
+        percent("accused", "reviewed").alias("precision_pct"),
+        percent("accused", F.max("accused").over(Window.partitionBy())).alias("recall_pct"),
+    )
+
+
+def _is_on_tick(stage: Stage) -> Column:
+    return period_number(stage.column, timedelta(seconds=1)) % _TICK_SECONDS < _TICK_DELAY_SECONDS
+
+
 def _wait(earlier: Stage, later: Stage) -> Column:
     is_in_order = F.col(earlier.column) <= F.col(later.column)
     return F.when(is_in_order, whole_seconds_between(earlier.column, later.column))

@@ -53,3 +53,11 @@ def suspicious_offer_scores(spark: SparkSession, data_dir: str, tag: str = SEAL_
     """Offers ranked by how unusual their timing, events and edits are."""
     store = Store(spark, data_dir)
     return suspicion.suspicious_offer_scores(store.offers, store.events, store.changes, tag=tag)
+
+
+def suspicion_backtest(spark: SparkSession, data_dir: str, tag: str = SEAL_TAG) -> DataFrame:
+    """How well each suspicion threshold picks the case offers that reviewers accused."""
+    store = Store(spark, data_dir)
+    cases = [store.read(name) for name in ("case_offers", "case_events", "case_changes")]
+    scores = suspicion.suspicious_offer_scores(*cases, tag=tag)
+    return suspicion.review_agreement(scores, store.read("case_reviews"))

@@ -61,8 +61,10 @@ OFFER_EVENTS = schema_of(
 OFFER_CHANGES = StructType(schema_of(change_id=NUMBER, changed_at=TIME).fields + OFFERS.fields)
 VERIFY_REQUESTS = schema_of(request_id=NUMBER, offer_id=TEXT, requested_at=TIME)
 CSV_LINES = schema_of(line_id=NUMBER, table_name=TEXT, file_name=TEXT, line_text=TEXT)
+CASE_REVIEWS = schema_of(review_id=NUMBER, offer_id=TEXT, reviewed_at=TIME, finding=TEXT)
 
-# The four tables that make up the funnel. The other three are feeds into them.
+# The four tables that make up the funnel. Three feeds lead into them, and the case tables hold
+# another office's offers that were reviewed by hand.
 FUNNEL_TABLES = {
     "candidates": CANDIDATES,
     "offers": OFFERS,
@@ -74,4 +76,8 @@ SCHEMAS = {
     "offer_changes": OFFER_CHANGES,
     "verify_requests": VERIFY_REQUESTS,
     "csv_lines": CSV_LINES,
+    "case_offers": OFFERS,
+    "case_events": OFFER_EVENTS,
+    "case_changes": OFFER_CHANGES,
+    "case_reviews": CASE_REVIEWS,
 }

@@ -46,7 +46,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory, event_log: Path) -> Iterator
             "spark.eventLog.rolling.enabled": "false",
             "spark.eventLog.includeTaskMetricsAccumulators": "false",
             "spark.eventLog.excludedPatterns": ",".join(
-                f"SparkListenerSQL{e}" for e in plan_events
+                f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}" for name in plan_events
             ),
         },
     )

@@ -45,7 +45,7 @@ def write_table(folder: Path, name: str, records: Iterable[Record], part: str =
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Record]]) -> str:
-    """Write all seven tables, empty unless given, and return the folder."""
+    """Write all tables, empty unless given, and return the folder."""
     for name in SCHEMAS:
         write_table(folder, name, tables.get(name, []))
     return str(folder)

@@ -13,6 +13,7 @@ from offertrail.lifecycle import RATES, STAGE_COLUMNS, STAGES, STEPS
 from offertrail.models import dropoff, forecast, intervals, outcomes, pace, suspicion
 from offertrail.operators import activity, latency
 from offertrail.operators.candidates import with_email_domain
+from offertrail.plans import estimates
 from tests.support import at, records, seal_of, sql_rows, values
 
 SPLIT = datetime(2026, 3, 1)
@@ -217,6 +218,31 @@ def test_planted_oddities_get_the_highest_suspicion(table):
     assert dict(ranked[:3]) == {"o0": "seconds_to_sign", "o3": "views", "o6": "silent_edits"}
 
 
+def test_backdating_and_clockwork_are_signals(table):
+    times = {"viewed_timestamp": at(1, seconds=4), "signed_timestamp": at(2.25)}
+    offers = [
+        times | {"offer_id": "odd"},
+        times | {"offer_id": "plain", "viewed_timestamp": at(1, seconds=5)},
+    ]
+    events = [
+        {"offer_id": name, "event_name": "Offer Signed", "event_timestamp": at(hour)}
+        for name, hour in [("odd", 30), ("odd", 50), ("plain", 2), ("plain", 50)]
+    ]
+    signals = suspicion.offer_signals(
+        table("offers", *offers), table("offer_events", *events), table("offer_changes")
+    )
+    assert sorted(values(signals, "offer_id", "backdated_hours", "clockwork")) == [
+        ("odd", 27, 1), ("plain", 0, 0)
+    ]
+
+
+def test_high_suspicion_agrees_with_reviews_made_by_hand(large_sample):
+    bands = estimates.suspicion_backtest(large_sample.spark, large_sample.folder).collect()
+    everything = min(bands)
+    assert everything.recall_pct == 100 and everything.precision_pct < 15
+    assert any(band.precision_pct > 40 and band.recall_pct > 70 for band in bands if band.reviewed)
+
+
 def test_active_candidates_are_within_three_percent(large_sample):
     seen = defaultdict(list)
     events = large_sample.events.select("candidate_id", "event_timestamp").dropna()
