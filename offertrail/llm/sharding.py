@@ -24,13 +24,16 @@ from offertrail.scale.workspace import scratch_scope, staged
 _HASH_BYTES, _KEY_BYTES = 8, 16
 _SAMPLES_PER_RANGE = 16
 _OVERFULL = 2
+# The parts of a subdivided range go to one shard unless they make up more than this share of it.
+_INDIVISIBLE_SHARE = 0.25
 
 
 def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 128) -> DataFrame:
     """Add each row's ``size`` (its UTF-8 bytes plus 1), ``shard`` and ``slot`` within the shard.
 
-    Slots count from 0 without gaps. A shard misses its fair size by at most its largest document
-    or about two ranges. The result does not depend on how the input is partitioned.
+    Slots count from 0 without gaps. The copies of a text share a shard unless they would fill a
+    quarter of it. A shard misses its fair size by about a range, or by the largest document or set
+    of copies at its ends. The result does not depend on how the input is partitioned.
 
     A null text has size 1. Null and repeated ids are placed like any other, and rows that are
     equal in id and text get neighbouring slots. Input columns with the three names are replaced.
@@ -48,7 +51,7 @@ def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 128) ->
     others = bundled(name for name in docs.columns if name.lower() not in ("size", "shard", "slot"))
     rows = docs.select(others.alias("row"), key, size).withColumn("range", _range_of(splitters))
     within = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
-    places = F.broadcast(spark.createDataFrame(_pack_ranges(loads, shards)))
+    places = F.broadcast(spark.createDataFrame(_pack_ranges(splitters, loads, shards)))
     placed = rows.withColumn("within", within).join(places, "range", "left")
     return placed.select("row.*", "size", "shard", F.expr("first_slot + within").alias("slot"))
 
@@ -78,7 +81,7 @@ def _choose_splitters(keys: DataFrame, ranges: int) -> tuple[list[bytes], list[R
         sample = _weighted_sample(ranged.where(F.col("range").isin(overfull)), fair, attempt)
         found = set(_quantiles(sample, fair))
         if attempt == 0:
-            found = {key[:_HASH_BYTES].ljust(_KEY_BYTES, b"\xff") for key in found}
+            found = {_after_all_copies(key) for key in found}
         elif found <= set(splitters):
             return splitters, loads
         splitters = sorted(found.union(splitters))
@@ -103,14 +106,23 @@ def _quantiles(sample: Sequence[Row], fair: float) -> Iterator[bytes]:
                 yield bytes(key)
 
 
-def _pack_ranges(loads: Sequence[Row], shards: int) -> pa.Table:
+def _after_all_copies(key: bytes) -> bytes:
+    return key[:_HASH_BYTES].ljust(_KEY_BYTES, b"\xff")
+
+
+def _pack_ranges(splitters: Sequence[bytes], loads: Sequence[Row], shards: int) -> pa.Table:
     """For every range, the shard that its middle byte falls in and its first slot there."""
+    undivided = [0, *itertools.accumulate(key == _after_all_copies(key) for key in splitters)]
     total, before, filled, places = sum(load.size for load in loads), 0, [0] * shards, []
-    for load in loads:
-        shard = (2 * before + load.size) * shards // (2 * total)
-        places.append({"range": load.range, "shard": shard, "first_slot": filled[shard]})
-        before += load.size
-        filled[shard] += load.rows
+    for _, (*parts,) in itertools.groupby(loads, lambda load: undivided[load.range]):
+        whole = before, sum(part.size for part in parts)
+        for part in parts:
+            is_small = whole[1] <= _INDIVISIBLE_SHARE * total / shards
+            start, size = whole if is_small else (before, part.size)
+            shard = (2 * start + size) * shards // (2 * total)
+            places.append({"range": part.range, "shard": shard, "first_slot": filled[shard]})
+            before += part.size
+            filled[shard] += part.rows
     schema = pa.schema({"range": pa.int32(), "shard": pa.int32(), "first_slot": pa.int64()})
     return pa.Table.from_pylist(places, schema)
 

@@ -31,6 +31,11 @@ def test_a_text_with_a_third_of_the_rows_is_subdivided(frame):
     )
 
 
+def test_smaller_groups_of_copies_share_a_shard(frame):
+    assigned = assign_shards(frame((n, prose(n % 47, 30)) for n in range(900)), 5)
+    assert len(set(values(assigned, "text", "shard"))) == 47 and len(sizes_by_shard(assigned)) == 5
+
+
 def test_odd_rows_are_all_placed(frame):
     rows = odd_rows() + [(1, "same row")] * 500
     assigned = assign_shards(frame(rows), 4)
