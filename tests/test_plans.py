@@ -27,6 +27,7 @@ def plan(sample):
         ("candidate_furthest_stage", 2, 2),
         ("orphan_events", 2, 2),
         ("constraint_audit", 4, 8),
+        ("offer_pace_segments", 0, 0),
     ],
 )
 def test_scans_and_shuffles(plan, query, scans, shuffles):
