@@ -150,10 +150,10 @@ def offer_signals(
 
 
 def review_agreement(scores: DataFrame, reviews: DataFrame) -> DataFrame:
-    """How well each whole-number ``min_score`` would pick the offers that reviewers accused.
+    """How well each whole-number ``min_score`` would pick the offers that a review accused.
 
     An offer is accused if any review found it automated or tampered, and reviewed if it is accused
-    or was cleared. Reviewers err too, so neither rate can be expected to reach 100.
+    or was cleared. Reviews err too, so neither rate can be expected to reach 100.
     """
     finding = normalized("finding")
     decided = reviews.where(finding.isin("cleared", "automated", "tampered"))

@@ -56,7 +56,7 @@ def suspicious_offer_scores(spark: SparkSession, data_dir: str, tag: str = SEAL_
 
 
 def suspicion_backtest(spark: SparkSession, data_dir: str, tag: str = SEAL_TAG) -> DataFrame:
-    """How well each suspicion threshold picks the case offers that reviewers accused."""
+    """How well each suspicion threshold picks the case offers that a review accused."""
     store = Store(spark, data_dir)
     cases = [store.read(name) for name in ("case_offers", "case_events", "case_changes")]
     scores = suspicion.suspicious_offer_scores(*cases, tag=tag)
