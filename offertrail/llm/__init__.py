@@ -5,5 +5,5 @@ with nulls, empty texts and repeated rows. Two rules hold for all of them: colum
 does not need never disturb it, whatever their names, and an empty table gives an empty result.
 Texts are always processed whole.
 
-Words, n-grams and shingles are compared by 64-bit hashes. Nothing outside this package imports it.
+Words, n-grams and shingles are compared by their hashes. Nothing outside this package imports it.
 """

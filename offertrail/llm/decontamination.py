@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offertrail.llm import arrays
@@ -85,12 +85,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = See
         F.least("doc.place", "item.place").alias("before"),
         F.least("doc.following", "item.following").alias("following"),
         F.least(F.col("item.place") + F.col("item.following"), F.lit(seeds.window)).alias("length"),
+        # Exploding one value has it computed once, and not again for every window below.
         F.explode(F.array(_as_bits(same))).alias("agreeing"),
     )
     length = F.col("length")
     needed = length - F.floor(length * seeds.substitutions / seeds.window)
 
-    def is_overlap(back):
+    def is_overlap(back: Column) -> Column:
         words = F.call_function("shiftright", F.col("agreeing"), seeds.window - 1 - back)
         inside = F.call_function("shiftleft", F.lit(1).cast("long"), length) - 1
         fits = (back <= F.col("before")) & (length - back <= F.col("following"))
@@ -137,12 +138,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     return docs.join(flagged, _row_key(docs) == flagged["row"], "left_anti")
 
 
-def _row_key(docs: DataFrame):
+def _row_key(docs: DataFrame) -> Column:
     own_id = docs["doc_id"].cast("long").alias("doc_id")
     return F.struct(own_id, F.xxhash64(docs["text"]).alias("text_hash"))
 
 
-def _as_bits(flags):
+def _as_bits(flags: Column) -> Column:
     """An array of zeros and ones as a number, the first being its lowest bit."""
     return F.aggregate(F.reverse(flags), F.lit(0).cast("long"), lambda bits, flag: 2 * bits + flag)
 

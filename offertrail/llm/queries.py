@@ -117,3 +117,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under a similarity of 0.9 between sets of three-word shingles."""
     docs = read_table(spark, data_dir, "documents")
     return jaccard.similarity_groups(docs, shingle_words=3, threshold=0.9)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        benchmark_contamination,
+        url_verdicts,
+        language_model_scores,
+        piece_encodings,
+        document_quality,
+        document_shards,
+        document_toxicity,
+        embedding_neighbours,
+        repeated_bytes,
+        near_duplicate_groups,
+    )
+}

@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from offertrail.llm.__main__ import main
 from offertrail.llm.neighbours import nearest_neighbours
 from tests.support import values
 
@@ -47,3 +48,9 @@ def test_unusable_vectors_take_no_part(frame):
 
 def test_an_empty_table_and_a_lone_query(frame):
     assert search(frame, [], 3) == search(frame, [(0, [1.0])], 3) == []
+
+
+def test_the_command_stores_the_whole_result(sample, output):
+    main(["embedding_neighbours", "--data", sample.folder, "--output", output.folder])
+    queries = sample.read("embeddings").where("vec_id % 20 = 0").count()
+    assert output.read("embedding_neighbours").count() == 20 * queries
