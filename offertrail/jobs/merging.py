@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from offertrail.functions.columns import present
 from offertrail.operators.changes import newer_changes
 from offertrail.operators.trends import daily_conversion, revise_daily_conversion
+from offertrail.scale.workspace import scratch_scope, with_known_size
 from offertrail.sources.batches import BatchLog
 from offertrail.sources.keyed import KeyedTable
 from offertrail.sources.schemas import DAY, FRACTION, NUMBER, OFFER_CHANGES, OFFERS, schema_of
@@ -37,11 +38,14 @@ class CurrentOffers:
         if not self.table.layers():
             self.table.upsert(0, offers)
 
-    def apply(self, delivery: DataFrame) -> None:
-        """Merge a delivery of changes. It takes effect either whole or not at all."""
+    def apply(self, delivery: DataFrame, stored: DataFrame | None = None) -> None:
+        """Merge a delivery of changes. It takes effect either whole or not at all.
+
+        A caller that has looked up the ``stored`` rows of the delivery's offers can pass them.
+        """
         number = self.table.next_number()
-        applied = self.table.matching(delivery).where(present("change_id"))
-        self.table.upsert(number, newer_changes(delivery, applied))
+        stored = self.table.matching(delivery) if stored is None else stored
+        self.table.upsert(number, newer_changes(delivery, stored.where(present("change_id"))))
         log.info("Merged delivery %d into %s", number, self.table.folder)
 
     def read(self) -> DataFrame:
@@ -68,17 +72,22 @@ class DailyConversion:
     def apply(self, delivery: DataFrame) -> None:
         """Merge a delivery, then correct the days that its offers leave and join."""
         self._catch_up()
-        self.offers.apply(delivery)
-        self._catch_up()
+        with scratch_scope(delivery.sparkSession):
+            stored = with_known_size(self.offers.table.matching(delivery))
+            self.offers.apply(delivery, stored)
+            self._catch_up(stored)
 
-    def _catch_up(self) -> None:
+    def _catch_up(self, before_merge: DataFrame | None = None) -> None:
         table = self.offers.table
         merge = table.next_number() - 1
         if merge < 0 or self.versions.has(merge):
             return
         if self.versions.has(merge - 1):
             added = table.last_batch()
-            removed = table.matching(added, before=merge)
+            if before_merge is None:
+                removed = table.matching(added, before=merge)
+            else:
+                removed = before_merge.join(added, "offer_id", "left_semi")
             revised = revise_daily_conversion(self.versions.batch(merge - 1), removed, added)
         else:
             revised = daily_conversion(self.offers.read())

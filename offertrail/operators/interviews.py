@@ -79,29 +79,26 @@ def upcoming_interviews(
     # shortlist's last slot is left out, since the cut may have split the rows that share it.
     shortlist = first_rows(scheduled.where(present("candidate_id")), _SLOT, 2 * limit + 1)
     whole = Window.partitionBy()
-    is_cut = F.count("*").over(whole) > 2 * limit
-    marked = shortlist.withColumn("is_split", is_cut & (slot == F.max(slot).over(whole)))
-    sure = F.broadcast(count_copies(marked.where("NOT is_split")))
+    marked = shortlist.withColumns(
+        {"is_cut": F.count("*").over(whole) > 2 * limit, "is_last": slot == F.max(slot).over(whole)}
+    )
+    sure = F.broadcast(count_copies(marked.where("NOT (is_cut AND is_last)")))
     listed = checkpoint(_with_contacts(sure, candidates, limit))
-    if listed.count() == limit:
-        return listed.orderBy(*_LIST_ORDER).limit(limit)
-
-    # Finding the last slot on the list first keeps an id that is repeated in both tables from
-    # multiplying out in the join.
-    earliest = first_matching(scheduled, candidates, "candidate_id", [slot], limit)
-    up_to_last = scheduled.where(slot <= earliest.agg(F.max(slot)).scalar())
-    return _with_contacts(with_known_size(count_copies(up_to_last)), candidates, limit)
+    found, is_cut = listed.agg(F.count("*"), F.max("is_cut")).first()
+    if found < limit and is_cut is not False:
+        # Finding the last slot on the list first keeps an id that is repeated in both tables from
+        # multiplying out in the join.
+        earliest = first_matching(scheduled, candidates, "candidate_id", [slot], limit)
+        up_to_last = scheduled.where(slot <= earliest.agg(F.max(slot)).scalar())
+        listed = _with_contacts(with_known_size(count_copies(up_to_last)), candidates, limit)
+    columns = ("interview_id", "full_name", "email", "schedule_time", "interview_status")
+    return listed.orderBy(*_LIST_ORDER).limit(limit).select(*columns)
 
 
 def _with_contacts(counted: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
     listed = counted.join(candidates, "candidate_id").orderBy(*_LIST_ORDER).limit(limit)
     repeats = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(limit))))
-    return (
-        listed.withColumn("copy", repeats)
-        .orderBy(*_LIST_ORDER)
-        .limit(limit)
-        .select("interview_id", "full_name", "email", "schedule_time", "interview_status")
-    )
+    return listed.withColumn("copy", repeats).orderBy(*_LIST_ORDER).limit(limit)
 
 
 def interview_offer_attribution(interviews: DataFrame, offers: DataFrame) -> DataFrame:

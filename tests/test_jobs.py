@@ -35,6 +35,17 @@ def test_a_load_leaves_nothing_of_the_one_before(sample, awkward, output):
         assert Counter(values(output.read(name))) == Counter(values(awkward.read(name)))
 
 
+@pytest.mark.parametrize("damaged", ["candidates", "offer_events"])
+def test_a_load_that_fails_in_one_table_changes_none(awkward, output, tmp_path, damaged):
+    loading.replace_tables(awkward, output)
+    source = Store(output.spark, write_tables(tmp_path / "source", {}))
+    Path(source.path(damaged), "part-1.parquet").write_text("damaged on purpose")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        loading.replace_tables(source, output)
+    for name in FUNNEL_TABLES:
+        assert Counter(values(output.read(name))) == Counter(values(awkward.read(name)))
+
+
 def test_a_store_cannot_be_loaded_from_itself(awkward):
     with pytest.raises(ValueError, match="itself"):
         loading.replace_tables(awkward, Store(awkward.spark, f"file://{awkward.folder}/"))
