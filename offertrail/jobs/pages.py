@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from offertrail.lifecycle import FRESHNESS_SLA_HOURS
 from offertrail.operators import candidates, cohorts, funnel, interviews, overview, quality, trends
+from offertrail.scale.workspace import checkpoint
 from offertrail.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -20,10 +21,11 @@ def refresh_overview(
 ) -> dict[str, DataFrame]:
     """The executive overview: the metric dictionary, the cards and the daily trend."""
     offers, booked = store.offers, store.interviews
+    headline = checkpoint(overview.headline_metrics(offers, booked))
     tables = output.replace_all(
         {
-            "metric_dictionary": overview.metric_dictionary(offers, booked),
-            "headline_metrics": overview.headline_metrics(offers, booked),
+            "metric_dictionary": overview.describe_metrics(headline, booked),
+            "headline_metrics": headline,
             "quality_summary": quality.quality_summary(
                 store.candidates, offers, store.events, as_of, sla_hours
             ),

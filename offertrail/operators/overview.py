@@ -86,7 +86,11 @@ def headline_metrics(offers: DataFrame, interviews: DataFrame) -> DataFrame:
 
 def metric_dictionary(offers: DataFrame, interviews: DataFrame) -> DataFrame:
     """One row per headline metric: its value, where it comes from and what to do about it."""
-    funnel = funnel_counts(offers).select("total_offers", *rate_percentages())
+    return describe_metrics(funnel_counts(offers).select("*", *rate_percentages()), interviews)
+
+
+def describe_metrics(funnel: DataFrame, interviews: DataFrame) -> DataFrame:
+    """The ``metric_dictionary`` from a row of counts and rates that is at hand."""
     entries = as_rows(
         {
             "position": position,

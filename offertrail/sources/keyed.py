@@ -1,5 +1,7 @@
 """A Parquet table that is updated by key, for where no table format with MERGE is installed."""
 
+import math
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,12 +13,14 @@ from offertrail.functions.columns import present
 from offertrail.scale.joins import having_match, lacking_match
 from offertrail.sources import files
 from offertrail.sources.notes import Note
-from offertrail.sources.schemas import no_rows
+from offertrail.sources.schemas import NUMBER, extended, no_rows
 
 _LAYERS_PER_MERGE = 4
 # Parquet records the range of keys in every page, so a search reads one short page per key.
 _ROWS_PER_PAGE = 32
-_MOST_KEYS_IN_A_FILTER = 5000
+_SHORT_PAGES = {"parquet.page.row.count.limit": _ROWS_PER_PAGE, "parquet.enable.dictionary": False}
+_MOST_KEYS_IN_A_FILTER = 1000
+_SHORT_LIST = 10
 
 
 class Layer(NamedTuple):
@@ -77,32 +81,31 @@ class KeyedTable:
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose first key occurs in ``wanted``. A null key matches nothing.
 
-        A few keys are pushed down to Parquet. With so many that most pages would be read anyway,
-        the table is scanned and joined instead.
+        A few keys are pushed down to Parquet. Every row of their pages is then held against all of
+        them, so for more keys it is cheaper to scan the table and join.
         """
         layers, key = self.layers(before), self.keys[0]
         stored = sum(layer.rows for layer in layers)
         if not stored:
             return no_rows(self.spark, self.schema)
-        few = min(stored // _ROWS_PER_PAGE, _MOST_KEYS_IN_A_FILTER)
+        few = min(stored // _ROWS_PER_PAGE, math.isqrt(stored), _MOST_KEYS_IN_A_FILTER)
         found = wanted.where(present(key)).select(F.hex(key)).distinct().limit(few + 1).collect()
         if len(found) > few:
             return having_match(self._overlay(layers), wanted, key)
         # For a long IN list, Parquet compares pages only with the list's least and greatest value.
-        tests = [f"{key} = string(x'{value}')" for (value,) in found]
+        values = [f"string(x'{value}')" for (value,) in found]
+        lists = (values[at : at + _SHORT_LIST] for at in range(0, len(values), _SHORT_LIST))
+        tests = [f"{key} IN ({', '.join(short)})" for short in lists]
         return self._overlay(layers, " OR ".join(tests) or "false")
 
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer in use, for a retention job to take away."""
-        layers = self.layers()
-        named = (
-            name.removeprefix("batches-").split("-")
-            for name in files.names(self.spark, self.folder)
-        )
-        spans = {(int(span[0]), int(span[1])) for span in named if len(span) == 2}
-        spans -= {(layer.first, layer.last) for layer in layers}
-        inside = (s for s in spans if any(a <= s[0] and s[1] <= b for a, b, _ in layers))
-        return [self._path(*span) for span in sorted(inside)]
+        finished = self.next_number()
+        current = {self._path(layer.first, layer.last) for layer in self.layers()}
+        spans = re.findall(r"batches-(\d+)-(\d+)", " ".join(files.names(self.spark, self.folder)))
+        # A folder that ends with the last batch may be a merge that is being written just now.
+        older = {self._path(first, last) for first, last in spans if int(last) + 1 < finished}
+        return sorted(older - current)
 
     def _merged(self, layers: list[Layer]) -> list[Layer]:
         for index, layer in enumerate(layers[: 1 - self.layers_per_merge]):
@@ -116,22 +119,16 @@ class KeyedTable:
         return f"{self.folder}/batches-{first}-{last}"
 
     def _write(self, first: int, last: int, rows: DataFrame) -> Layer:
-        rows, written = rows.to(self.schema).withColumn(
-            "_batch", F.lit(last).cast("long")
-        ), Observation()
-        options = {}
-        if self.searchable:
-            rows = rows.orderBy(*self.keys)
-            options = {
-                "parquet.page.row.count.limit": _ROWS_PER_PAGE, "parquet.enable.dictionary": False
-            }
+        rows = rows.to(self.schema).withColumn("_batch", F.lit(last).cast("long"))
+        rows, options = (rows.orderBy(*self.keys), _SHORT_PAGES) if self.searchable else (rows, {})
+        written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.options(**options)
         writer.parquet(self._path(first, last), mode="overwrite")
         return Layer(first, last, written.get["rows"])
 
     def _overlay(self, layers: Sequence[Layer], condition: str = "true") -> DataFrame:
         def scan(*chosen: Layer) -> DataFrame:
-            reader = self.spark.read.schema(StructType(self.schema.fields[:]).add("_batch", "long"))
+            reader = self.spark.read.schema(extended(self.schema, _batch=NUMBER))
             return reader.parquet(*(self._path(*layer[:2]) for layer in chosen)).where(condition)
 
         filled = [layer for layer in layers if layer.rows]
