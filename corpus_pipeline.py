@@ -13,8 +13,12 @@ from offertrail.scale.workspace import staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row whose text the classifier rejects. Null and empty texts stay."""
-    model = toxicity.train_toxicity(docs, training_labels(spark, sf_dir))
+    """Drop each row whose text the classifier rejects. Null and empty texts stay.
+
+    It learns from the stored documents, since those are the texts that the labels describe.
+    """
+    labelled = read_table(spark, sf_dir, "documents")
+    model = toxicity.train_toxicity(labelled, training_labels(spark, sf_dir))
     return toxicity.without_toxic(docs, model)
 
 

@@ -42,7 +42,7 @@ def backoff_scores(
     Returns ``doc_id``, ``n_words``, ``n_backoffs`` (the words that gave up context), ``log_score``
     (the sum of the words' log10 scores) and ``perplexity``, one row per input row. A null or
     wordless text has a score of 0 and a null perplexity. Ids only label the result and may be null
-    or repeated; a repeated row counts as another document.
+    or repeated; a repeated row counts as another document, so remove copies before scoring.
     """
     if order < 1 or not 0 < penalty <= 1:
         raise ValueError("The order must be at least 1 and the penalty above 0 and at most 1.")
