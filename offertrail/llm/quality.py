@@ -204,18 +204,19 @@ def _logistic(
         logits = (features @ point[:-1].astype(features.dtype)).astype(float) + point[-1]
         errors, drift = importance * (sigmoid(logits) - targets), point - centre
         slope = np.append(errors.astype(features.dtype) @ features, errors.sum())
-        return importance @ log_loss(
-            logits, targets
-        ) + ridge * drift @ drift, slope + 2 * ridge * drift
+        value = importance @ log_loss(logits, targets) + ridge * drift @ drift
+        return value, slope + 2 * ridge * drift
 
     point = minimise(objective, centre, tolerance=1e-5)
     return _Linear(point[:-1], float(point[-1]))
 
 
 def _surest(
-    unlabelled: DataFrame, models: dict[
-        str, _Linear
-    ], used: np.ndarray, limit: int, confidence: float
+    unlabelled: DataFrame,
+    models: dict[str, _Linear],
+    used: np.ndarray,
+    limit: int,
+    confidence: float,
 ) -> pa.Table:
     """For each view and class, the ``limit`` unused texts of the corpus that it is surest of."""
 

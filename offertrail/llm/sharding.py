@@ -68,9 +68,7 @@ def write_shards(docs: DataFrame, path: str, shards: int, **options) -> None:
 def _choose_splitters(keys: DataFrame, ranges: int) -> tuple[list[bytes], list[Row]]:
     """The last key of each range but the final one, and the exact load of those that have rows."""
     splitters: list[bytes] = []
-    measures = F.expr("sum(size) AS size"), F.expr("max(size) AS largest"), F.expr(
-        "count(*) AS rows"
-    )
+    measures = list(map(F.expr, ["sum(size) AS size", "max(size) AS largest", "count(*) AS rows"]))
     for attempt in itertools.count():
         ranged = keys.withColumn("range", _range_of(splitters))
         loads = sorted(ranged.groupBy("range").agg(*measures).collect())

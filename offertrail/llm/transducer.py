@@ -287,9 +287,8 @@ class _Merges:
         left, right = self._first_step[last], self._first_step[following]
         while len(pending):
             border = self._pairs.get_indexer(self._tails[left] << 32 | self._heads[right])
-            across, on_left, on_right = self._pair_ranks[
-                border
-            ], self._ranks[left], self._ranks[right]
+            across = self._pair_ranks[border]
+            on_left, on_right = self._ranks[left], self._ranks[right]
             # Among merges of equal rank, the leftmost comes first.
             crosses = (across < on_left) & (across <= on_right)
             apart[pending[crosses]] = False

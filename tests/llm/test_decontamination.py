@@ -56,9 +56,8 @@ def test_rows_are_judged_by_their_own_text(frame):
     stays = [
         (1, clean), (None, clean), (3, None), (4, " ".join(words[:9])), (5, " ".join(words[9:18]))
     ]
-    docs, items = frame([*stays, (1, leak), (2, leak), (2, leak), (None, leak)]), frame(
-        ITEMS, ITEM_COLUMNS
-    )
+    docs = frame([*stays, (1, leak), (2, leak), (2, leak), (None, leak)])
+    items = frame(ITEMS, ITEM_COLUMNS)
     flagged = [(doc_id, True, 1, 40) for doc_id in (1, 2, 2, None)]
     passed = [(doc_id, False, 0, 0) for doc_id, _ in stays]
     assert Counter(values(contamination(docs, items))) == Counter(flagged + passed)
