@@ -25,7 +25,6 @@ from offertrail.functions.columns import bundled
 from offertrail.llm import arrays
 from offertrail.llm.learning import label_sample, log_loss, minimise, sigmoid
 from offertrail.llm.texts import TextColumn, plain_words, slices
-from offertrail.scale.partitions import spread
 from offertrail.scale.workspace import scratch_scope, staged
 
 # Identity terms that may stand in for one another. The first of each set names no group at all.
@@ -103,7 +102,7 @@ def train_toxicity(
         label_sample(labels, "toxic", max_examples), "doc_id"
     )
     with scratch_scope(docs.sparkSession):
-        distinct = spread(labelled, "text").groupBy("text").agg(F.max("label").alias("label"))
+        distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
         examples = staged(distinct)
         screened = _screen(examples, max_features)
         features, evidence, purity = (column.to_numpy() for column in screened.columns)
