@@ -9,6 +9,7 @@ Shingles that only one document holds lead every order and can match nothing. Mo
 enough of them to fill their prefix, and take no further part. Equal sets take part once.
 """
 
+import operator
 from fractions import Fraction
 from functools import reduce
 from typing import NamedTuple
@@ -89,7 +90,8 @@ def similarity_join(
 
     ``members`` gives each row's ``doc_id``, ``n_shingles`` and ``representative``, the smallest id
     with the same set. ``pairs`` gives the linked representatives ``a`` < ``b`` and their
-    ``similarity``. There can be as many as the square of a group of near copies.
+    ``similarity``. There can be as many as the square of a group of near copies, and a pair comes
+    once for each of its rows if an id is repeated.
     """
     rule = _Rule.of(shingle_words, threshold, orders)
     members, sets, postings = _index(docs, rule, layout)
@@ -157,7 +159,7 @@ class _Rule(NamedTuple):
         holders = replies(messages)[key_of]
         sizes = np.bincount(rows, minlength=len(block))
         shared = np.bincount(rows[holders > 1], minlength=len(block))
-        spare = shared + sizes * self.part // -self.whole
+        spare = shared - (sizes * self.part + self.whole - 1) // self.whole
         might_link = (spare >= 0) & (sizes > 0) & block["doc_id"].is_valid().to_numpy()
         shared, lengths = shared * might_link, (spare + 1) * might_link
         kept = might_link[rows] & (holders > 1)
@@ -294,11 +296,11 @@ def _verified(candidates: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
         lengths = (F.greatest(end.n_shared - needed + 1, F.lit(0)).cast("int") for end in ends)
         return F.arrays_overlap(*(F.slice(end[name], 1, n) for end, n in zip(ends, lengths)))
 
-    passes = reduce(lambda left, right: left & right, map(prefixes_meet, rule.prefixes))
+    passes = reduce(operator.and_, map(prefixes_meet, rule.prefixes))
     overlap = F.when(passes, F.size(F.array_intersect(a.shared, b.shared)))
     similarity = overlap / (a.n_shingles + b.n_shingles - overlap)
-    links = pairs.where(overlap >= needed)
-    return links.groupBy("a", "b").agg(F.max(similarity).alias("similarity"))
+    # Grouping by an end here would keep Spark from splitting the join for a popular set.
+    return pairs.where(overlap >= needed).select("a", "b", similarity.alias("similarity"))
 
 
 def _to_roots(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
