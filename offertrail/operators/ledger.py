@@ -100,12 +100,12 @@ def check_receipts(receipts: DataFrame, roots: DataFrame) -> DataFrame:
 
     reached = F.aggregate(F.array_remove(F.split("proof", ","), ""), _leaf(), climb)
     published = roots.select("signing_day", "root", F.lit(True).alias("is_published")).distinct()
-    is_sound = F.col("proof").rlike(_PROOF) & (F.col("leaf") == _leaf()) & (
-        F.col("root") == reached
-    )
+    adds_up = (F.col("leaf") == _leaf()) & (F.col("root") == reached)
     # One root per day, so the calendar bounds the broadcast.
     checked = receipts.join(F.broadcast(published), ["signing_day", "root"], "left")
-    is_valid = F.coalesce(F.col("is_published") & is_sound, F.lit(False))
+    is_valid = F.coalesce(
+        F.col("is_published") & F.col("proof").rlike(_PROOF) & adds_up, F.lit(False)
+    )
     return checked.select(*receipts.columns, is_valid.alias("is_valid"))
 
 

@@ -98,9 +98,8 @@ def quality_summary(
 ) -> DataFrame:
     """Run all health checks, store the monitoring page, and return its summary."""
     output = output_store(spark, output_dir)
-    return pages.refresh_monitoring(Store(spark, data_dir), output, as_of, sla_hours=sla_hours)[
-        "quality_summary"
-    ]
+    tables = pages.refresh_monitoring(Store(spark, data_dir), output, as_of, sla_hours)
+    return tables["quality_summary"]
 
 
 def executive_overview_refresh(
@@ -112,9 +111,8 @@ def executive_overview_refresh(
 ) -> DataFrame:
     """Store the executive overview, and return its metric dictionary."""
     output = output_store(spark, output_dir)
-    return pages.refresh_overview(Store(spark, data_dir), output, as_of, sla_hours=sla_hours)[
-        "metric_dictionary"
-    ]
+    tables = pages.refresh_overview(Store(spark, data_dir), output, as_of, sla_hours)
+    return tables["metric_dictionary"]
 
 
 def funnel_analytics_refresh(

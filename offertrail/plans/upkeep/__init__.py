@@ -1,13 +1,15 @@
 """Named queries that keep a store sound: seals, their ledger, reminders, keys and compaction."""
 
+import itertools
+from bisect import bisect_left
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail.functions.seals import seal, verdict
-from offertrail.functions.times import day_of
+from offertrail.functions.times import day_of, period_number
 from offertrail.jobs import enforcing, reminders, sealing
 from offertrail.lifecycle import SEAL_TAG
 from offertrail.operators import changes, ledger
@@ -109,11 +111,15 @@ def compact_event_log(
 
 
 def _in_time_order(events: DataFrame, deliveries: int) -> list[DataFrame]:
-    """Cut the events into about equal spans of time. Those without one are dealt out by id."""
-    hour = F.unix_date("event_day") * 24 + F.hour("event_timestamp")
-    shares = [number / deliveries for number in range(1, deliveries)]
-    bounds = events.select(hour.alias("hour")).approxQuantile("hour", shares, 0.001)
-    by_time = F.when(F.isnotnull(hour), sum((hour > bound).cast("int") for bound in bounds))
+    """Cut the events by time into about equal parts, which are the same in a resumed run."""
+    hour = period_number("event_timestamp", timedelta(hours=1))
+    # The calendar bounds this list.
+    counts = sorted(events.where(F.isnotnull(hour)).groupBy(hour).count().collect())
+    so_far = list(itertools.accumulate(count for _, count in counts))
+    cuts = [
+        bisect_left(so_far, so_far[-1] * n / deliveries) for n in range(1, deliveries) if counts
+    ]
+    by_time = sum(((hour > counts[cut][0]).cast("int") for cut in cuts), 0 * hour)
     delivery = F.coalesce(by_time, F.pmod(F.hash("event_id"), F.lit(deliveries)))
     return [events.where(delivery == number) for number in range(deliveries)]
 

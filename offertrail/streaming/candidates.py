@@ -52,10 +52,9 @@ class AutoSchedule(StreamJob):
 
     def _follow_interviews(self) -> str:
         """Take in the files written since last time. Returns a digest of all ids seen so far."""
-        seen = {"until": 0, "files": [], "digest": "0"} | self._followed.read()
-        written, name = F.unix_millis("_metadata.file_modification_time"), F.col(
-            "_metadata.file_name"
-        )
+        seen = {"until": 0, "files": [], "digest": 0} | self._followed.read()
+        written = F.unix_millis("_metadata.file_modification_time")
+        name = F.col("_metadata.file_name")
         # Spark drops the other files by their dates, without opening them.
         fresh = self.store.interviews.where((written >= seen["until"]) & ~name.isin(seen["files"]))
         by_time = fresh.groupBy(written.alias("time")).agg(
@@ -68,11 +67,9 @@ class AutoSchedule(StreamJob):
             people = fresh.where(present("candidate_id")).select("candidate_id").distinct()
             self.booked.upsert(self.booked.next_number(), people)
             files += seen["files"] if until == seen["until"] else []
-            seen = {
-                "until": until, "files": files, "digest": str(int(seen["digest"]) + int(digest))
-            }
+            seen = {"until": until, "files": files, "digest": seen["digest"] + int(digest)}
             self._followed.write(seen)
-        return seen["digest"]
+        return str(seen["digest"])
 
 
 class CandidateSessions(UpsertJob):

@@ -126,9 +126,8 @@ class ChangeVerifier(UpsertJob):
         self.tag = tag
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        verdicts, is_tampered = changes.change_verdicts(
-            rows, self.tag
-        ), F.col("status") == "TAMPERED"
+        verdicts = changes.change_verdicts(rows, self.tag)
+        is_tampered = F.col("status") == "TAMPERED"
         once = verdicts.where(is_tampered).dropDuplicates(["change_id"])
         by_offer = once.union(verdicts.where(~is_tampered)).groupBy("offer_id")
         return by_offer.agg(

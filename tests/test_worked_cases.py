@@ -108,9 +108,8 @@ CASES = {
     ),
     "six_stage_funnel": Case(
         {
-            "offers": [
-                offer(who=who, accepted=at()) for who in ("a", "b", None)
-            ] + [offer(who="a")],
+            "offers": [offer(who=who, accepted=at()) for who in ("a", "b", None)]
+            + [offer(who="a")],
             "interviews": [
                 ("1", "a", None, "Completed"), ("2", "a"), ("3", "b", None, "completed"), ("4",)
             ],
