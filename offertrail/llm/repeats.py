@@ -17,6 +17,7 @@ is split into single windows, each sent once per block and routed by its own has
 """
 
 import itertools
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -39,9 +40,11 @@ _ROUTES_PER_SHARD = 64
 _KEY_BYTES = 4
 # Windows are hashed this many at a time, to stay in the processor's cache. No fragment has more.
 _STRIDE = 1 << 15
+_PORTION = 1 << 19
 _LAST_ID = np.iinfo(np.int64).max
 
-# Consecutive windows of one text. ``bytes`` is null if they are already known to be repeats.
+# Consecutive windows of one text. Without ``bytes``, the row only passes through, to remind its
+# block that these are crowded and were sent one by one.
 _FRAGMENT = "shard int, route long, block int, start long, windows long, doc_id long, bytes binary"
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -71,7 +74,7 @@ def repeated_passages(
     fragments = blocks.apply_with(routes, routing.cut_fragments, _FRAGMENT)
     repeats = by_number(fragments, "shard", blocks.count).applyInArrow(
         lambda shard: _search_shard(shard, min_bytes, layout.block_bytes // 2),
-        "block int, start long, windows long",
+        "block int, start long, windows long, is_crowded boolean",
     )
     result = StructType.fromDDL(
         f"doc_id long, n_bytes long, spans {_SPANS}, kept binary, text string"
@@ -142,42 +145,33 @@ class _Routing(NamedTuple):
 
         ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()
         whole, crowded = routes >= _FIRST_ROUTE, routes == _CROWDED
-        parts = [self._fragments(texts, ids, starts[whole], windows[whole], routes[whole])]
-        singles = arrays.ranges(starts[crowded], windows[crowded])
-        for begin in range(0, len(singles), 16 * _STRIDE):
-            parts += self._single_windows(texts, ids, singles[begin : begin + 16 * _STRIDE])
+        parts = [
+            self._fragments(texts, ids, starts[whole], windows[whole], routes[whole]),
+            self._fragments(texts, ids, starts[crowded], windows[crowded], None),
+        ]
+        for places, firsts in _equal_windows(texts, starts[crowded], windows[crowded], self.width):
+            distinct = places[places == firsts]
+            hashes = np.zeros(len(distinct), np.uint64)
+            for offset in range(self.width):
+                hashes = arrays.chain(hashes, texts.data[distinct + offset])
+            single = np.ones_like(distinct)
+            parts.append(self._fragments(texts, ids, distinct, single, self._route(hashes)))
         fragments = pa.concat_tables(parts)
         return fragments.append_column("block", pa.repeat(block["block"][0], len(fragments)))
 
-    def _single_windows(self, texts: Texts, ids: np.ndarray, starts: np.ndarray) -> list[pa.Table]:
-        """Send each distinct window for its first holder here. For later ones it is a repeat."""
-        windows = np.lib.stride_tricks.sliding_window_view(texts.data, self.width)[starts]
-        contents = Texts(windows.ravel(), np.arange(len(starts) + 1) * self.width).to_arrow()
-        kind = contents.dictionary_encode().indices.to_numpy()
-        holder = ids[texts.row_of(starts)]
-        repeated = _has_smaller(kind, holder)
-
-        hashes = np.zeros(np.count_nonzero(~repeated), np.uint64)
-        for column in windows[~repeated].T:
-            hashes = arrays.chain(hashes, column)
-        fresh = starts[~repeated]
-        known, lengths = _consecutive(starts[repeated])
-        return [
-            self._fragments(texts, ids, fresh, np.ones_like(fresh), self._route(hashes)),
-            self._fragments(texts, ids, known, lengths, self._route(arrays.mix(known)), known=True),
-        ]
-
     def _fragments(
         self,
         texts: Texts,
         ids: np.ndarray,
         starts: np.ndarray,
         windows: np.ndarray,
-        routes: np.ndarray,
-        known: bool = False,
+        routes: np.ndarray | None,
     ) -> pa.Table:
-        contents, lengths = pa.nulls(len(starts), pa.binary()), windows + self.width - 1
-        if not known:
+        holders, lengths = ids[texts.row_of(starts)], windows + self.width - 1
+        if routes is None:
+            routes = self._route(arrays.chain(arrays.mix(holders), starts))
+            contents = pa.nulls(len(starts), pa.binary())
+        else:
             data = texts.data[arrays.ranges(starts, lengths)]
             contents = Texts(data, arrays.offsets_of(lengths)).to_arrow()
         return pa.table(
@@ -186,7 +180,7 @@ class _Routing(NamedTuple):
                 "route": routes,
                 "start": starts,
                 "windows": windows,
-                "doc_id": ids[texts.row_of(starts)],
+                "doc_id": holders,
                 "bytes": contents,
             }
         )
@@ -232,42 +226,68 @@ def _window_starts(lengths: np.ndarray, width: int) -> np.ndarray:
     return np.repeat(np.tile([True, False], len(lengths)), counts)
 
 
+def _equal_windows(
+    texts: Texts, starts: np.ndarray, windows: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions: the places of these runs' windows, and of the first that equals each."""
+    every_place = arrays.ranges(starts, windows)
+    for begin in range(0, len(every_place), _PORTION):
+        places = every_place[begin : begin + _PORTION]
+        data = np.lib.stride_tricks.sliding_window_view(texts.data, width)[places].ravel()
+        contents = Texts(data, np.arange(len(places) + 1) * width).to_arrow()
+        kind = contents.dictionary_encode().indices.to_numpy()
+        yield places, _smallest(kind, places)[kind]
+
+
 def _search_shard(shard: pa.Table, width: int, array_bytes: int) -> pa.Table:
     """The runs of repeated windows. A large shard gets several arrays, divided between routes."""
-    settled = shard["bytes"].is_null()
-    found = [shard.filter(settled).select(["block", "start", "windows"])]
+    passing = shard.filter(shard["bytes"].is_null()).select(["block", "start", "windows"])
+    found = [passing.append_column("is_crowded", pa.repeat(True, len(passing)))]
     shard = shard.filter(shard["bytes"].is_valid()).sort_by("route")
     before = arrays.offsets_of(shard["windows"].to_numpy() + width - 1)
     heads = np.flatnonzero(arrays.changes(shard["route"].to_numpy()))
     cuts = heads[arrays.changes(before[heads] // array_bytes)]
     for start, end in itertools.pairwise([*cuts, len(shard)]):
-        found.append(_repeated_windows(shard.slice(start, end - start), width))
+        repeats = _repeated_windows(shard.slice(start, end - start), width)
+        found.append(repeats.append_column("is_crowded", pa.repeat(False, len(repeats))))
     return pa.concat_tables(found)
 
 
 def _repeated_windows(fragments: pa.Table, width: int) -> pa.Table:
+    """Hold every window against its first holder. Equal fragments are suffix-sorted only once."""
     # A byte that no text holds ends each fragment, so that no run of one byte grows across them.
-    texts = Texts.of(
-        pc.binary_join_element_wise(fragments["bytes"].cast(pa.binary()), b"", b"\xff")
-    )
+    ended = pc.binary_join_element_wise(fragments["bytes"].cast(pa.binary()), b"", b"\xff")
+    encoded, ids = ended.combine_chunks().dictionary_encode(), fragments["doc_id"].to_numpy()
+    texts, text_of = Texts.of(encoded.dictionary), encoded.indices.to_numpy()
+    first_holders = _first_holders(texts, _smallest(text_of, ids), width)
+
+    # The position after a fragment's last window is never a repeat, which keeps the runs apart.
+    sizes = fragments["windows"].to_numpy() + 1
+    repeated = first_holders[arrays.ranges(texts.offsets[text_of], sizes)] < np.repeat(ids, sizes)
+    starts, lengths = _consecutive(np.flatnonzero(repeated))
+    offsets = arrays.offsets_of(sizes)
+    row = np.searchsorted(offsets, starts, "right") - 1
+    in_block = fragments["start"].to_numpy()[row] + starts - offsets[row]
+    return pa.table({"block": fragments["block"].take(row), "start": in_block, "windows": lengths})
+
+
+def _first_holders(texts: Texts, ids: np.ndarray, width: int) -> np.ndarray:
+    """For the window at each position, the smallest id in its run of the suffix array."""
     suffixes = suffix_array(texts.data)
     shared_bytes = permuted_common_prefixes(texts.data, suffixes)
     kind = np.cumsum((shared_bytes < width)[suffixes], dtype=np.int32)
-
     is_window = _window_starts(texts.lengths, width + 1)[suffixes]
     windows, kind = suffixes[is_window], kind[is_window]
-    holder = np.repeat(fragments["doc_id"].to_numpy(), texts.lengths)[windows]
-    starts, lengths = _consecutive(np.sort(windows[_has_smaller(kind, holder)]))
-    row = texts.row_of(starts)
-    in_block = fragments["start"].to_numpy()[row] + starts - texts.offsets[row]
-    return pa.table({"block": fragments["block"].take(row), "start": in_block, "windows": lengths})
+    first = np.full(len(texts.data), _LAST_ID)
+    first[windows] = _smallest(kind, np.repeat(ids, texts.lengths)[windows])[kind]
+    return first
 
 
-def _has_smaller(kind: np.ndarray, holder: np.ndarray) -> np.ndarray:
-    """Whether a window of the same kind has a smaller holder."""
+def _smallest(kind: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The smallest value of each kind."""
     smallest = np.full(kind.max() + 1, _LAST_ID)
-    np.minimum.at(smallest, kind, holder)
-    return smallest[kind] < holder
+    np.minimum.at(smallest, kind, values)
+    return smallest
 
 
 def _consecutive(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -276,10 +296,24 @@ def _consecutive(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions[heads], lengths
 
 
-def _cut_out(width: int, block: pa.Table, repeats: pa.Table) -> pa.Table:
-    texts, repeats = Texts.of(block["text"]), repeats.sort_by("start")
-    starts = repeats["start"].to_numpy()
-    ends, rows = starts + repeats["windows"].to_numpy() + width - 1, texts.row_of(starts)
+def _all_repeats(block: pa.Table, texts: Texts, found: pa.Table, width: int) -> np.ndarray:
+    """The places of a block's repeated windows. A crowded one follows the first that equals it."""
+    found, ids = found.sort_by("start"), block["doc_id"].fill_null(_LAST_ID).to_numpy()
+    starts, windows, crowded = (
+        found[name].to_numpy() for name in ("start", "windows", "is_crowded")
+    )
+    is_repeat = np.zeros(len(texts.data), bool)
+    is_repeat[arrays.ranges(starts[~crowded], windows[~crowded])] = True
+    for places, firsts in _equal_windows(texts, starts[crowded], windows[crowded], width):
+        is_later = ids[texts.row_of(firsts)] < ids[texts.row_of(places)]
+        is_repeat[places] = is_repeat[firsts] | is_later
+    return np.flatnonzero(is_repeat)
+
+
+def _cut_out(width: int, block: pa.Table, found: pa.Table) -> pa.Table:
+    texts = Texts.of(block["text"])
+    starts, windows = _consecutive(_all_repeats(block, texts, found, width))
+    ends, rows = starts + windows + width - 1, texts.row_of(starts)
     heads, members = arrays.runs(arrays.changes(rows) | (starts > np.roll(ends, 1)))
     starts, ends, rows = starts[heads], ends[heads + members - 1], rows[heads]
 

@@ -70,6 +70,12 @@ def test_other_lengths_on_a_tiny_alphabet(frame, width):
     assert found(frame(rows), min_bytes=width, layout=Layout(2000)) == brute_force(rows, width)
 
 
+def test_a_very_long_run_of_one_pattern(frame):
+    docs = frame([(1, "ha " * 20), (2, "x" + "ha " * 400_000), (3, "a" * 10**6)])
+    cut = repeated_passages(docs, layout=Layout(block_bytes=1 << 19))
+    assert sorted(values(cut, "doc_id", "spans")) == [(1, []), (2, [(1, 1_200_001)]), (3, [])]
+
+
 def test_cutting_keeps_whole_characters_and_all_other_columns(frame):
     passage = prose(3, 30)
     texts = [f"é{passage}é", f"©{passage}è", f"é{passage}é", None, " ", "short"]
