@@ -3,8 +3,8 @@
 A host's share of bad pages has a beta prior centred on its registered domain's, the domain's on
 its suffix's, and the suffix's on the whole crawl's. How strong the prior is at each level is
 estimated from how much siblings there really differ. A host is blocked only if even the lower
-bound of its posterior is too high, so that a few unlucky pages do not condemn it, while an unseen
-host of a bad domain is blocked at once.
+bound of its posterior is too high, so that a few unlucky pages do not condemn it. An unseen host of
+a bad domain is blocked at once, provided that hosts in general resemble their siblings.
 """
 
 from collections.abc import Sequence
@@ -132,14 +132,19 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """
     z = NormalDist().inv_cdf(confidence)
     beta = F.greatest(beta, F.lit(0.5))
-    spread_a, spread_b = 1 / (9 * alpha), 1 / (9 * beta)
-    mean_a, mean_b = 1 - spread_a, 1 - spread_b
+    (mean_a, spread_a), (mean_b, spread_b) = _cube_root_moments(alpha), _cube_root_moments(beta)
     margin = z * F.sqrt(mean_a**2 * spread_b + mean_b**2 * spread_a - z * z * spread_a * spread_b)
     root = F.try_divide(mean_a**2 - z * z * spread_a, mean_a * mean_b + margin)
     odds = F.when(mean_a > z * F.sqrt(spread_a), root**3 * alpha / beta).otherwise(0.0)
     return 1 - 1 / (1 + odds)
 
 
+def _cube_root_moments(shape: Column) -> tuple[Column, Column]:
+    """The mean and variance of the cube root of a gamma variable over its mean, as series."""
+    first, third = 1 / (9 * shape), 1 / (2187 * F.greatest(shape, F.lit(1.0)) ** 3)
+    return 1 - first + 10 * third, first - 13 * third
+
+
 def _url_part(url: str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
@@ -204,8 +209,13 @@ def _pooled(children: DataFrame, ancestors: Sequence[str], strength: float) -> D
 
 
 def _posterior(children: DataFrame, parents: DataFrame, parent: str, strength: float) -> DataFrame:
-    """Centre each child's prior on its parent's posterior, less the child's own part in that."""
+    """Centre each child's prior on its parent's posterior, less the child's own part in that.
+
+    The prior's variance is that among siblings plus what is still unsure about the parent.
+    """
     size, bad, weight = F.col("labelled"), F.col("bad"), _weight(strength)
-    centre = (F.col("alpha") - weight * bad) / (F.col("mass") - weight * size)
-    posterior = {"alpha": strength * F.greatest(centre, F.lit(1e-9)) + bad, "mass": strength + size}
+    known = F.greatest(F.col("mass") - weight * size, F.lit(1e-9))
+    centre = F.greatest((F.col("alpha") - weight * bad) / known, F.lit(1e-9))
+    prior = strength * known / (strength + known + 1)
+    posterior = {"alpha": prior * centre + bad, "mass": prior + size}
     return join_lookup(children, parents, parent, how="inner").withColumns(posterior)

@@ -38,32 +38,46 @@ def test_the_longest_fitting_rule_decides(frame):
     assert Counter(found) == Counter((page_id, *RULED[url]) for page_id, url in rows)
 
 
-def test_hosts_inherit_the_reputation_of_their_domain(frame):
-    def labelled(host: str, bad: int, pages: int) -> list[tuple]:
-        return [(f"http://{host}/{n}", n < bad) for n in range(pages)]
+def labelled(host: str, bad: int, pages: int) -> list[tuple]:
+    return [(f"http://{host}/{n}", n < bad) for n in range(pages)]
+
 
-    outcomes = [(None, True), ("http://new.spam0.co.uk/", None)]
+def assert_verdicts(frame, expected: dict[str, str], *more_outcomes: tuple) -> None:
+    """Judge URLs in a crawl with six bad and six good domains of five hosts each."""
+    outcomes = [(None, True), ("http://new.spam0.co.uk/", None), *more_outcomes]
     for domain in range(6):
         for host in range(5):
             outcomes += labelled(f"h{host}.spam{domain}.co.uk", 18 + host % 2, 20)
             outcomes += labelled(f"h{host}.fine{domain}.co.uk", host % 3, 20)
-    outcomes += labelled("unlucky.fine0.co.uk", 2, 2) + labelled("hacked.fine1.co.uk", 290, 300)
-    outcomes += labelled("spam.org", 200, 200)
+    verdicts = judge_urls(frame(enumerate(expected), PAGES), frame(outcomes, OUTCOMES), URL_RULES)
+    assert dict(values(verdicts, "page_id", "verdict")) == dict(enumerate(expected.values()))
+
+
+def test_hosts_inherit_the_reputation_of_their_domain(frame):
     expected = {
         "http://h0.spam0.co.uk/": "block",
         "http://new.spam0.co.uk/": "block",
         "http://user@new.spam1.co.uk.:8080/": "block",
-        "http://hacked.fine1.co.uk/": "block",
-        "http://h0.fine1.co.uk/": "allow",
         "http://new.fine1.co.uk/": "allow",
-        "http://unlucky.fine0.co.uk/": "allow",
         "http://unknown.test/": "allow",
         "http://192.0.2.1/": "allow",
         "http://spam.org": "block",
         "http://spam.org/allowed-by-rule": "allow",
     }
-    verdicts = judge_urls(frame(enumerate(expected), PAGES), frame(outcomes, OUTCOMES), URL_RULES)
-    assert dict(values(verdicts, "page_id", "verdict")) == dict(enumerate(expected.values()))
+    assert_verdicts(frame, expected, *labelled("spam.org", 200, 200))
+
+
+def test_where_hosts_differ_from_their_siblings_only_their_own_pages_block_them(frame):
+    expected = {
+        "http://h0.spam0.co.uk/": "block",
+        "http://new.spam0.co.uk/": "allow",
+        "http://hacked.fine1.co.uk/": "block",
+        "http://h0.fine1.co.uk/": "allow",
+        "http://new.fine1.co.uk/": "allow",
+        "http://unlucky.fine0.co.uk/": "allow",
+    }
+    outliers = labelled("unlucky.fine0.co.uk", 2, 2) + labelled("hacked.fine1.co.uk", 290, 300)
+    assert_verdicts(frame, expected, *outliers)
 
 
 def test_shrinking_beats_raw_shares_and_the_bounds_hold(frame):
