enforce_declared_constraints: work out each table's keys once

Symptom: enforce_declared_constraints read 18.6 million rows to judge 1.9 million, and shuffled the whole event table four times.
Evidence: sound rows were read three times to find repeats, each child table recomputed its parent's deduplication, and the closing key audit made ten scans of four tables.
Fix: mark repeated ids while rows are judged and settle them once, list all keys of the events in one scan, and let foreign_key_audit confirm the parents' primary keys and all foreign keys in one count.
Effect: at 1 GB of input CPU 1045 -> 918 s, shuffle 2.79 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 7.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 344 -> 358 MB; at 6 GB of input CPU 3743 -> 3148 s, shuffle 49.66 -> 38.78 GB, spill 0.00 -> 0.00 GB, read 53.76 -> 36.72 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 982 -> 882 s, shuffle 2.77 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 6.89 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 342 -> 356 MB.

@@ -1,6 +1,7 @@
 """Audits of the rules that the tables declare but nothing enforces, and of their agreement."""
 
 import operator
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 from itertools import starmap
@@ -144,36 +145,66 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+class _Link(NamedTuple):
+    """A key column, and the table whose primary key it holds."""
+
+    child_table: str
+    child_column: str
+    parent_table: str
+
+
 def foreign_key_audit(
-    candidates: DataFrame, offers: DataFrame, interviews: DataFrame, events: DataFrame
+    candidates: DataFrame,
+    offers: DataFrame,
+    interviews: DataFrame,
+    events: DataFrame,
+    primary_keys: bool = False,
 ) -> DataFrame:
-    """For each of the four foreign keys, the child rows whose non-null value has no parent."""
-    of_candidates = {"offers": offers, "interviews": interviews, "offer_events": events}
-    return stacked(
-        _dangling("candidate_id", "candidates", candidates, of_candidates),
-        _dangling("offer_id", "offers", offers, {"offer_events": events}),
-    )
+    """For each of the four foreign keys, the child rows whose non-null value has no parent.
 
+    With ``primary_keys``, each table also gets a row as its own parent, for the surplus rows of its
+    primary key. All columns that refer to a parent, or are referred to, then share one scan.
+    """
+    children = {"offers": offers, "interviews": interviews, "offer_events": events}
+    tables = {"candidates": candidates, **children}
+    to_candidates = [_Link(name, "candidate_id", "candidates") for name in children]
+    to_offers = [_Link("offer_events", "offer_id", "offers")]
+    groups = [to_candidates, to_offers]
+    if primary_keys:
+        own = {name: _Link(name, CONSTRAINTS[name].primary_key, name) for name in tables}
+        related = [*to_candidates, *to_offers, own["candidates"], own["offers"]]
+        # Ids that nothing refers to are counted apart, where each takes one count of memory.
+        groups = [related, [own["interviews"]], [own["offer_events"]]]
+    return stacked(*(_dangling(tables, links) for links in groups))
+
+
+def _dangling(tables: Mapping[str, DataFrame], links: list[_Link]) -> DataFrame:
+    """Check all links in a single shuffle of per-value counts."""
+    # The name of the count of each key column, by table.
+    names: dict[str, dict[str, str]] = defaultdict(dict)
+    for child, key, parent in links:
+        names[parent][key], names[child][key] = f"{parent}_{key}", f"{child}_{key}"
+    mentions = [
+        tables[table].withColumnsRenamed(own).unpivot([], list(own.values()), "source", "value")
+        for table, own in names.items()
+    ]
+    counts = [
+        F.count_if(F.col("source") == name).alias(name)
+        for own in names.values()
+        for name in own.values()
+    ]
+    per_value = stacked(*mentions).where(present("value")).groupBy("value").agg(*counts)
 
-def _dangling(
-    key: str, parent_table: str, parent: DataFrame, children: dict[str, DataFrame]
-) -> DataFrame:
-    """Check all children of one parent in a single shuffle of per-key counts."""
-    tables = {parent_table: parent, **children}
-    mentions = [rows.select(key, F.lit(True).alias(name)) for name, rows in tables.items()]
-    counts = [F.count(name).alias(name) for name in tables]
-    per_key = stacked(*mentions).where(present(key)).groupBy(key).agg(*counts)
-    unknown = per_key.where(F.col(parent_table) == 0)
-    counted = unknown.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in children))
+    def violations(child: str, key: str, parent: str) -> Column:
+        rows, parents = F.col(names[child][key]), F.col(names[parent][key])
+        wrong = F.when(rows > 1, rows - 1) if child == parent else F.when(parents == 0, rows)
+        return F.zeroifnull(F.sum(wrong))
+
+    counted = per_value.agg(F.array(*starmap(violations, links)).alias("counts"))
     return counted.select(
         as_rows(
-            {
-                "child_table": name,
-                "child_column": key,
-                "parent_table": parent_table,
-                "violations": F.col(name),
-            }
-            for name in children
+            link._asdict() | {"violations": F.get("counts", index)}
+            for index, link in enumerate(links)
         )
     )
 

@@ -63,12 +63,16 @@ def not_yet_in(arrivals: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return minus_keys(arrivals, repeats, key)
 
 
-def flag_unmatched(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_unmatched(
+    rows: DataFrame, other: DataFrame, key: str, flag: str, listed: DataFrame | None = None
+) -> DataFrame:
     """Add the column ``flag``, true where the row's key does not occur in ``other``.
 
     Only the keys are compared. Few of them usually fail, and then the rows need not move at all.
+    If all of the rows' keys are ``listed`` in a table already, the rows are not scanned for them.
     """
-    keys, known = (side.where(present(key)).select(key).distinct() for side in (rows, other))
+    sides = (rows if listed is None else listed, other)
+    keys, known = (side.where(present(key)).select(key).distinct() for side in sides)
     unknown = with_known_size(not_yet_in(keys, known, key)).withColumn(flag, F.lit(True))
     return join_lookup(rows, unknown, key).withColumn(flag, F.isnotnull(flag) | F.isnull(key))
 

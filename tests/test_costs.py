@@ -74,6 +74,11 @@ def test_a_small_delivery_reads_few_of_the_stored_offers(table, rows_read, outpu
         # Two of these read one key column each.
         ("quarantine_bad_offers", {"offers": 5, "candidates": 1}),
         ("upcoming_interviews", {"interviews": 1, "candidates": 1}),
+        # Only two read whole rows, to judge and to store them. The others read keys.
+        (
+            "enforce_declared_constraints",
+            {"candidates": 7, "offers": 6, "interviews": 6, "offer_events": 5.5},
+        ),
     ],
 )
 def test_passes_over_the_input(sample, rows_read, query, passes):

@@ -16,13 +16,22 @@ from offertrail.plans import upkeep
 from offertrail.sources import files
 from offertrail.sources.day_log import DayLog
 from offertrail.sources.schemas import FUNNEL_TABLES
-from tests.support import at, seal_of, sha256, values
+from tests.support import at, seal_of, sha256, values, write_tables
 
 
 def signed(offer_id: str, day: int, offer_hash: str | None = None) -> dict:
     return {"offer_id": offer_id, "signed_timestamp": at(days=day), "offer_hash": offer_hash}
 
 
+def store_of(spark, folder: Path, **tables: list[tuple]) -> Store:
+    """A store of rows given by position. The columns after a row's last value are null."""
+    named = {
+        name: [dict(zip(FUNNEL_TABLES[name].names, row)) for row in rows]
+        for name, rows in tables.items()
+    }
+    return Store(spark, write_tables(folder, named))
+
+
 def test_a_published_day_never_changes_and_exposes_later_edits(table, output, monkeypatch):
     offers = [
         signed("resealed", 0), signed("removed", 0, ""), signed("same", 2, "x"), signed("next", 3)
@@ -127,6 +136,82 @@ def test_enforcing_loses_no_row_and_keeps_all_of_its_own_output(awkward, output,
         assert kept and Counter(values(again.read(name))) == Counter(kept)
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_enforcing_settles_nulls_repeats_and_orphans(output, tmp_path, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda key: F.isnull(key).cast("bigint"))
+    # The person is made up for the test.
+    person, sent = ("Ann", "ann@x.test", "Active", at()), ("Offer Sent", at())
+    source = store_of(
+        output.spark,
+        tmp_path / "source",
+        candidates=[("a", *person), ("a", *person), ("a",), ("", *person), (None, *person), ("b",)],
+        offers=[("a", "a", "Sent"), ("a", "a", "Signed", "h"), ("o", "b", "Sent"), ("p", "", "")],
+        interviews=[("i", "b", at(), "Scheduled"), ("i", "a", None, "Z"), ("i", "a", None, "Y")],
+        offer_events=[
+            *[("copied", "a", "a", *sent)] * 3,
+            *[("orphan", "b", "o", *sent)] * 2,
+            *[(None, "a", "a", *sent)] * 2,
+            ("bare", None, None, *sent),
+            ("lost", None, "o", *sent),
+            ("swapped", "p", "", *sent),
+            ("untimed", "b", "o", "Offer Sent"),
+        ],
+    )
+    enforcing.enforce_constraints(source, output)
+    assert Counter(values(enforcing.row_outcomes(output))) == {
+        ("candidates", "a", 0, "KEPT"): 1,
+        ("candidates", "a", 0, "REPEATED_KEY"): 1,
+        ("candidates", "a", 4, "NULL_FIELD"): 1,
+        ("candidates", "", 0, "KEPT"): 1,
+        ("candidates", None, 1, "NULL_FIELD"): 1,
+        ("candidates", "b", 4, "NULL_FIELD"): 1,
+        ("offers", "a", 5, "KEPT"): 1,
+        ("offers", "a", 6, "REPEATED_KEY"): 1,
+        ("offers", "o", 6, "NO_CANDIDATE"): 1,
+        ("offers", "p", 6, "KEPT"): 1,
+        ("interviews", "i", 0, "NO_CANDIDATE"): 1,
+        ("interviews", "i", 1, "KEPT"): 1,
+        ("interviews", "i", 1, "REPEATED_KEY"): 1,
+        ("offer_events", "copied", 0, "KEPT"): 1,
+        ("offer_events", "copied", 0, "REPEATED_KEY"): 2,
+        ("offer_events", "orphan", 0, "NO_CANDIDATE"): 2,
+        ("offer_events", None, 1, "NULL_FIELD"): 2,
+        ("offer_events", "bare", 2, "KEPT"): 1,
+        ("offer_events", "lost", 1, "NO_OFFER"): 1,
+        ("offer_events", "swapped", 0, "NO_CANDIDATE"): 1,
+        ("offer_events", "untimed", 1, "NULL_FIELD"): 1,
+    }
+    assert values(output.interviews) == [("i", "a", None, "Y")]
+
+
+@pytest.mark.parametrize(
+    ("broken", "row"),
+    [
+        ("candidates", ("c",)),
+        ("offers", ("o", "c")),
+        ("offers", ("new", "o")),
+        ("interviews", ("c", "c")),
+        ("interviews", ("new", "o")),
+        ("offer_events", ("o", "c", "o")),
+        ("offer_events", ("new", "o", "o")),
+        ("offer_events", ("new", "c", "c")),
+    ],
+)
+def test_each_broken_key_is_noticed_though_other_columns_hold_its_value(
+    spark, tmp_path, broken, row
+):
+    tables = {
+        "candidates": [("c",)],
+        "offers": [("o", "c")],
+        "interviews": [("c", "c")],
+        "offer_events": [("o", "c", "o"), ("c", None, None)],
+    }
+    tables[broken].append(row)
+    with pytest.raises(RuntimeError, match=rf"\['{broken}'\]"):
+        enforcing._confirm_keys(store_of(spark, tmp_path, **tables))
+
+
 def test_the_compacted_log_accounts_for_every_event(awkward, awkward_rows, output):
     days = upkeep.compact_event_log(awkward.spark, awkward.folder, output.folder).collect()
     events = awkward_rows["offer_events"]
