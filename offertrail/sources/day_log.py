@@ -6,9 +6,10 @@ next writer completes a change that was noted but not applied. The log has one w
 
 import logging
 import uuid
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,8 @@ DATED_EVENTS = extended(OFFER_EVENTS, event_day=DAY)
 # A day is compact if it has no more files than its bytes need at this size each.
 _SMALLEST_FILE = 32 << 20
 _TARGET_FILE = 128 << 20
+# What Spark writes in a folder's name for null.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 log = logging.getLogger(__name__)
 
@@ -50,18 +53,22 @@ class DayLog:
         """Rewrite the closed days that have needlessly many files, and return them."""
         progress, done = self._settle(), {}
         needed = F.ceil(F.col("bytes") / _SMALLEST_FILE)
-        # Files can shrink so much when they are joined that a day needs a second pass.
-        while scattered := self.sizes().where(
-            is_closed(as_of) & (F.col("files") > needed)
-        ).collect():
+        is_scattered = is_closed(as_of) & (F.col("files") > needed)
+        scattered = self.sizes().where(is_scattered).collect()
+        while scattered:
             # The calendar bounds this plan.
             plan = {
                 str(day.event_day or ""): max(day.bytes // _TARGET_FILE, 1) for day in scattered
             }
             staging = self._new_staging()
-            self.read().where(_day_name().isin(*plan)).write.parquet(f"{self.folder}/{staging}")
+            rows = self._load(self.spark.read.format("parquet").schema(self.schema), plan)
+            rows.write.parquet(f"{self.folder}/{staging}")
             self._commit({**progress, "rewriting": staging, "files": plan}, staging)
             done |= {day.event_day: True for day in scattered}
+            # Files can shrink so much when they are joined that a day needs a second pass, unless
+            # it is down to one file.
+            unsure = [day for day, count in plan.items() if count > 1]
+            scattered = self.sizes(unsure).where(is_scattered).collect() if unsure else []
         log.info("Compacted %d days of %s", len(done), self.folder)
         return list(done)
 
@@ -77,11 +84,14 @@ class DayLog:
             return intact.union(self._scan(progress["rewriting"]))
         return rows
 
-    def sizes(self) -> DataFrame:
-        """The number of ``files`` and their ``bytes`` for each day. No file is opened."""
+    def sizes(self, days: Iterable[str] = ()) -> DataFrame:
+        """The number of ``files`` and their ``bytes`` for each day. No file is opened.
+
+        ``days`` can narrow this to some stored days, named as ISO dates or as "" for null.
+        """
         if not any(name.startswith("event_day=") for name in files.names(self.spark, self.folder)):
             return no_rows(self.spark, schema_of(event_day=DAY, files=NUMBER, bytes=NUMBER))
-        listed = self.spark.read.format("binaryFile").load(self.folder)
+        listed = self._load(self.spark.read.format("binaryFile"), days)
         return listed.groupBy(F.col("event_day").cast("date")).agg(
             F.count("*").alias("files"), F.sum("length").alias("bytes")
         )
@@ -89,6 +99,11 @@ class DayLog:
     def _new_staging(self) -> str:
         return f"_staging/{uuid.uuid4().hex}"
 
+    def _load(self, reader: DataFrameReader, days: Iterable[str]) -> DataFrame:
+        """The named days, for which no other folder is listed, or all if none is named."""
+        folders = [f"{self.folder}/event_day={day or _NULL_DAY}" for day in days]
+        return reader.option("basePath", self.folder).load(folders or self.folder)
+
     def _scan(self, subfolder: str) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{subfolder}")
         return rows.select(*self.schema.names)

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from offertrail.functions.times import day_of
 from offertrail.jobs.merging import DailyConversion
 from offertrail.plans.catalog import QUERIES
+from offertrail.sources.day_log import DayLog
 from tests.support import at, sha256, write_table, write_tables
 
 HISTORY = 20_000
@@ -66,6 +68,17 @@ def test_a_small_delivery_reads_few_of_the_stored_offers(table, rows_read, outpu
     assert daily.read().first().offers_created == HISTORY + 1
 
 
+def test_compacting_one_day_looks_at_the_others_once(table, rows_read, output):
+    events = table("offer_events", *({"event_timestamp": at(days=day)} for day in range(20)))
+    events = events.withColumn("event_day", day_of("event_timestamp"))
+    log = DayLog(output.spark, output.folder)
+    log.append(0, events)
+    log.append(1, events.limit(1))
+    # The list of 21 files is read once, and the two rows of the scattered day twice.
+    assert rows_read(lambda: log.compact(at(days=20).date())) <= 21 + 2 * 2
+    assert [day.files for day in log.sizes().collect()] == [1] * 20
+
+
 @pytest.mark.parametrize(
     ("query", "passes"),
     [

@@ -1,7 +1,7 @@
 """The ledger, tag rotation, reminders, enforced keys and compaction, also across stops."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -258,3 +258,19 @@ def test_the_log_survives_stops_and_rewrites_only_what_it_must(table, tmp_path,
     assert len(open_files) == 2 and open_files < compacted and len(compacted) == 4
     assert log.compact(today) == [] and data_files() == compacted
     assert Counter(values(log.read())) == Counter(values(events) * 2)
+
+
+@pytest.mark.parametrize("time", [None, at(), datetime(1, 1, 1)])
+def test_a_day_whose_files_shrink_is_compacted_again(table, tmp_path, monkeypatch, time):
+    rows = [{"event_id": event_id, "event_timestamp": time} for event_id in [None, "", *"aabcdefg"]]
+    events = table("offer_events", *rows).withColumn("event_day", day_of("event_timestamp"))
+    log = DayLog(events.sparkSession, f"{tmp_path}/a log/")
+    for number in range(4):
+        log.append(number, events)
+    before = log.sizes().first()
+    # The first pass aims at two files, and the second at one.
+    monkeypatch.setattr("offertrail.sources.day_log._TARGET_FILE", before.bytes // 2)
+    assert log.compact(at(24).date()) == [before.event_day]
+    assert values(log.sizes(), "event_day", "files") == [(time and time.date(), 1)]
+    stored, delivered = (side.drop("event_timestamp") for side in (log.read(), events))
+    assert Counter(values(stored)) == Counter(values(delivered) * 4)
